@@ -16,14 +16,13 @@ _SHAPES = {
 }
 
 
-def expected_sql() -> dict[str, str]:
-    """Per job name, one self-contained statement over views named like the source tables."""
+def with_typed_tables(query: str) -> str:
+    """A query made self-contained: it needs only views named like the source tables."""
+    shared = (_PACKAGE / "typed_tables.sql").read_text(encoding="utf-8")
+    return Template(f"{shared}SELECT * FROM (\n{query})").substitute(_SHAPES)
 
-    def read(file: Path) -> str:
-        return Template(file.read_text(encoding="utf-8")).substitute(_SHAPES)
 
-    shared = read(_PACKAGE / "typed_tables.sql")
-    return {
-        file.stem: f"{shared}SELECT * FROM (\n{read(file)})"
-        for file in sorted(_PACKAGE.glob("*/**/*.sql"))
-    }
+def expected_sql() -> dict[str, str]:
+    """Each job's statement by the job's name."""
+    files = sorted(_PACKAGE.glob("*/**/*.sql"))
+    return {file.stem: with_typed_tables(file.read_text(encoding="utf-8")) for file in files}

@@ -38,15 +38,26 @@ def _has_shape(text: str, pattern: str) -> str:
     return rf"({text} RLIKE r'^ *+(?:{pattern}) *+\z')"
 
 
-def _utc_instant(text: str, pattern: str) -> str:
-    instant = f"TRY_CAST(concat(trim({text}), 'Z') AS TIMESTAMP_LTZ)"
-    return f"CASE WHEN {_has_shape(text, pattern)} THEN {instant} END"
+def _may_be_number(text: str) -> str:
+    """False for all text that a cast to double would wrongly accept.
 
+    Unless it is hexadecimal, the cast can be trusted with text that is unpadded and ends in a digit.
+    That is nearly all text, and several times cheaper to test than the pattern.
+    """
+    is_plain = (
+        f"{text} >= '+' AND contains('0123456789', substring({text}, -1)) "
+        f"AND NOT contains({text}, 'x') AND NOT contains({text}, 'X')"
+    )
+    pattern = f"{DECIMAL_PATTERN}|(?i:{NON_FINITE_PATTERN})"
+    return f"({is_plain} OR {_has_shape(text, pattern)})"
 
-@Reader
-def is_number(text: str) -> str:
-    """Whether the text is a decimal number, NaN or an infinity; null for null."""
-    return _has_shape(text, f"{DECIMAL_PATTERN}|(?i:{NON_FINITE_PATTERN})")
+
+def _utc_instant(text: str, pattern: str) -> str:
+    # Parsing a zone for every row is slow, so whole seconds are read as a clock time instead.
+    seconds = f"timestamp_seconds(to_unix_timestamp(TRY_CAST({text} AS TIMESTAMP_NTZ)))"
+    fraction = f"TRY_CAST(concat(trim({text}), 'Z') AS TIMESTAMP_LTZ)"
+    instant = f"if(contains({text}, '.'), {fraction}, {seconds})"
+    return f"CASE WHEN {_has_shape(text, pattern)} THEN {instant} END"
 
 
 @Reader
@@ -56,16 +67,21 @@ def checked_number(text: str) -> str:
 
 
 @Reader
-def is_finite_number(text: str) -> str:
-    """Whether the text is a decimal number that a double can hold; null for null."""
-    finite = f"abs({checked_number.sql(text)}) < double('inf')"
-    return f"({_has_shape(text, DECIMAL_PATTERN)} AND {finite})"
+def number(text: str) -> str:
+    """A double from decimal text, NaN or an infinity."""
+    return f"CASE WHEN {_may_be_number(text)} THEN {checked_number.sql(text)} END"
 
 
 @Reader
-def number(text: str) -> str:
-    """A double, NaN and the infinities included."""
-    return f"CASE WHEN {is_number.sql(text)} THEN {checked_number.sql(text)} END"
+def is_number(text: str) -> str:
+    """Whether ``number`` can read the text."""
+    return f"({number.sql(text)} IS NOT NULL)"
+
+
+@Reader
+def is_finite_number(text: str) -> str:
+    """True where ``finite_number`` can read the text; false or null elsewhere."""
+    return f"(abs({number.sql(text)}) < double('inf'))"
 
 
 @Reader
@@ -75,12 +91,10 @@ def finite_number(text: str) -> str:
 
 
 def _decimal(text: str, precision: int, scale: int, below: str) -> str:
-    # The size is judged as a double first: rescaling 1e-999999999 exactly would never finish.
-    size = f"abs({checked_number.sql(text)})"
-    return f"""CASE WHEN {_has_shape(text, DECIMAL_PATTERN)} THEN CASE
-        WHEN {size} < 1e-{scale + 1} THEN 0
-        WHEN {size} < {below} THEN TRY_CAST({text} AS DECIMAL({precision}, {scale}))
-    END END"""
+    # The size is taken as a double first: rescaling 1e-999999999 exactly would never finish.
+    is_negligible = f"abs({checked_number.sql(text)}) < 1e-{scale + 1}"
+    exact = f"TRY_CAST({text} AS DECIMAL({precision}, {scale}))"
+    return f"CASE WHEN abs({number.sql(text)}) < {below} THEN if({is_negligible}, 0, {exact}) END"
 
 
 @Reader
@@ -117,9 +131,3 @@ def timestamp(text: str) -> str:
 def whole_second_timestamp(text: str) -> str:
     """``YYYY-MM-DD HH:MM:SS`` in UTC."""
     return _utc_instant(text, _SECOND_PATTERN)
-
-
-def unreadable_sql(reader: Reader, text: str) -> str:
-    """SQL for "a strict cast would fail here": the text is present but ``reader`` rejects it."""
-    rejected = f"NOT {is_number.sql(text)}" if reader is number else f"{reader.sql(text)} IS NULL"
-    return f"({text} IS NOT NULL AND {rejected})"

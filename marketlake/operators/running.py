@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketlake.operators.groups import Groups
+from marketlake.operators.groups import Groups, group_limit
 from marketlake.operators.joins import spread_join
 from marketlake.workspace import materialize
 
@@ -53,7 +53,7 @@ def with_preceding(rows: DataFrame, groups: Groups, order: Order, **folds: Fold)
 
     ``order`` should tell a group's rows apart; rows that tie come in any order.
     """
-    ordinary, oversized = groups.split(materialize(rows) if groups.oversized else rows)
+    ordinary, oversized = groups.split(rows if groups.oversized is None else materialize(rows))
     earlier = _earlier_rows(groups.keys, order)
     scanned = ordinary.withColumns(
         {
@@ -70,9 +70,10 @@ def with_preceding_in_blocks(
     rows: DataFrame, keys: Sequence[str], order: Order, **folds: Fold
 ) -> DataFrame:
     """``with_preceding`` for groups known to be large; no ``keys`` means the whole table."""
-    # Range boundaries come from a sample, so the blocks are stored before they are used twice.
-    ranged = rows.repartitionByRange(*keys, *order)
-    blocked = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+    # Row ids rise along a sorted table, but depend on where the sort happened to cut it. They are
+    # stored so that both uses below see the same blocks.
+    block = F.expr(f"monotonically_increasing_id() div {group_limit(rows.sparkSession)}")
+    blocked = materialize(rows.orderBy(*keys, *order).withColumn(_BLOCK, block))
     block_keys = [*keys, _BLOCK]
     earlier = _earlier_rows(block_keys, order)
     started = spread_join(blocked, _carried_in(blocked, keys, folds), block_keys)
@@ -86,7 +87,7 @@ def with_preceding_in_blocks(
 
 
 def _carried_in(blocked: DataFrame, keys: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
-    """Per block, the folds over all earlier blocks: a window with one row per partition."""
+    """Per block, the folds over all earlier blocks: a window with one row per block."""
     summaries = blocked.groupBy(*keys, _BLOCK).agg(
         *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
     )

@@ -27,6 +27,9 @@ DEFAULT_TRAIN_BEFORE = dt.date(2025, 10, 1)
 _PRIOR_BUYERS = 20
 _MIN_CONFIDENCE = 0.01
 _BONUS_WEIGHT = 0.3
+# A wholesale buyer ends up owning nearly everything, which relates nothing. A long history is
+# therefore read as consecutive spells of this many products, each as if it were one buyer.
+_PRODUCTS_PER_SPELL = 32
 _PLACES_PER_ROW = 1_024
 
 
@@ -73,7 +76,8 @@ def _purchases(source: Source, before: dt.date) -> DataFrame:
     early = entities.orders(source).where(utc_day("purchase_at") < before)
     buyers = spread_join(early, entities.persons(source), "customer_id")
     lines = spread_join(source.table("raw_items").where(present("product_id")), buyers, "order_id")
-    return lines.select("customer_unique_id", "product_id").distinct().toDF("person", "product")
+    first = lines.groupBy("customer_unique_id", "product_id").agg(F.min("purchase_at"))
+    return first.toDF("person", "product", "since")
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
@@ -85,7 +89,11 @@ def _popularity(owned: DataFrame) -> DataFrame:
 
 def _rules(owned: DataFrame) -> DataFrame:
     """The ``bonus`` that having ``bought`` one product gives to another ``product``."""
-    singles, pairs = frequent_itemsets(owned.toDF("basket", "item"), min_baskets=2, max_size=2)
+    persons = Groups.measure(owned, "person")
+    numbered = with_preceding(owned, persons, ["since", "product"], earlier=sum_of(F.lit(1)))
+    spell = F.struct("person", F.expr(f"earlier div {_PRODUCTS_PER_SPELL}").alias("spell"))
+    members = materialize(numbered.select(spell.alias("basket"), F.col("product").alias("item")))
+    singles, pairs = frequent_itemsets(members, min_baskets=2, max_size=2)
     directed = pairs.selectExpr("stack(2, item_1, item_2, item_2, item_1) AS (bought, product)", "baskets")
     confidence = (F.col("baskets") - 1) / (F.col("buyers") + _PRIOR_BUYERS)
     rules = spread_join(directed, singles.toDF("bought", "buyers"), "bought")

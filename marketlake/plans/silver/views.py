@@ -4,7 +4,7 @@ Each is written once and serves both as a DataFrame transform, for batch or stre
 as the SQL of a catalog view.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,7 @@ class Typed:
     @property
     def unreadable(self) -> str:
         """SQL that is true where the text is present but cannot be read."""
-        return casts.unreadable_sql(self.reader, self.raw)
+        return f"({self.raw} IS NOT NULL AND {self.reader.sql(self.raw)} IS NULL)"
 
 
 @dataclass(frozen=True)
@@ -53,20 +53,29 @@ class View:
     def typed_columns(self) -> list[Typed]:
         return [column for column in self.columns if isinstance(column, Typed)]
 
+    def _selected(self) -> list[str]:
+        def select(column: str | Typed) -> str:
+            # A strict view's condition has checked its numbers already.
+            if self.strict and isinstance(column, Typed) and column.reader is casts.number:
+                return str(replace(column, reader=casts.checked_number))
+            return str(column)
+
+        return [select(column) for column in self.columns]
+
     def _condition(self) -> str:
         readable = [f"NOT {column.unreadable}" for column in self.typed_columns if self.strict]
         return " AND ".join([f"({self.where})", *readable])
 
     def over(self, raw: DataFrame) -> DataFrame:
         """The view over any rows of its table."""
-        return raw.where(self._condition()).selectExpr(*map(str, self.columns))
+        return raw.where(self._condition()).selectExpr(*self._selected())
 
     def read(self, source: Source) -> DataFrame:
         """The view over a source, without publishing it."""
         return self.over(source.table(self.table))
 
     def sql(self, source: Source) -> str:
-        columns = ", ".join(map(str, self.columns))
+        columns = ", ".join(self._selected())
         return f"SELECT {columns} FROM {source.relation(self.table)} WHERE {self._condition()}"
 
     def publish(self, source: Source, schema: str = SILVER_SCHEMA) -> DataFrame:

@@ -27,7 +27,7 @@ def rejected_items(raw_items: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("order_id").isNull(), "NO_ORDER_ID")
         .when(F.col("product_id").isNull(), "NO_PRODUCT_ID")
-        .when(~casts.is_number("price").eqNullSafe(True), "BAD_PRICE")
+        .when(~casts.is_number("price"), "BAD_PRICE")
     )
     return raw_items.withColumn("reject_reason", reason).where(present("reject_reason"))
 

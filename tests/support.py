@@ -1,18 +1,25 @@
 """Helpers for building small tables and comparing results."""
 
 import datetime as dt
+import itertools
 import math
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from marketlake import schemas
+from marketlake.expected import with_typed_tables
+from marketlake.filesystem import Location
 
 
 def utc(*fields: int) -> dt.datetime:
@@ -45,7 +52,7 @@ def run_sql(folder: Path, sql: str) -> pa.Table:
         for table in Path(folder).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def _plain(value):
@@ -67,6 +74,11 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*columns), key=_sort_key)
 
 
+def exact(folder: Path, query: str) -> list[tuple]:
+    """The rows of a DuckDB query, which may use the relations of ``typed_tables.sql``."""
+    return rows_of(run_sql(folder, with_typed_tables(query)))
+
+
 def _same(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         both_nan = math.isnan(actual) and math.isnan(expected)
@@ -92,3 +104,35 @@ def final_plan(result: DataFrame) -> str:
     """The physical plan as it was run, after adaptive execution."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stop_at_publication(number: int) -> Iterator[None]:
+    """Expect the job inside to be stopped just before it publishes its n-th table version."""
+    create_text, attempts = Location.create_text, itertools.count(1)
+
+    def stopping(location: Location, text: str) -> None:
+        if next(attempts) >= number:
+            raise Stopped("stopped by the test")
+        create_text(location, text)
+
+    with (
+        mock.patch.object(Location, "create_text", stopping),
+        pytest.raises((Stopped, StreamingQueryException), match="stopped by the test"),
+    ):
+        yield
+
+
+def line(order: str | None, product: str | None, price: str | None = "10", number: str = "1") -> tuple:
+    """A ``raw_items`` row."""
+    return (order, number, product, "seller", price, "1", "2024-01-05 00:00:00")
+
+
+def change(seq: int, op: str, *row: str | None, delivery: int | None = None) -> tuple:
+    """A change feed row, committed ``seq`` days into 2024 and received a minute later."""
+    changed_at = utc(2024, 1, 1) + dt.timedelta(days=seq)
+    return (delivery or seq, seq, op, changed_at, changed_at + dt.timedelta(minutes=1), *row)
