@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.calendar import utc_day
 from marketlake.operators.frames import present
+from marketlake.operators.groups import Groups
 from marketlake.operators.itemsets import frequent_itemsets
 from marketlake.operators.joins import spread_join
-from marketlake.operators.running import sum_of, with_preceding_in_blocks
+from marketlake.operators.running import sum_of, with_preceding, with_preceding_in_blocks
 from marketlake.plans import entities
 from marketlake.sources import Source, SourceLike, open_source
 from marketlake.workspace import materialize, run_together

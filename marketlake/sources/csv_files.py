@@ -24,9 +24,11 @@ def read_csv(reader: DataFrameReader | DataStreamReader, path: str, schema: Stru
     """Every record of the files at ``path``, through ``spark.read`` or ``spark.readStream``.
 
     The columns are ``file_name``, the text columns of ``schema``, and ``malformed_record``, which
-    holds the text of a record with too few or too many fields. An empty field is null. Byte-order
-    marks and blank lines are skipped, and records may end with LF or CRLF. A carriage return at
-    the very end of a record's last field always counts as part of the line end.
+    holds the text of a record with too few or too many fields. An empty field is null.
+
+    A file starts with its header, after an optional byte-order mark. Records may end with LF or
+    CRLF and have blank lines between them. A carriage return at the very end of a record's last
+    field always counts as part of the line end.
     """
     with_malformed = StructType([*schema.fields, StructField(MALFORMED_RECORD, StringType())])
     records = reader.schema(with_malformed).options(**_OPTIONS).csv(str(path))

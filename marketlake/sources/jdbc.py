@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from marketlake import schemas
 from marketlake.functions import casts
@@ -19,10 +20,16 @@ _LOWER_CASE_NUMBER = f"^ *(?:{casts.DECIMAL_PATTERN}|{casts.NON_FINITE_PATTERN})
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a database quotes names and, if it can, tests ``{text}`` against a ``{pattern}``."""
+    """What has to be known about a database's SQL.
+
+    ``regex_test`` matches ``{text}`` against a ``{pattern}``, if the database can. Many databases
+    ignore case or trailing spaces when they compare text; ``tell_apart`` is then an expression that
+    differs between such texts. It is None for a database that compares exactly.
+    """
 
     quote: str = '"'
     regex_test: str | None = None
+    tell_apart: str | None = "LENGTH({text})"
 
     def name(self, *parts: str) -> str:
         mark = self.quote
@@ -31,9 +38,9 @@ class Dialect:
 
 # By the word that follows "jdbc:" in the URL.
 DIALECTS = {
-    "postgresql": Dialect('"', "{text} ~ '{pattern}'"),
-    "mysql": Dialect("`", "REGEXP_LIKE({text}, '{pattern}')"),
-    "cloudspanner": Dialect("`", "REGEXP_CONTAINS({text}, '{pattern}')"),
+    "postgresql": Dialect('"', "{text} ~ '{pattern}'", tell_apart=None),
+    "mysql": Dialect("`", "REGEXP_LIKE({text}, '{pattern}')", tell_apart="HEX({text})"),
+    "cloudspanner": Dialect("`", "REGEXP_CONTAINS({text}, '{pattern}')", tell_apart=None),
 }
 
 
@@ -94,6 +101,17 @@ class JdbcSource(Source):
         ranges = key_ranges(identifier(schemas.leading_key(name)), self._slices)
         return "(" + " UNION ALL ".join(f"SELECT * FROM {table} WHERE {r}" for r in ranges) + ")"
 
+    def relation(self, name: str) -> str:
+        if self._dialect.tell_apart is None:
+            return super().relation(name)
+        # repeat(text, 1) changes nothing but cannot be sent to a database. Comparisons of text thus
+        # stay in Spark, where they are exact, while null tests are still passed on.
+        columns = ", ".join(
+            f"repeat({field.name}, 1) AS {field.name}" if field.dataType == StringType() else field.name
+            for field in schemas.TABLES[name]
+        )
+        return f"(SELECT {columns} FROM {super().relation(name)}) AS {name}"
+
     def query(self, sql: str, slice_by: str | None = None) -> DataFrame:
         """Run SQL in the database, in parallel over ranges of a text column of its result."""
         ranges = key_ranges(self._dialect.name(slice_by), self._slices) if slice_by else None
@@ -102,15 +120,17 @@ class JdbcSource(Source):
         )
 
     def count_by(self, name: str, key: str, *, present: Sequence[str], numeric: str) -> DataFrame:
-        quoted, regex_test = self._dialect.name, self._dialect.regex_test
+        quoted = self._dialect.name
+        regex_test, tell_apart = self._dialect.regex_test, self._dialect.tell_apart
         conditions = [f"{quoted(column)} IS NOT NULL" for column in (key, *present)]
 
         def remote_counts(*groups: str) -> DataFrame:
-            columns = ", ".join(map(quoted, groups))
+            columns = [quoted(column) for column in groups]
+            exact = [tell_apart.format(text=column) for column in columns if tell_apart]
             return self.query(
-                f"SELECT {columns}, COUNT(*) AS {quoted('row_count')} "
+                f"SELECT {', '.join(columns)}, COUNT(*) AS {quoted('row_count')} "
                 f"FROM {quoted(*self._name_parts(name))} "
-                f"WHERE {' AND '.join(conditions)} GROUP BY {columns}",
+                f"WHERE {' AND '.join(conditions)} GROUP BY {', '.join(columns + exact)}",
                 slice_by=key,
             )
 

@@ -67,4 +67,5 @@ def _in_lanes(rows: DataFrame, table: str, hot_orders: Mapping[str, str]) -> Dat
         .when(order_id.isin(list(hot_orders)), F.sequence(F.lit(0), F.lit(_LANES - 1)))
         .otherwise(F.array(F.lit(0)))
     )
-    return rows.withColumn("lane", F.explode(lanes))
+    # Spark infers another nullability in a batch without rows, and would then refuse its own state.
+    return rows.withColumn("lane", F.explode(lanes)).fillna({"lane": 0})

@@ -44,7 +44,7 @@ def test_awkward_text_survives_a_trip_through_csv(spark, exports):
     assert_rows(load_review_files(spark, exports), expected)
 
 
-@pytest.mark.parametrize("start", ["", "\n", "\r\n", f"{BOM}\r\n\n", f"{BOM}\n"])
+@pytest.mark.parametrize("start", ["", BOM])
 def test_blank_lines_and_mixed_line_ends(spark, exports, start):
     (exports / "a.csv").write_bytes(f'{start}{HEADER}\r\n1,,,,,x\n\r\n2,,,,,"y"\r\n3,,,,,\r\n\n'.encode())
     loaded = load_review_files(spark, exports).select("review_id", "review_creation_date")

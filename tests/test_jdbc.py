@@ -18,15 +18,13 @@ EXPECTED = expected_sql()
 
 
 def _insert(rows, url: str, table: str) -> None:
+    """Spark would bind nulls as CLOBs, which Derby refuses, so they travel as a marker."""
     types = ", ".join(f"{column} VARCHAR(30000)" for column in rows.columns)
-    connection = _connect(rows.sparkSession, url)
-    rows.limit(0).write.option("createTableColumnTypes", types).jdbc(url, f'"{table}"', "append")
-    insert = connection.prepareStatement(f'INSERT INTO "{table}" VALUES ({", ".join("?" * len(rows.columns))})')
-    for row in rows.collect():
-        for position, value in enumerate(row, start=1):
-            insert.setString(position, value)
-        insert.execute()
-    connection.close()
+    writer = rows.fillna("<null>").write.option("createTableColumnTypes", types)
+    writer.jdbc(url, f'"{table}"', "append")
+    statement = _connect(rows.sparkSession, url).createStatement()
+    for name in rows.columns:
+        statement.execute(f"""UPDATE "{table}" SET "{name}" = NULL WHERE "{name}" = '<null>'""")
 
 
 def _connect(spark, url: str):

@@ -47,7 +47,7 @@ def test_gold_reads_only_what_it_needs_and_counts_before_it_joins(source):
 def test_an_aggregate_beside_a_plain_join_keeps_its_hot_key_in_one_task(spark, as_if_large):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     facts = spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
-    totals = spark.range(60_000).groupBy(F.col("id").alias("key")).agg(F.max(F.rand(1)))
+    totals = spark.range(60_000).groupBy(F.expr("id div 2").alias("key")).agg(F.max(F.xxhash64("id")))
     assert "skew=true" not in final_plan(facts.join(totals, "key"))
     assert "skew=true" in final_plan(spread_join(facts, totals, "key"))
 
@@ -65,7 +65,7 @@ def test_an_aggregate_beside_a_plain_join_keeps_its_hot_key_in_one_task(spark, a
 )
 def test_a_key_with_half_of_the_rows_is_split(spark, source, tmp_path, as_if_large, name, table, key):
     rows = source.table(table).withColumn("copy", F.explode(F.lit(list(range(10)))))
-    skewed = F.when(F.rand(1) < 0.5, "hot").otherwise(F.concat(key, "copy"))
+    skewed = F.when(F.rand(1) < 0.5, "").otherwise(F.col(key))
     rows.withColumn(key, skewed).repartition(16).write.parquet(str(tmp_path / f"{table}.parquet"))
     tables = MixedSource(spark, {table: FileSource(spark, tmp_path)}, others=source)
     plan = final_plan(JOBS[name](spark, tables))
