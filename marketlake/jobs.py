@@ -8,7 +8,7 @@ from marketlake.plans.analytics import baskets, customers, geography, revenue, s
 from marketlake.plans.gold import daily_run, over_time, refresh, replenishment, reports
 from marketlake.plans.ingest import copies, csv_loads, extracts, feed_history, replicas
 from marketlake.plans.models import demand, hubs, recommendations, review_risk, review_text, weights
-from marketlake.plans.quality import keys, rules, screens, values, volume
+from marketlake.plans.quality import keys, plausibility, rules, screens, values, volume
 from marketlake.plans.silver import domains, publish, sales, summaries
 from marketlake.streaming import change_feeds, monitors, order_lines, sales_join
 
@@ -27,6 +27,7 @@ JOBS: dict[str, Job] = {
         replenishment.replenishment_gold,
         replenishment.source_sales_per_product,
         reports.replenishment_exclusions,
+        reports.reorder_status_changes,
         reports.category_reorder_summary,
         # Ingest
         copies.source_columns,
@@ -47,6 +48,7 @@ JOBS: dict[str, Job] = {
         publish.silver_products,
         publish.silver_orders,
         publish.silver_payments,
+        publish.typed_items,
         publish.silver_order_items,
         publish.silver_sales,
         publish.silver_customers,
@@ -71,7 +73,10 @@ JOBS: dict[str, Job] = {
         keys.orphan_order_lines,
         keys.orphan_order_key_count,
         keys.foreign_key_audit,
+        keys.repairable_orphans,
         keys.key_uniqueness_audit,
+        plausibility.price_outliers,
+        plausibility.events_before_purchase,
         rules.quality_rule_suite,
         screens.approx_orphan_screen,
         screens.approx_price_quantiles,

@@ -12,75 +12,81 @@ from marketlake.operators.frames import union_all
 from marketlake.operators.groups import Groups
 from marketlake.operators.itemsets import ITEMS_PER_BASKET
 from marketlake.operators.joins import spread_join
-from marketlake.workspace import materialize
+from marketlake.workspace import materialize, run_together
 
-_STEPS_PER_PLAN = 4
+# Steps in one plan share a single shuffle of the links; longer plans take too long to optimise.
+_STEPS_PER_PLAN = 5
 
 
 class BasketGraph:
     """Built from distinct, non-null ``basket`` and ``item`` pairs.
 
-    A link's weight is the number of baskets that its two items share.
+    A link's weight is the number of baskets that its two items share. The links are read many
+    times, so inside the graph items go by numbers rather than by their names.
     """
 
     def __init__(self, members: DataFrame, items_per_basket: int = ITEMS_PER_BASKET):
-        ordinary, large = Groups.measure(members, "basket", limit=items_per_basket).split(members)
+        names = members.select(F.col("item").alias("name")).distinct()
+        self._names, baskets = run_together(
+            members.sparkSession,
+            lambda: materialize(names.withColumn("item", F.monotonically_increasing_id())),
+            lambda: Groups.measure(members, "basket", limit=items_per_basket),
+        )
+        numbered = spread_join(members.withColumnRenamed("item", "name"), self._names, "name")
+        ordinary, large = baskets.split(numbered.drop("name"))
         pairs = ordinary.join(ordinary.withColumnRenamed("item", "partner"), "basket")
-        linked = pairs.where(F.col("item") != F.col("partner"))
-        self._links = materialize(linked.groupBy("item", "partner").agg(F.count("*").alias("weight")))
-        self._large = None
-        if large is not None:
-            sizes = large.groupBy("basket").agg(F.count("*").alias("size"))
-            self._large = materialize(spread_join(large, sizes, "basket"))
-
-    def page_rank(self, steps: int, damping: float) -> DataFrame:
-        """``item`` and ``rank`` of every linked item after a fixed number of steps."""
-        strengths = materialize(self._strengths())
+        links = pairs.where(F.col("item") != F.col("partner")).groupBy("item", "partner")
+        self._links = materialize(links.agg(F.count("*").alias("weight")))
+        self._large = None if large is None else _number_baskets(large)
+
+    def measures(self, steps: int, damping: float) -> DataFrame:
+        """Every linked ``item``, its number of partners (``degree``) and its PageRank (``rank``)."""
+        measured = self._degrees().join(self._page_rank(steps, damping), "item")
+        return measured.join(self._names, "item").select(F.col("name").alias("item"), "degree", "rank")
+
+    def _page_rank(self, steps: int, damping: float) -> DataFrame:
+        gifts, weights = self._links, self._links.select("item", "weight")
+        if self._large is not None:
+            # An item gives to a large basket once, and the basket passes that on to all members.
+            # The giver is one of them, which a negative link to itself makes up for.
+            gifts = gifts.union(self._large.select("item", "basket", F.lit(1)))
+            gifts = gifts.union(self._large.select("item", "item", F.lit(-1)))
+            weights = weights.union(self._large.select("item", F.col("size") - 1))
+        strengths = materialize(weights.groupBy("item").agg(F.sum("weight").alias("strength")))
+        share = (F.col("weight") / F.col("strength")).alias("share")
+        flows = spread_join(gifts, strengths, "item").select("item", "partner", share)
+
         even_share = 1 / max(strengths.count(), 1)
-        flows = materialize(self._flows(strengths))
         ranks = strengths.select("item", F.lit(even_share).alias("rank"))
         for step in range(steps):
-            if step and (self._large is not None or step % _STEPS_PER_PLAN == 0):
+            if step and step % _STEPS_PER_PLAN == 0:
                 ranks = materialize(ranks)
-            inflow = self._inflow(flows, ranks)
-            rank = (1 - damping) * even_share + damping * F.sum("amount")
-            ranks = inflow.groupBy("item").agg(rank.alias("rank"))
+            given = spread_join(flows, ranks, "item").groupBy("partner")
+            received = given.agg(F.sum(F.col("share") * F.col("rank")).alias("amount"))
+            rank = (1 - damping) * even_share + damping * F.col("amount")
+            ranks = self._pass_on(received, strengths).select("item", rank.alias("rank"))
         return ranks
 
-    def _strengths(self) -> DataFrame:
-        """Each item's total link weight."""
-        weights = self._links.select("item", "weight")
-        if self._large is not None:
-            weights = weights.union(self._large.select("item", F.col("size") - 1))
-        return weights.groupBy("item").agg(F.sum("weight").alias("strength"))
-
-    def _flows(self, strengths: DataFrame) -> DataFrame:
-        """The share of its rank that an item gives a ``partner``, or each member of a ``basket``."""
-        flows = self._links.withColumn("basket", F.lit(None).cast("string"))
-        if self._large is not None:
-            to_members = self._large.select("item", "basket", F.lit(1).alias("weight"))
-            # A member would get its own gift back from the basket; a negative link cancels that.
-            own = self._large.select("item", F.col("item").alias("partner"), F.lit(-1).alias("weight"))
-            flows = self._links.unionByName(own).unionByName(to_members, allowMissingColumns=True)
-        share = (F.col("weight") / F.col("strength")).alias("share")
-        return spread_join(flows, strengths, "item").select("item", "partner", "basket", share)
-
-    def _inflow(self, flows: DataFrame, ranks: DataFrame) -> DataFrame:
-        """The amounts that items receive in one step."""
-        given = spread_join(flows, ranks, "item").withColumn("amount", F.col("share") * F.col("rank"))
-        direct = given.where(F.col("partner").isNotNull())
-        inflow = direct.select(F.col("partner").alias("item"), "amount")
+    def _pass_on(self, received: DataFrame, items: DataFrame) -> DataFrame:
+        """Each item's ``amount``: what it received itself, and what its large baskets did."""
         if self._large is None:
-            return inflow
-        pooled = given.where(F.col("basket").isNotNull())
-        pools = pooled.groupBy("basket").agg(F.sum("amount").alias("amount"))
-        return inflow.union(spread_join(self._large, pools, "basket").select("item", "amount"))
+            return received.withColumnRenamed("partner", "item")
+        routes = self._large.select("basket", "item").union(items.select("item", "item"))
+        routed = spread_join(routes.toDF("partner", "item"), received, "partner")
+        return routed.groupBy("item").agg(F.sum("amount").alias("amount"))
 
-    def degrees(self) -> DataFrame:
-        """``item`` and ``degree``, its number of distinct partners, for every linked item."""
+    def _degrees(self) -> DataFrame:
         if self._large is None:
             return self._links.groupBy("item").agg(F.count("*").alias("degree"))
-        return _degrees_with_large_baskets(self._links, self._large)
+        return materialize(_degrees_with_large_baskets(self._links, self._large))
+
+
+def _number_baskets(members: DataFrame) -> DataFrame:
+    """Add each basket's ``size``, and name it by a negative number, which no item has."""
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    numbered = materialize(sizes.withColumn("number", -1 - F.monotonically_increasing_id()))
+    joined = spread_join(members, numbered, "basket")
+    return materialize(joined.select(F.col("number").alias("basket"), "item", "size"))
 
 
 def _degrees_with_large_baskets(links: DataFrame, large: DataFrame) -> DataFrame:

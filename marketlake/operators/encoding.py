@@ -17,8 +17,9 @@ def target_encode(
     label is left out, so the feature does not give it away, and rows with a null label are encoded
     without influencing any other.
     """
-    known = rows.where(F.col(label).isNotNull()).groupBy(*keys)
-    totals = known.agg(F.sum(label).alias("_label_sum"), F.count("*").alias("_labels"))
+    totals = rows.groupBy(*keys).agg(
+        F.sum(label).alias("_label_sum"), F.count(label).alias("_labels")
+    )
     others_sum = F.col("_label_sum") - F.zeroifnull(label)
     others = F.col("_labels") - F.col(label).isNotNull().cast("int")
     encoded = F.coalesce((others_sum + prior * prior_rows) / (others + prior_rows), F.lit(prior))

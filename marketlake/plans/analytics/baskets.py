@@ -15,7 +15,9 @@ def _members(source: Source) -> DataFrame:
     return materialize(entities.baskets(source).toDF("basket", "item"))
 
 
-def products_bought_together(spark: SparkSession, source: SourceLike, min_baskets: int = 3) -> DataFrame:
+def products_bought_together(
+    spark: SparkSession, source: SourceLike, min_baskets: int = 3
+) -> DataFrame:
     """The pairs of products that share orders, and their lift: how much more often than by chance."""
     members = _members(open_source(spark, source))
     singles, pairs = frequent_itemsets(members, min_baskets, max_size=2)
@@ -42,5 +44,4 @@ def copurchase_rank(
 ) -> DataFrame:
     """Each product's PageRank among shared orders: whose shortage holds up the most other goods."""
     graph = BasketGraph(_members(open_source(spark, source)))
-    ranked = graph.degrees().join(graph.page_rank(steps, damping), "item")
-    return ranked.toDF("product_id", "neighbours", "centrality")
+    return graph.measures(steps, damping).toDF("product_id", "neighbours", "centrality")

@@ -92,7 +92,9 @@ def active_buyers(sketches: DataFrame) -> DataFrame:
     return trailing.where(present("order_rows"))
 
 
-def approx_active_buyers(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
+def approx_active_buyers(
+    spark: SparkSession, source: SourceLike, target: str | None = None
+) -> DataFrame:
     """Store a sketch of each day's buying accounts, and estimate daily and 30-day buyers from it."""
     sketches = daily_buyer_sketches(SILVER_ORDERS.read(open_source(spark, source)))
     return active_buyers(Lake(spark, target).stored(DAILY_BUYERS_TABLE).replace(sketches))

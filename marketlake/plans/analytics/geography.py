@@ -60,7 +60,9 @@ def zip_centres(spark: SparkSession, source: SourceLike) -> DataFrame:
     return described.select("zip_code", "points", *COORDINATES, "state")
 
 
-def geolocation_outliers(spark: SparkSession, source: SourceLike, far_km: float = 50.0) -> DataFrame:
+def geolocation_outliers(
+    spark: SparkSession, source: SourceLike, far_km: float = 50.0
+) -> DataFrame:
     """The location points that are not on the globe, or far from their zip code's centre."""
     tables = open_source(spark, source)
     centre = ("centre_latitude", "centre_longitude")

@@ -15,7 +15,12 @@ from marketlake.operators.groups import Groups
 from marketlake.operators.joins import spread_join
 from marketlake.operators.running import sum_of, with_preceding
 from marketlake.plans import entities
-from marketlake.plans.gold.replenishment import STANDARD_POLICY, ReorderPolicy, sales_velocity
+from marketlake.plans.gold.replenishment import (
+    STANDARD_POLICY,
+    STATUS_COLUMNS,
+    ReorderPolicy,
+    sales_velocity,
+)
 from marketlake.sources import Lake, SourceLike, open_source
 from marketlake.workspace import materialize
 
@@ -42,29 +47,30 @@ def replenishment_backfill(
     first, last = first_month.replace(day=1).isoformat(), last_month.isoformat()
     month_start = utc_month("purchase_at").alias("month_start")
     monthly = materialize(entities.timed_sales(tables).groupBy("product_id", month_start).count())
-    totals = _month_end_totals(monthly).where(F.col("month_start").between(first, last))
-    weighed = totals.join(entities.product_weights(tables), "product_id")
-    rated = policy.rate(weighed.select("product_id", "month_start", "weight_g", "total_sales"))
-    by_month = rated.hint("rebalance", "month_start")
+    weighed = _running_totals(monthly).join(entities.product_weights(tables), "product_id")
+    # A status holds until the product's next sale, so it is worked out once and then repeated.
+    later = F.explode(F.sequence(F.lit(0), F.col("months") - 1))
+    statuses = policy.rate(weighed).withColumn("later", later).select(
+        "product_id", F.add_months("month_start", "later").alias("month_start"), *STATUS_COLUMNS[1:]
+    )
+    chosen = statuses.where(F.col("month_start").between(first, last))
+    by_month = chosen.hint("rebalance", "month_start")
     history.replace_partitions(by_month, "month_start", lambda month: first <= month <= last)
     return history.read()
 
 
-def _month_end_totals(monthly: DataFrame) -> DataFrame:
-    """Running totals of monthly counts, carried through the months in which nothing was sold."""
+def _running_totals(monthly: DataFrame) -> DataFrame:
+    """Add each product's ``total_sales`` so far, and the number of ``months`` that it holds for."""
     # A product has one row per month here, however much it sells.
     in_order = Window.partitionBy("product_id").orderBy("month_start")
     month = month_number("month_start")
     end = monthly.agg(F.max(month) + 1).first()[0]
-    running = monthly.withColumns(
+    return monthly.withColumns(
         {
             "total_sales": F.sum("count").over(in_order),
             "months": F.coalesce(F.lead(month).over(in_order), F.lit(end)) - month,
         }
     )
-    carried = running.withColumn("later", F.explode(F.sequence(F.lit(0), F.col("months") - 1)))
-    month_start = F.add_months("month_start", "later").alias("month_start")
-    return carried.select("product_id", month_start, "total_sales")
 
 
 def reorder_threshold_crossings(

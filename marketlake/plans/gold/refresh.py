@@ -65,7 +65,9 @@ def lake_full_refresh(
     )
 
 
-def replenishment_incremental(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
+def replenishment_incremental(
+    spark: SparkSession, source: SourceLike, target: str | None = None
+) -> DataFrame:
     """Apply the source's change batches to Raw and ``gold/replenishment_current``; return that.
 
     The first run stores the initial copies and the statuses that follow from them. The result

@@ -1,8 +1,11 @@
 """Reports that explain the replenishment table."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.operators.changes import apply_changes
 from marketlake.operators.frames import present
 from marketlake.plans.entities import UNKNOWN
 from marketlake.plans.gold.replenishment import (
@@ -11,9 +14,11 @@ from marketlake.plans.gold.replenishment import (
     URGENT,
     has_weight,
     rated_inventory,
+    sales_per_product,
     source_sales_per_product,
 )
-from marketlake.plans.silver.views import SILVER_PRODUCTS
+from marketlake.plans.silver.views import SILVER_PRODUCTS, SILVER_SALES
+from marketlake.schemas import CHANGE_ORDER, FEEDS
 from marketlake.sources import SourceLike, open_source
 
 _ROWS_BY_STATUS = {"urgent_rows": URGENT, "monitor_rows": MONITOR, "stable_rows": STABLE}
@@ -35,6 +40,28 @@ def replenishment_exclusions(spark: SparkSession, source: SourceLike) -> DataFra
     return explained.where(present("reason"))
 
 
+def reorder_status_changes(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """The products whose reorder status the change feeds alter, so that buyers can be told.
+
+    A product with several Gold rows has its most pressing status, and one without any has null.
+    """
+    tables = open_source(spark, source)
+    before = {table: tables.table(table) for table in FEEDS}
+    after = {
+        table: apply_changes(before[table], tables.table(feed.name), feed.keys, CHANGE_ORDER)
+        for table, feed in FEEDS.items()
+    }
+
+    def statuses(raw: Mapping[str, DataFrame], name: str) -> DataFrame:
+        totals = sales_per_product(SILVER_SALES.over(raw["raw_items"]))
+        rated = rated_inventory(SILVER_PRODUCTS.over(raw["raw_products"]), totals)
+        most_pressing = F.max_by("reorder_status", "sales_velocity")
+        return rated.groupBy("product_id").agg(most_pressing.alias(name))
+
+    both = statuses(before, "old_status").join(statuses(after, "new_status"), "product_id", "full")
+    return both.where(~F.col("old_status").eqNullSafe(F.col("new_status")))
+
+
 def category_reorder_summary(spark: SparkSession, source: SourceLike) -> DataFrame:
     """The Gold rows of each reorder status, and their sales, per translated category."""
     tables = open_source(spark, source)

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.sources import Lake
 from marketlake.sources.csv_files import FILE_NAME, read_csv, split_records
+from marketlake.sources.files import arriving_files
 from marketlake.streaming.runner import run_streams
 from marketlake.workspace import cached, run_together
 
+# Bounds how much is cached at a time, and how much is read again after a stop.
+_FILES_PER_BATCH = 10_000
+
 
 def load_review_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Add a folder's review exports to ``raw/review_exports``, and return that table.
@@ -19,7 +23,8 @@ def load_review_files(spark: SparkSession, folder: str, target: str | None = Non
     """
     lake = Lake(spark, target)
     loaded, set_aside = lake.stored("raw/review_exports"), lake.stored("quarantine/review_exports")
-    records = read_csv(spark.readStream, folder, schemas.TABLES["raw_reviews"])
+    reader = arriving_files(spark, _FILES_PER_BATCH)
+    records = read_csv(reader, folder, schemas.TABLES["raw_reviews"])
     for table, rows in zip((loaded, set_aside), split_records(records)):
         table.create_if_missing(rows.schema)
 
@@ -39,13 +44,14 @@ def load_review_files(spark: SparkSession, folder: str, target: str | None = Non
 def load_category_seed(spark: SparkSession, file: str, target: str | None = None) -> DataFrame:
     """Replace ``raw/category_names`` by the translations in a CSV file, and return that table.
 
-    A malformed record fails the job and leaves the previous lookup in place.
+    The lookup holds no nulls, so an empty field is empty text. A malformed record fails the job
+    and leaves the previous lookup in place.
     """
     with cached(read_csv(spark.read, file, schemas.TABLES["category_names"])) as records:
         good, malformed = split_records(records)
         if example := malformed.first():
             raise ValueError(f"{file} has a malformed record: {example.malformed_record!r}")
-        return Lake(spark, target).raw("category_names").replace(good.drop(FILE_NAME))
+        return Lake(spark, target).raw("category_names").replace(good.drop(FILE_NAME).fillna(""))
 
 
 def category_coverage(category_names: DataFrame, raw_products: DataFrame) -> DataFrame:

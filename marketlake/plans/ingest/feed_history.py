@@ -17,7 +17,9 @@ from marketlake.sources import Lake, Source, SourceLike, open_source
 from marketlake.workspace import run_together
 
 
-def product_history(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
+def product_history(
+    spark: SparkSession, source: SourceLike, target: str | None = None
+) -> DataFrame:
     """Store ``silver/product_history``: each version of each product and when it was valid.
 
     Redeliveries and changes that alter nothing start no version. A delete ends one.

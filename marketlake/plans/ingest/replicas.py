@@ -24,18 +24,28 @@ def merge_changes(replica: KeyedTable, changes: DataFrame) -> None:
 
 
 def _merge_feed(lake: Lake, feed: Feed, source: Source) -> DataFrame:
-    replica = open_replica(lake, feed, source)
-    merge_changes(replica, source.table(feed.name))
+    replica, changes = lake.replica(feed), source.table(feed.name)
+    if replica.exists():
+        merge_changes(replica, changes)
+    else:
+        replica.rebuild(source.table(feed.table), changes)
     return replica.read()
 
 
-def item_replica_merge(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
-    """Merge the source's batch of ``item_changes`` into the Raw item table, and return that."""
+def item_replica_merge(
+    spark: SparkSession, source: SourceLike, target: str | None = None
+) -> DataFrame:
+    """Merge the source's batch of ``item_changes`` into the Raw item table, and return that.
+
+    The first run starts the table from the source's ``raw_items``; later runs read only changes.
+    """
     return _merge_feed(Lake(spark, target), ITEM_FEED, open_source(spark, source))
 
 
-def product_replica_merge(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
-    """Merge the source's batch of ``product_changes`` into the Raw product table, and return that."""
+def product_replica_merge(
+    spark: SparkSession, source: SourceLike, target: str | None = None
+) -> DataFrame:
+    """``item_replica_merge`` for ``product_changes`` and the Raw product table."""
     return _merge_feed(Lake(spark, target), PRODUCT_FEED, open_source(spark, source))
 
 

@@ -17,7 +17,8 @@ from marketlake.workspace import materialize
 
 DEFAULT_TRAIN_BEFORE = dt.date(2025, 7, 1)
 
-_TRAITS = ("order_status", "customer_state", "seller_id", "product_id", "category")
+_ORDER_TRAITS = ["order_status", "customer_state"]
+_LINE_TRAITS = ["seller_id", "product_id", "category"]
 _PRIOR_ORDERS = 20
 
 
@@ -30,51 +31,55 @@ def low_review_risk_model(
     status, destination, sellers, products and categories were rated poorly.
     """
     tables = open_source(spark, source)
-    lines = materialize(_rated_lines(tables, train_before))
-    # With one low and one good order added, the rate is never 0 or 1 and its log-odds exist.
-    rate = (F.count_if(F.col("label") == 1) + 1) / (F.count("label") + 2)
-    prior, outcomes = lines.agg(rate, F.size(F.collect_set("label"))).first()
-    orders = materialize(_features(lines, prior))
-    unseen, risk = orders.where(F.col("label").isNull()), F.lit(prior)
-    if outcomes == 2:
+    orders = materialize(_rated_orders(tables, train_before))
+    low, good = orders.agg(*(F.count_if(F.col("label") == label) for label in (1, 0))).first()
+    # With one order of each kind added, the rate is never 0 or 1 and its log-odds exist.
+    prior = (low + 1) / (low + good + 2)
+    risk = F.lit(prior)
+    if low and good:
+        orders = materialize(_with_features(orders, tables, prior))
         risk = 1 / (1 + F.exp(-fit_linear(LogisticRegression(regParam=0.01), orders)))
-    return unseen.select("order_id", "is_low", risk.alias("risk"))
+    return orders.where(F.col("label").isNull()).select("order_id", "is_low", risk.alias("risk"))
 
 
-def _rated_lines(source: Source, train_before: dt.date) -> DataFrame:
-    """A row for each rated order and one for each of its sales, labelled if it is for training."""
+def _rated_orders(source: Source, train_before: dt.date) -> DataFrame:
+    """One row per rated order. Only the training orders have a ``label``."""
     is_low = F.col("low_ratings") > 0
     rated = entities.timed_orders(source).join(entities.order_ratings(source), "order_id")
-    orders = spread_join(rated, entities.accounts(source), "customer_id", "left").select(
+    return spread_join(rated, entities.accounts(source), "customer_id", "left").select(
         "order_id",
         is_low.alias("is_low"),
         F.when(utc_day("purchase_at") < train_before, is_low.cast("double")).alias("label"),
         F.lower(F.trim("order_status")).alias("order_status"),
         F.upper(F.trim("customer_state")).alias("customer_state"),
     )
-    sales = spread_join(entities.sales(source), orders, "order_id")
-    lines = spread_join(sales, entities.product_categories(source), "product_id", "left")
-    return lines.drop("order_item_id").unionByName(orders, allowMissingColumns=True)
 
 
 def _log_odds(chance: Column) -> Column:
     return F.log(chance / (1 - chance))
 
 
-def _features(lines: DataFrame, prior: float) -> DataFrame:
-    """One row per order, with its ``features``. What is unknown counts as average."""
-    traits = lines.unpivot(["order_id", "label"], list(_TRAITS), "trait", "value")
-    known = traits.where(present("value")).distinct()
-    encoded = target_encode(known, ["trait", "value"], "label", prior, _PRIOR_ORDERS)
+def _traits(rows: DataFrame, names: list[str]) -> DataFrame:
+    return rows.unpivot(["order_id", "label"], names, "trait", "value").where(present("value"))
+
+
+def _with_features(orders: DataFrame, source: Source, prior: float) -> DataFrame:
+    """Each order with its ``features``. A trait that is unknown counts as average."""
+    sales = spread_join(entities.sales(source), orders.select("order_id", "label"), "order_id")
+    lines = spread_join(sales, entities.product_categories(source), "product_id", "left")
+    traits = _traits(lines, _LINE_TRAITS).distinct().union(_traits(orders, _ORDER_TRAITS))
+    encoded = target_encode(materialize(traits), ["trait", "value"], "label", prior, _PRIOR_ORDERS)
     effect = _log_odds(F.col("encoded")) - _log_odds(F.lit(prior))
+    names = _ORDER_TRAITS + _LINE_TRAITS
     effects = encoded.groupBy("order_id").agg(
-        *(F.avg(F.when(F.col("trait") == trait, effect)).alias(trait) for trait in _TRAITS)
+        *(F.avg(F.when(F.col("trait") == name, effect)).alias(name) for name in names)
     )
     freight, price = F.sum(F.abs("freight")), F.sum(F.abs("price"))
-    amounts = lines.groupBy("order_id", "is_low", "label").agg(
+    amounts = entities.sales(source).groupBy("order_id").agg(
         F.nanvl(F.try_divide(freight, freight + price), F.lit(0.0)).alias("freight_share"),
-        F.log1p(F.count("price")).alias("size"),
+        F.log1p(F.count("*")).alias("size"),
     )
-    features = F.array(*map(F.zeroifnull, (*_TRAITS, "freight_share", "size")))
-    described = amounts.join(effects, "order_id", "left")
-    return described.select("order_id", "is_low", "label", features.alias("features"))
+    outcomes = orders.select("order_id", "is_low", "label")
+    described = outcomes.join(effects, "order_id", "left").join(amounts, "order_id", "left")
+    features = F.array(*map(F.zeroifnull, (*names, "freight_share", "size")))
+    return described.select(*outcomes.columns, features.alias("features"))

@@ -1,22 +1,9 @@
-WITH links (child_table, child_column, parent_table, parent_column) AS (
-    VALUES ('raw_items', 'order_id', 'raw_orders', 'order_id'),
-           ('raw_payments', 'order_id', 'raw_orders', 'order_id'),
-           ('raw_reviews', 'order_id', 'raw_orders', 'order_id'),
-           ('raw_items', 'product_id', 'raw_products', 'product_id'),
-           ('raw_orders', 'customer_id', 'raw_customers', 'customer_id'),
-           ('raw_products', 'product_category_name', 'category_names', 'product_category_name'),
-           ('raw_customers', 'customer_zip_code_prefix', 'raw_geolocation', 'zip_code')
-), parents AS (
-    SELECT table_name, column_name, cell FROM raw_cells
-    UNION
-    SELECT 'category_names', 'product_category_name', product_category_name FROM category_names
-)
 SELECT child_table, child_column, parent_table, count(c.table_name) AS child_rows,
        count(c.table_name) - count(c.cell) AS null_keys,
        count(c.cell) FILTER (p.cell IS NULL) AS orphan_rows,
        count(DISTINCT c.cell) FILTER (p.cell IS NULL) AS orphan_keys, orphan_rows = 0 AS passed
-FROM links
+FROM foreign_keys
 LEFT JOIN raw_cells c ON c.table_name = child_table AND c.column_name = child_column
-LEFT JOIN parents p
+LEFT JOIN parent_keys p
   ON p.table_name = parent_table AND p.column_name = parent_column AND p.cell = c.cell
 GROUP BY child_table, child_column, parent_table

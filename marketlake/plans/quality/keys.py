@@ -1,7 +1,7 @@
 """Checks on keys. No source enforces any, and none can across domains."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.checks import check_foreign_key
 from marketlake.operators.frames import present, summary_rows, total, union_all
-from marketlake.operators.joins import not_in_rows, orphan_rows
+from marketlake.operators.joins import not_in_rows, orphan_rows, spread_join
 from marketlake.operators.profiling import key_counts, key_uniqueness
 from marketlake.plans.silver.views import SILVER_ORDERS, SILVER_REVIEWS, TYPED_ITEMS
 from marketlake.sources import Source, SourceLike, open_source
@@ -55,7 +55,9 @@ def orphan_reviews(spark: SparkSession, source: SourceLike) -> DataFrame:
     return orphan_rows(reviews, SILVER_ORDERS.read(tables), "order_id")
 
 
-def review_order_integrity_check(spark: SparkSession, source: SourceLike, examples: int = 5) -> DataFrame:
+def review_order_integrity_check(
+    spark: SparkSession, source: SourceLike, examples: int = 5
+) -> DataFrame:
     """Whether every review's order exists, with the number of orphans and a few examples."""
     tables = open_source(spark, source)
     example = F.concat_ws("|", "review_id", "order_id")
@@ -103,16 +105,27 @@ def foreign_key_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def audit_foreign_keys(source: Source, foreign_keys: Sequence[ForeignKey]) -> DataFrame:
-    """One row per foreign key. Those with the same parent share one scan and one shuffle."""
+    """``foreign_key_audit`` for any list of foreign keys."""
+    audits = union_all(
+        summary_rows(counts, (_orphan_totals(rows, key) for rows, key in children.items()))
+        for counts, children in _counts_by_parent(source, foreign_keys)
+    )
+    return audits.withColumn("passed", F.col("orphan_rows") == 0)
+
+
+def _counts_by_parent(
+    source: Source, foreign_keys: Sequence[ForeignKey]
+) -> Iterator[tuple[DataFrame, dict[str, ForeignKey]]]:
+    """Per parent column, its ``key_counts`` with its children, and which count is which child's.
+
+    Foreign keys with the same parent thus share one scan of it and one shuffle.
+    """
     by_parent = defaultdict(dict)
     for number, key in enumerate(foreign_keys):
         by_parent[key.parent, key.parent_column][f"child_{number}"] = key
-    audits = []
     for (parent, column), children in by_parent.items():
-        values = {name: source.table(key.child).select(key.column) for name, key in children.items()}
-        counts = key_counts({"parent": source.table(parent).select(column), **values})
-        audits.append(summary_rows(counts, (_orphan_totals(*child) for child in children.items())))
-    return union_all(audits).withColumn("passed", F.col("orphan_rows") == 0)
+        values = {rows: source.table(k.child).select(k.column) for rows, k in children.items()}
+        yield key_counts({"parent": source.table(parent).select(column), **values}), children
 
 
 def _orphan_totals(child_rows: str, key: ForeignKey) -> dict[str, Column | str]:
@@ -128,6 +141,34 @@ def _orphan_totals(child_rows: str, key: ForeignKey) -> dict[str, Column | str]:
     }
 
 
+def repairable_orphans(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """The orphaned values that match a parent's but for case, outer spaces or leading zeros.
+
+    Each comes with its number of ``child_rows``, how many parent values it could mean
+    (``candidates``) and the least of them as ``suggested_value``.
+    """
+    tables = open_source(spark, source)
+    loose = F.regexp_replace(F.lower(F.trim("key")), "^0+", "")
+    reports = []
+    for counts, children in _counts_by_parent(tables, FOREIGN_KEYS):
+        keys = counts.withColumn("loose", loose).where(F.col("loose") != "")
+        parents = keys.where(F.col("parent") > 0).groupBy("loose").agg(
+            F.count("*").alias("candidates"), F.min("key").alias("suggested_value")
+        )
+        per_child = [
+            F.struct(
+                F.lit(key.child).alias("child_table"),
+                F.lit(key.column).alias("child_column"),
+                F.col("key").alias("orphan_value"),
+                F.col(rows).alias("child_rows"),
+            )
+            for rows, key in children.items()
+        ]
+        matched = spread_join(keys.where(F.col("parent") == 0), parents, "loose")
+        reports.append(matched.select(F.inline(F.array(*per_child)), "candidates", "suggested_value"))
+    return union_all(reports).where(F.col("child_rows") > 0)
+
+
 def key_uniqueness_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
     """How often each table's natural key is null, repeated or in conflict."""
     tables = open_source(spark, source)

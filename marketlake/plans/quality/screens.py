@@ -35,7 +35,9 @@ def screen_order_ids(source: Source, table: Table) -> DataFrame:
     return unknown.groupBy("child_table", "order_id").agg(F.count("*").alias("child_rows"))
 
 
-def approx_orphan_screen(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
+def approx_orphan_screen(
+    spark: SparkSession, source: SourceLike, target: str | None = None
+) -> DataFrame:
     """Unknown order ids, found from a compact summary: never a false alarm, rarely a miss."""
     tables, summary = open_source(spark, source), Lake(spark, target).stored(ORDER_FILTER_TABLE)
     store_order_filter(tables.table("raw_orders"), summary)

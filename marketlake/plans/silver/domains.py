@@ -36,17 +36,23 @@ def _publish_all(publishers: Publishers, source: Source, schema: str) -> dict[st
     return dict(zip(publishers, run_together(source.spark, *actions)))
 
 
-def transactions_federated_views(spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA) -> DataFrame:
+def transactions_federated_views(
+    spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA
+) -> DataFrame:
     """Publish payments, orders and validated sales as views on the source, and count each."""
     return row_counts(_publish_all(_TRANSACTIONS, open_source(spark, source), schema), "view_name")
 
 
-def logistics_federated_views(spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA) -> DataFrame:
+def logistics_federated_views(
+    spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA
+) -> DataFrame:
     """Publish customers, reviews and locations as views on the source, and count each."""
     return row_counts(_publish_all(_LOGISTICS, open_source(spark, source), schema), "view_name")
 
 
-def data_product_catalog(spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA) -> DataFrame:
+def data_product_catalog(
+    spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA
+) -> DataFrame:
     """Publish each domain's main view with its source and owner, and list all labelled views."""
     published = _publish_all(_LABELLED, open_source(spark, source), schema)
     return union_all(

@@ -8,22 +8,35 @@ from marketlake.plans.silver.views import SILVER_SCHEMA
 from marketlake.sources import Lake, Source, SourceLike, open_source
 
 
-def silver_products(spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA) -> DataFrame:
+def silver_products(
+    spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA
+) -> DataFrame:
     """Every product row, with its weight as a number or null."""
     return views.SILVER_PRODUCTS.publish(open_source(spark, source), schema)
 
 
-def silver_orders(spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA) -> DataFrame:
+def silver_orders(
+    spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA
+) -> DataFrame:
     """Every order row, with its purchase time as a timestamp or null."""
     return views.SILVER_ORDERS.publish(open_source(spark, source), schema)
 
 
-def silver_payments(spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA) -> DataFrame:
+def silver_payments(
+    spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA
+) -> DataFrame:
     """Every payment row, with its amount as a number or null."""
     return views.SILVER_PAYMENTS.publish(open_source(spark, source), schema)
 
 
-def silver_order_items(spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA) -> DataFrame:
+def typed_items(spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA) -> DataFrame:
+    """Every order line, with its price, freight and shipping deadline typed or null."""
+    return views.TYPED_ITEMS.publish(open_source(spark, source), schema)
+
+
+def silver_order_items(
+    spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA
+) -> DataFrame:
     """The typed order lines that have an order, a product and a readable price."""
     return views.SILVER_ORDER_ITEMS.publish(open_source(spark, source), schema)
 
@@ -33,23 +46,31 @@ def silver_sales(spark: SparkSession, source: SourceLike, schema: str = SILVER_S
     return views.SILVER_SALES.publish(open_source(spark, source), schema)
 
 
-def silver_customers(spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA) -> DataFrame:
+def silver_customers(
+    spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA
+) -> DataFrame:
     """The customer rows that have an account id. Publishes ``customer_profile`` beside them."""
     customer_profile(spark, source, schema)
     return views.SILVER_CUSTOMERS.publish(open_source(spark, source), schema)
 
 
-def customer_profile(spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA) -> DataFrame:
+def customer_profile(
+    spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA
+) -> DataFrame:
     """The ids and address of every customer row, also of those without an account id."""
     return views.CUSTOMER_PROFILE.publish(open_source(spark, source), schema)
 
 
-def silver_reviews(spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA) -> DataFrame:
+def silver_reviews(
+    spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA
+) -> DataFrame:
     """The review rows that have a review id, with their text unchanged."""
     return views.SILVER_REVIEWS.publish(open_source(spark, source), schema)
 
 
-def silver_geolocation(spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA) -> DataFrame:
+def silver_geolocation(
+    spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA
+) -> DataFrame:
     """Every location row as the logistics source has it."""
     return views.SILVER_GEOLOCATION.publish(open_source(spark, source), schema)
 

@@ -20,7 +20,9 @@ _OPTIONS = {
 }
 
 
-def read_csv(reader: DataFrameReader | DataStreamReader, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType
+) -> DataFrame:
     """Every record of the files at ``path``, through ``spark.read`` or ``spark.readStream``.
 
     The columns are ``file_name``, the text columns of ``schema``, and ``malformed_record``, which

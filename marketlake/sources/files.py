@@ -3,6 +3,7 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from marketlake import schemas
 from marketlake.filesystem import Location
@@ -12,6 +13,13 @@ from marketlake.sources.sql_text import identifier
 FORMATS = ("parquet", "orc")
 
 
+def arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A stream reader that takes every new file, however old its modification time."""
+    # By default Spark skips files a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 class FileSource(Source):
     """A folder in which each table is a file, or a folder of files, named ``<table>.<format>``.
 
@@ -42,10 +50,7 @@ class FileSource(Source):
         return self.spark.read.load(self._path(name), self._format, schemas.TABLES[name])
 
     def stream(self, name: str) -> DataFrame:
-        # Spark skips files a week older than the newest one it has seen, unless told otherwise.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        if self._files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self._files_per_batch)
+        reader = arriving_files(self.spark, self._files_per_batch)
         # A plain path must be a folder; a glob with one choice may match a single file too.
         pattern = f"{self._folder}/{{{name}.{self._format}}}"
         return reader.load(pattern, self._format, schemas.TABLES[name])

@@ -27,7 +27,7 @@ class CompactionPolicy:
     """Pending changes are folded in beyond this many batches or this share of the table's size."""
 
     max_batches: int = 100
-    max_share: float = 0.1
+    max_share: float = 0.5
 
 
 class KeyedTable(Table):

@@ -10,7 +10,9 @@ from marketlake.sources.base import Source
 class MixedSource(Source):
     """Reads each table from the source named for it in ``by_table``, or else from ``others``."""
 
-    def __init__(self, spark: SparkSession, by_table: Mapping[str, Source], others: Source | None = None):
+    def __init__(
+        self, spark: SparkSession, by_table: Mapping[str, Source], others: Source | None = None
+    ):
         super().__init__(spark)
         self._by_table = dict(by_table)
         self._others = others

@@ -14,7 +14,9 @@ from marketlake.sources import Lake, SourceLike, open_source
 from marketlake.streaming.runner import run_streams
 
 
-def _keep_current(lake: Lake, name: str, key: str, changes: DataFrame, every: str | None) -> DataFrame:
+def _keep_current(
+    lake: Lake, name: str, key: str, changes: DataFrame, every: str | None
+) -> DataFrame:
     table = lake.keyed(f"monitors/{name}", [key])
     table.create_if_missing(changes.drop(OP).schema)
     writer = changes.writeStream.outputMode("update")

@@ -21,6 +21,17 @@ STATE_DEFAULTS = {
 }
 
 
+def _sizing(spark: SparkSession) -> dict[str, str]:
+    """As many state partitions and file-listing tasks as cores, on a cluster of a fixed size."""
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        return {}
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+    }
+
+
 @contextmanager
 def _defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Supply the settings that the session leaves open. A stream copies them when it starts."""
@@ -34,12 +45,14 @@ def _defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
             spark.conf.unset(name)
 
 
-def run_streams(lake: Lake, writers: Mapping[str, DataStreamWriter], every: str | None = None) -> None:
+def run_streams(
+    lake: Lake, writers: Mapping[str, DataStreamWriter], every: str | None = None
+) -> None:
     """Run streams from their checkpoints, ``checkpoints/<name>``, until all end or one fails."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with ExitStack() as running:
         queries = []
-        with _defaulting(lake.spark, STATE_DEFAULTS):
+        with _defaulting(lake.spark, STATE_DEFAULTS | _sizing(lake.spark)):
             for name, writer in writers.items():
                 checkpoint = lake.path(f"checkpoints/{name}")
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))

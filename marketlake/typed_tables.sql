@@ -206,4 +206,19 @@ audited_cells (table_name, column_name, raw_value, is_readable) AS (
     SELECT 'raw_orders', 'order_purchase_timestamp', order_purchase_timestamp,
            purchase_at IS NOT NULL
     FROM order_rows
+),
+-- The foreign keys, and the distinct values that they may point to.
+foreign_keys (child_table, child_column, parent_table, parent_column) AS (
+    VALUES ('raw_items', 'order_id', 'raw_orders', 'order_id'),
+           ('raw_payments', 'order_id', 'raw_orders', 'order_id'),
+           ('raw_reviews', 'order_id', 'raw_orders', 'order_id'),
+           ('raw_items', 'product_id', 'raw_products', 'product_id'),
+           ('raw_orders', 'customer_id', 'raw_customers', 'customer_id'),
+           ('raw_products', 'product_category_name', 'category_names', 'product_category_name'),
+           ('raw_customers', 'customer_zip_code_prefix', 'raw_geolocation', 'zip_code')
+),
+parent_keys AS (
+    SELECT table_name, column_name, cell FROM raw_cells
+    UNION
+    SELECT 'category_names', 'product_category_name', product_category_name FROM category_names
 )

@@ -127,7 +127,9 @@ def stop_at_publication(number: int) -> Iterator[None]:
         yield
 
 
-def line(order: str | None, product: str | None, price: str | None = "10", number: str = "1") -> tuple:
+def line(
+    order: str | None, product: str | None, price: str | None = "10", number: str = "1"
+) -> tuple:
     """A ``raw_items`` row."""
     return (order, number, product, "seller", price, "1", "2024-01-05 00:00:00")
 

@@ -8,7 +8,11 @@ import pytest
 
 from marketlake import schemas
 from marketlake.operators.frames import literal_rows
-from marketlake.plans.ingest.csv_loads import category_coverage, load_category_seed, load_review_files
+from marketlake.plans.ingest.csv_loads import (
+    category_coverage,
+    load_category_seed,
+    load_review_files,
+)
 from marketlake.sources import Lake
 from tests.support import assert_rows, stop_at_publication
 

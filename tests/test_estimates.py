@@ -2,8 +2,6 @@
 
 import math
 
-import pytest
-
 from marketlake.plans.analytics.customers import approx_active_buyers
 from marketlake.plans.analytics.revenue import approx_best_sellers
 from marketlake.plans.ingest.extracts import consistent_order_sample

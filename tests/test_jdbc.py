@@ -17,12 +17,12 @@ from tests.support import assert_matches_sql, final_plan
 EXPECTED = expected_sql()
 
 
-def _insert(rows, url: str, table: str) -> None:
+def _create_table(rows, url: str, table: str) -> None:
     """Spark would bind nulls as CLOBs, which Derby refuses, so they travel as a marker."""
-    types = ", ".join(f"{column} VARCHAR(30000)" for column in rows.columns)
-    writer = rows.fillna("<null>").write.option("createTableColumnTypes", types)
-    writer.jdbc(url, f'"{table}"', "append")
+    columns = ", ".join(f'"{name}" VARCHAR(30000)' for name in rows.columns)
     statement = _connect(rows.sparkSession, url).createStatement()
+    statement.execute(f'CREATE TABLE "{table}" ({columns})')
+    rows.fillna("<null>").write.jdbc(url, f'"{table}"', "append")
     for name in rows.columns:
         statement.execute(f"""UPDATE "{table}" SET "{name}" = NULL WHERE "{name}" = '<null>'""")
 
@@ -46,7 +46,7 @@ def new_url(spark, tmp_path_factory):
 def url(spark, files, new_url) -> str:
     url = new_url()
     for table in schemas.RAW_TABLES:
-        _insert(FileSource(spark, files).table(table), url, table)
+        _create_table(FileSource(spark, files).table(table), url, table)
     return url
 
 
@@ -80,20 +80,23 @@ def test_a_check_can_span_a_database_and_files(spark, database, files):
     assert_matches_sql(JOBS[name](spark, domains), files, EXPECTED[name])
 
 
-def test_views_read_in_slices_and_filter_in_the_database(spark, database):
+@pytest.mark.parametrize("compares_exactly", [True, False])
+def test_views_read_in_slices_and_filter_in_the_database(spark, url, compares_exactly):
+    dialect = Dialect(tell_apart=None) if compares_exactly else Dialect()
+    database = JdbcSource(spark, url, schema="APP", slices=4, dialect=dialect)
     plan = final_plan(silver_customers(spark, database).select("customer_state"))
     scans = [step for step in plan.splitlines() if "PushedFilters" in step]
     assert len(scans) == 4
     assert all("customer_id IS NOT NULL" in scan and "customer_city" not in scan for scan in scans)
-    assert "Filter " not in plan
+    assert ("Filter " not in plan) == compares_exactly
 
 
 def test_a_view_sees_rows_added_after_it_was_published(spark, new_url):
     url = new_url()
     row = literal_rows(spark, [("c1", "u1", "01234", "Vale", "XA")], schemas.TABLES["raw_customers"])
-    _insert(row, url, "accounts")
+    _create_table(row, url, "accounts")
     silver_customers(spark, JdbcSource(spark, url, schema="APP", table_names={"raw_customers": "accounts"}))
-    _insert(row, url, "accounts")
+    _connect(spark, url).createStatement().execute('INSERT INTO "accounts" SELECT * FROM "accounts"')
     assert spark.table("silver.silver_customers").count() == 2
 
 

@@ -191,7 +191,9 @@ _LATER_ORDERS = """order_id IN (SELECT order_id FROM raw_orders GROUP BY 1
     ],
     ids=["forecast", "recommendations", "risk", "text", "weights"],
 )
-def test_what_is_predicted_never_reaches_the_model(spark, data_dir, tmp_path, job, table, column, value, unseen, truth):
+def test_what_is_predicted_never_reaches_the_model(
+    spark, data_dir, tmp_path, job, table, column, value, unseen, truth
+):
     source = data_dir / "sf0.001"
     tables = {name: run_sql(source, f"FROM {name}") for name in schemas.RAW_TABLES}
     altered = run_sql(source, f"SELECT * REPLACE (if({unseen}, {value}, {column}) AS {column}) FROM {table}")

@@ -129,7 +129,9 @@ def _km(start, end) -> float:
 
 
 @pytest.mark.parametrize("points_per_cell", [8, 1_000])
-def test_neighbourhoods_in_a_city_at_the_pole_and_across_the_date_line(spark, chance, points_per_cell):
+def test_neighbourhoods_in_a_city_at_the_pole_and_across_the_date_line(
+    spark, chance, points_per_cell
+):
     places = [
         *((chance.gauss(-23.5, 0.15), chance.gauss(-46.6, 0.15)) for _ in range(250)),
         *((chance.uniform(89.6, 90), chance.uniform(-180, 180)) for _ in range(40)),
@@ -191,15 +193,16 @@ def test_basket_graph(spark, baskets, items_per_basket):
             for a, linked in links.items()
         }
     graph = BasketGraph(_members(spark, baskets), items_per_basket)
-    assert_rows(graph.degrees(), [(item, len(linked)) for item, linked in links.items()])
-    assert_rows(graph.page_rank(5, 0.85), ranks.items())
+    expected = [(item, len(linked), ranks[item]) for item, linked in links.items()]
+    assert_rows(graph.measures(steps=5, damping=0.85), expected)
 
 
 def test_giant_baskets_are_counted_without_their_billions_of_pairs(spark):
     members = _members(spark, [range(60_000), range(70_000), [1, 2]])
     _, pairs = frequent_itemsets(members, min_baskets=3, max_size=2)
     assert_rows(pairs, [(1, 2, 3)])
-    assert_rows(BasketGraph(members).degrees().groupBy("degree").count(), [(69_999, 70_000)])
+    by_degree = BasketGraph(members).measures(steps=2, damping=0.85).groupBy("degree")
+    assert_rows(by_degree.agg(F.count("*"), F.sum("rank")), [(69_999, 70_000, 1.0)])
 
 
 def test_a_bloom_filter_never_accuses_a_known_key_and_rarely_misses(spark):

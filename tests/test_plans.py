@@ -16,7 +16,7 @@ from tests.support import final_plan
 @pytest.fixture
 def source(spark, data_dir, configure) -> FileSource:
     configure({"spark.sql.maxMetadataStringLength": 1_000})
-    return FileSource(spark, data_dir / "sf0.01")
+    return FileSource(spark, data_dir / "sf0.1")
 
 
 @pytest.fixture
@@ -63,9 +63,11 @@ def test_an_aggregate_beside_a_plain_join_keeps_its_hot_key_in_one_task(spark, a
         ("geolocation_outliers", "raw_geolocation", "zip_code"),
     ],
 )
-def test_a_key_with_half_of_the_rows_is_split(spark, source, tmp_path, as_if_large, name, table, key):
-    rows = source.table(table).withColumn("copy", F.explode(F.lit(list(range(10)))))
-    skewed = F.when(F.rand(1) < 0.5, "").otherwise(F.col(key))
+def test_a_key_with_half_of_the_rows_is_split(
+    spark, source, tmp_path, as_if_large, name, table, key
+):
+    rows = source.table(table)
+    skewed = F.when(F.hash(*rows.columns) < 0, "").otherwise(F.col(key))
     rows.withColumn(key, skewed).repartition(16).write.parquet(str(tmp_path / f"{table}.parquet"))
     tables = MixedSource(spark, {table: FileSource(spark, tmp_path)}, others=source)
     plan = final_plan(JOBS[name](spark, tables))

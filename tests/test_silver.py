@@ -82,7 +82,9 @@ def test_only_rows_that_would_be_sales_are_rejected(spark, tmp_path, lake_dir):
         (publish.typed_geolocation, "raw_geolocation", ("z", "", "NaN", "Vale", "XA"), ["lat", "lng"]),
     ],
 )
-def test_strict_mode_fails_before_publishing(spark, tmp_path, lake_dir, job, table, row, unreadable):
+def test_strict_mode_fails_before_publishing(
+    spark, tmp_path, lake_dir, job, table, row, unreadable
+):
     source, name = make_source(tmp_path, **{table: [row, ()]}), job.__name__
     with pytest.raises(RejectedRowsError):
         job(spark, source, lake_dir, schema="marketing", strict=True)

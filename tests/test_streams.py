@@ -11,7 +11,14 @@ from marketlake.streaming.monitors import orphan_reviews_stream
 from marketlake.streaming.runner import STATE_DEFAULTS
 from marketlake.streaming.sales_join import validated_sales_stream
 from tests.messy import messy_tables
-from tests.support import add_file, assert_matches_sql, assert_rows, line, make_source, stop_at_publication
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_rows,
+    line,
+    make_source,
+    stop_at_publication,
+)
 
 EXPECTED = expected_sql()
 STREAMED_TABLES = {

@@ -14,7 +14,7 @@ from marketlake.plans.ingest.replicas import merge_changes
 from marketlake.sources.keyed_tables import CompactionPolicy, KeyedTable
 from marketlake.sources.tables import Table
 from marketlake.workspace import materialize, scratch_folder, shared_folder
-from tests.support import assert_rows, change, stop_at_publication
+from tests.support import assert_rows, change
 
 NEVER = CompactionPolicy(max_batches=1_000, max_share=1e9)
 EVERY_OTHER_BATCH = CompactionPolicy(max_batches=1, max_share=1e9)
