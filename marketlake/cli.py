@@ -62,7 +62,7 @@ def _described_options() -> dict[str, dict[str, Any]]:
         "run_at": {"default": now, "help": "ISO time, UTC unless it says otherwise; default: now"},
         "run_date": {"default": now.date(), "help": "ISO date; default: today in UTC"},
         "policy": {"type": _reorder_policy, "metavar": "URGENT_ABOVE,MONITOR_ABOVE"},
-        "suite": {"type": _rule_suite, "help": "a JSON file of rules; default: the order line rules"},
+        "suite": {"type": _rule_suite, "help": "a JSON file of rules; default: those for items"},
     }
 
 

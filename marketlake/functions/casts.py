@@ -41,7 +41,7 @@ def _has_shape(text: str, pattern: str) -> str:
 def _may_be_number(text: str) -> str:
     """False for all text that a cast to double would wrongly accept.
 
-    Unless it is hexadecimal, the cast can be trusted with text that is unpadded and ends in a digit.
+    Unless it is hexadecimal, the cast can be trusted with unpadded text that ends in a digit.
     That is nearly all text, and several times cheaper to test than the pattern.
     """
     is_plain = (

@@ -40,9 +40,10 @@ class BasketGraph:
         self._large = None if large is None else _number_baskets(large)
 
     def measures(self, steps: int, damping: float) -> DataFrame:
-        """Every linked ``item``, its number of partners (``degree``) and its PageRank (``rank``)."""
+        """Each linked ``item``, its number of partners as ``degree``, and PageRank as ``rank``."""
         measured = self._degrees().join(self._page_rank(steps, damping), "item")
-        return measured.join(self._names, "item").select(F.col("name").alias("item"), "degree", "rank")
+        named = measured.join(self._names, "item")
+        return named.select(F.col("name").alias("item"), "degree", "rank")
 
     def _page_rank(self, steps: int, damping: float) -> DataFrame:
         gifts, weights = self._links, self._links.select("item", "weight")

@@ -23,7 +23,7 @@ def spread_join(
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     for key in keys:
         if left_types[key] != right_types[key]:
-            raise TypeError(f"{key} is {left_types[key]} on one side, {right_types[key]} on the other")
+            raise TypeError(f"{key} is both {left_types[key]} and {right_types[key]}")
     key_hash = F.hash(*keys)
     left, right = left.withColumn(_KEY_HASH, key_hash), right.withColumn(_KEY_HASH, key_hash)
     return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)

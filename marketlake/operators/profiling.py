@@ -54,7 +54,7 @@ def text_manifest(tables: Tables) -> DataFrame:
 
 
 def profile_text_columns(tables: Tables) -> DataFrame:
-    """Per text column: nulls, blanks, exact distinct values, greatest length and commonest value."""
+    """Per text column: nulls, blanks, distinct values, greatest length and commonest value."""
     column_key = ["table_name", "column_name"]
     cells = union_all(
         rows.unpivot([], rows.columns, "column_name", "value").withColumn("table_name", F.lit(name))
@@ -86,7 +86,7 @@ def distinct_sketch(column: str) -> Column:
 
 
 def estimate_cardinalities(tables: Tables) -> DataFrame:
-    """Per column, its non-null rows and an estimate of its distinct values; no value is shuffled."""
+    """Per column, its non-null rows and estimated distinct values. Only sketches are shuffled."""
 
     def describe(table: str, column: str) -> dict[str, Column | str]:
         return {
@@ -104,8 +104,13 @@ def estimate_cardinalities(tables: Tables) -> DataFrame:
 
 def key_uniqueness(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row that says how often the key is null, repeated, or repeated with other values."""
-    per_key = rows.groupBy(*rows.columns).count().groupBy(*keys).agg(
-        F.sum("count").alias("_rows"), F.count("*").alias("_variants")
+    per_key = (
+        rows.groupBy(*rows.columns)
+        .count()
+        .groupBy(*keys)
+        .agg(
+            F.sum("count").alias("_rows"), F.count("*").alias("_variants")
+        )
     )
     is_key = present(*keys)
     return per_key.agg(

@@ -98,6 +98,10 @@ def _boxes_in_reach(probes: DataFrame, crowded: DataFrame, reach: float, level:
     )
     touches = _is_within(reach, lambda a: F.expr(f"greatest(low_{a} - {a}, {a} - high_{a}, 0)"))
     covers = _is_within(reach, lambda a: F.expr(f"greatest({a} - low_{a}, high_{a} - {a})"))
-    return spread_join(probes, boxes, "cell").where(touches).select(
-        "id", *_AXES, "box", "points", "weight", "least_id", covers.alias("is_inside")
+    return (
+        spread_join(probes, boxes, "cell")
+        .where(touches)
+        .select(
+            "id", *_AXES, "box", "points", "weight", "least_id", covers.alias("is_inside")
+        )
     )

@@ -31,7 +31,8 @@ def _ranked_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]
     sizes = counts.groupBy(*series).agg(F.sum("_rows").alias("_size"))
     ranked = with_preceding_in_blocks(counts, series, ["_value"], _below=sum_of("_rows"))
     below, through = F.col("_below"), F.col("_below") + F.col("_rows")
-    middle = spread_join(ranked, sizes, series).where(F.col("_size").between(2 * below, 2 * through))
+    holds_the_middle = F.col("_size").between(2 * below, 2 * through)
+    middle = spread_join(ranked, sizes, series).where(holds_the_middle)
     return middle.groupBy(*keys).agg(
         *(F.avg(F.when(F.col("_column") == c, F.col("_value"))).alias(c) for c in columns)
     )

@@ -18,7 +18,7 @@ def _members(source: Source) -> DataFrame:
 def products_bought_together(
     spark: SparkSession, source: SourceLike, min_baskets: int = 3
 ) -> DataFrame:
-    """The pairs of products that share orders, and their lift: how much more often than by chance."""
+    """The pairs of products that share orders, with their lift over what chance would give."""
     members = _members(open_source(spark, source))
     singles, pairs = frequent_itemsets(members, min_baskets, max_size=2)
     counted = pairs.toDF("product_a", "product_b", "together")

@@ -73,7 +73,7 @@ def customer_identity_groups(spark: SparkSession, source: SourceLike) -> DataFra
 
 
 def daily_buyer_sketches(orders: DataFrame) -> DataFrame:
-    """Per ``purchase_day`` of Silver orders: ``order_rows`` and a mergeable sketch of ``buyers``."""
+    """Per ``purchase_day`` of Silver orders: ``order_rows`` and a mergeable ``buyers`` sketch."""
     dated = orders.where(present("customer_id", "purchase_at"))
     return dated.groupBy(utc_day("purchase_at").alias("purchase_day")).agg(
         F.count("*").alias("order_rows"), distinct_sketch("customer_id").alias("buyers")
@@ -95,6 +95,6 @@ def active_buyers(sketches: DataFrame) -> DataFrame:
 def approx_active_buyers(
     spark: SparkSession, source: SourceLike, target: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each day's buying accounts, and estimate daily and 30-day buyers from it."""
+    """Store a sketch of each day's buying accounts, and estimate daily and 30-day buyers."""
     sketches = daily_buyer_sketches(SILVER_ORDERS.read(open_source(spark, source)))
     return active_buyers(Lake(spark, target).stored(DAILY_BUYERS_TABLE).replace(sketches))

@@ -25,11 +25,15 @@ _GRID_CELLS_PER_DEGREE = 2
 
 
 def _measurements(source: Source) -> DataFrame:
-    return source.table("raw_geolocation").where(present("zip_code")).select(
-        "zip_code",
-        casts.finite_number("lat").alias("latitude"),
-        casts.finite_number("lng").alias("longitude"),
-        "state",
+    return (
+        source.table("raw_geolocation")
+        .where(present("zip_code"))
+        .select(
+            "zip_code",
+            casts.finite_number("lat").alias("latitude"),
+            casts.finite_number("lng").alias("longitude"),
+            "state",
+        )
     )
 
 
@@ -68,10 +72,11 @@ def geolocation_outliers(
     centre = ("centre_latitude", "centre_longitude")
     points = _measurements(tables).where(present(*COORDINATES))
     placed = spread_join(points, centres(tables).toDF("zip_code", *centre), "zip_code", "left")
-    measured = placed.withColumn("distance_km", F.when(_is_on_globe(), distance_km(COORDINATES, centre)))
+    distance = F.when(_is_on_globe(), distance_km(COORDINATES, centre))
+    measured = placed.withColumn("distance_km", distance)
     reason = F.when(~_is_on_globe(), "OUT_OF_RANGE").when(F.col("distance_km") > far_km, "FAR")
-    judged = measured.select("zip_code", *COORDINATES, reason.alias("reason"), "distance_km")
-    return judged.where(present("reason"))
+    flagged = measured.select("zip_code", *COORDINATES, reason.alias("reason"), "distance_km")
+    return flagged.where(present("reason"))
 
 
 def city_name_standards(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -83,8 +88,12 @@ def city_name_standards(spark: SparkSession, source: SourceLike) -> DataFrame:
     addresses = tables.table("raw_customers").select("customer_state", "customer_city")
     pooled = tables.table("raw_geolocation").select("state", "city").union(addresses)
     state = F.upper(F.trim("state")).alias("state")
-    counted = pooled.where(present("state", "city")).groupBy(state, "city").agg(
-        F.count("*").alias("occurrences")
+    counted = (
+        pooled.where(present("state", "city"))
+        .groupBy(state, "city")
+        .agg(
+            F.count("*").alias("occurrences")
+        )
     )
     keyed = materialize(counted.withColumn("city_key", text.single_spaced(text.fold("city"))))
     spellings = keyed.where(F.col("city_key") != "")
@@ -107,11 +116,16 @@ def sales_geo_grid(spark: SparkSession, source: SourceLike) -> DataFrame:
     }
     sums = [F.sum(name).alias(name) for name in measures]
     # Totalling before each join leaves one row per key, so no order, account or zip code is hot.
-    per_order = entities.sales(tables).groupBy("order_id").agg(
-        *(measure.alias(name) for name, measure in measures.items())
+    per_order = (
+        entities.sales(tables)
+        .groupBy("order_id")
+        .agg(
+            *(measure.alias(name) for name, measure in measures.items())
+        )
     )
-    per_account = per_order.join(entities.orders(tables), "order_id").groupBy("customer_id").agg(*sums)
-    per_zip = per_account.join(entities.accounts(tables), "customer_id").groupBy("zip_code").agg(*sums)
+    orders, accounts = entities.orders(tables), entities.accounts(tables)
+    per_account = per_order.join(orders, "order_id").groupBy("customer_id").agg(*sums)
+    per_zip = per_account.join(accounts, "customer_id").groupBy("zip_code").agg(*sums)
     cell = [
         F.floor(F.col(coordinate) * _GRID_CELLS_PER_DEGREE).cast("int").alias(name)
         for coordinate, name in zip(COORDINATES, ("cell_lat", "cell_lng"))
@@ -127,10 +141,15 @@ def nearby_customers(spark: SparkSession, source: SourceLike, radius_km: float =
     inhabited = centres(tables).join(customers_per_zip(tables), "zip_code", "left")
     zips = materialize(inhabited.fillna({"customers": 0}))
     points = zips.withColumnsRenamed({"zip_code": "id", "customers": "weight"})
-    reach = neighbourhoods(points, radius_km).groupBy(F.col("id").alias("zip_code")).agg(
-        (F.sum("points") - 1).alias("nearby_zips"), F.sum("weight").alias("nearby_customers")
+    reach = (
+        neighbourhoods(points, radius_km)
+        .groupBy(F.col("id").alias("zip_code"))
+        .agg(
+            (F.sum("points") - 1).alias("nearby_zips"), F.sum("weight").alias("nearby_customers")
+        )
     )
-    return zips.select("zip_code", F.col("customers").alias("own_customers")).join(reach, "zip_code")
+    own = zips.select("zip_code", F.col("customers").alias("own_customers"))
+    return own.join(reach, "zip_code")
 
 
 def delivery_zones(spark: SparkSession, source: SourceLike, radius_km: float = 10.0) -> DataFrame:

@@ -76,11 +76,15 @@ def monthly_true_revenue(spark: SparkSession, source: SourceLike) -> DataFrame:
         F.count("cents").alias("lines"), F.sum("cents").alias("cents")
     )
     per_order = orders.join(payments, "order_id").join(lines, "order_id")
-    return per_order.where(present("month_start", "cents")).groupBy("month_start").agg(
-        F.sum("lines").alias("item_rows"),
-        F.sum("cents").alias("revenue_cents"),
-        F.sum(F.expr("lines * orders * payments")).alias("joined_rows"),
-        F.sum(F.expr("cents * orders * payments")).alias("joined_revenue_cents"),
+    return (
+        per_order.where(present("month_start", "cents"))
+        .groupBy("month_start")
+        .agg(
+            F.sum("lines").alias("item_rows"),
+            F.sum("cents").alias("revenue_cents"),
+            F.sum(F.expr("lines * orders * payments")).alias("joined_rows"),
+            F.sum(F.expr("cents * orders * payments")).alias("joined_revenue_cents"),
+        )
     )
 
 
@@ -107,7 +111,8 @@ def order_payment_reconciliation(spark: SparkSession, source: SourceLike) -> Dat
         .when(F.col("paid_cents") > F.col("due_cents"), "OVERPAID")
         .otherwise("MATCHED")
     )
-    return due.join(paid, "order_id", "full").fillna(0).select(
+    totals = due.join(paid, "order_id", "full").fillna(0)
+    return totals.select(
         "order_id", "item_rows", "payment_rows", "due_cents", "paid_cents", verdict.alias("verdict")
     )
 

@@ -8,4 +8,6 @@ LEFT JOIN each_product USING (product_id)
 LEFT JOIN (
     SELECT order_id, sum(amount) AS order_paid FROM payment_rows WHERE isfinite(amount) GROUP BY ALL
 ) USING (order_id)
-LEFT JOIN (SELECT order_id, avg(score) AS order_score FROM scored_rows GROUP BY ALL) USING (order_id)
+LEFT JOIN (
+    SELECT order_id, avg(score) AS order_score FROM scored_rows GROUP BY ALL
+) USING (order_id)

@@ -36,8 +36,12 @@ def state_satisfaction_trend(spark: SparkSession, source: SourceLike) -> DataFra
     rated = entities.timed_orders(tables).join(entities.order_ratings(tables), "order_id")
     states = entities.accounts(tables).where(present("customer_state"))
     month_start = utc_month("purchase_at").alias("month_start")
-    monthly = spread_join(rated, states, "customer_id").groupBy("customer_state", month_start).agg(
-        F.sum("ratings").alias("ratings"), F.sum("score_sum").alias("score_sum")
+    monthly = (
+        spread_join(rated, states, "customer_id")
+        .groupBy("customer_state", month_start)
+        .agg(
+            F.sum("ratings").alias("ratings"), F.sum("score_sum").alias("score_sum")
+        )
     )
     in_order = Window.partitionBy("customer_state").orderBy(month_number("month_start"))
     quarter = in_order.rangeBetween(-2, 0)
@@ -60,13 +64,17 @@ def seller_scorecard(spark: SparkSession, source: SourceLike) -> DataFrame:
     canceled = tables.table("raw_orders").where(F.col("order_status") == CANCELED)
     cancellations = canceled.groupBy("order_id").agg(F.count("*").alias("cancellations"))
     outcomes = entities.order_ratings(tables).join(cancellations, "order_id", "full")
-    sellers = spread_join(per_order, outcomes, "order_id", "left").groupBy("seller_id").agg(
-        F.sum("sales").alias("total_sales"),
-        F.sum("revenue").alias("revenue"),
-        F.count("*").alias("order_count"),
-        F.count("cancellations").alias("canceled_orders"),
-        total("ratings").alias("ratings"),
-        _per_rating("score_sum").alias("mean_score"),
+    sellers = (
+        spread_join(per_order, outcomes, "order_id", "left")
+        .groupBy("seller_id")
+        .agg(
+            F.sum("sales").alias("total_sales"),
+            F.sum("revenue").alias("revenue"),
+            F.count("*").alias("order_count"),
+            F.count("cancellations").alias("canceled_orders"),
+            total("ratings").alias("ratings"),
+            _per_rating("score_sum").alias("mean_score"),
+        )
     )
     ranges = sales.groupBy("seller_id").agg(F.count_distinct("product_id").alias("product_count"))
     return sellers.join(ranges, "seller_id").select(

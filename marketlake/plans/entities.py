@@ -31,7 +31,7 @@ def timed_orders(source: Source) -> DataFrame:
 
 
 def accounts(source: Source) -> DataFrame:
-    """Per ``customer_id``: its person ``customer_unique_id``, ``zip_code`` and ``customer_state``."""
+    """Per ``customer_id``: ``customer_unique_id``, ``zip_code`` and ``customer_state``."""
     identified = source.table("raw_customers").where(present("customer_id"))
     return identified.groupBy("customer_id").agg(
         F.min("customer_unique_id").alias("customer_unique_id"),
@@ -49,11 +49,16 @@ def persons(source: Source) -> DataFrame:
 def products(source: Source) -> DataFrame:
     """Per ``product_id``: its category, ``listed_weight_g`` and ``weight_g``, which is above 0."""
     weight = F.col("weight")
-    typed = source.table("raw_products").withColumn("weight", casts.finite_number("product_weight_g"))
-    return typed.where(present("product_id")).groupBy("product_id").agg(
-        F.min("product_category_name").alias("product_category_name"),
-        F.min(weight).alias("listed_weight_g"),
-        F.min(F.when(weight > 0, weight)).alias("weight_g"),
+    listed = source.table("raw_products")
+    typed = listed.withColumn("weight", casts.finite_number("product_weight_g"))
+    return (
+        typed.where(present("product_id"))
+        .groupBy("product_id")
+        .agg(
+            F.min("product_category_name").alias("product_category_name"),
+            F.min(weight).alias("listed_weight_g"),
+            F.min(F.when(weight > 0, weight)).alias("weight_g"),
+        )
     )
 
 
@@ -105,8 +110,13 @@ def scored_reviews(source: Source) -> DataFrame:
 
 def order_ratings(source: Source) -> DataFrame:
     """Per ``order_id``, over its distinct reviews: ``ratings``, ``score_sum``, ``low_ratings``."""
-    return scored_reviews(source).distinct().groupBy("order_id").agg(
-        F.count("*").alias("ratings"),
-        F.sum("score").alias("score_sum"),
-        F.count_if(F.col("score") <= HIGHEST_LOW_SCORE).alias("low_ratings"),
+    return (
+        scored_reviews(source)
+        .distinct()
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("ratings"),
+            F.sum("score").alias("score_sum"),
+            F.count_if(F.col("score") <= HIGHEST_LOW_SCORE).alias("low_ratings"),
+        )
     )

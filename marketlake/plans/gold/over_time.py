@@ -49,9 +49,11 @@ def replenishment_backfill(
     monthly = materialize(entities.timed_sales(tables).groupBy("product_id", month_start).count())
     weighed = _running_totals(monthly).join(entities.product_weights(tables), "product_id")
     # A status holds until the product's next sale, so it is worked out once and then repeated.
-    later = F.explode(F.sequence(F.lit(0), F.col("months") - 1))
-    statuses = policy.rate(weighed).withColumn("later", later).select(
-        "product_id", F.add_months("month_start", "later").alias("month_start"), *STATUS_COLUMNS[1:]
+    statuses = (
+        policy.rate(weighed)
+        .withColumn("later", F.explode(F.sequence(F.lit(0), F.col("months") - 1)))
+        .withColumn("month_start", F.add_months("month_start", "later"))
+        .select("product_id", "month_start", *STATUS_COLUMNS[1:])
     )
     chosen = statuses.where(F.col("month_start").between(first, last))
     by_month = chosen.hint("rebalance", "month_start")
@@ -83,9 +85,13 @@ def reorder_threshold_crossings(
     running = with_preceding(moments, products, ["purchase_at"], earlier=sum_of("count"))
     weighed = spread_join(running, entities.product_weights(tables), "product_id")
     velocity = sales_velocity(F.col("earlier") + F.col("count"), "weight_g")
-    return weighed.where(velocity > policy.monitor_above).groupBy("product_id", "weight_g").agg(
-        F.min("purchase_at").alias("monitor_at"),
-        F.min(F.when(velocity > policy.urgent_above, F.col("purchase_at"))).alias("urgent_at"),
+    return (
+        weighed.where(velocity > policy.monitor_above)
+        .groupBy("product_id", "weight_g")
+        .agg(
+            F.min("purchase_at").alias("monitor_at"),
+            F.min(F.when(velocity > policy.urgent_above, F.col("purchase_at"))).alias("urgent_at"),
+        )
     )
 
 
@@ -96,10 +102,16 @@ def recent_sales_velocity(
     days: int = 90,
     policy: ReorderPolicy = STANDARD_POLICY,
 ) -> DataFrame:
-    """Products rated by their sales in the ``days`` before ``run_date``, beside the period before."""
+    """Products rated by their sales in the ``days`` before ``run_date``, beside those earlier."""
     tables = open_source(spark, source)
     age = F.datediff(F.lit(run_date), utc_day("purchase_at"))
-    counts = entities.timed_sales(tables).where(age.between(1, 2 * days)).groupBy("product_id").agg(
-        F.count_if(age <= days).alias("total_sales"), F.count_if(age > days).alias("previous_sales")
+    counts = (
+        entities.timed_sales(tables)
+        .where(age.between(1, 2 * days))
+        .groupBy("product_id")
+        .agg(
+            F.count_if(age <= days).alias("total_sales"),
+            F.count_if(age > days).alias("previous_sales"),
+        )
     )
     return policy.rate(entities.product_weights(tables).join(counts, "product_id"))

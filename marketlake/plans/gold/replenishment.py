@@ -113,7 +113,7 @@ def replenishment_gold(
     if log.isEnabledFor(logging.INFO):
         # Nothing is filtered after the join, so counting the stored files gives both numbers.
         count = stored.count()
-        log.info("joined %d product rows to sales; wrote %d rows to %s", count, count, gold.location)
+        log.info("joined %d rows; wrote %d rows to %s", count, count, gold.location)
     return stored
 
 

@@ -34,8 +34,9 @@ def replenishment_exclusions(spark: SparkSession, source: SourceLike) -> DataFra
         .when(F.col("weighed_rows") == 0, "NO_WEIGHT")
         .when(F.col("total_sales").isNull(), "NEVER_SOLD")
     )
-    explained = catalogue.join(source_sales_per_product(spark, tables), "product_id", "full").select(
-        "product_id", reason.alias("reason"), F.coalesce("total_sales", F.lit(0)).alias("total_sales")
+    known = catalogue.join(source_sales_per_product(spark, tables), "product_id", "full")
+    explained = known.select(
+        "product_id", reason.alias("reason"), F.zeroifnull("total_sales").alias("total_sales")
     )
     return explained.where(present("reason"))
 

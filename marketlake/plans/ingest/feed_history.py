@@ -80,9 +80,13 @@ def order_weight_as_of(spark: SparkSession, source: SourceLike) -> DataFrame:
     # A change has no order id, so it sorts before the lines of the same instant.
     order = ["at", "order_id", "version"]
     weighed = with_preceding(timeline, products, order, in_force=max_of("version"))
-    weights = weighed.where(present("order_id")).groupBy("order_id").agg(
-        F.count("in_force.weight_g").alias("weighed_rows"),
-        F.sum("in_force.weight_g").alias("total_weight_g"),
+    weights = (
+        weighed.where(present("order_id"))
+        .groupBy("order_id")
+        .agg(
+            F.count("in_force.weight_g").alias("weighed_rows"),
+            F.sum("in_force.weight_g").alias("total_weight_g"),
+        )
     )
     sizes = items.groupBy("order_id").agg(F.count("*").alias("item_rows"))
     orders = times.join(sizes, "order_id")
@@ -118,11 +122,15 @@ def change_feed_lag(spark: SparkSession, source: SourceLike) -> DataFrame:
     first_day = F.min_by("received_day", "delivery_id").alias("received_day")
     changes = deliveries.groupBy("feed", "key", "seq").agg(first_day)
     firsts = changes.groupBy(*day).agg(F.count("*").alias("first_deliveries"))
-    return totals.join(medians(deliveries, days, ["lag_s"]), day).join(firsts, day, "left").select(
-        *day,
-        "deliveries",
-        (F.col("deliveries") - F.coalesce("first_deliveries", F.lit(0))).alias("redeliveries"),
-        "out_of_order",
-        F.col("lag_s").alias("median_lag_s"),
-        "max_lag_s",
+    return (
+        totals.join(medians(deliveries, days, ["lag_s"]), day)
+        .join(firsts, day, "left")
+        .select(
+            *day,
+            "deliveries",
+            (F.col("deliveries") - F.coalesce("first_deliveries", F.lit(0))).alias("redeliveries"),
+            "out_of_order",
+            F.col("lag_s").alias("median_lag_s"),
+            "max_lag_s",
+        )
     )

@@ -59,8 +59,12 @@ def product_replica_drift(spark: SparkSession, source: SourceLike) -> DataFrame:
         F.array(F.min(F.struct(column)), F.max(F.struct(column))).alias(f"old_{column}")
         for column in compared.values()
     ]
-    old = tables.table("raw_products").groupBy("product_id").agg(
-        F.count("*").alias("old_rows"), *extremes
+    old = (
+        tables.table("raw_products")
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("old_rows"), *extremes
+        )
     )
     last = latest_changes(tables.table(PRODUCT_FEED.name), PRODUCT_FEED.keys, CHANGE_ORDER)
     differs = {
@@ -72,10 +76,11 @@ def product_replica_drift(spark: SparkSession, source: SourceLike) -> DataFrame:
         .when(F.col("old_rows").isNull(), "ADDED")
         .when(differs["category_changed"] | differs["weight_changed"], "CHANGED")
     )
-    drifted = last.join(old, "product_id", "left").withColumn("drift", drift).where(present("drift"))
+    compared_rows = last.join(old, "product_id", "left").withColumn("drift", drift)
+    drifted, is_changed = compared_rows.where(present("drift")), F.col("drift") == "CHANGED"
     return drifted.select(
         "product_id",
         "drift",
         F.coalesce("old_rows", F.lit(0)).alias("old_rows"),
-        *(F.when(F.col("drift") == "CHANGED", value).alias(flag) for flag, value in differs.items()),
+        *(F.when(is_changed, value).alias(flag) for flag, value in differs.items()),
     )

@@ -15,6 +15,7 @@ from marketlake.functions.calendar import utc_day
 from marketlake.operators.frames import total
 from marketlake.operators.joins import spread_join
 from marketlake.plans import entities
+from marketlake.plans.models.training import clamp
 from marketlake.sources import SourceLike, open_source
 from marketlake.workspace import materialize
 
@@ -47,12 +48,14 @@ def category_demand_forecast(
     Only sales before ``run_date`` are learned from.
     """
     tables = open_source(spark, source)
-    sales = spread_join(entities.timed_sales(tables), entities.product_categories(tables), "product_id")
+    categories = entities.product_categories(tables)
+    sales = spread_join(entities.timed_sales(tables), categories, "product_id")
     day = F.datediff(utc_day("purchase_at"), F.lit(run_date)).alias("day")
     daily = materialize(sales.groupBy("category", day).agg(F.count("*").alias("sales")))
     history = daily.where(F.col("day") < 0)
     market = _fit_market(history, days)
-    ahead = _shares(history, market).select("*", F.posexplode(F.lit(market.future)).alias("day", "market"))
+    future = F.posexplode(F.lit(market.future)).alias("day", "market")
+    ahead = _shares(history, market).select("*", future)
     return ahead.join(daily, ["category", "day"], "left").select(
         "category",
         F.date_add(F.lit(run_date), "day").alias("forecast_day"),
@@ -88,11 +91,11 @@ def _fit_market(history: DataFrame, horizon: int) -> _Market:
 
 
 def _shares(history: DataFrame, market: _Market) -> DataFrame:
-    """Each category's ``share`` of the market fit over the usual days, recent ones weighing most."""
+    """Each category's ``share`` of the market fit on usual days, recent ones weighing most."""
     is_recent = F.col("day") >= min(market.usual_past)
     daily_rate = total("sales", is_recent) / len(market.usual_past)
     unbounded = F.try_divide(F.lit(_SALES_PER_HALF_LIFE), daily_rate)
-    half_life = F.greatest(F.least(unbounded, F.lit(_LONGEST_HALF_LIFE)), F.lit(_SHORTEST_HALF_LIFE))
+    half_life = clamp(unbounded, _SHORTEST_HALF_LIFE, _LONGEST_HALF_LIFE)
     categories = history.groupBy("category").agg(half_life.alias("half_life"))
     usual_days = F.arrays_zip(
         F.lit(np.array(list(market.usual_past), np.int32)),

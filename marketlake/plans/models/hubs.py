@@ -33,7 +33,8 @@ def delivery_hub_clusters(spark: SparkSession, source: SourceLike, hubs: int = 1
 
 def _k_means(zips: DataFrame, hubs: int) -> list[Site]:
     points = zips.withColumn("features", array_to_vector(F.array(*COORDINATES)))
-    model = KMeans(k=hubs, weightCol="customers", tol=_TOLERANCE / 2, maxIter=100, seed=1).fit(points)
+    k_means = KMeans(k=hubs, weightCol="customers", tol=_TOLERANCE / 2, maxIter=100, seed=1)
+    model = k_means.fit(points)
     return [tuple(site.tolist()) for site in model.clusterCenters()]
 
 
@@ -58,7 +59,8 @@ def _settle(zips: DataFrame, sites: list[Site], hubs: int) -> list[Site]:
     place = F.struct(*COORDINATES)
     mean = [F.sum(F.col(axis) * F.col("customers")) / F.sum("customers") for axis in COORDINATES]
     while True:
-        clusters = zips.withColumn("hub", _nearest(sites)).groupBy("hub.hub_lat", "hub.hub_lng").agg(
+        served = zips.withColumn("hub", _nearest(sites)).groupBy("hub.hub_lat", "hub.hub_lng")
+        clusters = served.agg(
             F.array(*mean).alias("mean"),
             F.max("hub.distance").alias("reach"),
             F.max_by(place, "hub.distance").alias("farthest"),

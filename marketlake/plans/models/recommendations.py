@@ -65,7 +65,8 @@ def product_recommendations(
     score = F.col("bonus") + _points(F.col("buyers") / max(all_buyers, 1))
     best_first = Window.partitionBy("person").orderBy(score.desc(), "place")
     ranked = candidates.select("person", F.row_number().over(best_first).alias("rank"), "product")
-    return ranked.where(F.col("rank") <= offers).toDF("customer_unique_id", "offer_rank", "product_id")
+    best = ranked.where(F.col("rank") <= offers)
+    return best.toDF("customer_unique_id", "offer_rank", "product_id")
 
 
 def _points(chance: Column) -> Column:
@@ -95,7 +96,8 @@ def _rules(owned: DataFrame) -> DataFrame:
     spell = F.struct("person", F.expr(f"earlier div {_PRODUCTS_PER_SPELL}").alias("spell"))
     members = materialize(numbered.select(spell.alias("basket"), F.col("product").alias("item")))
     singles, pairs = frequent_itemsets(members, min_baskets=2, max_size=2)
-    directed = pairs.selectExpr("stack(2, item_1, item_2, item_2, item_1) AS (bought, product)", "baskets")
+    both_ways = "stack(2, item_1, item_2, item_2, item_1) AS (bought, product)"
+    directed = pairs.selectExpr(both_ways, "baskets")
     confidence = (F.col("baskets") - 1) / (F.col("buyers") + _PRIOR_BUYERS)
     rules = spread_join(directed, singles.toDF("bought", "buyers"), "bought")
     bonus = _points(_BONUS_WEIGHT * confidence).alias("bonus")
@@ -103,7 +105,7 @@ def _rules(owned: DataFrame) -> DataFrame:
 
 
 def _first_places(persons: DataFrame, offers: int) -> DataFrame:
-    """For each person, enough places to fill the offers even if they own the most popular products."""
+    """For each person, enough places to fill the offers even if they own the first ones."""
     last = F.col("products") + offers - 1
     # In two steps, so that a wholesale buyer's long list is neither one array nor one task's work.
     starts = F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_ROW)))

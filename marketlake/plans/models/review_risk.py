@@ -75,9 +75,13 @@ def _with_features(orders: DataFrame, source: Source, prior: float) -> DataFrame
         *(F.avg(F.when(F.col("trait") == name, effect)).alias(name) for name in names)
     )
     freight, price = F.sum(F.abs("freight")), F.sum(F.abs("price"))
-    amounts = entities.sales(source).groupBy("order_id").agg(
-        F.nanvl(F.try_divide(freight, freight + price), F.lit(0.0)).alias("freight_share"),
-        F.log1p(F.count("*")).alias("size"),
+    amounts = (
+        entities.sales(source)
+        .groupBy("order_id")
+        .agg(
+            F.nanvl(F.try_divide(freight, freight + price), F.lit(0.0)).alias("freight_share"),
+            F.log1p(F.count("*")).alias("size"),
+        )
     )
     outcomes = orders.select("order_id", "is_low", "label")
     described = outcomes.join(effects, "order_id", "left").join(amounts, "order_id", "left")

@@ -1,5 +1,6 @@
 """What review texts say: the score that they suggest, and what poor reviews complain about."""
 
+import itertools
 import unicodedata
 
 from pyspark.ml.classification import NaiveBayes
@@ -35,9 +36,11 @@ def review_text_score_model(spark: SparkSession, source: SourceLike) -> DataFram
     A naive Bayes model over words and word pairs needs a single pass over the training reviews.
     The prediction is the median of its probabilities, which minimises the expected error.
     """
-    commented = SILVER_REVIEWS.read(open_source(spark, source)).where(present("review_comment_message"))
+    identified = SILVER_REVIEWS.read(open_source(spark, source))
+    commented = identified.where(present("review_comment_message"))
     reviews = _tokenised(commented).withColumn("phrases", text.phrases("tokens"))
-    hashed = HashingTF(inputCol="phrases", outputCol="features", numFeatures=_HASHED_FEATURES).transform(reviews)
+    hashing = HashingTF(inputCol="phrases", outputCol="features", numFeatures=_HASHED_FEATURES)
+    hashed = hashing.transform(reviews)
     is_training = present("score") & ~is_held_out("review_id")
     training, unseen = hashed.where(is_training), hashed.where(~is_training)
     scores = sorted(training.agg(F.collect_set("score")).first()[0])
@@ -45,7 +48,8 @@ def review_text_score_model(spark: SparkSession, source: SourceLike) -> DataFram
     if scores:
         model = NaiveBayes(labelCol="score", smoothing=0.1).fit(training)
         unseen = model.transform(unseen).withColumn("chances", vector_to_array("probability"))
-        reached = [sum(F.col("chances")[i] for i in range(n + 1)) >= 0.5 for n in range(len(scores))]
+        chances = (F.col("chances")[position] for position in range(len(scores)))
+        reached = [so_far >= 0.5 for so_far in itertools.accumulate(chances)]
         prediction = F.coalesce(*map(F.when, reached, map(float, scores)), prediction)
     return unseen.select("review_id", "order_id", "score", prediction.alias("predicted_score"))
 
@@ -74,31 +78,39 @@ def review_complaint_topics(
     categories = lines.select("order_id", "category").distinct()
 
     def per_category(rows: DataFrame, *keys: str) -> DataFrame:
-        placed = spread_join(rows.groupBy("order_id", *keys).count(), categories, "order_id", "left")
+        per_order = rows.groupBy("order_id", *keys).count()
+        placed = spread_join(per_order, categories, "order_id", "left")
         return placed.fillna({"category": entities.UNKNOWN}).groupBy("category", *keys).sum("count")
 
     sizes = per_category(poor_reviews).toDF("category", "category_reviews")
     mentions = per_category(raised, "theme").toDF("category", "theme", "poor_reviews")
     share = F.col("poor_reviews") / F.col("category_reviews")
-    return mentions.join(sizes, "category").join(overall, "theme").select(
-        "theme",
-        "category",
-        "poor_reviews",
-        share.alias("category_share"),
-        (share / F.col("overall_share")).alias("lift"),
+    return (
+        mentions.join(sizes, "category")
+        .join(overall, "theme")
+        .select(
+            "theme",
+            "category",
+            "poor_reviews",
+            share.alias("category_share"),
+            (share / F.col("overall_share")).alias("lift"),
+        )
     )
 
 
 def _review_phrases(source: Source) -> DataFrame:
-    """Each distinct scored review with text: whether it ``is_poor``, and its distinct ``phrases``."""
+    """Each distinct scored review with text: whether it ``is_poor``, and its ``phrases``."""
     stop_words = [
         unicodedata.normalize("NFD", word).encode("ascii", "ignore").decode()
         for word in StopWordsRemover.loadDefaultStopWords("spanish")
         if word not in _NEGATIONS
     ]
-    remover = StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=stop_words, caseSensitive=True)
+    remover = StopWordsRemover(
+        inputCol="tokens", outputCol="words", stopWords=stop_words, caseSensitive=True
+    )
     has_text = present("review_comment_title") | present("review_comment_message")
-    reviews = _tokenised(SILVER_REVIEWS.read(source).where(has_text)).where(present("score")).distinct()
+    with_text = _tokenised(SILVER_REVIEWS.read(source).where(has_text))
+    reviews = with_text.where(present("score")).distinct()
     return remover.transform(reviews).select(
         F.xxhash64("review_id", "score", "tokens").alias("review"),
         "order_id",
@@ -112,16 +124,25 @@ def _themes(reviews: DataFrame, min_poor: float, min_poor_per_other: float) -> D
 
     The two words of a set phrase thus come out as one theme.
     """
-    counts = reviews.select("is_poor", F.explode("phrases").alias("phrase")).groupBy("phrase").agg(
-        F.count_if("is_poor").alias("poor"), F.count_if(~F.col("is_poor")).alias("others")
+    counts = (
+        reviews.select("is_poor", F.explode("phrases").alias("phrase"))
+        .groupBy("phrase")
+        .agg(
+            F.count_if("is_poor").alias("poor"), F.count_if(~F.col("is_poor")).alias("others")
+        )
     )
     common = counts.where(F.col("poor") > min_poor / 2)
     is_word = F.col("phrase") == F.col("word")
-    words = common.withColumn("word", F.explode(F.split("phrase", " "))).groupBy("word").agg(
-        F.max(F.when(is_word, F.col("poor"))).alias("poor"),
-        F.max(F.when(is_word, F.col("others"))).alias("others"),
-        F.max(F.when(~is_word, F.struct("poor", "phrase"))).alias("pair"),
+    words = (
+        common.withColumn("word", F.explode(F.split("phrase", " ")))
+        .groupBy("word")
+        .agg(
+            F.max(F.when(is_word, F.col("poor"))).alias("poor"),
+            F.max(F.when(is_word, F.col("others"))).alias("others"),
+            F.max(F.when(~is_word, F.struct("poor", "phrase"))).alias("pair"),
+        )
     )
-    is_telling = (F.col("poor") >= min_poor) & (F.col("poor") >= min_poor_per_other * F.col("others"))
-    theme = F.when(2 * F.col("pair.poor") > F.col("poor"), F.col("pair.phrase")).otherwise(F.col("word"))
+    poor, pair = F.col("poor"), F.col("pair")
+    is_telling = (poor >= min_poor) & (poor >= min_poor_per_other * F.col("others"))
+    theme = F.when(2 * pair.poor > poor, pair.phrase).otherwise(F.col("word"))
     return words.where(is_telling).select("word", theme.alias("theme"))

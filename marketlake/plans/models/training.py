@@ -14,6 +14,11 @@ def is_held_out(id_column: str) -> Column:
     return F.right(id_column, F.lit(1)).isin(*HELD_OUT_ENDINGS)
 
 
+def clamp(value: Column | str, least: float, most: float) -> Column:
+    """The value moved into a range. Null gives ``most``."""
+    return F.greatest(F.least(value, F.lit(most)), F.lit(least))
+
+
 def fit_linear(estimator: Estimator, rows: DataFrame) -> Column:
     """Fit a linear MLlib model to the rows that have a ``label``, and return its linear score.
 
@@ -21,6 +26,8 @@ def fit_linear(estimator: Estimator, rows: DataFrame) -> Column:
     stays in generated code and ships no model to the executors.
     """
     labelled = rows.where(F.col("label").isNotNull())
-    model = estimator.fit(labelled.select("label", array_to_vector(F.col("features")).alias("features")))
-    terms = (F.col("features")[i] * float(weight) for i, weight in enumerate(model.coefficients.toArray()))
+    features = F.col("features")
+    model = estimator.fit(labelled.select("label", array_to_vector(features).alias("features")))
+    weights = model.coefficients.toArray().tolist()
+    terms = (features[position] * weight for position, weight in enumerate(weights))
     return sum(terms, F.lit(model.intercept))

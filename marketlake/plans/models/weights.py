@@ -8,7 +8,7 @@ from marketlake.operators.encoding import target_encode
 from marketlake.operators.frames import present
 from marketlake.plans import entities
 from marketlake.plans.gold.replenishment import STANDARD_POLICY, ReorderPolicy
-from marketlake.plans.models.training import fit_linear, is_held_out
+from marketlake.plans.models.training import clamp, fit_linear, is_held_out
 from marketlake.sources import Source, SourceLike, open_source
 from marketlake.workspace import materialize
 
@@ -35,19 +35,28 @@ def provisional_reorder_status(
 
 def _estimate_weights(source: Source) -> DataFrame:
     """Regress log weight on the category's usual weight and the product's freight and price."""
-    sold = entities.sales(source).groupBy("product_id").agg(
-        F.count("*").alias("total_sales"),
-        F.count(F.log("freight")).alias("freights"),
-        F.avg(F.log("freight")).alias("log_freight"),
-        F.avg(F.log("price")).alias("log_price"),
+    sold = (
+        entities.sales(source)
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("total_sales"),
+            F.count(F.log("freight")).alias("freights"),
+            F.avg(F.log("freight")).alias("log_freight"),
+            F.avg(F.log("price")).alias("log_price"),
+        )
     )
     label = F.when(~is_held_out("product_id"), F.log("weight_g"))
-    products = materialize(entities.products(source).join(sold, "product_id").withColumn("label", label))
-    usual = products.where(present("label")).agg(
-        *(F.avg(name).alias(name) for name in ("label", "log_freight", "log_price")),
-        F.min("label").alias("lightest"),
-        F.max("label").alias("heaviest"),
-    ).first()
+    listed = entities.products(source).withColumn("label", label)
+    products = materialize(listed.join(sold, "product_id"))
+    usual = (
+        products.where(present("label"))
+        .agg(
+            *(F.avg(name).alias(name) for name in ("label", "log_freight", "log_price")),
+            F.min("label").alias("lightest"),
+            F.max("label").alias("heaviest"),
+        )
+        .first()
+    )
     if usual.lightest == usual.heaviest:
         constant = F.coalesce(F.exp(F.lit(usual.label)), F.lit(FALLBACK_WEIGHT_G))
         return products.where(F.col("label").isNull()).withColumn("predicted_weight_g", constant)
@@ -62,5 +71,5 @@ def _estimate_weights(source: Source) -> DataFrame:
     encoded = target_encode(named, ["category"], "label", usual.label, _PRIOR_PRODUCTS)
     described = encoded.withColumn("features", terms)
     log_weight = fit_linear(GeneralizedLinearRegression(regParam=0.001), described)
-    bounded = F.greatest(F.least(log_weight, F.lit(usual.heaviest)), F.lit(usual.lightest))
+    bounded = clamp(log_weight, usual.lightest, usual.heaviest)
     return described.where(F.col("label").isNull()).withColumn("predicted_weight_g", F.exp(bounded))

@@ -81,7 +81,9 @@ def orphan_order_key_count(spark: SparkSession, source: SourceLike) -> DataFrame
     counted beside them.
     """
     tables = open_source(spark, source)
-    counts = key_counts({n: tables.table(n).select("order_id") for n in ("raw_items", "raw_orders")})
+    counts = key_counts(
+        {name: tables.table(name).select("order_id") for name in ("raw_items", "raw_orders")}
+    )
     is_unmatched = present("key") & (F.col("raw_orders") == 0)
     totals = counts.agg(
         total("raw_items").alias("lines"),
@@ -152,8 +154,12 @@ def repairable_orphans(spark: SparkSession, source: SourceLike) -> DataFrame:
     reports = []
     for counts, children in _counts_by_parent(tables, FOREIGN_KEYS):
         keys = counts.withColumn("loose", loose).where(F.col("loose") != "")
-        parents = keys.where(F.col("parent") > 0).groupBy("loose").agg(
-            F.count("*").alias("candidates"), F.min("key").alias("suggested_value")
+        parents = (
+            keys.where(F.col("parent") > 0)
+            .groupBy("loose")
+            .agg(
+                F.count("*").alias("candidates"), F.min("key").alias("suggested_value")
+            )
         )
         per_child = [
             F.struct(
@@ -165,7 +171,8 @@ def repairable_orphans(spark: SparkSession, source: SourceLike) -> DataFrame:
             for rows, key in children.items()
         ]
         matched = spread_join(keys.where(F.col("parent") == 0), parents, "loose")
-        reports.append(matched.select(F.inline(F.array(*per_child)), "candidates", "suggested_value"))
+        orphan = F.inline(F.array(*per_child))
+        reports.append(matched.select(orphan, "candidates", "suggested_value"))
     return union_all(reports).where(F.col("child_rows") > 0)
 
 

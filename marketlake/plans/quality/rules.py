@@ -86,10 +86,9 @@ def failing_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def evaluate(rows: DataFrame, suite: RuleSuite, quarantine: Table) -> DataFrame:
     """Replace the quarantine table by the failing rows, and score every rule from it."""
     failing = quarantine.replace(failing_rows(rows, suite.rules))
-    failures = {
-        **{rule.name: F.count_if(F.array_contains("broken_rules", rule.name)) for rule in suite.rules},
-        ALL_RULES: F.count("*"),
-    }
+    names = [rule.name for rule in suite.rules]
+    failures = {name: F.count_if(F.array_contains("broken_rules", name)) for name in names}
+    failures[ALL_RULES] = F.count("*")
     row_count = rows.count()
     allowed = int(Decimal(str(suite.allowed_share)) * row_count)
     scores = (
@@ -105,6 +104,6 @@ def quality_rule_suite(
     target: str | None = None,
     suite: RuleSuite = ORDER_LINE_SUITE,
 ) -> DataFrame:
-    """Score a table, by default the order lines, and keep its failing rows under ``quarantine/``."""
+    """Score a table, by default the order lines, and keep its failing rows in ``quarantine/``."""
     quarantine = Lake(spark, target).stored(f"quarantine/{suite.table}_rules")
     return evaluate(open_source(spark, source).table(suite.table), suite, quarantine)

@@ -50,8 +50,12 @@ def approx_price_quantiles(spark: SparkSession, source: SourceLike) -> DataFrame
     categories = entities.product_categories(tables)
     sales = spread_join(entities.sales(tables), categories, "product_id", "left")
     quantiles = F.percentile_approx("price", list(_PRICE_QUANTILES.values()), _QUANTILE_ACCURACY)
-    summary = sales.fillna({"category": entities.UNKNOWN}).groupBy("category").agg(
-        F.count("*").alias("total_sales"), quantiles.alias("quantiles")
+    summary = (
+        sales.fillna({"category": entities.UNKNOWN})
+        .groupBy("category")
+        .agg(
+            F.count("*").alias("total_sales"), quantiles.alias("quantiles")
+        )
     )
     named = (F.col("quantiles")[place].alias(name) for place, name in enumerate(_PRICE_QUANTILES))
     return summary.select("category", "total_sales", *named)

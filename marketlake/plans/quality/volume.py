@@ -1,4 +1,4 @@
-"""Judging each day's order volume by its recent past."""
+"""Checking each day's order volume against its recent past."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

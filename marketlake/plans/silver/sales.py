@@ -92,7 +92,8 @@ def rejected_sales(spark: SparkSession, source: SourceLike) -> DataFrame:
     def flagged(part: View) -> DataFrame:
         is_unreadable = F.expr(" OR ".join(column.unreadable for column in part.typed_columns))
         raw = [column.raw if isinstance(column, Typed) else column for column in part.columns]
-        return tables.table(part.table).where(part.where).select(*raw, is_unreadable.alias(part.name))
+        rows = tables.table(part.table).where(part.where)
+        return rows.select(*raw, is_unreadable.alias(part.name))
 
     orders, payments, items = map(flagged, SALE_PARTS)
     flags = [part.name for part in SALE_PARTS]
@@ -107,16 +108,24 @@ def validated_sales_summary(spark: SparkSession, source: SourceLike) -> DataFram
     tables = open_source(spark, source)
     orders = LIVE_ORDERS.read(tables).groupBy("order_id").agg(F.count("*").alias("orders"))
     payments = PAYMENTS.read(tables).groupBy("order_id").agg(F.count("*").alias("payments"))
-    items = PRICED_ITEMS.read(tables).groupBy("order_id").agg(
-        F.count("*").alias("items"),
-        F.sum("price").alias("price"),
-        F.count_if(F.col("price").isNull()).alias("unpriced"),
+    items = (
+        PRICED_ITEMS.read(tables)
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("items"),
+            F.sum("price").alias("price"),
+            F.count_if(F.col("price").isNull()).alias("unpriced"),
+        )
     )
     copies = F.col("orders") * F.col("payments")
-    return orders.join(payments, "order_id").join(items, "order_id").agg(
-        total(copies * F.col("items")).alias("sales_rows"),
-        F.sum(copies * F.col("price")).alias("price_sum"),
-        total(copies * F.col("unpriced")).alias("null_prices"),
+    return (
+        orders.join(payments, "order_id")
+        .join(items, "order_id")
+        .agg(
+            total(copies * F.col("items")).alias("sales_rows"),
+            F.sum(copies * F.col("price")).alias("price_sum"),
+            total(copies * F.col("unpriced")).alias("null_prices"),
+        )
     )
 
 
@@ -144,8 +153,12 @@ def order_null_profile(spark: SparkSession, source: SourceLike) -> DataFrame:
     tables = open_source(spark, source)
 
     def tally(view: View, column: str, name: str) -> DataFrame:
-        return view.read(tables).groupBy("order_id").agg(
-            F.count("*").alias(name), F.count_if(F.col(column).isNull()).alias(f"null_{name}")
+        return (
+            view.read(tables)
+            .groupBy("order_id")
+            .agg(
+                F.count("*").alias(name), F.count_if(F.col(column).isNull()).alias(f"null_{name}")
+            )
         )
 
     orders = tally(views.SILVER_ORDERS, "purchase_at", "orders")

@@ -22,7 +22,7 @@ def item_totals(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def largest_item_totals(spark: SparkSession, source: SourceLike, count: int = 5) -> DataFrame:
-    """The lines with the largest price plus freight, where a misplaced decimal point shows first."""
+    """The lines with the largest price plus freight, where a misplaced decimal point shows."""
     item_total = _item_total(casts.finite_number("price"), casts.finite_number("freight_value"))
     lines = open_source(spark, source).table("raw_items")
     totals = lines.select("order_id", "order_item_id", item_total)

@@ -107,8 +107,10 @@ class JdbcSource(Source):
         # repeat(text, 1) changes nothing but cannot be sent to a database. Comparisons of text thus
         # stay in Spark, where they are exact, while null tests are still passed on.
         columns = ", ".join(
-            f"repeat({field.name}, 1) AS {field.name}" if field.dataType == StringType() else field.name
-            for field in schemas.TABLES[name]
+            f"repeat({column.name}, 1) AS {column.name}"
+            if column.dataType == StringType()
+            else column.name
+            for column in schemas.TABLES[name]
         )
         return f"(SELECT {columns} FROM {super().relation(name)}) AS {name}"
 
@@ -138,6 +140,6 @@ class JdbcSource(Source):
             text = f"LOWER({quoted(numeric)})"
             conditions.append(regex_test.format(text=text, pattern=_LOWER_CASE_NUMBER))
             return remote_counts(key).withColumn("row_count", F.col("row_count").cast("long"))
-        # A database without patterns still counts, per distinct text; Spark judges the texts.
+        # A database without patterns still counts, per distinct text; Spark tests the texts.
         per_text = remote_counts(key, numeric).where(casts.is_number(numeric))
         return per_text.groupBy(key).agg(F.sum("row_count").alias("row_count"))

@@ -57,6 +57,7 @@ def _not_yet_archived(batch: DataFrame, archive: DataFrame) -> DataFrame:
     months, days = batch.agg(F.collect_set("change_month"), F.collect_set("change_day")).first()
     same_days = archive.where(F.col("change_month").isin(months) & F.col("change_day").isin(days))
     # Grouping, unlike an anti-join, merges the copies of a much-repeated change before the shuffle.
-    both = batch.withColumn("is_new", F.lit(True)).union(same_days.withColumn("is_new", F.lit(False)))
-    judged = both.groupBy(*batch.columns).agg(F.every("is_new").alias("is_new"))
-    return judged.where("is_new").drop("is_new")
+    archived = same_days.withColumn("is_new", F.lit(False))
+    both = batch.withColumn("is_new", F.lit(True)).union(archived)
+    distinct = both.groupBy(*batch.columns).agg(F.every("is_new").alias("is_new"))
+    return distinct.where("is_new").drop("is_new")

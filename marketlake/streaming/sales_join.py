@@ -31,7 +31,8 @@ def validated_sales_stream(
     tables, lake = open_source(spark, source), Lake(spark, target)
     hot_orders = _hot_orders(tables, Location(spark, lake.path("checkpoints/hot_orders.json")))
     parts = (
-        _in_lanes(part.over(tables.stream(part.table)), part.table, hot_orders) for part in SALE_PARTS
+        _in_lanes(part.over(tables.stream(part.table)), part.table, hot_orders)
+        for part in SALE_PARTS
     )
     joined = functools.reduce(lambda left, right: left.join(right, ["order_id", "lane"]), parts)
     sales = joined.select(*SALE_COLUMNS)

@@ -21,7 +21,7 @@ _BAD_TIMES = [
     "2025-03-09 24:00:00",
     "2025-03-09 10:00:00.",
 ]
-_CITIES = ["São  Lúcio", " SAO LUCIO", "Sa\N{COMBINING TILDE}o Lucio", "Vale", "vale ", " ", "", None]
+_CITIES = ["São  Lúcio", " SAO LUCIO", "Sa\N{COMBINING TILDE}o Lucio", "Val", "val ", " ", "", None]
 _STATES = ["XA", "xa ", "XB", "", None]
 _CATEGORIES = ["toys", "tools", "Toys", "unknown", "rare", "", None]
 _SCORES = ["1", "2", "3", "4", "5", " 5 ", "0", "+3", "4.6", "99999999999", "", None]
@@ -79,7 +79,9 @@ def messy_tables(seed: int, non_finite: bool) -> dict[str, list[tuple]]:
     return {
         "raw_orders": times(60, lambda: (key("o", 50), key("c", 25), pick(statuses), time())),
         "raw_items": times(330, item),
-        "raw_payments": times(60, lambda: (key("o", 50), pick(["card", "unknown", None]), number(90))),
+        "raw_payments": times(
+            60, lambda: (key("o", 50), pick(["card", "unknown", None]), number(90))
+        ),
         "raw_products": times(22, product),
         "raw_customers": times(
             40, lambda: (key("c", 30), key("u", 40), key("z", 25), pick(_CITIES), pick(_STATES))
@@ -88,7 +90,8 @@ def messy_tables(seed: int, non_finite: bool) -> dict[str, list[tuple]]:
             90, lambda: (key("z", 22), degrees(-20), degrees(-45), pick(_CITIES), pick(_STATES))
         ),
         "raw_reviews": times(
-            80, lambda: (key("r", 60), key("o", 55), pick(_SCORES), pick(texts), pick(texts), time())
+            80,
+            lambda: (key("r", 60), key("o", 55), pick(_SCORES), pick(texts), pick(texts), time()),
         ),
         "category_names": [("toys", "games"), ("tools", "games"), ("unsold", "nothing")],
         "product_changes": feed([product(odd=("",)) for _ in range(18)], keys=1),

@@ -41,7 +41,8 @@ def test_number(reads):
 def test_number_accepts_exactly_the_decimal_shape(reads):
     shape = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
     every_short_text = map("".join, itertools.product("01.-e xpd\t", repeat=4))
-    reads(casts.number, {raw: float(raw) if shape.fullmatch(raw) else None for raw in every_short_text})
+    expected = {raw: float(raw) if shape.fullmatch(raw) else None for raw in every_short_text}
+    reads(casts.number, expected)
 
 
 def test_finite_number(reads):
@@ -102,9 +103,13 @@ def test_whole_second_timestamp(reads):
 
 
 def test_days_and_months_are_those_of_utc(reads):
-    days = {"2024-03-01 00:00:00": dt.date(2024, 3, 1), "1969-12-31 23:59:59.5": dt.date(1969, 12, 31)}
+    days = {
+        "2024-03-01 00:00:00": dt.date(2024, 3, 1),
+        "1969-12-31 23:59:59.5": dt.date(1969, 12, 31),
+    }
+    months = {raw: day.replace(day=1) for raw, day in days.items()}
     reads(lambda raw: utc_day(casts.timestamp(raw)), days)
-    reads(lambda raw: utc_month(casts.timestamp(raw)), {t: d.replace(day=1) for t, d in days.items()})
+    reads(lambda raw: utc_month(casts.timestamp(raw)), months)
 
 
 def test_folding_ignores_case_accents_and_unicode_form(reads):

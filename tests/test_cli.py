@@ -41,7 +41,8 @@ def test_every_job_has_help(capsys):
 
 def test_gold_is_stamped_now_and_rated_by_the_given_policy(spark, source, lake_dir):
     started = dt.datetime.now(dt.UTC)
-    assert run("replenishment_gold", "--source", source, "--target", lake_dir, "--policy", "0.05,0.01") == 0
+    command = ("replenishment_gold", "--source", source, "--target", lake_dir)
+    assert run(*command, "--policy", "0.05,0.01") == 0
     ((*_, status, stamp),) = rows_of(Lake(spark, lake_dir).stored(GOLD_TABLE).read())
     assert status == "URGENTE" and stamp >= started
 
@@ -71,7 +72,8 @@ def test_jobs_chain_through_a_lake(spark, source, tmp_path, lake_dir):
         {"kind": "files", "folder": str(source)},
     ]
     sources.write_text(json.dumps(described))
-    assert run("raw_layer_copy", "--source", source, "--target", lake_dir, "--names", "raw_items") == 0
+    copy = ("raw_layer_copy", "--names", "raw_items")
+    assert run(*copy, "--source", source, "--target", lake_dir) == 0
     assert run("item_replica_merge", "--source", batch, "--target", lake_dir) == 0
     assert run("category_reorder_summary", "--source", sources, "--output", output) == 0
     assert_rows(Table(spark, output).read(), [("toys", 0, 0, 1, 2)])

@@ -42,7 +42,8 @@ def test_awkward_text_survives_a_trip_through_csv(spark, exports):
         quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         writer = csv.writer(text, lineterminator=line_end, quoting=quoting)
         writer.writerows([COLUMNS, *records[:3], [], *records[3:], *records[:1]])
-        content = chance.choice(["", BOM]) + text.getvalue().removesuffix(chance.choice(["", line_end]))
+        body = text.getvalue().removesuffix(chance.choice(["", line_end]))
+        content = chance.choice(["", BOM]) + body
         (exports / name).write_bytes(content.encode())
         expected += [(name, *(field or None for field in row)) for row in records + records[:1]]
     assert_rows(load_review_files(spark, exports), expected)
@@ -50,7 +51,8 @@ def test_awkward_text_survives_a_trip_through_csv(spark, exports):
 
 @pytest.mark.parametrize("start", ["", BOM])
 def test_blank_lines_and_mixed_line_ends(spark, exports, start):
-    (exports / "a.csv").write_bytes(f'{start}{HEADER}\r\n1,,,,,x\n\r\n2,,,,,"y"\r\n3,,,,,\r\n\n'.encode())
+    content = f'{start}{HEADER}\r\n1,,,,,x\n\r\n2,,,,,"y"\r\n3,,,,,\r\n\n'
+    (exports / "a.csv").write_bytes(content.encode())
     loaded = load_review_files(spark, exports).select("review_id", "review_creation_date")
     assert_rows(loaded, [("1", "x"), ("2", "y"), ("3", None)])
 
@@ -62,7 +64,8 @@ def test_malformed_records_are_set_aside(spark, exports, lake_dir):
     loaded = load_review_files(spark, exports, lake_dir)
     assert_rows(loaded, [("a.csv", "r1", "o1", "5", None, None, None)])
     quarantine = Lake(spark, lake_dir).stored("quarantine/review_exports").read()
-    assert_rows(quarantine.where("file_name = 'a.csv'"), [("a.csv", "short,row"), ("a.csv", "long,,,,,,")])
+    set_aside = quarantine.where("file_name = 'a.csv'").select("malformed_record")
+    assert_rows(set_aside, [("short,row",), ("long,,,,,,",)])
 
 
 def test_each_file_is_loaded_once_through_stops_and_reruns(spark, exports, lake_dir):

@@ -16,7 +16,8 @@ def _is_close(estimate: int, truth: int) -> bool:
 
 
 def test_column_cardinalities(spark, any_source):
-    sql = "SELECT table_name, column_name, count(cell), count(DISTINCT cell) FROM raw_cells GROUP BY ALL"
+    sql = """SELECT table_name, column_name, count(cell), count(DISTINCT cell)
+             FROM raw_cells GROUP BY ALL"""
     truths = {row[:2]: row[2:] for row in exact(any_source, sql)}
     estimates = rows_of(approx_column_cardinality(spark, any_source))
     assert len(estimates) == 33
@@ -53,7 +54,8 @@ def test_best_sellers(spark, any_source):
 def test_orphan_screen(spark, any_source):
     found = set(rows_of(approx_orphan_screen(spark, any_source)))
     for table in ("raw_items", "raw_payments", "raw_reviews"):
-        sql = f"""SELECT '{table}', order_id, count(*) FROM {table} ANTI JOIN raw_orders USING (order_id)
+        sql = f"""SELECT '{table}', order_id, count(*)
+                  FROM {table} ANTI JOIN raw_orders USING (order_id)
                   WHERE order_id IS NOT NULL GROUP BY order_id"""
         orphans = set(exact(any_source, sql))
         assert len(orphans - found) <= max(2, 0.05 * len(orphans))
@@ -74,7 +76,8 @@ def test_active_buyers(spark, any_source):
 
 def test_a_sample_holds_all_rows_of_a_tenth_of_the_orders(spark, any_source, lake_dir):
     sample = rows_of(consistent_order_sample(spark, any_source, lake_dir))
-    chosen, known = {row[0] for row in sample}, {row[0] for row in exact(any_source, "FROM each_order")}
+    chosen = {row[0] for row in sample}
+    known = {row[0] for row in exact(any_source, "FROM each_order")}
     assert chosen <= known
     assert abs(len(chosen) - len(known) / 10) <= 1.5 * math.sqrt(len(known))
     for position, table in enumerate(("raw_orders", "raw_items", "raw_payments", "raw_reviews"), 1):
@@ -85,5 +88,6 @@ def test_a_sample_holds_all_rows_of_a_tenth_of_the_orders(spark, any_source, lak
 
 
 def test_a_larger_sample_contains_the_smaller(spark, data_dir):
-    small, large = (consistent_order_sample(spark, data_dir / "sf0.001", share=s) for s in (0.1, 0.3))
+    source = data_dir / "sf0.001"
+    small, large = (consistent_order_sample(spark, source, share=share) for share in (0.1, 0.3))
     assert set(rows_of(small)) < set(rows_of(large))

@@ -27,7 +27,8 @@ def test_thresholds_are_strict_and_apply_to_the_rounded_velocity(spark):
         (41, 640.0, 0.064063, "ESTABLE"),
         (1, math.inf, 0.0, "ESTABLE"),
     ]
-    products = literal_rows(spark, [row[:2] for row in expected], "total_sales long, weight_g double")
+    inputs = [row[:2] for row in expected]
+    products = literal_rows(spark, inputs, "total_sales long, weight_g double")
     assert_rows(STANDARD_POLICY.rate(products), expected)
 
 
@@ -59,7 +60,8 @@ def _selling(tmp_path, *products: str):
 
 def test_a_run_that_fails_or_stops_leaves_the_previous_table(spark, tmp_path, lake_dir):
     def run(*products: str):
-        report = replenishment_daily_run(spark, _selling(tmp_path, *products), lake_dir, row_threshold=1)
+        source = _selling(tmp_path, *products)
+        report = replenishment_daily_run(spark, source, lake_dir, row_threshold=1)
         return report.where("check_name = 'gold_output'").select("observed", "passed", "published")
 
     for _ in range(2):
@@ -72,7 +74,8 @@ def test_a_run_that_fails_or_stops_leaves_the_previous_table(spark, tmp_path, la
 
 
 def test_rows_stamped_yesterday_are_not_fresh(spark):
-    stamps = literal_rows(spark, zip([utc(2025, 5, 4, 23, 59)] * 3 + [utc(2025, 5, 5)]), "at timestamp")
+    instants = [utc(2025, 5, 4, 23, 59)] * 3 + [utc(2025, 5, 5)]
+    stamps = literal_rows(spark, zip(instants), "at timestamp")
     verdict = check_fresh_volume("gold", stamps, "at", utc(2025, 5, 5, 6), more_than=1)
     assert (verdict.observed, verdict.passed) == (1, False)
 
@@ -90,7 +93,11 @@ def changing(tmp_path):
     )
 
 
-AFTER_CHANGES = [("joined", 4.0, 2, 0.5, "MONITORIZAR")] * 2 + [("still", 4.0, 1, 0.25, "MONITORIZAR")]
+AFTER_CHANGES = [
+    ("joined", 4.0, 2, 0.5, "MONITORIZAR"),
+    ("joined", 4.0, 2, 0.5, "MONITORIZAR"),
+    ("still", 4.0, 1, 0.25, "MONITORIZAR"),
+]
 
 
 @pytest.mark.parametrize("stop", [2, 3])

@@ -93,10 +93,13 @@ def test_views_read_in_slices_and_filter_in_the_database(spark, url, compares_ex
 
 def test_a_view_sees_rows_added_after_it_was_published(spark, new_url):
     url = new_url()
-    row = literal_rows(spark, [("c1", "u1", "01234", "Vale", "XA")], schemas.TABLES["raw_customers"])
+    account = ("c1", "u1", "01234", "Vale", "XA")
+    row = literal_rows(spark, [account], schemas.TABLES["raw_customers"])
     _create_table(row, url, "accounts")
-    silver_customers(spark, JdbcSource(spark, url, schema="APP", table_names={"raw_customers": "accounts"}))
-    _connect(spark, url).createStatement().execute('INSERT INTO "accounts" SELECT * FROM "accounts"')
+    database = JdbcSource(spark, url, schema="APP", table_names={"raw_customers": "accounts"})
+    silver_customers(spark, database)
+    statement = _connect(spark, url).createStatement()
+    statement.execute('INSERT INTO "accounts" SELECT * FROM "accounts"')
     assert spark.table("silver.silver_customers").count() == 2
 
 

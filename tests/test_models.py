@@ -41,7 +41,7 @@ def test_the_forecast_beats_repeating_the_last_week(spark, any_source):
 
 def test_scores_from_text_beat_the_mean_score(spark, any_source):
     sql = f"""SELECT review_id, order_id,
-                     if(regexp_full_match(review_score, ' *[1-5] *'), review_score, NULL)::INT AS score,
+                     if(review_score SIMILAR TO ' *[1-5] *', review_score, NULL)::INT AS score,
                      score IS NOT NULL AND NOT {HELD_OUT.format("review_id")}
               FROM raw_reviews WHERE review_id IS NOT NULL AND review_comment_message IS NOT NULL"""
     reviews = exact(any_source, sql)
@@ -54,8 +54,13 @@ def test_scores_from_text_beat_the_mean_score(spark, any_source):
 
 
 def test_text_scores_need_not_cover_the_whole_scale(spark, tmp_path):
-    texts = [("a", "2", "llegó roto"), ("b", "5", "excelente"), ("c", None, "LLEGO ROTO"), ("d", "", "Excelente")]
-    source = make_source(tmp_path, raw_reviews=[(r, "o", score, None, text) for r, score, text in texts])
+    reviews = [
+        ("a", "o", "2", None, "llegó roto"),
+        ("b", "o", "5", None, "excelente"),
+        ("c", "o", None, None, "LLEGO ROTO"),
+        ("d", "o", "", None, "Excelente"),
+    ]
+    source = make_source(tmp_path, raw_reviews=reviews)
     predictions = review_text_score_model(spark, source).select("review_id", "predicted_score")
     assert_rows(predictions, [("c", 2.0), ("d", 5.0)])
 
@@ -75,7 +80,8 @@ def test_poorly_rated_orders_get_higher_risks(spark, any_source):
 
 
 def test_estimated_weights_beat_the_median_weight(spark, any_source):
-    sql = f"""SELECT product_id, weight_g, weight_g IS NOT NULL AND NOT {HELD_OUT.format("product_id")}
+    sql = f"""SELECT product_id, weight_g,
+                     weight_g IS NOT NULL AND NOT {HELD_OUT.format("product_id")}
               FROM each_product SEMI JOIN finite_sales USING (product_id)"""
     products = exact(any_source, sql)
     rows = rows_of(product_weight_imputation(spark, any_source))
@@ -90,7 +96,7 @@ def test_estimated_weights_beat_the_median_weight(spark, any_source):
 def test_a_product_without_a_weight_gets_a_provisional_status(spark, tmp_path):
     source = make_source(
         tmp_path,
-        raw_products=[("weighed", "toys", "4"), ("unweighed", "toys", "n/a"), ("unsold", "toys", None)],
+        raw_products=[("weighed", "toys", "4"), ("unweighed", "toys", "n/a"), ("unsold", "toys")],
         raw_items=[line("o1", "weighed"), *[line("o1", "unweighed")] * 3],
     )
     assert_rows(provisional_reorder_status(spark, source), [("unweighed", 4.0, 3, 0.75, "URGENTE")])
@@ -98,7 +104,8 @@ def test_a_product_without_a_weight_gets_a_provisional_status(spark, tmp_path):
 
 def test_recommendations_beat_the_best_sellers(spark, any_source):
     sql = """SELECT DISTINCT customer_unique_id, product_id, purchase_at < '2025-10-01'
-             FROM basket_members JOIN each_order USING (order_id) JOIN each_account USING (customer_id)
+             FROM basket_members
+             JOIN each_order USING (order_id) JOIN each_account USING (customer_id)
              WHERE purchase_at IS NOT NULL AND customer_unique_id IS NOT NULL"""
     early, later = defaultdict(set), defaultdict(set)
     for person, product, is_early in exact(any_source, sql):
@@ -147,7 +154,8 @@ def test_hubs(spark, any_source):
 def test_hubs_for_few_and_very_uneven_centres(spark, tmp_path, centres):
     places = [(f"z{n}", str(80 / 3 ** (n % centres)), "0.1") for n in range(3 * centres)]
     accounts = [(f"c{n}", None, f"z{n}") for n in range(3 * centres)]
-    _assert_well_placed_hubs(spark, make_source(tmp_path, raw_geolocation=places, raw_customers=accounts))
+    source = make_source(tmp_path, raw_geolocation=places, raw_customers=accounts)
+    _assert_well_placed_hubs(spark, source)
 
 
 def test_complaint_themes_are_found_and_traced_to_their_categories(spark, tmp_path):
@@ -157,7 +165,11 @@ def test_complaint_themes_are_found_and_traced_to_their_categories(spark, tmp_pa
         ("lamps", "5"): "El paquete llegó bien",
         ("books", "4"): "El paquete llegó antes",
     }
-    reviews = [(f"{kind}{score}{n}", kind, score, None, text) for (kind, score), text in texts.items() for n in range(5)]
+    reviews = [
+        (f"{kind}{score}{copy}", kind, score, None, text)
+        for (kind, score), text in texts.items()
+        for copy in range(5)
+    ]
     source = make_source(
         tmp_path,
         raw_reviews=reviews + reviews[:2] + [("blank", "lamps", "1", None, None)],
@@ -176,27 +188,35 @@ def test_complaint_shares_are_shares(spark, any_source):
     assert all(0 < share <= 1 and lift > 0 for *_, share, lift in rows)
 
 
-_LATER_ORDERS = """order_id IN (SELECT order_id FROM raw_orders GROUP BY 1
-                                HAVING min(TRY_CAST(order_purchase_timestamp AS TIMESTAMP)) >= '{}')"""
-
-
-@pytest.mark.parametrize(
-    ("job", "table", "column", "value", "unseen", "truth"),
-    [
-        (category_demand_forecast, "raw_items", "price", "NULL", _LATER_ORDERS.format("2025-12-04"), "actual_sales"),
-        (product_recommendations, "raw_items", "product_id", "'x'", _LATER_ORDERS.format("2025-10-01"), ""),
-        (low_review_risk_model, "raw_reviews", "review_score", "translate(review_score, '345', '111')", _LATER_ORDERS.format("2025-07-01"), "is_low"),
-        (review_text_score_model, "raw_reviews", "review_score", "'1'", HELD_OUT.format("review_id"), "score"),
-        (product_weight_imputation, "raw_products", "product_weight_g", "'9'", HELD_OUT.format("product_id"), "weight_g"),
-    ],
-    ids=["forecast", "recommendations", "risk", "text", "weights"],
-)
-def test_what_is_predicted_never_reaches_the_model(
-    spark, data_dir, tmp_path, job, table, column, value, unseen, truth
-):
-    source = data_dir / "sf0.001"
+def _from(day: str, changed: str, column: str) -> str:
+    """SQL that changes a column on the rows of orders placed from a day on."""
+    later = f"""SELECT order_id FROM raw_orders GROUP BY 1
+                HAVING min(TRY_CAST(order_purchase_timestamp AS TIMESTAMP)) >= '{day}'"""
+    return f"if(order_id IN ({later}), {changed}, {column}) AS {column}"
+
+
+def _held_out(key: str, changed: str, column: str) -> str:
+    """SQL that changes a column on the held-out rows."""
+    return f"if({HELD_OUT.format(key)}, {changed}, {column}) AS {column}"
+
+
+_ALL_LOW = "translate(review_score, '345', '111')"
+# Per job: the table that holds what it predicts, and how that is changed.
+_UNSEEN_CHANGES = {
+    category_demand_forecast: ("raw_items", _from("2025-12-04", "NULL", "price")),
+    product_recommendations: ("raw_items", _from("2025-10-01", "'x'", "product_id")),
+    low_review_risk_model: ("raw_reviews", _from("2025-07-01", _ALL_LOW, "review_score")),
+    review_text_score_model: ("raw_reviews", _held_out("review_id", "'1'", "review_score")),
+    product_weight_imputation: ("raw_products", _held_out("product_id", "'9'", "product_weight_g")),
+}
+_TRUE_VALUES = ("actual_sales", "is_low", "score", "weight_g")
+
+
+@pytest.mark.parametrize("job", _UNSEEN_CHANGES)
+def test_what_is_predicted_never_reaches_the_model(spark, data_dir, tmp_path, job):
+    source, (table, replacement) = data_dir / "sf0.001", _UNSEEN_CHANGES[job]
     tables = {name: run_sql(source, f"FROM {name}") for name in schemas.RAW_TABLES}
-    altered = run_sql(source, f"SELECT * REPLACE (if({unseen}, {value}, {column}) AS {column}) FROM {table}")
+    altered = run_sql(source, f"SELECT * REPLACE ({replacement}) FROM {table}")
     assert rows_of(altered) != rows_of(tables[table])
     again = job(spark, make_source(tmp_path, **{**tables, table: altered}))
-    assert_rows(again.drop(truth), rows_of(job(spark, source).drop(truth)))
+    assert_rows(again.drop(*_TRUE_VALUES), rows_of(job(spark, source).drop(*_TRUE_VALUES)))

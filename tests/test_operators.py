@@ -50,7 +50,8 @@ def test_spread_join_refuses_keys_that_would_hash_differently(spark):
 
 @pytest.mark.usefixtures("small_groups")
 def test_spread_left_join_equals_a_left_join(spark):
-    left = literal_rows(spark, enumerate(["hot", "hot", "cold", "alone", None]), "a int, key string")
+    left_keys = ["hot", "hot", "cold", "alone", None]
+    left = literal_rows(spark, enumerate(left_keys), "a int, key string")
     right_keys = ["hot"] * 9 + ["cold"] + ["unknown", None] * 5
     right = literal_rows(spark, enumerate(right_keys), "b int, key string")
     assert_rows(spread_left_join(left, right, "key"), rows_of(left.join(right, "key", "left")))
@@ -135,7 +136,7 @@ def test_neighbourhoods_in_a_city_at_the_pole_and_across_the_date_line(
     places = [
         *((chance.gauss(-23.5, 0.15), chance.gauss(-46.6, 0.15)) for _ in range(250)),
         *((chance.uniform(89.6, 90), chance.uniform(-180, 180)) for _ in range(40)),
-        *((chance.random(), chance.choice([1, -1]) * chance.uniform(179.8, 180)) for _ in range(40)),
+        *((chance.random(), side * chance.uniform(179.8, 180)) for side in [1, -1] * 20),
         *[(0.0, 0.0)] * 30,
     ]
     rows = [(n, *place, n % 7) for n, place in enumerate(places)]
@@ -147,7 +148,8 @@ def test_neighbourhoods_in_a_city_at_the_pole_and_across_the_date_line(
         [(a, len(others), sum(b % 7 for b in others)) for a, others in near.items()],
     )
     all_pairs = [(a, b) for a, others in near.items() for b in others]
-    assert _components(near, rows_of(parts.select("id", "least_id"))) == _components(near, all_pairs)
+    links = rows_of(parts.select("id", "least_id"))
+    assert _components(near, links) == _components(near, all_pairs)
 
 
 def test_a_crowd_in_one_spot_is_not_paired_up(spark):
@@ -175,7 +177,8 @@ def _members(spark, baskets):
 def test_frequent_itemsets(spark, baskets, min_baskets, items_per_basket):
     levels = frequent_itemsets(_members(spark, baskets), min_baskets, 4, items_per_basket)
     for size, level in enumerate(levels, start=1):
-        counts = Counter(items for basket in baskets for items in itertools.combinations(basket, size))
+        subsets = (itertools.combinations(basket, size) for basket in baskets)
+        counts = Counter(itertools.chain.from_iterable(subsets))
         expected = [(*items, count) for items, count in counts.items() if count >= min_baskets]
         assert expected
         assert_rows(level, expected)
@@ -188,8 +191,9 @@ def test_basket_graph(spark, baskets, items_per_basket):
         links[a][b] += 1
     ranks = dict.fromkeys(links, 1 / len(links))
     for _ in range(5):
+        shares = {b: ranks[b] / linked.total() for b, linked in links.items()}
         ranks = {
-            a: 0.15 / len(links) + 0.85 * sum(ranks[b] * n / links[b].total() for b, n in linked.items())
+            a: 0.15 / len(links) + 0.85 * sum(shares[b] * weight for b, weight in linked.items())
             for a, linked in links.items()
         }
     graph = BasketGraph(_members(spark, baskets), items_per_basket)

@@ -47,7 +47,8 @@ def test_gold_reads_only_what_it_needs_and_counts_before_it_joins(source):
 def test_an_aggregate_beside_a_plain_join_keeps_its_hot_key_in_one_task(spark, as_if_large):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
     facts = spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
-    totals = spark.range(60_000).groupBy(F.expr("id div 2").alias("key")).agg(F.max(F.xxhash64("id")))
+    groups = spark.range(60_000).groupBy(F.expr("id div 2").alias("key"))
+    totals = groups.agg(F.max(F.xxhash64("id")))
     assert "skew=true" not in final_plan(facts.join(totals, "key"))
     assert "skew=true" in final_plan(spread_join(facts, totals, "key"))
 

@@ -21,7 +21,8 @@ def test_a_configured_suite_passes_at_exactly_its_allowed_share(spark, tmp_path)
         {"name": "known_type", "column": "payment_type", "expect": "value IN ('card', 'voucher')"},
         {"name": "amount", "column": "payment_value", "read_as": "number"},
     ]
-    suite = RuleSuite.from_json(json.dumps({"table": "raw_payments", "allowed_share": 0.29, "rules": rules}))
+    configuration = {"table": "raw_payments", "allowed_share": 0.29, "rules": rules}
+    suite = RuleSuite.from_json(json.dumps(configuration))
     payments = [("o", "card", "1")] * 70 + [("o", None, "1")] * 29 + [("o", "card", "inf")]
     assert_rows(
         quality_rule_suite(spark, make_source(tmp_path, raw_payments=payments), suite=suite),

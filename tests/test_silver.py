@@ -23,7 +23,8 @@ def test_a_view_stores_no_copy(spark, tmp_path):
 
 
 def test_orc_files_and_catalog_tables_are_sources_too(spark, tmp_path):
-    numeric_ids = spark.sql("SELECT 7 AS order_id, 'card' AS payment_type, '2' AS payment_value, 0 AS extra")
+    columns = "order_id int, payment_type string, payment_value string, undeclared int"
+    numeric_ids = spark.createDataFrame([(7, "card", "2", 0)], columns)
     ensure_schema(spark, "warehouse")
     numeric_ids.write.saveAsTable("warehouse.raw_payments")
     catalog = CatalogSource(spark, "warehouse")
@@ -78,8 +79,8 @@ def test_only_rows_that_would_be_sales_are_rejected(spark, tmp_path, lake_dir):
 @pytest.mark.parametrize(
     ("job", "table", "row", "unreadable"),
     [
-        (publish.typed_reviews, "raw_reviews", ("r", "o", "4.6", None, None, NOON), ["review_score"]),
-        (publish.typed_geolocation, "raw_geolocation", ("z", "", "NaN", "Vale", "XA"), ["lat", "lng"]),
+        (publish.typed_reviews, "raw_reviews", ("r", "o", "4.6", "", "", NOON), ["review_score"]),
+        (publish.typed_geolocation, "raw_geolocation", ("z", "", "NaN", "", "XA"), ["lat", "lng"]),
     ],
 )
 def test_strict_mode_fails_before_publishing(

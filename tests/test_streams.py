@@ -80,7 +80,7 @@ def test_an_orphan_is_listed_until_its_order_arrives_and_never_again(spark, tmp_
 
 
 def test_a_sale_waits_for_its_last_part(spark, tmp_path, lake_dir):
-    source = make_source(tmp_path, raw_items=[line("o1", "p1")], raw_payments=[("o1", "card", "11")])
+    source = make_source(tmp_path, raw_items=[line("o1", "p1")], raw_payments=[("o1", "card", "9")])
     assert validated_sales_stream(spark, source, lake_dir).isEmpty()
     add_file(source, "raw_orders", [("o1", "c1", "shipped", "2020-01-01 00:00:00")])
     assert validated_sales_stream(spark, source, lake_dir).count() == 1

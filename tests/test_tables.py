@@ -17,6 +17,7 @@ from marketlake.workspace import materialize, scratch_folder, shared_folder
 from tests.support import assert_rows, change
 
 NEVER = CompactionPolicy(max_batches=1_000, max_share=1e9)
+EVERY_BATCH = CompactionPolicy(max_batches=0)
 EVERY_OTHER_BATCH = CompactionPolicy(max_batches=1, max_share=1e9)
 SNAPSHOT = [("a", "toys", "1"), ("a", "toys", "2"), ("b", None, "3"), (None, "toys", "4")] * 2
 
@@ -73,7 +74,7 @@ def test_a_replayed_batch_is_appended_once(spark, lake_dir):
         table.append(spark.range(1).toDF("other"), 2)
 
 
-@pytest.mark.parametrize("policy", [NEVER, CompactionPolicy(max_batches=0)], ids=["pending", "folded"])
+@pytest.mark.parametrize("policy", [NEVER, EVERY_BATCH], ids=["pending", "folded"])
 def test_a_delete_holds_against_an_older_update(spark, policy):
     replica = _replica(spark, policy)
     others = [row for row in SNAPSHOT if row[0] != "a"]
