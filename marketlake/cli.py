@@ -9,6 +9,7 @@ import datetime as dt
 import inspect
 import json
 import logging
+import os
 from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import Any
@@ -99,7 +100,8 @@ def read_source(spark: SparkSession, argument: str) -> Source:
     """The source that ``--source`` names.
 
     A JSON file holds a list of objects. Each has a ``kind`` and that source's arguments, and may
-    list the ``tables`` it serves; the one without a list serves all others.
+    list the ``tables`` it serves; the one without a list serves all others. A database's
+    ``options`` may name environment variables as ``${NAME}``, to keep passwords out of the file.
     """
     if not argument.endswith(".json"):
         return FileSource(spark, argument)
@@ -108,6 +110,8 @@ def read_source(spark: SparkSession, argument: str) -> Source:
         kind, names = entry.pop("kind"), entry.pop("tables", None)
         if kind not in _SOURCE_KINDS:
             raise ValueError(f"kind must be one of {sorted(_SOURCE_KINDS)}, not {kind!r}")
+        if "options" in entry:
+            entry["options"] = {k: os.path.expandvars(str(v)) for k, v in entry["options"].items()}
         source = _SOURCE_KINDS[kind](spark, **entry)
         if names is None:
             others = source

@@ -28,9 +28,10 @@ class Location:
         """Bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def names(self) -> list[str]:
-        """Names of this folder's entries, sorted."""
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def folders(self, pattern: str = "*") -> list[str]:
+        """The sorted names of the folders in this one that match a glob pattern."""
+        matches = self._files.globStatus((self / pattern)._path) or []
+        return [entry.getPath().getName() for entry in matches if entry.isDirectory()]
 
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among this folder's entries that match a glob pattern."""

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from marketlake.plans import housekeeping
 from marketlake.plans.analytics import baskets, customers, geography, revenue, satisfaction
 from marketlake.plans.gold import daily_run, over_time, refresh, replenishment, reports
 from marketlake.plans.ingest import copies, csv_loads, extracts, feed_history, replicas
@@ -126,5 +127,7 @@ JOBS: dict[str, Job] = {
         order_lines.silver_items_stream,
         order_lines.replenishment_stream,
         sales_join.validated_sales_stream,
+        # Housekeeping
+        housekeeping.unused_folders,
     )
 }

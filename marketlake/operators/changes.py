@@ -26,15 +26,10 @@ def latest_changes(changes: DataFrame, keys: Sequence[str], order: Sequence[str]
     return changes.groupBy(*keys).agg(latest).select(*keys, "latest.*").select(*changes.columns)
 
 
-def replace_keys(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the rows of every changed key, and add the changes that are not deletes."""
-    untouched = spread_join(rows, changes.select(*keys).distinct(), keys, "left_anti")
-    upserts = changes.where(F.col(OP) != DELETE)
-    return untouched.select(*rows.columns).unionByName(upserts.select(*rows.columns))
-
-
 def apply_changes(
     snapshot: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """The snapshot after all changes, however these are ordered or repeated."""
-    return replace_keys(snapshot, latest_changes(changes, keys, order), keys)
+    untouched = spread_join(snapshot, changes.select(*keys).distinct(), keys, "left_anti")
+    upserts = latest_changes(changes, keys, order).where(F.col(OP) != DELETE)
+    return untouched.select(*snapshot.columns).unionByName(upserts.select(*snapshot.columns))

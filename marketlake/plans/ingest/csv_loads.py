@@ -7,7 +7,7 @@ from marketlake import schemas
 from marketlake.sources import Lake
 from marketlake.sources.csv_files import FILE_NAME, read_csv, split_records
 from marketlake.sources.files import arriving_files
-from marketlake.streaming.runner import run_streams
+from marketlake.streaming.runner import run_stream
 from marketlake.workspace import cached, run_together
 
 # Bounds how much is cached at a time, and how much is read again after a stop.
@@ -37,7 +37,7 @@ def load_review_files(spark: SparkSession, folder: str, target: str | None = Non
                 lambda: set_aside.append(malformed, batch_id),
             )
 
-    run_streams(lake, {"review_exports": records.writeStream.foreachBatch(store)})
+    run_stream(lake, "review_exports", records.writeStream.foreachBatch(store))
     return loaded.read()
 
 

@@ -80,8 +80,7 @@ def publish_view(
 
 def publish_table(table: Table, schema: str, name: str) -> DataFrame:
     """Point the view ``schema.name`` at a stored table's current version, and return it."""
-    query = f"SELECT * FROM {identifier('parquet', table.files_pattern())}"
-    return publish_view(table.spark, schema, name, query)
+    return publish_view(table.spark, schema, name, f"SELECT * FROM {table.relation()}")
 
 
 def read_view(spark: SparkSession, schema: str, name: str) -> DataFrame:

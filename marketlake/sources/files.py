@@ -50,6 +50,8 @@ class FileSource(Source):
         return self.spark.read.load(self._path(name), self._format, schemas.TABLES[name])
 
     def stream(self, name: str) -> DataFrame:
+        if not Location(self.spark, self._path(name)).exists():
+            raise FileNotFoundError(f"there is no {self._path(name)} to follow")
         reader = arriving_files(self.spark, self._files_per_batch)
         # A plain path must be a folder; a glob with one choice may match a single file too.
         pattern = f"{self._folder}/{{{name}.{self._format}}}"

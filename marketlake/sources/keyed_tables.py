@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators.changes import DELETE, OP, apply_changes, replace_keys
+from marketlake.operators.changes import DELETE, OP, apply_changes
 from marketlake.operators.frames import union_all
-from marketlake.operators.joins import spread_join
+from marketlake.sources.sql_text import identifier
 from marketlake.sources.tables import ROWS, Files, Table, Version
 from marketlake.workspace import run_together
 
@@ -57,10 +57,12 @@ class KeyedTable(Table):
             return self._merged(version)
         return self.scan(version.parts[ROWS])
 
-    def files_pattern(self) -> str:
-        if _PENDING in self._published().parts:
-            raise ValueError(f"{self.location} has pending changes; compact it first")
-        return super().files_pattern()
+    def relation(self) -> str:
+        version = self._published()
+        if _PENDING not in version.parts:
+            return self._relation(version.parts[ROWS])
+        parts = {part: self._relation(files) for part, files in version.parts.items()}
+        return f"({self._merge_query(version).format(**parts)})"
 
     def upsert(self, changes: DataFrame) -> None:
         """Apply one batch, all or nothing.
@@ -116,7 +118,31 @@ class KeyedTable(Table):
         return positions.groupBy(*self.keys).agg(F.max(_POSITION).alias(_POSITION))
 
     def _merged(self, version: Version) -> DataFrame:
-        newest = self._newest(self._positions(version))
-        pending = self.scan(version.parts[_PENDING])
-        winners = spread_join(pending, newest, [*self.keys, _POSITION], "left_semi")
-        return replace_keys(self.scan(version.parts[ROWS]), winners, self.keys)
+        parts = {part: self.scan(files) for part, files in version.parts.items()}
+        return self.spark.sql(self._merge_query(version), **parts)
+
+    def _merge_query(self, version: Version) -> str:
+        """The rows with the pending changes applied, in SQL so that views can be built on it.
+
+        Each part stands as its name in braces. The hashes serve as in ``spread_join``.
+        """
+        keys = ", ".join(map(identifier, self.keys))
+        columns = ", ".join(map(identifier, version.parts[ROWS].schema.names))
+        positions = " UNION ALL ".join(
+            f"SELECT {keys}, {_POSITION} FROM {{{part}}}" for part in version.parts if part != ROWS
+        )
+        return f"""
+            WITH newest AS (
+                SELECT {keys}, max({_POSITION}) AS {_POSITION}, hash({keys}) AS _hash
+                FROM ({positions})
+                GROUP BY {keys}
+            ), winners AS (
+                SELECT * FROM (SELECT *, hash({keys}) AS _hash FROM {{{_PENDING}}})
+                LEFT SEMI JOIN newest USING ({keys}, {_POSITION}, _hash)
+            )
+            SELECT {columns} FROM (SELECT *, hash({keys}) AS _hash FROM {{{ROWS}}})
+            LEFT ANTI JOIN (SELECT {keys}, hash({keys}) AS _hash FROM winners GROUP BY {keys})
+                USING ({keys}, _hash)
+            UNION ALL
+            SELECT {columns} FROM winners WHERE {OP} <> '{DELETE}'
+        """

@@ -9,7 +9,6 @@ from marketlake import schemas
 from marketlake.filesystem import Location
 from marketlake.sources.base import Source
 from marketlake.sources.keyed_tables import KeyedTable
-from marketlake.sources.sql_text import identifier
 from marketlake.sources.tables import Table
 from marketlake.workspace import scratch_folder
 
@@ -28,6 +27,12 @@ class Lake(Source):
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def names(self) -> list[str]:
+        """The names of all stored tables."""
+        root = Location(self.spark, self.root)
+        found = [f"{layer}/{name}" for layer in root.folders() for name in (root / layer).folders()]
+        return [name for name in found if (root / name).folders("{data,_versions}")]
+
     def stored(self, name: str) -> Table:
         """A table that is replaced or appended to."""
         return Table(self.spark, self.path(name))
@@ -50,4 +55,4 @@ class Lake(Source):
         return self.raw(name).read()
 
     def stored_relation(self, name: str) -> str:
-        return identifier("parquet", self.raw(name).files_pattern())
+        return self.raw(name).relation()

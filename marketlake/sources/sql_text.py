@@ -20,3 +20,9 @@ def declared_columns(schema: StructType) -> list[str]:
         f"AS {identifier(field.name)}"
         for field in schema
     ]
+
+
+def empty_relation(schema: StructType) -> str:
+    """A relation with the columns of ``schema`` and no rows."""
+    nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {identifier(f.name)}" for f in schema)
+    return f"(SELECT {', '.join(nulls)} WHERE false)"

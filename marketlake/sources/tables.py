@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from marketlake.filesystem import Location
 from marketlake.operators.frames import literal_rows
+from marketlake.sources.sql_text import empty_relation, identifier
 
 ROWS = "rows"
 
@@ -28,6 +29,14 @@ class Files:
     schema: StructType
     folders: tuple[str, ...]
 
+    @property
+    def writes(self) -> set[str]:
+        """The top folders; a partitioned write has several ``folders`` below one of these."""
+        return {folder.partition("/")[0] for folder in self.folders}
+
+    def where(self, is_kept: Callable[[str], bool]) -> "Files":
+        return Files(self.schema, tuple(filter(is_kept, self.folders)))
+
     def after(self, earlier: "Files | None") -> "Files":
         """These folders added to earlier ones."""
         if earlier is None:
@@ -51,6 +60,9 @@ class Version:
 class Table:
     """A stored table at ``path``."""
 
+    # Appending beyond this many writes merges the small ones, so that a stream can run for years.
+    max_writes = 200
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.location = Location(spark, path)
@@ -93,7 +105,7 @@ class Table:
         rows.write.parquet(f"{self._data}/{folder}", partitionBy=partition_by)
         if partition_by is None:
             return Files(rows.schema, (folder,))
-        names = [n for n in (self._data / folder).names() if n.startswith(f"{partition_by}=")]
+        names = (self._data / folder).folders(f"{partition_by}=*")
         return Files(rows.schema, tuple(f"{folder}/{name}" for name in names))
 
     def scan(self, files: Files) -> DataFrame:
@@ -108,9 +120,14 @@ class Table:
         """The table as it is now; later writes do not change the returned DataFrame."""
         return self.scan(self._published().parts[ROWS])
 
-    def files_pattern(self) -> str:
-        """A glob for the current version's folders, for readers that know only Parquet."""
-        return f"{self._data}/{{{','.join(self._published().parts[ROWS].folders)}}}"
+    def relation(self) -> str:
+        """SQL for the current version of a table without partitions, to build views on."""
+        return self._relation(self._published().parts[ROWS])
+
+    def _relation(self, files: Files) -> str:
+        if not files.folders:
+            return empty_relation(files.schema)
+        return identifier("parquet", f"{self._data}/{{{','.join(files.folders)}}}")
 
     def publish(self, staged: Files, **properties: Any) -> None:
         """Make staged rows the whole table."""
@@ -137,8 +154,19 @@ class Table:
         if batch_id <= version.properties.get("batch_id", -1):
             return
         files = self.stage(rows, partition_by).after(version.parts.get(ROWS))
+        if len(files.writes) > self.max_writes:
+            files = self._merge_small_writes(files, partition_by)
         self._publish(version, {ROWS: files}, batch_id=batch_id)
 
+    def _merge_small_writes(self, files: Files, partition_by: str | None) -> Files:
+        """Rewrite the smaller half of the writes as one. Large writes are left alone."""
+        by_size = sorted(files.writes, key=lambda write: (self._data / write).size())
+        small = tuple(by_size[: len(by_size) // 2 + 1])
+        rows = self.scan(files.where(lambda folder: folder.startswith(small)))
+        balanced = rows.hint("rebalance", *filter(None, [partition_by]))
+        large = files.where(lambda folder: not folder.startswith(small))
+        return self.stage(balanced, partition_by).after(large)
+
     def replace_partitions(
         self, rows: DataFrame, column: str, is_replaced: Callable[[str], bool]
     ) -> None:
@@ -146,12 +174,11 @@ class Table:
         version = self.version()
         files = self.stage(rows, column)
         if stored := version.parts.get(ROWS):
-            kept = tuple(f for f in stored.folders if not is_replaced(f.rpartition("=")[2]))
-            files = files.after(Files(stored.schema, kept))
+            kept = stored.where(lambda folder: not is_replaced(folder.rpartition("=")[2]))
+            files = files.after(kept)
         self._publish(version, {ROWS: files})
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and unfinished writes, for a retention job to expire."""
-        parts = self._published().parts.values()
-        used = {folder.partition("/")[0] for files in parts for folder in files.folders}
-        return [f"{self._data}/{name}" for name in self._data.names() if name not in used]
+        """The folders of earlier versions, and of writes that failed or are still under way."""
+        used = {write for files in self.version().parts.values() for write in files.writes}
+        return [f"{self._data}/{name}" for name in self._data.folders() if name not in used]

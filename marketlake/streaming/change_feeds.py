@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.calendar import utc_day, utc_month
 from marketlake.plans.ingest.replicas import merge_changes, open_replica
+from marketlake.plans.silver.views import SILVER_PRODUCTS
 from marketlake.schemas import PRODUCT_FEED, TABLES
 from marketlake.sources import Lake, SourceLike, open_source
-from marketlake.streaming.runner import run_streams
+from marketlake.streaming.runner import run_stream
 
 ARCHIVE_TABLE = "raw/product_change_archive"
 
@@ -15,14 +16,30 @@ _CHANGE_COLUMNS = ("seq", "op", "changed_at", *TABLES[PRODUCT_FEED.table].names)
 
 
 def product_replica_stream(
-    spark: SparkSession, source: SourceLike, target: str | None = None, every: str | None = None
+    spark: SparkSession,
+    source: SourceLike,
+    target: str | None = None,
+    every: str | None = None,
+    schema: str | None = None,
 ) -> DataFrame:
-    """Load the Raw product table once and merge every arriving change into it."""
+    """Load the Raw product table once and merge every arriving change into it.
+
+    Given a ``schema``, the Silver product view there follows the table from batch to batch.
+    """
     tables, lake = open_source(spark, source), Lake(spark, target)
     replica = open_replica(lake, PRODUCT_FEED, tables)
-    changes = tables.stream(PRODUCT_FEED.name).writeStream
-    writer = changes.foreachBatch(lambda batch, _: merge_changes(replica, batch))
-    run_streams(lake, {"product_replica": writer}, every)
+
+    def refresh_view() -> None:
+        if schema:
+            SILVER_PRODUCTS.publish(lake, schema)
+
+    def merge(batch: DataFrame, _: int) -> None:
+        merge_changes(replica, batch)
+        refresh_view()
+
+    refresh_view()
+    writer = tables.stream(PRODUCT_FEED.name).writeStream.foreachBatch(merge)
+    run_stream(lake, "product_replica", writer, every)
     return replica.read()
 
 
@@ -48,7 +65,7 @@ def change_log_archive_stream(
         in_day_order = new.sortWithinPartitions("change_month", "change_day")
         archive.append(in_day_order, batch_id, partition_by="change_month")
 
-    run_streams(lake, {"product_change_archive": changes.writeStream.foreachBatch(store)}, every)
+    run_stream(lake, "product_change_archive", changes.writeStream.foreachBatch(store), every)
     return archive.read().drop("change_month")
 
 

@@ -11,7 +11,7 @@ from marketlake.operators.changes import DELETE, OP, UPDATE
 from marketlake.operators.frames import present
 from marketlake.plans.silver.views import CANCELED, SILVER_ORDERS, SILVER_REVIEWS
 from marketlake.sources import Lake, SourceLike, open_source
-from marketlake.streaming.runner import run_streams
+from marketlake.streaming.runner import run_stream
 
 
 def _keep_current(
@@ -20,7 +20,7 @@ def _keep_current(
     table = lake.keyed(f"monitors/{name}", [key])
     table.create_if_missing(changes.drop(OP).schema)
     writer = changes.writeStream.outputMode("update")
-    run_streams(lake, {name: writer.foreachBatch(lambda batch, _: table.upsert(batch))}, every)
+    run_stream(lake, name, writer.foreachBatch(lambda batch, _: table.upsert(batch)), every)
     return table.read()
 
 

@@ -14,7 +14,7 @@ from marketlake.plans.gold.replenishment import (
 )
 from marketlake.plans.silver import views
 from marketlake.sources import Lake, SourceLike, open_source
-from marketlake.streaming.runner import run_streams
+from marketlake.streaming.runner import run_stream
 from marketlake.workspace import materialize, run_together
 
 SILVER_ITEMS_TABLE = "silver/order_items"
@@ -51,7 +51,7 @@ def silver_items_stream(
             lambda: quarantine.append(rejected_items(batch), batch_id),
         )
 
-    run_streams(lake, {"silver_items": lines.writeStream.foreachBatch(route)}, every)
+    run_stream(lake, "silver_items", lines.writeStream.foreachBatch(route), every)
     rejected = quarantine.read().selectExpr(*map(str, views.TYPED_ITEMS.columns), "reject_reason")
     return silver.read().unionByName(
         rejected.withColumnRenamed("order_item_id", "item_number"), allowMissingColumns=True
@@ -79,5 +79,5 @@ def replenishment_stream(
     writer = totals.writeStream.outputMode("update").foreachBatch(
         lambda touched, _: statuses.upsert(rate(touched).withColumn(OP, F.lit(UPDATE)))
     )
-    run_streams(lake, {"replenishment": writer}, every)
+    run_stream(lake, "replenishment", writer, every)
     return statuses.read()

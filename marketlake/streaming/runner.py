@@ -1,14 +1,13 @@
-"""Starting streams and waiting for them."""
+"""Starting a stream and waiting for it."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from marketlake.sources import Lake
 
-_POLL_SECONDS = 1
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
 # State is never evicted, so it belongs on disk, and each batch uploads only what it changed.
@@ -45,17 +44,12 @@ def _defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
             spark.conf.unset(name)
 
 
-def run_streams(
-    lake: Lake, writers: Mapping[str, DataStreamWriter], every: str | None = None
-) -> None:
-    """Run streams from their checkpoints, ``checkpoints/<name>``, until all end or one fails."""
+def run_stream(lake: Lake, name: str, writer: DataStreamWriter, every: str | None = None) -> None:
+    """Run a stream from ``checkpoints/<name>`` until it has caught up, or ``every`` so often."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with ExitStack() as running:
-        queries = []
-        with _defaulting(lake.spark, STATE_DEFAULTS | _sizing(lake.spark)):
-            for name, writer in writers.items():
-                checkpoint = lake.path(f"checkpoints/{name}")
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-                running.callback(queries[-1].stop)
-        while queries:
-            queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
+    with _defaulting(lake.spark, STATE_DEFAULTS | _sizing(lake.spark)):
+        query = writer.trigger(**trigger).start(checkpointLocation=lake.path(f"checkpoints/{name}"))
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -12,7 +12,7 @@ from marketlake.operators.frames import present, union_all
 from marketlake.operators.groups import group_limit
 from marketlake.plans.silver.sales import SALE_COLUMNS, SALE_PARTS
 from marketlake.sources import Lake, Source, SourceLike, open_source
-from marketlake.streaming.runner import run_streams
+from marketlake.streaming.runner import run_stream
 
 SALES_FOLDER = "silver/validated_sales"
 
@@ -37,7 +37,7 @@ def validated_sales_stream(
     joined = functools.reduce(lambda left, right: left.join(right, ["order_id", "lane"]), parts)
     sales = joined.select(*SALE_COLUMNS)
     writer = sales.writeStream.format("parquet").option("path", lake.path(SALES_FOLDER))
-    run_streams(lake, {"validated_sales": writer}, every)
+    run_stream(lake, "validated_sales", writer, every)
     return spark.read.schema(sales.schema).parquet(lake.path(SALES_FOLDER))
 
 

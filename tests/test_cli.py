@@ -77,3 +77,13 @@ def test_jobs_chain_through_a_lake(spark, source, tmp_path, lake_dir):
     assert run("item_replica_merge", "--source", batch, "--target", lake_dir) == 0
     assert run("category_reorder_summary", "--source", sources, "--output", output) == 0
     assert_rows(Table(spark, output).read(), [("toys", 0, 0, 1, 2)])
+
+
+def test_replaced_and_unpublished_writes_are_listed_for_expiry(spark, source, tmp_path, lake_dir):
+    for job in ("replenishment_gold", "replenishment_gold", "replenishment_daily_run"):
+        run(job, "--source", source, "--target", lake_dir)
+    assert run("unused_folders", "--target", lake_dir, "--output", tmp_path / "unused") == 0
+    unused = rows_of(Table(spark, tmp_path / "unused").read())
+    in_use = Lake(spark, lake_dir).stored(GOLD_TABLE).relation()
+    assert [table for table, _ in unused] == [GOLD_TABLE] * 2
+    assert not any(folder.rpartition("/")[2] in in_use for _, folder in unused)

@@ -7,6 +7,7 @@ import pytest
 from marketlake.expected import expected_sql
 from marketlake.jobs import JOBS
 from marketlake.sources import FileSource
+from marketlake.streaming.change_feeds import product_replica_stream
 from marketlake.streaming.monitors import orphan_reviews_stream
 from marketlake.streaming.runner import STATE_DEFAULTS
 from marketlake.streaming.sales_join import validated_sales_stream
@@ -15,6 +16,7 @@ from tests.support import (
     add_file,
     assert_matches_sql,
     assert_rows,
+    change,
     line,
     make_source,
     stop_at_publication,
@@ -70,6 +72,20 @@ def test_a_stop_between_the_two_item_tables_loses_and_doubles_nothing(spark, tmp
     assert_matches_sql(JOBS[name](spark, source, lake_dir), source, EXPECTED[name])
 
 
+def test_the_silver_product_view_follows_the_replica(spark, tmp_path, lake_dir):
+    source = make_source(tmp_path, raw_products=[(f"p{n}", None, str(n)) for n in range(5_000)])
+    for changes, weights in (([], [1.0]), ([change(1, "UPDATE", "p1", None, "7")], [7.0])):
+        add_file(source, "product_changes", changes)
+        product_replica_stream(spark, source, lake_dir, schema="inventory")
+        view = spark.table("inventory.silver_products")
+        assert_rows(view.where("product_id = 'p1'").select("weight_g"), zip(weights))
+
+
+def test_a_missing_table_is_not_taken_for_a_quiet_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        orphan_reviews_stream(spark, tmp_path)
+
+
 def test_an_orphan_is_listed_until_its_order_arrives_and_never_again(spark, tmp_path, lake_dir):
     source = make_source(tmp_path, raw_reviews=[("r2", "o1"), ("r1", "o1"), (None, "o2")])
     assert_rows(orphan_reviews_stream(spark, source, lake_dir), [("o1", 2, "r1")])

@@ -45,7 +45,7 @@ def test_readers_keep_their_version_through_a_replacement(spark, lake_dir):
     table.replace(spark.range(5, 6))
     assert_rows(earlier, [(0,)])
     assert_rows(table.read(), [(5,)])
-    assert_rows(spark.read.parquet(table.files_pattern()), [(5,)])
+    assert_rows(spark.sql(f"SELECT * FROM {table.relation()}"), [(5,)])
     assert_rows(spark.read.parquet(*table.unused_folders()), [(0,)])
 
 
@@ -74,6 +74,23 @@ def test_a_replayed_batch_is_appended_once(spark, lake_dir):
         table.append(spark.range(1).toDF("other"), 2)
 
 
+@pytest.mark.parametrize("partition_by", [None, "side"])
+def test_many_small_batches_are_merged(spark, lake_dir, partition_by):
+    table = Table(spark, lake_dir)
+    table.max_writes = 3
+    for batch_id in range(7):
+        batch = spark.range(2).selectExpr(f"{batch_id} AS batch", "id AS side")
+        table.append(batch, batch_id, partition_by)
+    assert_rows(table.read(), [(batch_id, side) for batch_id in range(7) for side in (0, 1)])
+    assert len(table.version().parts["rows"].writes) <= 3
+
+
+def test_an_empty_table_can_stand_in_a_view(spark, lake_dir):
+    table = Table(spark, lake_dir)
+    table.create_if_missing(schemas.TABLES["raw_payments"])
+    assert_rows(spark.sql(f"SELECT count(payment_type) FROM {table.relation()}"), [(0,)])
+
+
 @pytest.mark.parametrize("policy", [NEVER, EVERY_BATCH], ids=["pending", "folded"])
 def test_a_delete_holds_against_an_older_update(spark, policy):
     replica = _replica(spark, policy)
@@ -122,6 +139,7 @@ def test_batching_order_and_repeats_do_not_matter(spark, drawn, data):
     for _, _, op, _, _, *row in sorted(deliveries, key=lambda d: (d[1], d[0])):
         expected = [old for old in expected if old[0] != row[0]] + ([] if op == "DELETE" else [row])
     assert_rows(replica.read(), expected)
+    assert_rows(spark.sql(f"SELECT * FROM {replica.relation()}"), expected)
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
