@@ -87,12 +87,14 @@ def is_finite_number(text: str) -> str:
 @Reader
 def finite_number(text: str) -> str:
     """A double that is safe to add up: NaN and the infinities give null."""
-    return f"CASE WHEN {is_finite_number.sql(text)} THEN {checked_number.sql(text)} END"
+    # The remainder leaves finite numbers as they are and makes infinities NaN, with one parse.
+    return f"nanvl({number.sql(text)} % double('inf'), double(NULL))"
 
 
 def _decimal(text: str, precision: int, scale: int, below: str) -> str:
     # The size is taken as a double first: rescaling 1e-999999999 exactly would never finish.
-    is_negligible = f"abs({checked_number.sql(text)}) < 1e-{scale + 1}"
+    has_exponent = f"(contains({text}, 'e') OR contains({text}, 'E'))"
+    is_negligible = f"{has_exponent} AND abs({checked_number.sql(text)}) < 1e-{scale + 1}"
     exact = f"TRY_CAST({text} AS DECIMAL({precision}, {scale}))"
     return f"CASE WHEN abs({number.sql(text)}) < {below} THEN if({is_negligible}, 0, {exact}) END"
 

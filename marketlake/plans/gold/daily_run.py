@@ -15,7 +15,7 @@ from marketlake.plans.gold.replenishment import (
     ReorderPolicy,
     gold_rows,
     rated_inventory,
-    source_sales_per_product,
+    sales_per_product,
 )
 from marketlake.plans.silver.views import SILVER_PRODUCTS, SILVER_SALES
 from marketlake.sources import Lake, SourceLike, open_source
@@ -45,10 +45,10 @@ def replenishment_daily_run(
     share ``run_at``, so a run that crosses midnight does not fail.
     """
     tables, gold = open_source(spark, source), Lake(spark, target).stored(GOLD_TABLE)
-    products = SILVER_PRODUCTS.read(tables)
+    products, sales = SILVER_PRODUCTS.read(tables), SILVER_SALES.read(tables)
     # The per-product totals serve both the check and the build, so order lines are read once.
     product_rows, totals = run_together(
-        spark, products.count, lambda: materialize(source_sales_per_product(spark, tables))
+        spark, products.count, lambda: materialize(sales_per_product(sales))
     )
     inputs = [
         Verdict(SILVER_PRODUCTS.name, product_rows),

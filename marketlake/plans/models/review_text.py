@@ -59,7 +59,7 @@ def review_complaint_topics(
 ) -> DataFrame:
     """The recurring themes of poor reviews, and how much each affects each product category.
 
-    A theme is a word that is in at least ``min_share`` of the poor reviews, and ``min_contrast``
+    A theme comes from a word in at least ``min_share`` of the poor reviews, and ``min_contrast``
     times as common there as in other reviews. Per ``theme`` and ``category``, ``poor_reviews``
     counts the poor reviews that raise it, ``category_share`` is their share of the category's poor
     reviews with text, and ``lift`` compares that share with the one over all categories.
@@ -70,8 +70,8 @@ def review_complaint_topics(
     themes = _themes(reviews, max(min_share * poor, 2), min_contrast * poor / max(others, 1))
 
     poor_reviews = reviews.where("is_poor")
-    words = poor_reviews.select("review", "order_id", F.explode("phrases").alias("word"))
-    raised = materialize(spread_join(words, themes, "word").drop("word").distinct())
+    said = poor_reviews.select("order_id", F.explode("phrases").alias("theme"))
+    raised = materialize(spread_join(said, themes, "theme", "left_semi"))
     overall = raised.groupBy("theme").agg((F.count("*") / max(poor, 1)).alias("overall_share"))
 
     lines = spread_join(entities.baskets(tables), entities.product_categories(tables), "product_id")
@@ -112,7 +112,6 @@ def _review_phrases(source: Source) -> DataFrame:
     with_text = _tokenised(SILVER_REVIEWS.read(source).where(has_text))
     reviews = with_text.where(present("score")).distinct()
     return remover.transform(reviews).select(
-        F.xxhash64("review_id", "score", "tokens").alias("review"),
         "order_id",
         (F.col("score") <= entities.HIGHEST_LOW_SCORE).alias("is_poor"),
         F.array_distinct(text.phrases("words")).alias("phrases"),
@@ -120,7 +119,7 @@ def _review_phrases(source: Source) -> DataFrame:
 
 
 def _themes(reviews: DataFrame, min_poor: float, min_poor_per_other: float) -> DataFrame:
-    """Each telling ``word`` with its ``theme``: the word pair it mostly stands in, else itself.
+    """A ``theme`` for each telling word: the word pair that it mostly stands in, or else itself.
 
     The two words of a set phrase thus come out as one theme.
     """
@@ -145,4 +144,4 @@ def _themes(reviews: DataFrame, min_poor: float, min_poor_per_other: float) -> D
     poor, pair = F.col("poor"), F.col("pair")
     is_telling = (poor >= min_poor) & (poor >= min_poor_per_other * F.col("others"))
     theme = F.when(2 * pair.poor > poor, pair.phrase).otherwise(F.col("word"))
-    return words.where(is_telling).select("word", theme.alias("theme"))
+    return words.where(is_telling).select(theme.alias("theme")).distinct()

@@ -22,15 +22,21 @@ def daily_volume_anomalies(
     busy_days = materialize(counted).where(present("day"))
     first, end = busy_days.agg(F.min("day"), F.max("day") + 1).fillna(0).first()
     calendar = spark.range(first, end).select(F.col("id").cast("int").alias("day"))
-    daily = calendar.join(busy_days, "day", "left").fillna(0)
 
     # Each day sends its count to the days that look back on it, which needs no global window.
-    sent = daily.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(baseline_days))))
-    received = sent.withColumn("day", F.col("day") + F.col("age")).where(F.col("day") < end)
-    usual = F.median(F.when(F.col("age") > 0, F.col("count")))
-    compared = received.groupBy(F.date_from_unix_date("day").alias("purchase_day")).agg(
-        F.min_by("count", "age").alias("order_rows"),
-        F.when(F.max("age") == baseline_days, usual).alias("baseline"),
+    later_day = F.explode(F.sequence(F.col("day") + 1, F.col("day") + baseline_days))
+    sent = busy_days.withColumn("day", later_day)
+    pasts = sent.groupBy("day").agg(F.sort_array(F.collect_list("count"), asc=False).alias("past"))
+    # Days without orders would sort last, so beyond the end of the list the count is 0.
+    low, high = (F.zeroifnull(F.get("past", (baseline_days - n) // 2)) for n in (0, 1))
+    compared = (
+        calendar.join(busy_days, "day", "left")
+        .join(pasts, "day", "left")
+        .select(
+            F.date_from_unix_date("day").alias("purchase_day"),
+            F.zeroifnull("count").alias("order_rows"),
+            F.when(F.col("day") >= first + baseline_days, (low + high) / 2).alias("baseline"),
+        )
     )
     rows, baseline = F.col("order_rows"), F.col("baseline")
     verdict = (

@@ -30,6 +30,9 @@ class CompactionPolicy:
     max_share: float = 0.5
 
 
+DEFAULT_COMPACTION = CompactionPolicy()
+
+
 class KeyedTable(Table):
     """A table in which the newest change to a key replaces all rows of that key.
 
@@ -44,7 +47,7 @@ class KeyedTable(Table):
         path: str,
         keys: Sequence[str],
         order: Sequence[str] = (),
-        compaction: CompactionPolicy = CompactionPolicy(),
+        compaction: CompactionPolicy = DEFAULT_COMPACTION,
     ):
         super().__init__(spark, path)
         self.keys = list(keys)
@@ -72,12 +75,13 @@ class KeyedTable(Table):
         """
         version = self._published()
         rows = version.parts[ROWS]
-        if not self.order and not any(files.folders for files in version.parts.values()):
+        is_blank = not any(files.folders for files in version.parts.values())
+        if is_blank and not self.order:
             self.replace(changes.where(F.col(OP) != DELETE).select(*rows.schema.names))
             return
         batch = self.stage(changes.select(*rows.schema.names, OP, self._position(version)))
         pending = batch.after(version.parts.get(_PENDING))
-        self._publish(version, {**version.parts, _PENDING: pending})
+        self._publish(version, {**version.parts, _PENDING: pending}, keys=self.keys)
         if self._is_due(rows, pending):
             self.compact()
 

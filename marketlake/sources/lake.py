@@ -33,6 +33,14 @@ class Lake(Source):
         found = [f"{layer}/{name}" for layer in root.folders() for name in (root / layer).folders()]
         return [name for name in found if (root / name).folders("{data,_versions}")]
 
+    def read(self, name: str) -> DataFrame:
+        """The current rows of any table that a job has stored here."""
+        table = self.stored(name)
+        if (table.location / "_spark_metadata").exists():
+            # Written by Spark's own streaming file sink, which keeps its own list of whole batches.
+            return self.spark.read.parquet(self.path(name))
+        return self.keyed(name, table.version().properties.get("keys", ())).read()
+
     def stored(self, name: str) -> Table:
         """A table that is replaced or appended to."""
         return Table(self.spark, self.path(name))

@@ -90,6 +90,12 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.location}")
         return version
 
+    def _whole_rows(self) -> Files:
+        parts = self._published().parts
+        if set(parts) != {ROWS}:
+            raise ValueError(f"{self.location} takes upserts, so it must be read as a KeyedTable")
+        return parts[ROWS]
+
     def _publish(self, previous: Version, parts: Mapping[str, Files], **properties: Any) -> None:
         described = {
             part: {"schema": files.schema.jsonValue(), "folders": files.folders}
@@ -118,11 +124,11 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned DataFrame."""
-        return self.scan(self._published().parts[ROWS])
+        return self.scan(self._whole_rows())
 
     def relation(self) -> str:
         """SQL for the current version of a table without partitions, to build views on."""
-        return self._relation(self._published().parts[ROWS])
+        return self._relation(self._whole_rows())
 
     def _relation(self, files: Files) -> str:
         if not files.folders:

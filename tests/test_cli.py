@@ -43,7 +43,7 @@ def test_gold_is_stamped_now_and_rated_by_the_given_policy(spark, source, lake_d
     started = dt.datetime.now(dt.UTC)
     command = ("replenishment_gold", "--source", source, "--target", lake_dir)
     assert run(*command, "--policy", "0.05,0.01") == 0
-    ((*_, status, stamp),) = rows_of(Lake(spark, lake_dir).stored(GOLD_TABLE).read())
+    ((*_, status, stamp),) = rows_of(Lake(spark, lake_dir).read(GOLD_TABLE))
     assert status == "URGENTE" and stamp >= started
 
 

@@ -63,7 +63,7 @@ def test_malformed_records_are_set_aside(spark, exports, lake_dir):
     (exports / "empty.csv").write_text("")
     loaded = load_review_files(spark, exports, lake_dir)
     assert_rows(loaded, [("a.csv", "r1", "o1", "5", None, None, None)])
-    quarantine = Lake(spark, lake_dir).stored("quarantine/review_exports").read()
+    quarantine = Lake(spark, lake_dir).read("quarantine/review_exports")
     set_aside = quarantine.where("file_name = 'a.csv'").select("malformed_record")
     assert_rows(set_aside, [("short,row",), ("long,,,,,,",)])
 
@@ -77,7 +77,7 @@ def test_each_file_is_loaded_once_through_stops_and_reruns(spark, exports, lake_
     for _ in range(2):
         loaded = load_review_files(spark, exports, lake_dir)
         assert_rows(loaded.select("file_name", "review_id"), [("a.csv", "r1"), ("b.csv", "r2")])
-    assert Lake(spark, lake_dir).stored("quarantine/review_exports").read().count() == 1
+    assert Lake(spark, lake_dir).read("quarantine/review_exports").count() == 1
 
 
 def test_the_category_seed_replaces_the_lookup_unless_it_is_malformed(spark, exports, lake_dir):

@@ -83,7 +83,7 @@ def test_a_sample_holds_all_rows_of_a_tenth_of_the_orders(spark, any_source, lak
     for position, table in enumerate(("raw_orders", "raw_items", "raw_payments", "raw_reviews"), 1):
         whole = run_sql(any_source, f"FROM {table}").to_pylist()
         expected = [row.values() for row in whole if row["order_id"] in chosen]
-        assert_rows(Lake(spark, lake_dir).stored(f"extract/{table}").read(), expected)
+        assert_rows(Lake(spark, lake_dir).read(f"extract/{table}"), expected)
         assert sum(row[position] for row in sample) == len(expected)
 
 

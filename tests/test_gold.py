@@ -44,7 +44,7 @@ def test_gold_has_every_weighed_row_of_a_sold_product(spark, tmp_path, lake_dir,
     replenishment_gold(spark, source, lake_dir)
     replenishment_gold(spark, source, lake_dir, run_at.replace(tzinfo=None))
     assert_rows(
-        Lake(spark, lake_dir).stored(GOLD_TABLE).read(),
+        Lake(spark, lake_dir).read(GOLD_TABLE),
         [("sold", 2.0, 2, 1.0, "URGENTE", run_at), ("sold", 10.0, 2, 0.2, "ESTABLE", run_at)],
     )
     assert "wrote 2 rows" in caplog.text
@@ -70,7 +70,7 @@ def test_a_run_that_fails_or_stops_leaves_the_previous_table(spark, tmp_path, la
     assert_rows(run(), [(None, False, False)])
     with stop_at_publication(1):
         run("d", "e")
-    assert_rows(Lake(spark, lake_dir).stored(GOLD_TABLE).read().select("product_id"), zip("ab"))
+    assert_rows(Lake(spark, lake_dir).read(GOLD_TABLE).select("product_id"), zip("ab"))
 
 
 def test_rows_stamped_yesterday_are_not_fresh(spark):
@@ -105,7 +105,7 @@ def test_a_full_refresh_can_be_restarted(spark, changing, lake_dir, stop):
     with stop_at_publication(stop):
         lake_full_refresh(spark, changing, lake_dir)
     assert_rows(lake_full_refresh(spark, changing, lake_dir), [("MONITORIZAR", 3, 5)])
-    gold = Lake(spark, lake_dir).stored(GOLD_TABLE).read()
+    gold = Lake(spark, lake_dir).read(GOLD_TABLE)
     assert_rows(gold.drop("processing_timestamp"), AFTER_CHANGES)
     assert spark.table("silver.silver_sales").where("product_id = 'joined'").count() == 2
 
@@ -113,7 +113,7 @@ def test_a_full_refresh_can_be_restarted(spark, changing, lake_dir, stop):
 def test_a_full_refresh_from_an_empty_source_keeps_gold(spark, changing, tmp_path, lake_dir):
     lake_full_refresh(spark, changing, lake_dir)
     assert lake_full_refresh(spark, make_source(tmp_path), lake_dir).isEmpty()
-    assert Lake(spark, lake_dir).stored(GOLD_TABLE).read().count() == 3
+    assert Lake(spark, lake_dir).read(GOLD_TABLE).count() == 3
 
 
 @pytest.mark.parametrize("stop", [3, 7, 10])

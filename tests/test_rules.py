@@ -12,7 +12,7 @@ from tests.support import assert_rows, line, make_source
 def test_a_failing_row_is_quarantined_once_with_all_its_broken_rules(spark, tmp_path, lake_dir):
     bad = line(None, "p1", "-3")
     quality_rule_suite(spark, make_source(tmp_path, raw_items=[line("o1", "p1"), bad]), lake_dir)
-    quarantine = Lake(spark, lake_dir).stored("quarantine/raw_items_rules").read()
+    quarantine = Lake(spark, lake_dir).read("quarantine/raw_items_rules")
     assert_rows(quarantine, [(*bad, ["order_id_present", "price_positive"])])
 
 

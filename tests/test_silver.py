@@ -70,7 +70,7 @@ def test_only_rows_that_would_be_sales_are_rejected(spark, tmp_path, lake_dir):
 
     add_file(source, "raw_items", [line("kept", "p3", "n/a")])
     assert sales.validated_sales(spark, source, lake_dir).count() == 1
-    quarantine = Lake(spark, lake_dir).stored("quarantine/validated_sales").read()
+    quarantine = Lake(spark, lake_dir).read("quarantine/validated_sales")
     assert_rows(quarantine.select("price", "unreadable_columns"), [("n/a", ["price"])])
     with pytest.raises(RejectedRowsError):
         sales.validated_sales(spark, source, lake_dir, strict=True)
@@ -90,7 +90,7 @@ def test_strict_mode_fails_before_publishing(
     with pytest.raises(RejectedRowsError):
         job(spark, source, lake_dir, schema="marketing", strict=True)
     assert not spark.catalog.tableExists(f"marketing.{name}")
-    assert_rows(Lake(spark, lake_dir).stored(f"quarantine/{name}").read(), [(*row, unreadable)])
+    assert_rows(Lake(spark, lake_dir).read(f"quarantine/{name}"), [(*row, unreadable)])
     job(spark, source, lake_dir, schema="marketing")
     assert spark.table(f"marketing.{name}").count() == 1
 

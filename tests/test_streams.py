@@ -6,7 +6,7 @@ import pytest
 
 from marketlake.expected import expected_sql
 from marketlake.jobs import JOBS
-from marketlake.sources import FileSource
+from marketlake.sources import FileSource, Lake
 from marketlake.streaming.change_feeds import product_replica_stream
 from marketlake.streaming.monitors import orphan_reviews_stream
 from marketlake.streaming.runner import STATE_DEFAULTS
@@ -32,6 +32,13 @@ STREAMED_TABLES = {
     "orphan_reviews_stream": ["raw_reviews", "raw_orders"],
     "order_volume_stream": ["raw_orders"],
 }
+STORED_AS = {
+    "product_replica_stream": "raw/raw_products",
+    "replenishment_stream": "gold/replenishment_live",
+    "validated_sales_stream": "silver/validated_sales",
+    "orphan_reviews_stream": "monitors/orphan_reviews",
+    "order_volume_stream": "monitors/order_volume",
+}
 
 
 def _lose_last_commit(lake) -> None:
@@ -60,6 +67,8 @@ def test_shuffled_batches_with_a_restart_and_a_replay(spark, tmp_path, name):
     deliver(2)
     result = JOBS[name](spark, FileSource(spark, folder, files_per_batch=1), lake)
     assert_matches_sql(result, folder, EXPECTED[name])
+    if name in STORED_AS:
+        assert_matches_sql(Lake(spark, lake).read(STORED_AS[name]), folder, EXPECTED[name])
 
 
 def test_a_stop_between_the_two_item_tables_loses_and_doubles_nothing(spark, tmp_path, lake_dir):

@@ -114,6 +114,8 @@ def test_a_small_batch_does_not_rewrite_the_table(spark):
     files = set(replica.read().inputFiles())
     merge_changes(replica, _changes(spark, change(1, "UPDATE", "b", "tools", "5")))
     assert files < set(replica.read().inputFiles())
+    with pytest.raises(ValueError, match="KeyedTable"):
+        Table(spark, replica.location).read()
     replica.compact()
     assert not files & set(replica.read().inputFiles())
 
