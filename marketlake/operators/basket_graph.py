@@ -131,8 +131,7 @@ def _twins(large: DataFrame) -> DataFrame:
 
     A set of baskets is known by a 128-bit digest, so a best seller's baskets are never gathered.
     """
-    digest = F.sha2(F.col("basket").cast("string"), 256)
-    halves = [F.bit_xor(F.xxhash64(F.substring(digest, start, 32))) for start in (1, 33)]
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)]
     items = large.groupBy("item").agg(
         F.array(*halves).alias("baskets"), F.max(F.struct("size", "basket")).alias("largest")
     )

@@ -2,7 +2,7 @@
 
 import functools
 import operator
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -26,6 +26,21 @@ def literal_rows(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Merge equal rows that lie close together, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no such first step of its own, so it would send every copy of
+    a much-repeated row to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema.toNullable())
+
+
 def summary_rows(rows: DataFrame, summaries: Iterable[Mapping[str, Column | str]]) -> DataFrame:
     """One output row per summary, all from a single pass, also over an empty table.
 

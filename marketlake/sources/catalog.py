@@ -1,5 +1,7 @@
 """Reading from the Spark catalog, and publishing labelled views in it."""
 
+import threading
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,9 @@ OWNER_LABELS = ("equipo_inventario", "logistica", "operaciones")
 _SOURCE_PROPERTY = "label.source"
 _OWNER_PROPERTY = "label.owner"
 
+# Spark replaces a view by dropping it first, which jobs in other threads must not run into.
+_VIEW_LOCKS = defaultdict(threading.Lock)
+
 
 @dataclass(frozen=True)
 class Labels:
@@ -74,8 +79,9 @@ def publish_view(
             f"TBLPROPERTIES ({literal(_SOURCE_PROPERTY)} = {literal(labels.source)}, "
             f"{literal(_OWNER_PROPERTY)} = {literal(labels.owner)})"
         )
-    spark.sql(f"CREATE OR REPLACE VIEW {_in_schema(schema, name)} {properties} AS {query}")
-    return read_view(spark, schema, name)
+    with _VIEW_LOCKS[schema, name]:
+        spark.sql(f"CREATE OR REPLACE VIEW {_in_schema(schema, name)} {properties} AS {query}")
+        return read_view(spark, schema, name)
 
 
 def publish_table(table: Table, schema: str, name: str) -> DataFrame:

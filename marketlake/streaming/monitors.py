@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.changes import DELETE, OP, UPDATE
-from marketlake.operators.frames import present
+from marketlake.operators.frames import present, thin_out_copies
 from marketlake.plans.silver.views import CANCELED, SILVER_ORDERS, SILVER_REVIEWS
 from marketlake.sources import Lake, SourceLike, open_source
 from marketlake.streaming.runner import run_stream
@@ -55,7 +55,7 @@ def order_volume_stream(
     """
     orders = SILVER_ORDERS.over(open_source(spark, source).stream("raw_orders"))
     timed = orders.where(present("order_id", "purchase_at"))
-    events = timed.select("order_id", "purchase_at", "order_status").dropDuplicates()
+    events = thin_out_copies(timed.select("order_id", "purchase_at", "order_status")).distinct()
     windows = events.groupBy(F.window("purchase_at", "24 hours", "6 hours")).agg(
         F.count("*").alias("order_events"),
         F.count_if(F.col("order_status") == CANCELED).alias("canceled_events"),

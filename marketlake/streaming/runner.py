@@ -33,7 +33,7 @@ def _sizing(spark: SparkSession) -> dict[str, str]:
 
 @contextmanager
 def _defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply the settings that the session leaves open. A stream copies them when it starts."""
+    """Supply, for the time being, those of the settings that the session leaves open."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
         for name in unset:
@@ -49,7 +49,7 @@ def run_stream(lake: Lake, name: str, writer: DataStreamWriter, every: str | Non
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _defaulting(lake.spark, STATE_DEFAULTS | _sizing(lake.spark)):
         query = writer.trigger(**trigger).start(checkpointLocation=lake.path(f"checkpoints/{name}"))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

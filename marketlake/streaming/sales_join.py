@@ -63,8 +63,10 @@ def _in_lanes(rows: DataFrame, table: str, hot_orders: Mapping[str, str]) -> Dat
     """Add a salt: a hot order's many rows take one ``lane`` each, and their partners every lane."""
     order_id = F.col("order_id")
     hot_here = [order for order, hot_table in hot_orders.items() if hot_table == table]
+    # The same on a replay, and different for equal rows from different files.
+    own_lane = F.pmod(F.hash(F.input_file_name(), *rows.columns), F.lit(_LANES))
     lanes = (
-        F.when(order_id.isin(hot_here), F.array(F.pmod(F.hash(*rows.columns), F.lit(_LANES))))
+        F.when(order_id.isin(hot_here), F.array(own_lane))
         .when(order_id.isin(list(hot_orders)), F.sequence(F.lit(0), F.lit(_LANES - 1)))
         .otherwise(F.array(F.lit(0)))
     )

@@ -6,9 +6,9 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from marketlake.operators.groups import GROUP_LIMIT_SETTING
+from marketlake.session import build_session
 from tests.messy import messy_tables
-from tests.support import make_source
+from tests.support import SMALL_GROUPS, make_source
 
 settings.register_profile(
     "spark",
@@ -22,17 +22,18 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        # Far from UTC and with daylight saving, since no result may depend on it.
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.driver.memory", "4g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = build_session(
+        "tests",
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            # Far from UTC and with daylight saving, since no result may depend on it.
+            "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.driver.memory": "6g",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+        },
     )
     session.sparkContext.setLogLevel("OFF")
     yield session
@@ -45,12 +46,13 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
-@pytest.fixture(params=["sf0.01", "sf0.1", "messy", "empty"])
-def any_source(request, data_dir, tmp_path) -> Path:
+@pytest.fixture(scope="module", params=["sf0.01", "sf0.1", "messy", "empty"])
+def any_source(request, data_dir, tmp_path_factory) -> Path:
     """Each kind of input in turn: two sizes of the marketplace, messy tables and empty ones."""
-    if request.param == "messy":
-        return make_source(tmp_path, **messy_tables(3, non_finite=True))
-    return make_source(tmp_path) if request.param == "empty" else data_dir / request.param
+    if request.param.startswith("sf"):
+        return data_dir / request.param
+    tables = messy_tables(3, non_finite=True) if request.param == "messy" else {}
+    return make_source(tmp_path_factory.mktemp(request.param), **tables)
 
 
 @pytest.fixture
@@ -79,4 +81,4 @@ def configure(spark) -> Iterator[Callable[[dict[str, object]], None]]:
 @pytest.fixture
 def small_groups(configure) -> None:
     """Makes groups of more than three rows oversized, so that the splitting code runs."""
-    configure({GROUP_LIMIT_SETTING: 3, "spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure(SMALL_GROUPS)

@@ -4,7 +4,8 @@ import datetime as dt
 import itertools
 import math
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -14,12 +15,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from marketlake import schemas
 from marketlake.expected import with_typed_tables
 from marketlake.filesystem import Location
+from marketlake.jobs import JOBS
+from marketlake.operators.groups import GROUP_LIMIT_SETTING
+
+# Settings under which even tiny groups are cut into blocks, and stay in several partitions.
+SMALL_GROUPS = {GROUP_LIMIT_SETTING: 3, "spark.sql.adaptive.coalescePartitions.enabled": False}
 
 
 def utc(*fields: int) -> dt.datetime:
@@ -46,6 +52,19 @@ def make_source(parent: Path, **tables: Iterable[Sequence]) -> Path:
     return folder
 
 
+def run_jobs(spark: SparkSession, sources: Mapping[str, Path]) -> dict[str, Future[pa.Table]]:
+    """Run the named jobs on their sources, several at a time, since each uses few cores.
+
+    A job's error is raised when its result is asked for, so it fails only its own test.
+    """
+
+    def run(name: str) -> pa.Table:
+        return JOBS[name](spark, sources[name]).toArrow()
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(run, name) for name in sorted(sources)}
+
+
 def run_sql(folder: Path, sql: str) -> pa.Table:
     """Run SQL in DuckDB over a file source's tables."""
     with duckdb.connect() as database:
@@ -67,10 +86,13 @@ def _sort_key(row: Sequence) -> tuple:
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)]
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows as tuples in a fixed order, with times in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = [map(_plain, column.to_pylist()) for column in table.columns]
+    columns = [map(_plain, column.to_pylist()) for column in _as_arrow(result).columns]
     return sorted(zip(*columns), key=_sort_key)
 
 
@@ -86,7 +108,7 @@ def _same(actual, expected) -> bool:
     return type(actual) is type(expected) and actual == expected
 
 
-def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[Sequence]) -> None:
     """The result has exactly the expected rows, in any order."""
     actual, expected = rows_of(result), sorted(map(tuple, expected), key=_sort_key)
     for got, wanted in zip(actual, expected):
@@ -94,10 +116,10 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, folder: Path, sql: str) -> None:
-    expected = run_sql(folder, sql)
-    assert result.columns == expected.column_names
-    assert_rows(result, rows_of(expected))
+def assert_matches_sql(result: DataFrame | pa.Table, folder: Path, sql: str) -> None:
+    actual, expected = _as_arrow(result), run_sql(folder, sql)
+    assert actual.column_names == expected.column_names
+    assert_rows(actual, rows_of(expected))
 
 
 def final_plan(result: DataFrame) -> str:

@@ -3,9 +3,8 @@
 import pytest
 
 from marketlake.expected import expected_sql
-from marketlake.jobs import JOBS
 from tests.messy import messy_tables
-from tests.support import assert_matches_sql, make_source
+from tests.support import SMALL_GROUPS, assert_matches_sql, make_source, run_jobs
 
 EXPECTED = expected_sql()
 
@@ -13,20 +12,27 @@ EXPECTED = expected_sql()
 _SUMS_OF_ALL_PRICES = {"price_stats", "clean_items_summary", "validated_sales_summary"}
 
 
-@pytest.mark.parametrize("name", EXPECTED)
-def test_on_the_generated_marketplace(spark, data_dir, name):
-    source = data_dir / "sf0.01"
-    assert_matches_sql(JOBS[name](spark, source), source, EXPECTED[name])
-
+@pytest.fixture(scope="module", params=["generated", "messy", "empty"])
+def runs(request, spark, data_dir, tmp_path_factory):
+    """The source and the result of each selected job on one kind of input.
 
-@pytest.mark.usefixtures("small_groups")
-@pytest.mark.parametrize("name", EXPECTED)
-def test_on_messy_tables_with_oversized_groups(spark, tmp_path, name):
-    source = make_source(tmp_path, **messy_tables(1, non_finite=name not in _SUMS_OF_ALL_PRICES))
-    assert_matches_sql(JOBS[name](spark, source), source, EXPECTED[name])
+    On the messy tables, any group of more than three rows counts as oversized.
+    """
+    tests = [test for test in request.session.items if "runs" in test.fixturenames]
+    names = {test.callspec.params["name"] for test in tests}
+    folder, session = tmp_path_factory.mktemp(request.param), spark.newSession()
+    if request.param == "messy":
+        for setting, value in SMALL_GROUPS.items():
+            session.conf.set(setting, value)
+        finite, wild = (make_source(folder, **messy_tables(1, odd)) for odd in (False, True))
+        sources = {name: finite if name in _SUMS_OF_ALL_PRICES else wild for name in names}
+    else:
+        source = make_source(folder) if request.param == "empty" else data_dir / "sf0.01"
+        sources = dict.fromkeys(names, source)
+    return sources, run_jobs(session, sources)
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_on_empty_tables(spark, tmp_path, name):
-    source = make_source(tmp_path)
-    assert_matches_sql(JOBS[name](spark, source), source, EXPECTED[name])
+def test_a_job_matches_its_statement(runs, name):
+    sources, results = runs
+    assert_matches_sql(results[name].result(), sources[name], EXPECTED[name])

@@ -17,17 +17,33 @@ from marketlake.plans.models.recommendations import product_recommendations
 from marketlake.plans.models.review_risk import low_review_risk_model
 from marketlake.plans.models.review_text import review_complaint_topics, review_text_score_model
 from marketlake.plans.models.weights import product_weight_imputation, provisional_reorder_status
-from tests.support import assert_rows, exact, line, make_source, rows_of, run_sql
+from tests.support import assert_rows, exact, line, make_source, rows_of, run_jobs, run_sql
 
 HELD_OUT = "right({}, 1) IN ('0', '1', '2')"
+MODELS = (
+    category_demand_forecast,
+    delivery_hub_clusters,
+    low_review_risk_model,
+    product_recommendations,
+    product_weight_imputation,
+    review_complaint_topics,
+    review_text_score_model,
+)
 
 
-def test_the_forecast_beats_repeating_the_last_week(spark, any_source):
+@pytest.fixture(scope="module")
+def output_of(spark, any_source):
+    """Gives the rows that a model returned for the source."""
+    results = run_jobs(spark, {model.__name__: any_source for model in MODELS})
+    return lambda model: rows_of(results[model.__name__].result())
+
+
+def test_the_forecast_beats_repeating_the_last_week(any_source, output_of):
     sql = """SELECT product_category_name, purchase_at::DATE - DATE '2025-12-04', count(*)
              FROM timed_sales JOIN each_product USING (product_id)
              WHERE product_category_name IS NOT NULL GROUP BY ALL"""
     sales = Counter({(category, day): count for category, day, count in exact(any_source, sql)})
-    rows = rows_of(category_demand_forecast(spark, any_source))
+    rows = output_of(category_demand_forecast)
     forecast = {(category, day.day - 4): value for category, day, _, value in rows}
     assert len(rows) == len(forecast)
     assert set(forecast) == {(c, ahead) for c, day in sales if day < 0 for ahead in range(28)}
@@ -39,13 +55,13 @@ def test_the_forecast_beats_repeating_the_last_week(spark, any_source):
         assert error < sum((sales[c, day] - sales[c, day % 7 - 7]) ** 2 for c, day in forecast)
 
 
-def test_scores_from_text_beat_the_mean_score(spark, any_source):
+def test_scores_from_text_beat_the_mean_score(any_source, output_of):
     sql = f"""SELECT review_id, order_id,
                      if(review_score SIMILAR TO ' *[1-5] *', review_score, NULL)::INT AS score,
                      score IS NOT NULL AND NOT {HELD_OUT.format("review_id")}
               FROM raw_reviews WHERE review_id IS NOT NULL AND review_comment_message IS NOT NULL"""
     reviews = exact(any_source, sql)
-    rows = rows_of(review_text_score_model(spark, any_source))
+    rows = output_of(review_text_score_model)
     assert Counter(row[:3] for row in rows) == Counter(r[:3] for r in reviews if not r[3])
     assert all(1 <= row[3] <= 5 for row in rows)
     if len(training := [score for _, _, score, is_training in reviews if is_training]) >= 1_000:
@@ -65,12 +81,12 @@ def test_text_scores_need_not_cover_the_whole_scale(spark, tmp_path):
     assert_rows(predictions, [("c", 2.0), ("d", 5.0)])
 
 
-def test_poorly_rated_orders_get_higher_risks(spark, any_source):
+def test_poorly_rated_orders_get_higher_risks(any_source, output_of):
     sql = """SELECT order_id, min(score) <= 2, purchase_at >= '2025-07-01'
              FROM each_rating JOIN each_order USING (order_id)
              WHERE purchase_at IS NOT NULL GROUP BY ALL"""
     orders = exact(any_source, sql)
-    rows = rows_of(low_review_risk_model(spark, any_source))
+    rows = output_of(low_review_risk_model)
     assert [row[:2] for row in rows] == [order[:2] for order in orders if order[2]]
     assert all(0 <= row[2] <= 1 for row in rows)
     if len(orders) - len(rows) >= 1_000:
@@ -79,12 +95,12 @@ def test_poorly_rated_orders_get_higher_risks(spark, any_source):
         assert area_under_curve >= 0.65
 
 
-def test_estimated_weights_beat_the_median_weight(spark, any_source):
+def test_estimated_weights_beat_the_median_weight(any_source, output_of):
     sql = f"""SELECT product_id, weight_g,
                      weight_g IS NOT NULL AND NOT {HELD_OUT.format("product_id")}
               FROM each_product SEMI JOIN finite_sales USING (product_id)"""
     products = exact(any_source, sql)
-    rows = rows_of(product_weight_imputation(spark, any_source))
+    rows = output_of(product_weight_imputation)
     assert Counter(row[:2] for row in rows) == Counter(p[:2] for p in products if not p[2])
     assert all(0 < row[2] < math.inf for row in rows)
     if len(training := [weight for _, weight, is_training in products if is_training]) >= 1_000:
@@ -102,7 +118,7 @@ def test_a_product_without_a_weight_gets_a_provisional_status(spark, tmp_path):
     assert_rows(provisional_reorder_status(spark, source), [("unweighed", 4.0, 3, 0.75, "URGENTE")])
 
 
-def test_recommendations_beat_the_best_sellers(spark, any_source):
+def test_recommendations_beat_the_best_sellers(any_source, output_of):
     sql = """SELECT DISTINCT customer_unique_id, product_id, purchase_at < '2025-10-01'
              FROM basket_members
              JOIN each_order USING (order_id) JOIN each_account USING (customer_id)
@@ -113,7 +129,7 @@ def test_recommendations_beat_the_best_sellers(spark, any_source):
     buyers = Counter(product for owned in early.values() for product in owned)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
     offers = defaultdict(dict)
-    for person, rank, product in rows_of(product_recommendations(spark, any_source)):
+    for person, rank, product in output_of(product_recommendations):
         assert product in buyers and product not in early[person] and product not in offers[person]
         offers[person][product] = rank
 
@@ -127,10 +143,10 @@ def test_recommendations_beat_the_best_sellers(spark, any_source):
         assert hits > popular_hits
 
 
-def _assert_well_placed_hubs(spark, source):
+def _assert_well_placed_hubs(source, rows):
     sql = """SELECT zip_code, count(*), latitude, longitude
              FROM each_zip JOIN each_account USING (zip_code) GROUP BY ALL"""
-    zips, rows = exact(source, sql), rows_of(delivery_hub_clusters(spark, source))
+    zips = exact(source, sql)
     assert [row[:2] for row in rows] == [row[:2] for row in zips]
     hubs = {row[2]: row[3:] for row in rows}
     assert len(hubs) == len({row[2:] for row in rows}) == min(12, len({row[2:] for row in zips}))
@@ -146,8 +162,8 @@ def _assert_well_placed_hubs(spark, source):
     assert squares @ weights <= with_one_hub @ weights / 5
 
 
-def test_hubs(spark, any_source):
-    _assert_well_placed_hubs(spark, any_source)
+def test_hubs(any_source, output_of):
+    _assert_well_placed_hubs(any_source, output_of(delivery_hub_clusters))
 
 
 @pytest.mark.parametrize("centres", [1, 5, 12, 14])
@@ -155,7 +171,7 @@ def test_hubs_for_few_and_very_uneven_centres(spark, tmp_path, centres):
     places = [(f"z{n}", str(80 / 3 ** (n % centres)), "0.1") for n in range(3 * centres)]
     accounts = [(f"c{n}", None, f"z{n}") for n in range(3 * centres)]
     source = make_source(tmp_path, raw_geolocation=places, raw_customers=accounts)
-    _assert_well_placed_hubs(spark, source)
+    _assert_well_placed_hubs(source, rows_of(delivery_hub_clusters(spark, source)))
 
 
 def test_complaint_themes_are_found_and_traced_to_their_categories(spark, tmp_path):
@@ -182,8 +198,8 @@ def test_complaint_themes_are_found_and_traced_to_their_categories(spark, tmp_pa
     )
 
 
-def test_complaint_shares_are_shares(spark, any_source):
-    rows = rows_of(review_complaint_topics(spark, any_source))
+def test_complaint_shares_are_shares(output_of):
+    rows = output_of(review_complaint_topics)
     assert len({row[:2] for row in rows}) == len(rows)
     assert all(0 < share <= 1 and lift > 0 for *_, share, lift in rows)
 
