@@ -43,6 +43,7 @@ JOBS: dict[str, Job] = {
         csv_loads.load_review_files,
         csv_loads.load_category_seed,
         # Silver
+        domains.silver_layer,
         domains.transactions_federated_views,
         domains.logistics_federated_views,
         domains.data_product_catalog,

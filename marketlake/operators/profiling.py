@@ -108,9 +108,7 @@ def key_uniqueness(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         rows.groupBy(*rows.columns)
         .count()
         .groupBy(*keys)
-        .agg(
-            F.sum("count").alias("_rows"), F.count("*").alias("_variants")
-        )
+        .agg(F.sum("count").alias("_rows"), F.count("*").alias("_variants"))
     )
     is_key = present(*keys)
     return per_key.agg(

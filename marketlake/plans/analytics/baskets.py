@@ -18,7 +18,11 @@ def _members(source: Source) -> DataFrame:
 def products_bought_together(
     spark: SparkSession, source: SourceLike, min_baskets: int = 3
 ) -> DataFrame:
-    """The pairs of products that share orders, with their lift over what chance would give."""
+    """The pairs of products that share orders, with their lift over what chance would give.
+
+    A pair must be ``together`` in ``min_baskets`` orders. A ``lift`` of 1 means no more often than
+    if the two were bought independently.
+    """
     members = _members(open_source(spark, source))
     singles, pairs = frequent_itemsets(members, min_baskets, max_size=2)
     counted = pairs.toDF("product_a", "product_b", "together")
@@ -32,7 +36,10 @@ def products_bought_together(
 
 
 def frequent_bundles(spark: SparkSession, source: SourceLike, min_baskets: int = 5) -> DataFrame:
-    """The sets of three or four products that are ordered together often enough to stock as one."""
+    """The sets of three or four products that are ordered together often enough to stock as one.
+
+    A set's products are in ascending order, and ``product_4`` is null for a set of three.
+    """
     members = _members(open_source(spark, source))
     *_, threes, fours = frequent_itemsets(members, min_baskets, max_size=4)
     bundles = fours.unionByName(threes, allowMissingColumns=True)
@@ -42,6 +49,10 @@ def frequent_bundles(spark: SparkSession, source: SourceLike, min_baskets: int =
 def copurchase_rank(
     spark: SparkSession, source: SourceLike, steps: int = 10, damping: float = 0.85
 ) -> DataFrame:
-    """Each product's PageRank among shared orders: whose shortage holds up the most other goods."""
+    """Each product's PageRank among shared orders: whose shortage holds up the most other goods.
+
+    Two products are ``neighbours`` if they share an order, and linked the more strongly the more
+    they share. The ``centrality`` of all products that have neighbours adds up to 1.
+    """
     graph = BasketGraph(_members(open_source(spark, source)))
     return graph.measures(steps, damping).toDF("product_id", "neighbours", "centrality")

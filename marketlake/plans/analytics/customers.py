@@ -21,7 +21,11 @@ _TRAILING_DAYS = 30
 
 
 def customer_value_scores(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Each person's recency, frequency and money spent, each scored from 1 to 5 by quintile."""
+    """Each person's recency, frequency and money spent, each scored from 1 to 5 by quintile.
+
+    All orders with a purchase time count, over all the person's accounts, and money is what was
+    paid for them. Higher is better, and persons who tie share the lower score.
+    """
     tables = open_source(spark, source)
     payments = tables.table("raw_payments").groupBy("order_id")
     paid = payments.agg(F.sum(casts.cents("payment_value")).alias("cents"))
@@ -62,7 +66,11 @@ def customer_cohort_retention(spark: SparkSession, source: SourceLike) -> DataFr
 
 
 def customer_identity_groups(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Each account's identity: all accounts that a chain of shared person ids connects it with."""
+    """Each account's identity: all accounts that a chain of shared person ids connects it with.
+
+    Merging accounts leaves one account under several person ids. A group is named by its least
+    account, and an account without links is a group of its own.
+    """
     rows = SILVER_CUSTOMERS.read(open_source(spark, source))
     holdings = rows.where(present("customer_unique_id")).select("customer_id", "customer_unique_id")
     # Linking each account to its person's least account connects them all without pairing them.
@@ -95,6 +103,10 @@ def active_buyers(sketches: DataFrame) -> DataFrame:
 def approx_active_buyers(
     spark: SparkSession, source: SourceLike, target: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each day's buying accounts, and estimate daily and 30-day buyers."""
+    """Store a sketch of each day's buying accounts, and estimate daily and 30-day buyers.
+
+    The standard error is under 1%. Other periods can be answered from ``summaries/daily_buyers``
+    without reading the orders again.
+    """
     sketches = daily_buyer_sketches(SILVER_ORDERS.read(open_source(spark, source)))
     return active_buyers(Lake(spark, target).stored(DAILY_BUYERS_TABLE).replace(sketches))

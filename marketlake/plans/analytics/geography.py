@@ -67,7 +67,10 @@ def zip_centres(spark: SparkSession, source: SourceLike) -> DataFrame:
 def geolocation_outliers(
     spark: SparkSession, source: SourceLike, far_km: float = 50.0
 ) -> DataFrame:
-    """The location points that are not on the globe, or far from their zip code's centre."""
+    """The location points that are not on the globe, or far from their zip code's centre.
+
+    The ``reason`` is ``OUT_OF_RANGE``, or else ``FAR`` with the great-circle ``distance_km``.
+    """
     tables = open_source(spark, source)
     centre = ("centre_latitude", "centre_longitude")
     points = _measurements(tables).where(present(*COORDINATES))
@@ -91,9 +94,7 @@ def city_name_standards(spark: SparkSession, source: SourceLike) -> DataFrame:
     counted = (
         pooled.where(present("state", "city"))
         .groupBy(state, "city")
-        .agg(
-            F.count("*").alias("occurrences")
-        )
+        .agg(F.count("*").alias("occurrences"))
     )
     keyed = materialize(counted.withColumn("city_key", text.single_spaced(text.fold("city"))))
     spellings = keyed.where(F.col("city_key") != "")
@@ -105,7 +106,11 @@ def city_name_standards(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def sales_geo_grid(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Sales, orders, revenue and mean freight on a half-degree grid, by where the buyers live."""
+    """Sales, orders, revenue and mean freight on a half-degree grid, by where the buyers live.
+
+    A sale lies at the centre of its buyer's zip code. Cells are numbered by twice their degrees,
+    rounded down, so -23.1 is in cell -47.
+    """
     tables = open_source(spark, source)
     measures = {
         "total_sales": F.count("*"),
@@ -119,9 +124,7 @@ def sales_geo_grid(spark: SparkSession, source: SourceLike) -> DataFrame:
     per_order = (
         entities.sales(tables)
         .groupBy("order_id")
-        .agg(
-            *(measure.alias(name) for name, measure in measures.items())
-        )
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
     )
     orders, accounts = entities.orders(tables), entities.accounts(tables)
     per_account = per_order.join(orders, "order_id").groupBy("customer_id").agg(*sums)
@@ -136,7 +139,11 @@ def sales_geo_grid(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def nearby_customers(spark: SparkSession, source: SourceLike, radius_km: float = 25.0) -> DataFrame:
-    """The zip codes and accounts within reach of each zip code, to compare sites for a depot."""
+    """The zip codes and accounts within reach of each zip code, to compare sites for a depot.
+
+    Distances are between centres. ``nearby_zips`` leaves the zip code itself out, while
+    ``nearby_customers`` includes its ``own_customers``.
+    """
     tables = open_source(spark, source)
     inhabited = centres(tables).join(customers_per_zip(tables), "zip_code", "left")
     zips = materialize(inhabited.fillna({"customers": 0}))
@@ -144,16 +151,18 @@ def nearby_customers(spark: SparkSession, source: SourceLike, radius_km: float =
     reach = (
         neighbourhoods(points, radius_km)
         .groupBy(F.col("id").alias("zip_code"))
-        .agg(
-            (F.sum("points") - 1).alias("nearby_zips"), F.sum("weight").alias("nearby_customers")
-        )
+        .agg((F.sum("points") - 1).alias("nearby_zips"), F.sum("weight").alias("nearby_customers"))
     )
     own = zips.select("zip_code", F.col("customers").alias("own_customers"))
     return own.join(reach, "zip_code")
 
 
 def delivery_zones(spark: SparkSession, source: SourceLike, radius_km: float = 10.0) -> DataFrame:
-    """Each zip code's zone: all zip codes that a chain of close neighbours connects it with."""
+    """Each zip code's zone: all zip codes that a chain of close neighbours connects it with.
+
+    Two zip codes are neighbours if their centres are within ``radius_km``. A zone is named by its
+    least zip code.
+    """
     zips = materialize(centres(open_source(spark, source)))
     points = zips.withColumnRenamed("zip_code", "id").withColumn("weight", F.lit(1))
     links = neighbourhoods(points, radius_km).select("id", "least_id")

@@ -64,7 +64,11 @@ def sales_360(
 
 
 def monthly_true_revenue(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Monthly revenue of paid, live orders, beside the inflated figure that a plain join gives."""
+    """Monthly revenue of paid, live orders, beside the inflated figure that a plain join gives.
+
+    An order is live if a row of it has a status other than canceled. The ``joined_`` columns count
+    each line once per live order row and payment row, as ``validated_sales`` would.
+    """
     tables = open_source(spark, source)
     live = SILVER_ORDERS.read(tables).where(F.col("order_status") != CANCELED)
     orders = live.groupBy("order_id").agg(
@@ -89,7 +93,12 @@ def monthly_true_revenue(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def order_payment_reconciliation(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """What each order's lines cost, in exact cents, against what was paid for it."""
+    """What each order's lines cost, in exact cents, against what was paid for it.
+
+    Due is price plus freight. The ``verdict`` is the first that applies of ``NO_ITEMS``,
+    ``NO_PAYMENT``, ``UNREADABLE`` (any of the amounts), ``UNDERPAID``, ``OVERPAID`` and
+    ``MATCHED``.
+    """
     tables = open_source(spark, source)
 
     def tally(table: str, amounts: list[str], rows: str, cents: str) -> DataFrame:
@@ -146,7 +155,11 @@ def revenue_cube(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def payment_mix(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """How each month's payments split over payment types."""
+    """How each month's payments split over payment types.
+
+    A payment belongs to the month of its order. Those without a readable amount or purchase time
+    are left out, and a missing type counts as unknown.
+    """
     tables = open_source(spark, source)
     payments = tables.table("raw_payments").withColumn("cents", casts.cents("payment_value"))
     typed = payments.fillna({"payment_type": entities.UNKNOWN})
@@ -165,7 +178,11 @@ def payment_mix(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def product_abc_classes(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """All products ranked by revenue: class A makes the first 80% of it, and B the next 15%."""
+    """All products ranked by revenue: class A makes the first 80% of it, and B the next 15%.
+
+    Only products with a revenue above 0 are ranked, and ties go by id. The product that crosses a
+    limit still belongs to the better class.
+    """
     lines = open_source(spark, source).table("raw_items").where(present("order_id", "product_id"))
     summed = lines.groupBy("product_id").agg(F.sum(casts.cents("price")).alias("revenue_cents"))
     revenues = materialize(summed.where(F.col("revenue_cents") > 0))
@@ -193,7 +210,11 @@ def product_abc_classes(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def approx_best_sellers(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """The products with at least 0.2% of all sales, from a frequent-items sketch of fixed size."""
+    """The products with at least 0.2% of all sales, from a frequent-items sketch of fixed size.
+
+    None with less than 0.1% appears. ``all_sales`` is exact, and ``sales_estimate`` is off by less
+    than 0.1% of it.
+    """
     most = int(1 / _BEST_SELLER_SHARE)
     sketch = F.expr(f"approx_top_k(product_id, {most}, {_BEST_SELLER_COUNTERS})")
     summary = entities.sales(open_source(spark, source)).agg(

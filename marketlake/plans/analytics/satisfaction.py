@@ -31,7 +31,10 @@ def product_satisfaction(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def state_satisfaction_trend(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """The mean score per customer state and purchase month, and over the last three months."""
+    """The mean score per customer state and purchase month, and over the last three months.
+
+    The moving mean is over all ratings of three calendar months, so a busy month weighs more.
+    """
     tables = open_source(spark, source)
     rated = entities.timed_orders(tables).join(entities.order_ratings(tables), "order_id")
     states = entities.accounts(tables).where(present("customer_state"))
@@ -39,9 +42,7 @@ def state_satisfaction_trend(spark: SparkSession, source: SourceLike) -> DataFra
     monthly = (
         spread_join(rated, states, "customer_id")
         .groupBy("customer_state", month_start)
-        .agg(
-            F.sum("ratings").alias("ratings"), F.sum("score_sum").alias("score_sum")
-        )
+        .agg(F.sum("ratings").alias("ratings"), F.sum("score_sum").alias("score_sum"))
     )
     in_order = Window.partitionBy("customer_state").orderBy(month_number("month_start"))
     quarter = in_order.rangeBetween(-2, 0)
@@ -55,7 +56,11 @@ def state_satisfaction_trend(spark: SparkSession, source: SourceLike) -> DataFra
 
 
 def seller_scorecard(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Each seller's sales, revenue, orders, range of products, cancellations and ratings."""
+    """Each seller's sales, revenue, orders, range of products, cancellations and ratings.
+
+    Sales and revenue include canceled orders. An order that several sellers share counts, with its
+    ratings, for each of them.
+    """
     tables = open_source(spark, source)
     sales = entities.sales(tables).where(present("seller_id"))
     per_order = sales.groupBy("seller_id", "order_id").agg(

@@ -14,6 +14,7 @@ from marketlake.plans.gold.replenishment import (
     STANDARD_POLICY,
     ReorderPolicy,
     gold_rows,
+    publish_gold_view,
     rated_inventory,
     sales_per_product,
 )
@@ -37,6 +38,7 @@ def replenishment_daily_run(
     run_at: dt.datetime = DEFAULT_RUN_AT,
     row_threshold: int = GOLD_ROW_THRESHOLD,
     policy: ReorderPolicy = STANDARD_POLICY,
+    schema: str | None = None,
 ) -> DataFrame:
     """Publish a new ``gold/replenishment`` only if all checks pass, and return their verdicts.
 
@@ -60,6 +62,7 @@ def replenishment_daily_run(
         output = check_fresh_volume(_OUTPUT_CHECK, gold.scan(staged), STAMP, run_at, row_threshold)
         if output.passed:
             gold.publish(staged)
+            publish_gold_view(gold, schema)
     verdicts = [*inputs, output]
     log.info("%s %s: %s", gold.location, "published" if output.passed else "unchanged", verdicts)
     report = [(v.name, v.observed, v.threshold, v.passed, output.passed) for v in verdicts]

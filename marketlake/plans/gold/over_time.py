@@ -78,7 +78,10 @@ def _running_totals(monthly: DataFrame) -> DataFrame:
 def reorder_threshold_crossings(
     spark: SparkSession, source: SourceLike, policy: ReorderPolicy = STANDARD_POLICY
 ) -> DataFrame:
-    """When each product's accumulating sales first made it one to monitor, and first urgent."""
+    """When each product's accumulating sales first made it one to monitor, and first urgent.
+
+    Products that never got that far are absent, and ``urgent_at`` is null for those never urgent.
+    """
     tables = open_source(spark, source)
     products = Groups.measure(tables.table("raw_items").where(present("product_id")), "product_id")
     moments = entities.timed_sales(tables).groupBy("product_id", "purchase_at").count()
@@ -102,7 +105,11 @@ def recent_sales_velocity(
     days: int = 90,
     policy: ReorderPolicy = STANDARD_POLICY,
 ) -> DataFrame:
-    """Products rated by their sales in the ``days`` before ``run_date``, beside those earlier."""
+    """Products rated by their sales in the ``days`` before ``run_date``, beside those earlier.
+
+    The Gold table counts sales over all time, so it never lets a status fall again; this does.
+    ``previous_sales`` covers the equally long period before.
+    """
     tables = open_source(spark, source)
     age = F.datediff(F.lit(run_date), utc_day("purchase_at"))
     counts = (

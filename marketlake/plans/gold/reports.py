@@ -25,7 +25,11 @@ _ROWS_BY_STATUS = {"urgent_rows": URGENT, "monitor_rows": MONITOR, "stable_rows"
 
 
 def replenishment_exclusions(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Every listed or sold product that the Gold table lacks, with the reason."""
+    """Every listed or sold product that the Gold table lacks, with the reason.
+
+    The ``reason`` is the first that applies of ``NOT_IN_CATALOG``, ``NO_WEIGHT`` and
+    ``NEVER_SOLD``.
+    """
     tables = open_source(spark, source)
     listed = SILVER_PRODUCTS.read(tables).where(present("product_id"))
     catalogue = listed.groupBy("product_id").agg(F.count_if(has_weight()).alias("weighed_rows"))
@@ -64,7 +68,10 @@ def reorder_status_changes(spark: SparkSession, source: SourceLike) -> DataFrame
 
 
 def category_reorder_summary(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """The Gold rows of each reorder status, and their sales, per translated category."""
+    """The Gold rows of each reorder status, and their sales, per translated category.
+
+    A category without a translation keeps its own name, and a missing one is called unknown.
+    """
     tables = open_source(spark, source)
     rated = rated_inventory(SILVER_PRODUCTS.read(tables), source_sales_per_product(spark, tables))
     status = F.col("reorder_status")

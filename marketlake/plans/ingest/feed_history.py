@@ -94,7 +94,12 @@ def order_weight_as_of(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def change_feed_lag(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Per feed and day of arrival: replication lag, redeliveries and out-of-order deliveries."""
+    """Per feed and day of arrival: replication lag, redeliveries and out-of-order deliveries.
+
+    Lag is the time from commit to arrival, in seconds. A delivery is a redelivery if an earlier one
+    had the same key and ``seq``, and out of order if an earlier one of its key had a higher
+    ``seq``.
+    """
     tables = open_source(spark, source)
     deliveries = union_all(
         tables.table(feed.name).select(

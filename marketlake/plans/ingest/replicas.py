@@ -50,7 +50,12 @@ def product_replica_merge(
 
 
 def product_replica_drift(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """The products that the change feed has added to, removed from or changed in the first copy."""
+    """The products that the change feed has added to, removed from or changed in the first copy.
+
+    Only a product's last change counts, and it is compared as text with each of its ``old_rows``.
+    The ``drift`` is ``ADDED``, ``REMOVED`` or ``CHANGED``; for the last, two flags say what
+    differs.
+    """
     tables = open_source(spark, source)
     compared = {"category_changed": "product_category_name", "weight_changed": "product_weight_g"}
     # All old rows equal the new value only if their least and greatest do. Inside a struct, null
@@ -62,9 +67,7 @@ def product_replica_drift(spark: SparkSession, source: SourceLike) -> DataFrame:
     old = (
         tables.table("raw_products")
         .groupBy("product_id")
-        .agg(
-            F.count("*").alias("old_rows"), *extremes
-        )
+        .agg(F.count("*").alias("old_rows"), *extremes)
     )
     last = latest_changes(tables.table(PRODUCT_FEED.name), PRODUCT_FEED.keys, CHANGE_ORDER)
     differs = {

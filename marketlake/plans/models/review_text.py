@@ -126,9 +126,7 @@ def _themes(reviews: DataFrame, min_poor: float, min_poor_per_other: float) -> D
     counts = (
         reviews.select("is_poor", F.explode("phrases").alias("phrase"))
         .groupBy("phrase")
-        .agg(
-            F.count_if("is_poor").alias("poor"), F.count_if(~F.col("is_poor")).alias("others")
-        )
+        .agg(F.count_if("is_poor").alias("poor"), F.count_if(~F.col("is_poor")).alias("others"))
     )
     common = counts.where(F.col("poor") > min_poor / 2)
     is_word = F.col("phrase") == F.col("word")

@@ -19,7 +19,11 @@ _PRIOR_PRODUCTS = 1
 
 
 def product_weight_imputation(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """A ``predicted_weight_g`` for the sold products that have no weight or are held out."""
+    """A ``predicted_weight_g`` for the sold products that have no weight or are held out.
+
+    Heavier goods cost more to ship, and a category's goods weigh alike. Held-out products come with
+    their true ``weight_g``.
+    """
     estimates = _estimate_weights(open_source(spark, source))
     return estimates.select("product_id", "weight_g", "predicted_weight_g")
 

@@ -58,7 +58,11 @@ def orphan_reviews(spark: SparkSession, source: SourceLike) -> DataFrame:
 def review_order_integrity_check(
     spark: SparkSession, source: SourceLike, examples: int = 5
 ) -> DataFrame:
-    """Whether every review's order exists, with the number of orphans and a few examples."""
+    """Whether every review's order exists, with the number of orphans and a few examples.
+
+    Reviews and orders live in different databases, so no constraint can guarantee this. The
+    ``result`` is ``SUCCESS`` or ``FAILED``, and an example is ``<review id>|<order id>``.
+    """
     tables = open_source(spark, source)
     example = F.concat_ws("|", "review_id", "order_id")
     orphans = check_foreign_key(
@@ -102,7 +106,10 @@ def orphan_order_key_count(spark: SparkSession, source: SourceLike) -> DataFrame
 
 
 def foreign_key_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """The null and orphaned values of every foreign key."""
+    """The null and orphaned values of every foreign key.
+
+    A key has ``passed`` if it has no orphans; nulls are counted but allowed.
+    """
     return audit_foreign_keys(open_source(spark, source), FOREIGN_KEYS)
 
 
@@ -157,9 +164,7 @@ def repairable_orphans(spark: SparkSession, source: SourceLike) -> DataFrame:
         parents = (
             keys.where(F.col("parent") > 0)
             .groupBy("loose")
-            .agg(
-                F.count("*").alias("candidates"), F.min("key").alias("suggested_value")
-            )
+            .agg(F.count("*").alias("candidates"), F.min("key").alias("suggested_value"))
         )
         per_child = [
             F.struct(
@@ -177,7 +182,10 @@ def repairable_orphans(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def key_uniqueness_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """How often each table's natural key is null, repeated or in conflict."""
+    """How often each table's natural key is null, repeated or in conflict.
+
+    A key is in conflict if its rows differ. Every repeat multiplies the rows of a join on that key.
+    """
     tables = open_source(spark, source)
     return union_all(
         key_uniqueness(tables.table(name), keys).select(F.lit(name).alias("table_name"), "*")

@@ -53,9 +53,7 @@ def approx_price_quantiles(spark: SparkSession, source: SourceLike) -> DataFrame
     summary = (
         sales.fillna({"category": entities.UNKNOWN})
         .groupBy("category")
-        .agg(
-            F.count("*").alias("total_sales"), quantiles.alias("quantiles")
-        )
+        .agg(F.count("*").alias("total_sales"), quantiles.alias("quantiles"))
     )
     named = (F.col("quantiles")[place].alias(name) for place, name in enumerate(_PRICE_QUANTILES))
     return summary.select("category", "total_sales", *named)

@@ -19,7 +19,10 @@ AUDITED_COLUMNS = {
 
 
 def cast_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """The missing, malformed and valid values of each audited column, in one scan per table."""
+    """The missing, malformed and valid values of each audited column, in one scan per table.
+
+    Null is missing, and any other unreadable text, the empty one included, is malformed.
+    """
     tables = open_source(spark, source)
 
     def describe(table: str, column: views.Typed) -> dict[str, Column | str]:

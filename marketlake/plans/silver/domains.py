@@ -28,6 +28,19 @@ _TRANSACTIONS = {
 }
 _LOGISTICS = _publishers(views.SILVER_CUSTOMERS, views.SILVER_REVIEWS, views.SILVER_GEOLOCATION)
 _LABELLED = _publishers(views.SILVER_PRODUCTS, views.SILVER_ORDERS, views.SILVER_CUSTOMERS)
+_EVERYTHING = {
+    **_TRANSACTIONS,
+    **_LOGISTICS,
+    **_publishers(
+        views.SILVER_PRODUCTS,
+        views.TYPED_ITEMS,
+        views.SILVER_ORDER_ITEMS,
+        views.SILVER_SALES,
+        views.CUSTOMER_PROFILE,
+        views.TYPED_REVIEWS,
+        views.TYPED_GEOLOCATION,
+    ),
+}
 
 
 def _publish_all(publishers: Publishers, source: Source, schema: str) -> dict[str, DataFrame]:
@@ -36,6 +49,14 @@ def _publish_all(publishers: Publishers, source: Source, schema: str) -> dict[st
     return dict(zip(publishers, run_together(source.spark, *actions)))
 
 
+def silver_layer(spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA) -> DataFrame:
+    """Publish every Silver view of all three domains, as when setting up, and count each.
+
+    Nothing is quarantined; the strict views' own jobs do that.
+    """
+    return row_counts(_publish_all(_EVERYTHING, open_source(spark, source), schema), "view_name")
+
+
 def transactions_federated_views(
     spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA
 ) -> DataFrame:

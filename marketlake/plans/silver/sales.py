@@ -130,7 +130,11 @@ def validated_sales_summary(spark: SparkSession, source: SourceLike) -> DataFram
 
 
 def order_coverage(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Every order row beside its items and payments, also where it has none."""
+    """Every order row beside its items and payments, also where it has none.
+
+    An order appears once per pair of item and payment. ``has_item`` and ``has_payment`` tell a
+    missing side from one whose values are null.
+    """
     tables = open_source(spark, source)
     payments = views.SILVER_PAYMENTS.read(tables).withColumn("payment", F.lit(True))
     items = views.TYPED_ITEMS.read(tables).withColumn("item", F.lit(True))
@@ -156,9 +160,7 @@ def order_null_profile(spark: SparkSession, source: SourceLike) -> DataFrame:
         return (
             view.read(tables)
             .groupBy("order_id")
-            .agg(
-                F.count("*").alias(name), F.count_if(F.col(column).isNull()).alias(f"null_{name}")
-            )
+            .agg(F.count("*").alias(name), F.count_if(F.col(column).isNull()).alias(f"null_{name}"))
         )
 
     orders = tally(views.SILVER_ORDERS, "purchase_at", "orders")

@@ -1,7 +1 @@
-SELECT zip_code, exact_lat AS latitude, exact_lng AS longitude, city, state
-FROM (
-    SELECT *, if(isfinite(latitude), TRY_CAST(trim(lat) AS DECIMAL(38, 20)), NULL) AS exact_lat,
-           if(isfinite(longitude), TRY_CAST(trim(lng) AS DECIMAL(38, 20)), NULL) AS exact_lng
-    FROM location_rows
-)
-WHERE (lat IS NULL) = (exact_lat IS NULL) AND (lng IS NULL) = (exact_lng IS NULL)
+SELECT * FROM readable_locations

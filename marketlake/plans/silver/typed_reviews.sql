@@ -1,7 +1 @@
-SELECT review_id, order_id, TRY_CAST(trim(review_score) AS INTEGER) AS score, review_comment_title,
-       review_comment_message, TRY_CAST(trim(review_creation_date) AS TIMESTAMP) AS creation_date
-FROM raw_reviews
-WHERE (review_score IS NULL
-       OR regexp_full_match(review_score, ' *[+-]?[0-9]+ *') AND score IS NOT NULL)
-  AND (review_creation_date IS NULL
-       OR strftime(creation_date, '%Y-%m-%d %H:%M:%S') = trim(review_creation_date, ' '))
+SELECT * FROM readable_reviews

@@ -6,7 +6,6 @@ read. Once enough has piled up, one rewrite folds it in.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,17 +21,6 @@ _POSITIONS = "positions"
 _POSITION = "_position"
 
 
-@dataclass(frozen=True)
-class CompactionPolicy:
-    """Pending changes are folded in beyond this many batches or this share of the table's size."""
-
-    max_batches: int = 100
-    max_share: float = 0.5
-
-
-DEFAULT_COMPACTION = CompactionPolicy()
-
-
 class KeyedTable(Table):
     """A table in which the newest change to a key replaces all rows of that key.
 
@@ -41,18 +29,16 @@ class KeyedTable(Table):
     newer one, even if that one deleted the key.
     """
 
+    # Folding in only at this share of the table's size keeps the rewriting, over time, in
+    # proportion to the changes.
+    max_pending_share = 0.5
+
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        order: Sequence[str] = (),
-        compaction: CompactionPolicy = DEFAULT_COMPACTION,
+        self, spark: SparkSession, path: str, keys: Sequence[str], order: Sequence[str] = ()
     ):
         super().__init__(spark, path)
         self.keys = list(keys)
         self.order = list(order)
-        self._compaction = compaction
 
     def read(self) -> DataFrame:
         version = self._published()
@@ -80,9 +66,9 @@ class KeyedTable(Table):
             self.replace(changes.where(F.col(OP) != DELETE).select(*rows.schema.names))
             return
         batch = self.stage(changes.select(*rows.schema.names, OP, self._position(version)))
-        pending = batch.after(version.parts.get(_PENDING))
+        pending = self._tidied(batch.after(version.parts.get(_PENDING)))
         self._publish(version, {**version.parts, _PENDING: pending}, keys=self.keys)
-        if self._is_due(rows, pending):
+        if self._size(pending) > self.max_pending_share * self._size(rows):
             self.compact()
 
     def rebuild(self, snapshot: DataFrame, changes: DataFrame) -> None:
@@ -103,12 +89,8 @@ class KeyedTable(Table):
             writes[_POSITIONS] = lambda: self.stage(self._newest(positions))
         self._publish(version, dict(zip(writes, run_together(self.spark, *writes.values()))))
 
-    def _is_due(self, rows: Files, pending: Files) -> bool:
-        def size(files: Files) -> int:
-            return sum((self._data / folder).size() for folder in files.folders)
-
-        too_many = len(pending.folders) > self._compaction.max_batches
-        return too_many or size(pending) > self._compaction.max_share * size(rows)
+    def _size(self, files: Files) -> int:
+        return sum((self._data / folder).size() for folder in files.folders)
 
     def _position(self, version: Version) -> Column:
         arrival = F.lit(version.number).cast("long").alias("version")

@@ -60,8 +60,8 @@ class Version:
 class Table:
     """A stored table at ``path``."""
 
-    # Appending beyond this many writes merges the small ones, so that a stream can run for years.
-    max_writes = 200
+    # Beyond this many writes the small ones are merged, so that a stream can run for years.
+    max_writes = 100
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -160,12 +160,12 @@ class Table:
         if batch_id <= version.properties.get("batch_id", -1):
             return
         files = self.stage(rows, partition_by).after(version.parts.get(ROWS))
-        if len(files.writes) > self.max_writes:
-            files = self._merge_small_writes(files, partition_by)
-        self._publish(version, {ROWS: files}, batch_id=batch_id)
+        self._publish(version, {ROWS: self._tidied(files, partition_by)}, batch_id=batch_id)
 
-    def _merge_small_writes(self, files: Files, partition_by: str | None) -> Files:
-        """Rewrite the smaller half of the writes as one. Large writes are left alone."""
+    def _tidied(self, files: Files, partition_by: str | None = None) -> Files:
+        """The same rows; if they lie in too many writes, the smaller half is rewritten as one."""
+        if len(files.writes) <= self.max_writes:
+            return files
         by_size = sorted(files.writes, key=lambda write: (self._data / write).size())
         small = tuple(by_size[: len(by_size) // 2 + 1])
         rows = self.scan(files.where(lambda folder: folder.startswith(small)))

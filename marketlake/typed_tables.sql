@@ -48,6 +48,26 @@ scored_rows AS (
     WHERE review_id IS NOT NULL AND order_id IS NOT NULL
       AND regexp_full_match(review_score, ' *[1-5] *')
 ),
+-- The rows that the strict logistics views keep.
+readable_reviews AS (
+    SELECT review_id, order_id, TRY_CAST(trim(review_score) AS INTEGER) AS score,
+           review_comment_title, review_comment_message,
+           TRY_CAST(trim(review_creation_date) AS TIMESTAMP) AS creation_date
+    FROM raw_reviews
+    WHERE (review_score IS NULL
+           OR regexp_full_match(review_score, ' *[+-]?[0-9]+ *') AND score IS NOT NULL)
+      AND (review_creation_date IS NULL
+           OR strftime(creation_date, '%Y-%m-%d %H:%M:%S') = trim(review_creation_date, ' '))
+),
+readable_locations AS (
+    SELECT zip_code, exact_lat AS latitude, exact_lng AS longitude, city, state
+    FROM (
+        SELECT *, if(isfinite(latitude), TRY_CAST(trim(lat) AS DECIMAL(38, 20)), NULL) AS exact_lat,
+               if(isfinite(longitude), TRY_CAST(trim(lng) AS DECIMAL(38, 20)), NULL) AS exact_lng
+        FROM location_rows
+    )
+    WHERE (lat IS NULL) = (exact_lat IS NULL) AND (lng IS NULL) = (exact_lng IS NULL)
+),
 -- Sales: as Silver has them, with finite amounts only, and joined to orders and payments.
 clean_lines AS (
     SELECT * REPLACE (price_number AS price)

@@ -61,7 +61,7 @@ def _selling(tmp_path, *products: str):
 def test_a_run_that_fails_or_stops_leaves_the_previous_table(spark, tmp_path, lake_dir):
     def run(*products: str):
         source = _selling(tmp_path, *products)
-        report = replenishment_daily_run(spark, source, lake_dir, row_threshold=1)
+        report = replenishment_daily_run(spark, source, lake_dir, row_threshold=1, schema="daily")
         return report.where("check_name = 'gold_output'").select("observed", "passed", "published")
 
     for _ in range(2):
@@ -71,6 +71,7 @@ def test_a_run_that_fails_or_stops_leaves_the_previous_table(spark, tmp_path, la
     with stop_at_publication(1):
         run("d", "e")
     assert_rows(Lake(spark, lake_dir).read(GOLD_TABLE).select("product_id"), zip("ab"))
+    assert_rows(spark.sql("SELECT product_id FROM daily.replenishment"), zip("ab"))
 
 
 def test_rows_stamped_yesterday_are_not_fresh(spark):

@@ -11,20 +11,20 @@ from marketlake import schemas
 from marketlake.filesystem import Location
 from marketlake.operators.frames import literal_rows
 from marketlake.plans.ingest.replicas import merge_changes
-from marketlake.sources.keyed_tables import CompactionPolicy, KeyedTable
+from marketlake.sources.keyed_tables import KeyedTable
 from marketlake.sources.tables import Table
 from marketlake.workspace import materialize, scratch_folder, shared_folder
 from tests.support import assert_rows, change
 
-NEVER = CompactionPolicy(max_batches=1_000, max_share=1e9)
-EVERY_BATCH = CompactionPolicy(max_batches=0)
-EVERY_OTHER_BATCH = CompactionPolicy(max_batches=1, max_share=1e9)
+# Shares of pending changes at which they are folded in.
+NEVER, EVERY_BATCH = 1e9, 0
 SNAPSHOT = [("a", "toys", "1"), ("a", "toys", "2"), ("b", None, "3"), (None, "toys", "4")] * 2
 
 
-def _replica(spark, policy: CompactionPolicy) -> KeyedTable:
+def _replica(spark, fold_in: float) -> KeyedTable:
     folder = scratch_folder(spark, "replica")
-    replica = KeyedTable(spark, folder, ["product_id"], schemas.CHANGE_ORDER, policy)
+    replica = KeyedTable(spark, folder, ["product_id"], schemas.CHANGE_ORDER)
+    replica.max_pending_share = fold_in
     replica.replace(literal_rows(spark, SNAPSHOT, schemas.TABLES["raw_products"]))
     return replica
 
@@ -91,9 +91,9 @@ def test_an_empty_table_can_stand_in_a_view(spark, lake_dir):
     assert_rows(spark.sql(f"SELECT count(payment_type) FROM {table.relation()}"), [(0,)])
 
 
-@pytest.mark.parametrize("policy", [NEVER, EVERY_BATCH], ids=["pending", "folded"])
-def test_a_delete_holds_against_an_older_update(spark, policy):
-    replica = _replica(spark, policy)
+@pytest.mark.parametrize("fold_in", [NEVER, EVERY_BATCH], ids=["pending", "folded"])
+def test_a_delete_holds_against_an_older_update(spark, fold_in):
+    replica = _replica(spark, fold_in)
     others = [row for row in SNAPSHOT if row[0] != "a"]
     merge_changes(replica, _changes(spark, change(5, "DELETE", "a", None, None)))
     merge_changes(replica, _changes(spark, change(4, "UPDATE", "a", "late", "9", delivery=6)))
@@ -133,9 +133,12 @@ _CHANGE = st.tuples(
 def test_batching_order_and_repeats_do_not_matter(spark, drawn, data):
     deliveries = [change(*fields, delivery=number) for number, fields in enumerate(drawn, start=1)]
     arrivals = data.draw(st.permutations(deliveries + deliveries[::3]))
-    replica = _replica(spark, EVERY_OTHER_BATCH)
-    for start in range(3):
-        merge_changes(replica, _changes(spark, *arrivals[start::3]))
+    replica = _replica(spark, NEVER)
+    replica.max_writes = 2
+    merge_changes(replica, _changes(spark, *arrivals[::4]))
+    replica.compact()
+    for start in (1, 2, 3):
+        merge_changes(replica, _changes(spark, *arrivals[start::4]))
 
     expected = SNAPSHOT
     for _, _, op, _, _, *row in sorted(deliveries, key=lambda d: (d[1], d[0])):
