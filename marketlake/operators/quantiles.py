@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.operators.groups import Groups
@@ -14,28 +14,43 @@ from marketlake.workspace import materialize
 def medians(rows: DataFrame, groups: Groups, columns: Sequence[str]) -> DataFrame:
     """Per group, the median of each non-null double column, under the column's own name.
 
-    Spark's ``median`` holds a group's values in memory, so it serves only the ordinary groups.
+    Spark's ``median`` holds whole groups in memory. Here values are ranked by sorting, which can
+    spill, and those of an oversized group are counted first and then ranked across tasks.
     """
-    ordinary, oversized = groups.split(rows)
-    result = ordinary.groupBy(*groups.keys).agg(*(F.median(c).alias(c) for c in columns))
+    keys, series = groups.keys, [*groups.keys, "_column"]
+    ordinary, oversized = groups.split(rows.select(*keys, *columns))
+    group = Window.partitionBy(*series)
+    # One shuffle by the keys serves both the ranking and the last aggregate.
+    ranked = _stacked(ordinary.repartition(*keys), keys, columns).withColumns(
+        {
+            "_rows": F.lit(1),
+            "_below": F.row_number().over(group.orderBy("_value")) - 1,
+            "_size": F.count("*").over(group),
+        }
+    )
+    result = _middles(ranked, keys, columns)
     if oversized is None:
         return result
-    return result.unionByName(_ranked_medians(oversized, groups.keys, columns))
-
-
-def _ranked_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Rank each group's distinct values across tasks and average the one or two in the middle."""
-    series = [*keys, "_column"]
-    values = rows.unpivot(list(keys), list(columns), "_column", "_value")
+    values = _stacked(oversized, keys, columns)
     counts = materialize(values.groupBy(*series, "_value").agg(F.count("*").alias("_rows")))
     sizes = counts.groupBy(*series).agg(F.sum("_rows").alias("_size"))
     ranked = with_preceding_in_blocks(counts, series, ["_value"], _below=sum_of("_rows"))
+    return result.unionByName(_middles(spread_join(ranked, sizes, series), keys, columns))
+
+
+def _stacked(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    return rows.select(*keys, F.posexplode(F.array(*columns)).alias("_column", "_value"))
+
+
+def _middles(ranked: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Average the one or two values whose rows touch the middle of their series."""
     below, through = F.col("_below"), F.col("_below") + F.col("_rows")
-    holds_the_middle = F.col("_size").between(2 * below, 2 * through)
-    middle = spread_join(ranked, sizes, series).where(holds_the_middle)
-    return middle.groupBy(*keys).agg(
-        *(F.avg(F.when(F.col("_column") == c, F.col("_value"))).alias(c) for c in columns)
+    middle = ranked.where(F.col("_size").between(2 * below, 2 * through))
+    means = (
+        F.avg(F.when(F.col("_column") == position, F.col("_value"))).alias(column)
+        for position, column in enumerate(columns)
     )
+    return middle.groupBy(*keys).agg(*means)
 
 
 def quantile_scores(rows: DataFrame, levels: int, **values: Column) -> DataFrame:
