@@ -10,21 +10,17 @@ from marketlake.sources.files import arriving_files
 from marketlake.streaming.runner import run_stream
 from marketlake.workspace import cached, run_together
 
-# Bounds how much is cached at a time, and how much is read again after a stop.
-_FILES_PER_BATCH = 10_000
-
 
 def load_review_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Add a folder's review exports to ``raw/review_exports``, and return that table.
 
     Records with the wrong number of fields go to ``quarantine/review_exports``. The folder is read
-    as a stream that stops when it has caught up, so each file is loaded exactly once however
-    often the job is run or interrupted.
+    as a stream that stops when it has caught up, so each file, known by its path, is loaded
+    exactly once however often the job is run or interrupted.
     """
     lake = Lake(spark, target)
     loaded, set_aside = lake.stored("raw/review_exports"), lake.stored("quarantine/review_exports")
-    reader = arriving_files(spark, _FILES_PER_BATCH)
-    records = read_csv(reader, folder, schemas.TABLES["raw_reviews"])
+    records = read_csv(arriving_files(spark), folder, schemas.TABLES["raw_reviews"])
     for table, rows in zip((loaded, set_aside), split_records(records)):
         table.create_if_missing(rows.schema)
 

@@ -71,26 +71,26 @@ def order_weight_as_of(spark: SparkSession, source: SourceLike) -> DataFrame:
     """
     tables = open_source(spark, source)
     items = tables.table("raw_items").select("order_id", "product_id")
-    times = entities.timed_orders(tables).select("order_id", "purchase_at")
+    times = entities.timed_orders(tables).select("order_id", F.col("purchase_at").alias("at"))
     identified = items.where(present("product_id"))
-    lines = spread_join(identified, times, "order_id").withColumnRenamed("purchase_at", "at")
+    lines = spread_join(identified, times, "order_id")
     timeline = lines.unionByName(_weight_versions(tables), allowMissingColumns=True)
     entries = (rows.select("product_id") for rows in (identified, tables.table(PRODUCT_FEED.name)))
     products = Groups.measure(union_all(entries), "product_id")
     # A change has no order id, so it sorts before the lines of the same instant.
     order = ["at", "order_id", "version"]
     weighed = with_preceding(timeline, products, order, in_force=max_of("version"))
-    weights = (
+    unidentified = spread_join(items.where(F.col("product_id").isNull()), times, "order_id")
+    return (
         weighed.where(present("order_id"))
-        .groupBy("order_id")
+        .unionByName(unidentified, allowMissingColumns=True)
+        .groupBy("order_id", F.col("at").alias("purchase_at"))
         .agg(
+            F.count("*").alias("item_rows"),
             F.count("in_force.weight_g").alias("weighed_rows"),
             F.sum("in_force.weight_g").alias("total_weight_g"),
         )
     )
-    sizes = items.groupBy("order_id").agg(F.count("*").alias("item_rows"))
-    orders = times.join(sizes, "order_id")
-    return orders.join(weights, "order_id", "left").fillna({"weighed_rows": 0})
 
 
 def change_feed_lag(spark: SparkSession, source: SourceLike) -> DataFrame:

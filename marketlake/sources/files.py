@@ -12,12 +12,14 @@ from marketlake.sources.sql_text import identifier
 
 FORMATS = ("parquet", "orc")
 
+# A backlog is worked off in batches of this many files, so that a stop repeats at most one batch.
+FILES_PER_BATCH = 10_000
 
-def arriving_files(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+
+def arriving_files(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
     """A stream reader that takes every new file, however old its modification time."""
     # By default Spark skips files a week older than the newest one it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
 
 
 class FileSource(Source):
@@ -31,7 +33,7 @@ class FileSource(Source):
         spark: SparkSession,
         folder: str | os.PathLike,
         file_format: str = "parquet",
-        files_per_batch: int | None = None,
+        files_per_batch: int = FILES_PER_BATCH,
     ):
         if file_format not in FORMATS:
             raise ValueError(f"file_format must be one of {FORMATS}, not {file_format!r}")

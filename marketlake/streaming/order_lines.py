@@ -15,7 +15,7 @@ from marketlake.plans.gold.replenishment import (
 from marketlake.plans.silver import views
 from marketlake.sources import Lake, SourceLike, open_source
 from marketlake.streaming.runner import run_stream
-from marketlake.workspace import materialize, run_together
+from marketlake.workspace import cached, run_together
 
 SILVER_ITEMS_TABLE = "silver/order_items"
 REJECTED_ITEMS_TABLE = "quarantine/order_items"
@@ -68,7 +68,7 @@ def replenishment_stream(
     """
     tables, lake = open_source(spark, source), Lake(spark, target)
     inventory = eligible_inventory(views.SILVER_PRODUCTS.read(tables))
-    weights = materialize(inventory.groupBy("product_id").agg(F.min("weight_g").alias("weight_g")))
+    weights = inventory.groupBy("product_id").agg(F.min("weight_g").alias("weight_g"))
 
     def rate(totals: DataFrame) -> DataFrame:
         return STANDARD_POLICY.rate(totals.join(weights, "product_id")).select(*STATUS_COLUMNS)
@@ -79,5 +79,7 @@ def replenishment_stream(
     writer = totals.writeStream.outputMode("update").foreachBatch(
         lambda touched, _: statuses.upsert(rate(touched).withColumn(OP, F.lit(UPDATE)))
     )
-    run_stream(lake, "replenishment", writer, every)
+    # Cached, the weights stay partitioned by product, so no batch shuffles the catalogue again.
+    with cached(weights):
+        run_stream(lake, "replenishment", writer, every)
     return statuses.read()
