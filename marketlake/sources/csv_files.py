@@ -15,6 +15,10 @@ _OPTIONS = {
     "escape": '"',
     # Left to guess the line end, the parser would also rewrite CRLF inside quoted fields.
     "lineSep": "\n",
+    # With that line end, a blank line of a CRLF file is one that starts with a carriage return.
+    "comment": "\r",
+    # Records that lost their line ends run together. Only beyond this does that fail the job.
+    "maxColumns": 200_000,
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": MALFORMED_RECORD,
 }
@@ -28,19 +32,17 @@ def read_csv(
     The columns are ``file_name``, the text columns of ``schema``, and ``malformed_record``, which
     holds the text of a record with too few or too many fields. An empty field is null.
 
-    A file starts with its header, after an optional byte-order mark. Records may end with LF or
-    CRLF and have blank lines between them. A carriage return at the very end of a record's last
-    field always counts as part of the line end.
+    Byte-order marks and blank lines are skipped, and records may end with LF or CRLF. A carriage
+    return at the very end of a record's last field always counts as part of the line end.
     """
     with_malformed = StructType([*schema.fields, StructField(MALFORMED_RECORD, StringType())])
     records = reader.schema(with_malformed).options(**_OPTIONS).csv(str(path))
-    first, last = schema.names[0], schema.names[-1]
-    is_blank_line = F.col(first).eqNullSafe("\r") & F.col(MALFORMED_RECORD).eqNullSafe("")
+    *others, last = schema.names
     # Spark reports the name as it stands in a URI, where a plus sign is not a space.
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return records.where(~is_blank_line).select(
+    return records.select(
         file_name.alias(FILE_NAME),
-        *schema.names[:-1],
+        *others,
         F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")).alias(last),
         MALFORMED_RECORD,
     )

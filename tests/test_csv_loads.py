@@ -49,9 +49,9 @@ def test_awkward_text_survives_a_trip_through_csv(spark, exports):
     assert_rows(load_review_files(spark, exports), expected)
 
 
-@pytest.mark.parametrize("start", ["", BOM])
+@pytest.mark.parametrize("start", ["", "\n", "\r\n", f"{BOM}\r\n\n", f"{BOM}\n"])
 def test_blank_lines_and_mixed_line_ends(spark, exports, start):
-    content = f'{start}{HEADER}\r\n1,,,,,x\n\r\n2,,,,,"y"\r\n3,,,,,\r\n\n'
+    content = f'{start}{HEADER}\r\n1,,,,,x\n\r\n2,,,,,"y"\r\n3,,,,,\r\n\n\r\n'
     (exports / "a.csv").write_bytes(content.encode())
     loaded = load_review_files(spark, exports).select("review_id", "review_creation_date")
     assert_rows(loaded, [("1", "x"), ("2", "y"), ("3", None)])
@@ -68,6 +68,23 @@ def test_malformed_records_are_set_aside(spark, exports, lake_dir):
     assert_rows(set_aside, [("short,row",), ("long,,,,,,",)])
 
 
+@pytest.mark.parametrize("damage", ["noise", "cut short", "too wide", "not text"])
+def test_a_damaged_file_does_not_affect_the_others(spark, exports, damage):
+    chance = random.Random(5)
+    bodies = {
+        "noise": [bytes(chance.choices(b'"",,\r\na\\', k=size)) for size in range(60)],
+        "cut short": [b"\r", b'r,"open', b'r,"open\r', b'"'],
+        "too wide": [b"," * 50_000],
+        "not text": [chance.randbytes(5_000)],
+    }
+    for number, body in enumerate(bodies[damage]):
+        (exports / f"headed {number}.csv").write_bytes(f"{HEADER}\r\n".encode() + body)
+        (exports / f"bare {number}.csv").write_bytes(body)
+    (exports / "sound.csv").write_text(f"{HEADER}\nr1,,,,,")
+    loaded = load_review_files(spark, exports).where("file_name = 'sound.csv'")
+    assert_rows(loaded.select("review_id"), [("r1",)])
+
+
 def test_each_file_is_loaded_once_through_stops_and_reruns(spark, exports, lake_dir):
     (exports / "a.csv").write_text(f"{HEADER}\nr1,,,,,")
     load_review_files(spark, exports, lake_dir)
