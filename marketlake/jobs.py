@@ -130,5 +130,6 @@ JOBS: dict[str, Job] = {
         sales_join.validated_sales_stream,
         # Housekeeping
         housekeeping.unused_folders,
+        housekeeping.label_view,
     )
 }

@@ -1,9 +1,11 @@
-"""Looking after a lake's storage."""
+"""Looking after a lake's storage and the catalog."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators.frames import literal_rows
+from marketlake.plans.silver.views import SILVER_SCHEMA
 from marketlake.sources import Lake
+from marketlake.sources.catalog import Labels, labelled_views, set_labels
 
 
 def unused_folders(spark: SparkSession, target: str) -> DataFrame:
@@ -15,3 +17,16 @@ def unused_folders(spark: SparkSession, target: str) -> DataFrame:
     lake = Lake(spark, target)
     unused = [(name, path) for name in lake.names() for path in lake.stored(name).unused_folders()]
     return literal_rows(spark, unused, "table_name string, folder string")
+
+
+def label_view(
+    spark: SparkSession, view: str, source_label: str, owner_label: str, schema: str = SILVER_SCHEMA
+) -> DataFrame:
+    """Label a view that a team made itself, so that it is listed as a data product.
+
+    Returns the labels of all views in the schema.
+    """
+    set_labels(spark, schema, view, Labels(source_label, owner_label))
+    found = labelled_views(spark, schema)
+    rows = [(name, labels.source, labels.owner) for name, labels in found.items()]
+    return literal_rows(spark, rows, "view_name string, source_label string, owner_label string")

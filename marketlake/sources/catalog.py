@@ -73,17 +73,24 @@ def publish_view(
 ) -> DataFrame:
     """Create or replace ``schema.name`` and return it as its readers see it."""
     ensure_schema(spark, schema)
-    properties = ""
-    if labels:
-        properties = (
-            f"TBLPROPERTIES ({literal(_SOURCE_PROPERTY)} = {literal(labels.source)}, "
-            f"{literal(_OWNER_PROPERTY)} = {literal(labels.owner)})"
-        )
+    properties = _properties(labels) if labels else ""
     with _VIEW_LOCKS[schema, name]:
         spark.sql(f"CREATE OR REPLACE VIEW {_in_schema(schema, name)} {properties} AS {query}")
         return read_view(spark, schema, name)
 
 
+def set_labels(spark: SparkSession, schema: str, name: str, labels: Labels) -> None:
+    """Label a view that already exists."""
+    spark.sql(f"ALTER VIEW {_in_schema(schema, name)} SET {_properties(labels)}")
+
+
+def _properties(labels: Labels) -> str:
+    return (
+        f"TBLPROPERTIES ({literal(_SOURCE_PROPERTY)} = {literal(labels.source)}, "
+        f"{literal(_OWNER_PROPERTY)} = {literal(labels.owner)})"
+    )
+
+
 def publish_table(table: Table, schema: str, name: str) -> DataFrame:
     """Point the view ``schema.name`` at a stored table's current version, and return it."""
     return publish_view(table.spark, schema, name, f"SELECT * FROM {table.relation()}")
@@ -99,7 +106,8 @@ def labelled_views(spark: SparkSession, schema: str) -> dict[str, Labels]:
     views = spark.sql(f"SHOW VIEWS IN {_in_schema(schema)}").collect()
     found = {}
     for name in sorted(view.viewName for view in views if not view.isTemporary):
-        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {_in_schema(schema, name)}").collect())
+        with _VIEW_LOCKS[schema, name]:
+            properties = dict(spark.sql(f"SHOW TBLPROPERTIES {_in_schema(schema, name)}").collect())
         if _SOURCE_PROPERTY in properties and _OWNER_PROPERTY in properties:
             found[name] = Labels(properties[_SOURCE_PROPERTY], properties[_OWNER_PROPERTY])
     return found

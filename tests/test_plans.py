@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.jobs import JOBS
+from marketlake.operators.groups import GROUP_LIMIT_SETTING, Groups
 from marketlake.operators.joins import spread_join
+from marketlake.operators.running import sum_of, with_preceding
 from marketlake.plans.gold.replenishment import DEFAULT_RUN_AT, replenishment
 from marketlake.plans.silver.views import SILVER_PRODUCTS, SILVER_SALES
 from marketlake.sources import FileSource, MixedSource
+from marketlake.sources.keyed_tables import KeyedTable
 from tests.support import final_plan
 
 
@@ -28,6 +31,7 @@ def as_if_large(configure) -> None:
             "spark.sql.shuffle.partitions": 40,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         }
     )
 
@@ -87,3 +91,22 @@ def test_the_integrity_check_reads_each_table_once(spark, source):
 def test_the_largest_lines_are_found_without_a_sort(spark, source):
     plan = final_plan(JOBS["largest_item_totals"](spark, source))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
+def test_a_replica_splits_a_hot_key_when_it_applies_pending_changes(spark, lake_dir, as_if_large):
+    table = KeyedTable(spark, lake_dir, ["key"])
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(60_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
+    table.replace(rows)
+    table.upsert(rows.where("key BETWEEN 1 AND 99").withColumn("op", F.lit("UPDATE")))
+    assert "skew=true" in final_plan(table.read())
+
+
+def test_no_task_scans_more_than_a_few_blocks_of_a_hot_group(spark, as_if_large, configure):
+    configure({GROUP_LIMIT_SETTING: 500})
+    rows = spark.range(60_000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+    scanned = with_preceding(rows, Groups.measure(rows, "key"), ["id"], before=sum_of("id"))
+    placed = scanned.withColumn("task", F.spark_partition_id()).where("key = 0 AND before >= 0")
+    per_task = [row["count"] for row in placed.groupBy("task").count().collect()]
+    assert sum(per_task) == 20_000
+    assert max(per_task) <= 4_000

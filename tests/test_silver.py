@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from marketlake.plans.housekeeping import label_view
 from marketlake.plans.ingest.copies import raw_layer_copy
 from marketlake.plans.silver import publish, sales, summaries
 from marketlake.plans.silver.domains import data_product_catalog
@@ -108,8 +109,10 @@ def test_labels_outside_the_allowed_values_are_refused(source, owner):
 
 
 def test_the_product_list_comes_from_the_catalog(spark, tmp_path):
-    publish_view(spark, "products", "carriers", "SELECT 1 AS id", Labels("postgres", "logistica"))
-    publish_view(spark, "products", "unlabelled", "SELECT 1 AS id")
+    for name in ("carriers", "unlabelled"):
+        publish_view(spark, "products", name, "SELECT 1 AS id")
+    labelled = label_view(spark, "carriers", "postgres", "logistica", schema="products")
+    assert_rows(labelled, [("carriers", "postgres", "logistica")])
     for _ in range(2):
         assert_rows(
             data_product_catalog(spark, make_source(tmp_path), schema="products"),

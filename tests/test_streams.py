@@ -4,11 +4,14 @@ import random
 
 import pytest
 
+from marketlake import schemas
 from marketlake.expected import expected_sql
 from marketlake.jobs import JOBS
-from marketlake.sources import FileSource, Lake
+from marketlake.operators.frames import literal_rows
+from marketlake.sources import CatalogSource, FileSource, Lake
+from marketlake.sources.catalog import ensure_schema
 from marketlake.streaming.change_feeds import product_replica_stream
-from marketlake.streaming.monitors import orphan_reviews_stream
+from marketlake.streaming.monitors import order_volume_stream, orphan_reviews_stream
 from marketlake.streaming.runner import STATE_DEFAULTS
 from marketlake.streaming.sales_join import validated_sales_stream
 from tests.messy import messy_tables
@@ -90,6 +93,16 @@ def test_the_silver_product_view_follows_the_replica(spark, tmp_path, lake_dir):
         assert_rows(view.where("product_id = 'p1'").select("weight_g"), zip(weights))
 
 
+def test_a_catalog_table_can_be_followed(spark, lake_dir):
+    ensure_schema(spark, "landing")
+    for count in (1, 2):
+        order = (f"o{count}", None, "canceled", "2025-01-01 03:00:00")
+        rows = literal_rows(spark, [order], schemas.TABLES["raw_orders"])
+        rows.write.saveAsTable("landing.raw_orders", mode="append")
+        windows = order_volume_stream(spark, CatalogSource(spark, "landing"), lake_dir)
+        assert_rows(windows.select("order_events", "canceled_events"), [(count, count)] * 4)
+
+
 def test_a_missing_table_is_not_taken_for_a_quiet_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         orphan_reviews_stream(spark, tmp_path)
