@@ -76,7 +76,7 @@ def train_severity_model(
     labels: DataFrame,
     grades: int,
     examples_per_grade: int = 3000,
-    sparsity: float = 0.2,
+    sparsity: float = 0.05,
 ) -> SeverityModel:
     """Fit the model to ``labels`` (``doc_id``, and ``label`` from 0, harmless, to ``grades - 1``).
 
@@ -96,13 +96,17 @@ def train_severity_model(
 
 
 def _telling_cells(examples: pa.Array, grade: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, term and value of the features whose presence goes with a higher grade."""
+    """Row, term and value of the features whose presence goes with exceeding some grade."""
     rows, cells = pc.list_parent_indices(examples).to_numpy(), examples.flatten()
     terms, values = cells.field("term").to_numpy(), cells.field("value").to_numpy()
-    excess = np.bincount(terms, ((grade - grade.mean()) / grade.std())[rows])
-    holders = np.bincount(terms)
-    spread = np.sqrt(holders * (1 - holders / len(grade)))
-    kept = (excess > _MIN_Z_SCORE * spread + 1e-6)[terms]
+    holders = np.bincount(terms).astype(np.float32)
+    is_telling = np.zeros(len(holders), bool)
+    for cut in np.unique(grade)[:-1]:
+        share = np.float32(np.mean(grade > cut))
+        spread = np.sqrt(holders * (1 - holders / len(grade)) * share * (1 - share))
+        above = np.bincount(terms[(grade > cut)[rows]], minlength=len(holders))
+        is_telling |= above > holders * share + _MIN_Z_SCORE * spread + 0.01
+    kept = is_telling[terms]
     return rows[kept], terms[kept], values[kept]
 
 
@@ -119,22 +123,22 @@ def _fit(
 
     weights = np.zeros(len(terms))
     at_most = np.cumsum(sizes + 0.5)[:-1] / np.sum(sizes + 0.5)
-    thresholds = np.log(at_most / (1 - at_most))
-    optimiser = Adam([weights, thresholds], rate=0.25, steps=_STEPS)
+    # The first threshold and the gaps to the others, which keep them in order by being positive.
+    gaps = np.diff(np.log(at_most / (1 - at_most)), prepend=0)
+    optimiser = Adam([weights, gaps], rate=0.25, steps=_STEPS)
     for _ in range(_STEPS):
         scores = np.bincount(rows, values * weights[columns], len(grade))
-        cuts = np.concatenate([[-np.inf], thresholds, [np.inf]])
+        cuts = np.concatenate([[-np.inf], np.cumsum(gaps), [np.inf]])
         below, up_to = sigmoid(cuts[grade] - scores), sigmoid(cuts[grade + 1] - scores)
         crowding = 1 / np.expm1(np.diff(cuts))[grade]
         by_lower, by_upper = importance * (below + crowding), importance * (up_to - 1 - crowding)
         by_cut = np.bincount(grade, by_lower, len(cuts))
         by_cut += np.bincount(grade + 1, by_upper, len(cuts))
         by_weight = np.bincount(columns, -(by_lower + by_upper)[rows] * values, len(terms))
-        optimiser.descend([by_weight + penalty, by_cut[1:-1]])
+        optimiser.descend([by_weight + penalty, np.cumsum(by_cut[-2:0:-1])[::-1]])
         np.maximum(weights, 0, out=weights)
-        spacing = 0.01 * np.arange(len(thresholds))
-        thresholds[:] = np.maximum.accumulate(thresholds - spacing) + spacing
-    return SeverityModel(terms[weights > 0], weights[weights > 0], thresholds)
+        np.maximum(gaps[1:], 0.01, out=gaps[1:])
+    return SeverityModel(terms[weights > 0], weights[weights > 0], np.cumsum(gaps))
 
 
 def _exceedance(model: SeverityModel) -> Column:
