@@ -26,14 +26,15 @@ from pyspark.sql import functions as F
 from marketlake.llm.batches import over_texts
 from marketlake.llm.spans import redact
 
-# A value assigned to a secret's name, a cloud access key, and a long hexadecimal key.
+# A value assigned to a secret's name, a cloud access key and a long hexadecimal key: for each, the
+# pattern and the least length of its group.
 PATTERNS = {
-    "assign": re.compile(
-        r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Z0-9+/_.=-]{6,}""",
-        re.ASCII,
+    "assign": (
+        r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Z0-9+/_.=-]+)""",
+        6,
     ),
-    "access": re.compile(r"AKIA[A-Z0-9]{16,}"),
-    "hex": re.compile(r"[0-9a-f]{24,}"),
+    "access": (r"(AKIA[A-Z0-9]+)", 20),
+    "hex": (r"([0-9a-f]{24,})", 24),
 }
 DECODED_CHARACTERS = 32 << 20
 
@@ -194,9 +195,9 @@ def _unwrap(layer: _Layer, limit: int) -> Iterator[_Layer]:
 def _matches(layer: _Layer) -> Iterator[Finding]:
     prefix = "" if layer.parent is None else "encoded_"
     can_assign = ":" in layer.text or "=" in layer.text
-    for kind, pattern in PATTERNS.items():
-        if can_assign or kind != "assign":
-            for match in pattern.finditer(layer.text):
+    for kind, (pattern, least) in PATTERNS.items():
+        for match in re.finditer(pattern, layer.text) if can_assign or kind != "assign" else ():
+            if len(match[1]) >= least:
                 yield layer.finding(prefix + kind, *match.span())
 
 
