@@ -116,6 +116,10 @@ def _prose(chance: random.Random) -> list[str]:
 
 def _example(chance: random.Random) -> tuple[str, list[dict]]:
     kind = chance.choice([*FORMATS, None, None, None])
+    if kind is None and chance.random() < 0.2:
+        # Without long runs of one shape, staying in a span could be learned as better than leaving.
+        form = chance.choice(["{Word}", "{A}", "{A}{A}", "####", chance.choice(HARMLESS_FORMATS)])
+        return " ".join([_fill(form, chance) + _punctuation(chance)] * 60)[:400], []
     if kind is None:
         return " ".join(word for _ in range(4) for word in _prose(chance)), []
     cue, value, closing = re.split("[<>]", _fill(chance.choice(FORMATS[kind]), chance))
