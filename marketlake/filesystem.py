@@ -1,5 +1,6 @@
 """Small-file access to any storage that Spark can read: HDFS, object stores or mounted disks."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,13 +31,24 @@ class Location:
 
     def folders(self, pattern: str = "*") -> list[str]:
         """The sorted names of the folders in this one that match a glob pattern."""
-        matches = self._files.globStatus((self / pattern)._path) or []
-        return [entry.getPath().getName() for entry in matches if entry.isDirectory()]
+        return [entry.getPath().getName() for entry in self._glob(pattern) if entry.isDirectory()]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among this folder's entries that match a glob pattern."""
-        matches = self._files.globStatus((self / pattern)._path)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def filled_files(self, pattern: str) -> list[str]:
+        """The sorted names of the files in this folder that match a pattern and are not empty."""
+        filled = (entry for entry in self._glob(pattern) if entry.isFile() and entry.getLen())
+        return [entry.getPath().getName() for entry in filled]
+
+    def _glob(self, pattern: str) -> list:
+        return self._files.globStatus((self / pattern)._path) or []
+
+    def pattern_with(self, other: "Location") -> str | None:
+        """A glob pattern that matches just the two paths, if they are on one file system."""
+        paths = [location._path.toUri().getPath() for location in (self, other)]
+        root = self._text.removesuffix(paths[0])
+        if root != other._text.removesuffix(paths[1]):
+            return None
+        choices = (re.sub(r"[\\{}\[\]*?,]", r"\\\g<0>", path[1:]) for path in paths)
+        return f"{root}/{{{','.join(choices)}}}"
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -46,19 +58,29 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create this file so that readers see all of it or none; never replace an existing one."""
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(f"{self} was created by another writer")
 
-    def temporary_child(self, label: str) -> "Location":
-        """Make a new, uniquely named folder that is removed when the application ends."""
-        child = self / f"{label}-{uuid.uuid4().hex}"
-        self._files.mkdirs(child._path)
-        self._files.deleteOnExit(child._path)
-        return child
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder below ``parent`` that lasts until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder sooner."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

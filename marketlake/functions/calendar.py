@@ -23,6 +23,11 @@ def utc_month(instant: Column | str) -> Column:
     return F.trunc(utc_day(instant), "month")
 
 
+def days_between(start: Column | str, end: Column | str) -> Column:
+    """The time from one timestamp to another in days of 86,400 seconds, with its fraction."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / (_SECONDS_PER_DAY * 1e6)
+
+
 def month_number(day: Column | str) -> Column:
     """Months since year 0, so that months can be subtracted and counted through."""
     return F.year(day) * 12 + F.month(day) - 1

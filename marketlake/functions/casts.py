@@ -105,6 +105,12 @@ def exact_decimal(text: str) -> str:
     return _decimal(text, 38, 20, below="1e19")
 
 
+@Reader
+def summable_decimal(text: str) -> str:
+    """A ``decimal(38,18)``, which leaves room to add up amounts without any rounding."""
+    return _decimal(text, 38, 18, below="1e19")
+
+
 @Reader
 def cents(text: str) -> str:
     """An amount of money under a billion as whole cents, halves away from zero."""

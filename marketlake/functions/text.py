@@ -1,8 +1,7 @@
 """Making differently typed spellings compare equal, and cutting text into phrases."""
 
-import unicodedata
-
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +13,7 @@ def fold(text: Column | str) -> Column:
     # executors need not have this package installed.
     @F.arrow_udf("string")
     def decompose(values: pa.Array) -> pa.Array:
-        texts = [value and unicodedata.normalize("NFD", value) for value in values.to_pylist()]
-        return pa.array(texts, values.type)
+        return pc.utf8_normalize(values, "NFD")
 
     return F.lower(F.regexp_replace(decompose(text), r"\p{M}", ""))
 

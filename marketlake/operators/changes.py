@@ -33,3 +33,14 @@ def apply_changes(
     untouched = spread_join(snapshot, changes.select(*keys).distinct(), keys, "left_anti")
     upserts = latest_changes(changes, keys, order).where(F.col(OP) != DELETE)
     return untouched.select(*snapshot.columns).unionByName(upserts.select(*snapshot.columns))
+
+
+def before_and_after(
+    snapshot: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Both states in one pass: ``is_old`` rows are in the snapshot, ``is_new`` ones outlast it."""
+    changed = changes.select(*keys, F.lit(False).alias("is_new")).distinct()
+    old = spread_join(snapshot, changed, keys, "left").fillna({"is_new": True})
+    upserts = latest_changes(changes, keys, order).where(F.col(OP) != DELETE)
+    new = upserts.select(*snapshot.columns, F.lit(True).alias("is_new"))
+    return old.withColumn("is_old", F.lit(True)).unionByName(new.withColumn("is_old", F.lit(False)))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.frames import union_all
 from marketlake.operators.joins import spread_join
-from marketlake.workspace import materialize
+from marketlake.workspace import discard, materialize
 
 EDGES_PER_CHUNK = 500_000
 
@@ -45,17 +45,17 @@ def _stars(edges: DataFrame, edges_per_chunk: int) -> DataFrame:
     """One edge from every node that is not its component's least to the one that is."""
     finished = []
     edges = edges.where(F.col("node") != F.col("parent"))
-    while True:
-        edges = materialize(_flatten_within_tasks(edges, edges_per_chunk))
-        junctions = _junctions(edges)
-        if junctions.isEmpty():
-            return union_all([*finished, edges])
+    edges = materialize(_flatten_within_tasks(edges, edges_per_chunk))
+    while not (junctions := _junctions(edges)).isEmpty():
         touching = spread_join(edges, junctions, "node", "left_semi")
         centres = touching.select(F.explode(F.array("node", "parent")).alias("parent"))
         unfinished = materialize(centres.distinct())
-        finished.append(spread_join(edges, unfinished, "parent", "left_anti"))
-        remaining = spread_join(edges, unfinished, "parent", "left_semi")
-        edges = _small_star(materialize(_large_star(remaining)))
+        finished.append(materialize(spread_join(edges, unfinished, "parent", "left_anti")))
+        moved = materialize(_large_star(spread_join(edges, unfinished, "parent", "left_semi")))
+        discard(edges, unfinished)
+        edges = materialize(_flatten_within_tasks(_small_star(moved), edges_per_chunk))
+        discard(moved)
+    return union_all([*finished, edges])
 
 
 def _junctions(edges: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 import functools
 import operator
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -59,6 +59,19 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even if ``body`` uses it per array element."""
+    return F.transform(F.array(value), body)[0]
+
+
+def by_task_group(rows: DataFrame, tasks: int = 1_000) -> GroupedData:
+    """The rows grouped by runs of input partitions, so that sketches are merged in two levels.
+
+    A global aggregate would hand one sketch per input partition to a single task.
+    """
+    return rows.withColumn("_tasks", F.expr(f"spark_partition_id() div {tasks}")).groupBy("_tasks")
+
+
 def present(*columns: str) -> Column:
     """None of the columns is null. Unlike ``dropna``, this is pushed down to the source."""
     return functools.reduce(operator.and_, (F.col(column).isNotNull() for column in columns))

@@ -4,8 +4,16 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from marketlake.operators.frames import literal_rows, present, summary_rows, total, union_all
+from pyspark.sql.types import CharType, DataType, StringType, TimestampNTZType, VarcharType
+
+from marketlake.operators.frames import (
+    by_task_group,
+    literal_rows,
+    present,
+    summary_rows,
+    total,
+    union_all,
+)
 from marketlake.operators.quantiles import most_frequent
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB.
@@ -34,6 +42,29 @@ def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, rank: s
     return first.select(F.row_number().over(Window.orderBy(*order)).alias(rank), "*")
 
 
+def type_name(data_type: DataType) -> str:
+    """A type's name, which is ``string`` for any text and ``timestamp`` with or without a zone."""
+    if isinstance(data_type, StringType | VarcharType | CharType):
+        return "string"
+    return "timestamp" if isinstance(data_type, TimestampNTZType) else data_type.simpleString()
+
+
+def column_inventory(rows: DataFrame) -> DataFrame:
+    """Each column's name, position and type, with the table's rows and the column's nulls."""
+    positions = range(1, len(rows.columns) + 1)
+    summaries = (
+        {
+            "column_name": field.name,
+            "ordinal_position": F.lit(position),
+            "data_type": type_name(field.dataType),
+            "row_count": F.count("*"),
+            "null_count": F.count("*") - F.count(f"column_{position}"),
+        }
+        for position, field in zip(positions, rows.schema)
+    )
+    return summary_rows(rows.toDF(*(f"column_{position}" for position in positions)), summaries)
+
+
 def text_manifest(tables: Tables) -> DataFrame:
     """Per text column, the totals by which a copy can be checked against its source."""
 
@@ -88,16 +119,23 @@ def distinct_sketch(column: str) -> Column:
 def estimate_cardinalities(tables: Tables) -> DataFrame:
     """Per column, its non-null rows and estimated distinct values. Only sketches are shuffled."""
 
+    def sketched(rows: DataFrame) -> DataFrame:
+        parts = (
+            F.struct(F.count(name).alias("rows"), distinct_sketch(name).alias("sketch")).alias(name)
+            for name in rows.columns
+        )
+        return by_task_group(rows).agg(*parts)
+
     def describe(table: str, column: str) -> dict[str, Column | str]:
         return {
             "table_name": table,
             "column_name": column,
-            "non_null_rows": F.count(column),
-            "distinct_estimate": F.hll_sketch_estimate(distinct_sketch(column)),
+            "non_null_rows": total(f"{column}.rows"),
+            "distinct_estimate": F.hll_sketch_estimate(F.hll_union_agg(f"{column}.sketch")),
         }
 
     return union_all(
-        summary_rows(rows, (describe(name, column) for column in rows.columns))
+        summary_rows(sketched(rows), (describe(name, column) for column in rows.columns))
         for name, rows in tables.items()
     )
 

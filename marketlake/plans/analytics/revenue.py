@@ -5,17 +5,16 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import casts
 from marketlake.functions.calendar import utc_month
-from marketlake.operators.frames import present, total
+from marketlake.operators.frames import by_task_group, present, total
 from marketlake.operators.joins import spread_join
 from marketlake.operators.running import sum_of, with_preceding_in_blocks
 from marketlake.plans import entities
+from marketlake.plans.gold.replenishment import GOLD_SCHEMA
 from marketlake.plans.silver.views import CANCELED, SILVER_ORDERS
 from marketlake.sources import Lake, Source, SourceLike, open_source
-from marketlake.sources.catalog import publish_table
+from marketlake.sources.catalog import read_view
 from marketlake.workspace import materialize
 
-GOLD_SCHEMA = "gold"
-
 # A product is in the first class whose percentage of revenue the products before it do not reach.
 _ABC_PERCENTAGES = {"A": 80, "B": 95}
 # Enough counters to keep an estimate within 0.05% of all sales, whatever the number of products.
@@ -60,7 +59,8 @@ def sales_360(
         "order_score",
     )
     table.replace(wide)
-    return publish_table(table, schema, "sales_360")
+    table.name_as(schema, "sales_360")
+    return read_view(spark, schema, "sales_360")
 
 
 def monthly_true_revenue(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -216,9 +216,14 @@ def approx_best_sellers(spark: SparkSession, source: SourceLike) -> DataFrame:
     than 0.1% of it.
     """
     most = int(1 / _BEST_SELLER_SHARE)
-    sketch = F.expr(f"approx_top_k(product_id, {most}, {_BEST_SELLER_COUNTERS})")
-    summary = entities.sales(open_source(spark, source)).agg(
-        sketch.alias("leaders"), F.count("*").alias("all_sales")
+    sketch = F.expr(f"approx_top_k_accumulate(product_id, {_BEST_SELLER_COUNTERS})")
+    parts = by_task_group(entities.sales(open_source(spark, source)))
+    sketches = parts.agg(sketch.alias("sketch"), F.count("*").alias("sales"))
+    merged = f"approx_top_k_combine(sketch, {_BEST_SELLER_COUNTERS})"
+    # Spark cannot merge no sketches at all, and under a key an empty table has no group to merge.
+    summary = sketches.groupBy(F.col("sales") > 0).agg(
+        F.expr(f"approx_top_k_estimate({merged}, {most})").alias("leaders"),
+        F.sum("sales").alias("all_sales"),
     )
     leaders = summary.select(F.inline("leaders").alias("product_id", "sales_estimate"), "all_sales")
     return leaders.where(F.col("sales_estimate") >= _BEST_SELLER_SHARE * F.col("all_sales"))

@@ -9,12 +9,13 @@ from marketlake.operators.checks import Verdict, check_fresh_volume
 from marketlake.operators.frames import literal_rows, total
 from marketlake.plans.gold.replenishment import (
     DEFAULT_RUN_AT,
+    GOLD_SCHEMA,
     GOLD_TABLE,
+    GOLD_VIEW,
     STAMP,
     STANDARD_POLICY,
     ReorderPolicy,
     gold_rows,
-    publish_gold_view,
     rated_inventory,
     sales_per_product,
 )
@@ -38,7 +39,7 @@ def replenishment_daily_run(
     run_at: dt.datetime = DEFAULT_RUN_AT,
     row_threshold: int = GOLD_ROW_THRESHOLD,
     policy: ReorderPolicy = STANDARD_POLICY,
-    schema: str | None = None,
+    schema: str = GOLD_SCHEMA,
 ) -> DataFrame:
     """Publish a new ``gold/replenishment`` only if all checks pass, and return their verdicts.
 
@@ -62,7 +63,7 @@ def replenishment_daily_run(
         output = check_fresh_volume(_OUTPUT_CHECK, gold.scan(staged), STAMP, run_at, row_threshold)
         if output.passed:
             gold.publish(staged)
-            publish_gold_view(gold, schema)
+            gold.name_as(schema, GOLD_VIEW)
     verdicts = [*inputs, output]
     log.info("%s %s: %s", gold.location, "published" if output.passed else "unchanged", verdicts)
     report = [(v.name, v.observed, v.threshold, v.passed, output.passed) for v in verdicts]

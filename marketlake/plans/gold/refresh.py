@@ -3,34 +3,39 @@
 import datetime as dt
 import functools
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.changes import DELETE, OP, UPDATE
 from marketlake.operators.checks import check_non_empty
-from marketlake.operators.frames import present, union_all
-from marketlake.operators.joins import spread_join
+from marketlake.operators.frames import literal_rows, present, union_all
 from marketlake.plans.gold.replenishment import (
     DEFAULT_RUN_AT,
+    GOLD_SCHEMA,
     GOLD_TABLE,
+    GOLD_VIEW,
     STANDARD_POLICY,
     STATUS_COLUMNS,
     ReorderPolicy,
     rated_inventory,
     replenishment,
+    replenishment_gold,
     sales_per_product,
 )
 from marketlake.plans.ingest.replicas import merge_changes, open_replica
-from marketlake.plans.silver.views import SILVER_PRODUCTS, SILVER_SALES, SILVER_SCHEMA
+from marketlake.plans.silver.views import SILVER_PRODUCTS, SILVER_SALES, SILVER_SCHEMA, View
 from marketlake.schemas import FEEDS, ITEM_FEED, PRODUCT_FEED, Feed
 from marketlake.sources import Lake, SourceLike, open_source
-from marketlake.workspace import run_together
+from marketlake.sources.catalog import read_view
+from marketlake.workspace import discard, materialize, run_together
 
 log = logging.getLogger(__name__)
 
+RAW_SCHEMA = "raw"
 CURRENT_TABLE = "gold/replenishment_current"
-_STALE_TABLE = "gold/stale_products"
+TOTALS_TABLE = "gold/product_sales"
 
 
 def lake_full_refresh(
@@ -43,76 +48,143 @@ def lake_full_refresh(
 ) -> DataFrame:
     """Rebuild Raw, Silver and Gold from the initial copies and the whole change feeds.
 
-    Returns the new Gold table's rows and sales per reorder status. If a Silver view is empty, Gold
-    is left as it was and nothing is returned. Every stage replaces its output in one step, so a
-    stopped run is simply started again.
+    Returns the rows and sales per reorder status of the new table, which readers find as
+    ``gold.replenishment``. If a Silver view is empty, Gold is left as it was and nothing is
+    returned. Every stage replaces its output in one step, so a stopped run is simply started again.
     """
     tables, lake = open_source(spark, source), Lake(spark, target)
 
-    def rebuild(feed: Feed) -> None:
+    def rebuild(view: View) -> bool:
+        feed = FEEDS[view.table]
         lake.replica(feed).rebuild(tables.table(feed.table), tables.table(feed.name))
+        has_rows = functools.partial(check_non_empty, view.name, view.read(lake))
+        return run_together(spark, has_rows, lambda: view.publish(lake, schema))[0].passed
 
-    run_together(spark, *(functools.partial(rebuild, feed) for feed in FEEDS.values()))
-    silver = {view.name: view.publish(lake, schema) for view in (SILVER_PRODUCTS, SILVER_SALES)}
-    gold = replenishment(*silver.values(), run_at, policy)
-    if empty := [name for name, rows in silver.items() if not check_non_empty(name, rows).passed]:
+    silver = (SILVER_PRODUCTS, SILVER_SALES)
+    filled = run_together(spark, *(functools.partial(rebuild, view) for view in silver))
+    if empty := [view.name for view, has_rows in zip(silver, filled) if not has_rows]:
         log.error("Gold was not rebuilt: no rows in %s", " and ".join(empty))
-        gold = gold.limit(0)
+        gold = replenishment(*(view.read(lake) for view in silver), run_at).limit(0)
     else:
-        gold = lake.stored(GOLD_TABLE).replace(gold)
+        gold = replenishment_gold(spark, lake, lake.root, run_at, policy)
     return gold.groupBy("reorder_status").agg(
         F.count("*").alias("gold_rows"), F.sum("total_sales").alias("total_sales")
     )
 
 
+def _for_each_feed(spark: SparkSession, action: Callable[[Feed], object]) -> None:
+    run_together(spark, *(functools.partial(action, feed) for feed in FEEDS.values()))
+
+
+def live_lake_names(
+    spark: SparkSession,
+    source: SourceLike,
+    target: str | None = None,
+    run_at: dt.datetime = DEFAULT_RUN_AT,
+    prefix: str = "live_",
+) -> DataFrame:
+    """Set up a lake under names that stay current, and count through them after each stage.
+
+    The names lie in the schemas ``raw``, ``silver`` and ``gold``, each with ``prefix`` in front.
+    They are given once, when the first copies are ``loaded``. They then follow by themselves as the
+    change feeds are ``merged`` and Gold is ``rebuilt``, and through every later job on the lake.
+    """
+    tables, lake = open_source(spark, source), Lake(spark, target)
+    names = {table: (prefix + RAW_SCHEMA, table) for table in FEEDS}
+    names[SILVER_SALES.name] = (prefix + SILVER_SCHEMA, SILVER_SALES.name)
+    names["gold"] = (prefix + GOLD_SCHEMA, GOLD_VIEW)
+    gold, report = lake.stored(GOLD_TABLE), []
+
+    def load(feed: Feed) -> None:
+        lake.replica(feed).replace(tables.table(feed.table))
+        lake.replica(feed).name_as(*names[feed.table])
+
+    def build_gold() -> None:
+        gold.replace(replenishment(SILVER_PRODUCTS.read(lake), SILVER_SALES.read(lake), run_at))
+
+    def count(stage: str) -> None:
+        counts = run_together(spark, *(read_view(spark, *name).count for name in names.values()))
+        report.extend((stage, *counted) for counted in zip(names, counts))
+
+    _for_each_feed(spark, load)
+    SILVER_SALES.publish(lake, prefix + SILVER_SCHEMA)
+    build_gold()
+    gold.name_as(*names["gold"])
+    count("loaded")
+    _for_each_feed(spark, lambda feed: merge_changes(lake.replica(feed), tables.table(feed.name)))
+    count("merged")
+    build_gold()
+    count("rebuilt")
+    return literal_rows(spark, report, "stage string, relation_name string, row_count bigint")
+
+
 def replenishment_incremental(
     spark: SparkSession, source: SourceLike, target: str | None = None
 ) -> DataFrame:
     """Apply the source's change batches to Raw and ``gold/replenishment_current``; return that.
 
-    The first run stores the initial copies and the statuses that follow from them. The result
-    always equals a full rebuild, provided that no other job merges changes into the same lake.
+    The first run stores the initial copies, each product's sales total and the statuses. A batch
+    then moves those totals by the lines that it removes and adds, and only its products are rated
+    again. The result always equals a full rebuild, also if other jobs have changed Raw meanwhile.
     """
     tables, lake = open_source(spark, source), Lake(spark, target)
-    run_together(spark, *(functools.partial(open_replica, lake, f, tables) for f in FEEDS.values()))
-    statuses = lake.keyed(CURRENT_TABLE, ["product_id"])
-    if not statuses.exists():
-        statuses.replace(_statuses(SILVER_PRODUCTS.read(lake), SILVER_SALES.read(lake)))
-    update_statuses(lake, tables.table(PRODUCT_FEED.name), tables.table(ITEM_FEED.name))
-    return statuses.read()
-
-
-def update_statuses(lake: Lake, product_changes: DataFrame, item_changes: DataFrame) -> None:
-    """Merge a batch of both feeds into Raw, and upsert or delete the products that it touches."""
-    # Once a line has moved, Raw no longer says which product it left. The touched products are
-    # therefore stored first, and forgotten only when their statuses are written.
-    backlog = lake.stored(_STALE_TABLE)
-    touched = _touched_products(lake, product_changes, item_changes)
-    backlog.create_if_missing(touched.schema)
-    stale = backlog.replace(backlog.read().union(touched).distinct())
-    run_together(
-        lake.spark,
-        lambda: merge_changes(lake.replica(PRODUCT_FEED), product_changes),
-        lambda: merge_changes(lake.replica(ITEM_FEED), item_changes),
+    totals = lake.keyed(TOTALS_TABLE, ["product_id"])
+    if not totals.exists():
+        _for_each_feed(spark, lambda feed: open_replica(lake, feed, tables))
+        _rate_all_products(lake)
+
+    def merge(feed: Feed) -> None:
+        if not (changes := tables.table(feed.name)).isEmpty():
+            merge_changes(lake.replica(feed), changes, may_compact=False)
+
+    _for_each_feed(spark, merge)
+    _rate_changed_products(lake)
+    # Folding a batch in hides what it changed, so that waits until Gold has caught up.
+    rated = _raw_versions(lake)
+    _for_each_feed(spark, lambda feed: lake.replica(feed).compact_if_due())
+    if (compacted := _raw_versions(lake)) != rated:
+        totals.set_properties(**compacted)
+    return lake.read(CURRENT_TABLE)
+
+
+def _raw_versions(lake: Lake) -> dict[str, int]:
+    """Stored with the totals, and last of all, these say where a stopped run must start again."""
+    return {table: lake.raw(table).version().number for table in FEEDS}
+
+
+def _rate_all_products(lake: Lake) -> None:
+    totals = lake.keyed(TOTALS_TABLE, ["product_id"])
+    counted = totals.stage(sales_per_product(SILVER_SALES.read(lake)))
+    statuses = rated_inventory(SILVER_PRODUCTS.read(lake), totals.scan(counted))
+    lake.keyed(CURRENT_TABLE, ["product_id"]).replace(statuses.select(*STATUS_COLUMNS))
+    totals.publish(counted, **_raw_versions(lake))
+
+
+def _rate_changed_products(lake: Lake) -> None:
+    totals, products = lake.keyed(TOTALS_TABLE, ["product_id"]), lake.replica(PRODUCT_FEED)
+    rated = totals.version().properties
+    of_products = products.changes_since(rated[PRODUCT_FEED.table])
+    of_items = lake.replica(ITEM_FEED).changes_since(rated[ITEM_FEED.table])
+    if of_products is None or of_items is None:
+        _rate_all_products(lake)
+        return
+
+    item_changes, removed, added = of_items
+    signs = [(of_products[0], 0), (item_changes, 0)]
+    signs += [(SILVER_SALES.over(removed), -1), (SILVER_SALES.over(added), 1)]
+    signed = union_all(rows.select("product_id", F.lit(sign).alias("sign")) for rows, sign in signs)
+    moves = signed.where(present("product_id")).groupBy("product_id").agg(F.sum("sign").alias("by"))
+    touched = materialize(moves)
+    new_totals = touched.join(totals.lookup(touched), "product_id", "left").select(
+        "product_id", (F.zeroifnull("total_sales") + F.col("by")).alias("total_sales")
     )
-    products, sales = (
-        spread_join(view.read(lake), stale, "product_id", "left_semi")
-        for view in (SILVER_PRODUCTS, SILVER_SALES)
-    )
-    # Every stale product loses its rows, and those that still qualify get new ones.
-    upserts = _statuses(products, sales).withColumn(OP, F.lit(UPDATE))
-    changes = upserts.unionByName(stale.withColumn(OP, F.lit(DELETE)), allowMissingColumns=True)
-    lake.keyed(CURRENT_TABLE, ["product_id"]).upsert(changes)
-    backlog.clear(stale.schema)
 
-
-def _statuses(products: DataFrame, sales: DataFrame) -> DataFrame:
-    return rated_inventory(products, sales_per_product(sales)).select(*STATUS_COLUMNS)
-
-
-def _touched_products(lake: Lake, product_changes: DataFrame, item_changes: DataFrame) -> DataFrame:
-    """The products that the changes name, and those that the changed lines hold until now."""
-    changed_keys = item_changes.select(*ITEM_FEED.keys).distinct()
-    replaced = spread_join(lake.table(ITEM_FEED.table), changed_keys, ITEM_FEED.keys, "left_semi")
-    named = (rows.select("product_id") for rows in (product_changes, item_changes, replaced))
-    return union_all(named).where(present("product_id"))
+    # Every touched product loses its rows, and those that still qualify get new ones.
+    is_sold = F.col("total_sales") > 0
+    listed = SILVER_PRODUCTS.over(products.lookup(touched))
+    upserts = rated_inventory(listed, new_totals.where(is_sold)).withColumn(OP, F.lit(UPDATE))
+    changes = upserts.unionByName(touched.withColumn(OP, F.lit(DELETE)), allowMissingColumns=True)
+    lake.keyed(CURRENT_TABLE, ["product_id"]).upsert(changes)
+    op = F.when(is_sold, UPDATE).otherwise(DELETE)
+    totals.upsert(new_totals.withColumn(OP, op), **_raw_versions(lake))
+    discard(touched)

@@ -15,12 +15,11 @@ from marketlake.operators.frames import present
 from marketlake.operators.joins import spread_join
 from marketlake.plans.silver.views import SILVER_PRODUCTS, SILVER_SALES
 from marketlake.sources import Lake, SourceLike, open_source
-from marketlake.sources.catalog import publish_table
-from marketlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 GOLD_TABLE = "gold/replenishment"
+GOLD_SCHEMA, GOLD_VIEW = "gold", "replenishment"
 STATUS_COLUMNS = ("product_id", "weight_g", "total_sales", "sales_velocity", "reorder_status")
 STAMP = "processing_timestamp"
 
@@ -107,13 +106,12 @@ def replenishment_gold(
     target: str | None = None,
     run_at: dt.datetime = DEFAULT_RUN_AT,
     policy: ReorderPolicy = STANDARD_POLICY,
-    schema: str | None = None,
+    schema: str = GOLD_SCHEMA,
 ) -> DataFrame:
     """Replace ``gold/replenishment`` from the source's products and order lines, and return it.
 
     It has one row per product row that has sales and a weight above 0. Every priced line is a
-    sale, whatever became of its order. Given a ``schema``, the table is also published there as
-    the view ``replenishment``.
+    sale, whatever became of its order. Readers find the table as ``<schema>.replenishment``.
     """
     tables, gold = open_source(spark, source), Lake(spark, target).stored(GOLD_TABLE)
     rows = replenishment(SILVER_PRODUCTS.read(tables), SILVER_SALES.read(tables), run_at, policy)
@@ -122,16 +120,10 @@ def replenishment_gold(
         # Nothing is filtered after the join, so counting the stored files gives both numbers.
         count = stored.count()
         log.info("joined %d rows; wrote %d rows to %s", count, count, gold.location)
-    publish_gold_view(gold, schema)
+    gold.name_as(schema, GOLD_VIEW)
     return stored
 
 
-def publish_gold_view(gold: Table, schema: str | None) -> None:
-    """Point ``<schema>.replenishment`` at the table's current version, if a schema is given."""
-    if schema:
-        publish_table(gold, schema, "replenishment")
-
-
 def source_sales_per_product(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each product's number of sales. A database source counts them itself and sends the totals."""
     tables = open_source(spark, source)

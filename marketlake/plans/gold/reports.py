@@ -1,24 +1,22 @@
 """Reports that explain the replenishment table."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators.changes import apply_changes
+from marketlake.operators.changes import before_and_after
 from marketlake.operators.frames import present
 from marketlake.plans.entities import UNKNOWN
 from marketlake.plans.gold.replenishment import (
     MONITOR,
     STABLE,
+    STANDARD_POLICY,
     URGENT,
     has_weight,
     rated_inventory,
-    sales_per_product,
     source_sales_per_product,
 )
-from marketlake.plans.silver.views import SILVER_PRODUCTS, SILVER_SALES
-from marketlake.schemas import CHANGE_ORDER, FEEDS
+from marketlake.plans.silver.views import SILVER_PRODUCTS, SILVER_SALES, WEIGHT
+from marketlake.schemas import CHANGE_ORDER, ITEM_FEED, PRODUCT_FEED
 from marketlake.sources import SourceLike, open_source
 
 _ROWS_BY_STATUS = {"urgent_rows": URGENT, "monitor_rows": MONITOR, "stable_rows": STABLE}
@@ -51,20 +49,27 @@ def reorder_status_changes(spark: SparkSession, source: SourceLike) -> DataFrame
     A product with several Gold rows has its most pressing status, and one without any has null.
     """
     tables = open_source(spark, source)
-    before = {table: tables.table(table) for table in FEEDS}
-    after = {
-        table: apply_changes(before[table], tables.table(feed.name), feed.keys, CHANGE_ORDER)
-        for table, feed in FEEDS.items()
-    }
-
-    def statuses(raw: Mapping[str, DataFrame], name: str) -> DataFrame:
-        totals = sales_per_product(SILVER_SALES.over(raw["raw_items"]))
-        rated = rated_inventory(SILVER_PRODUCTS.over(raw["raw_products"]), totals)
-        most_pressing = F.max_by("reorder_status", "sales_velocity")
-        return rated.groupBy("product_id").agg(most_pressing.alias(name))
-
-    both = statuses(before, "old_status").join(statuses(after, "new_status"), "product_id", "full")
-    return both.where(~F.col("old_status").eqNullSafe(F.col("new_status")))
+    products, items = (
+        before_and_after(tables.table(feed.table), tables.table(feed.name), feed.keys, CHANGE_ORDER)
+        for feed in (PRODUCT_FEED, ITEM_FEED)
+    )
+    times = [F.col("is_old"), F.col("is_new")]
+    # The lightest row of a product is its most pressing one.
+    weights = F.array(*(F.min(F.when(time & has_weight(), F.col("weight_g"))) for time in times))
+    listed = products.selectExpr("*", str(WEIGHT)).groupBy("product_id")
+    sold = items.where(SILVER_SALES.where).groupBy("product_id")
+    touched = (
+        listed.agg(weights.alias("weights"))
+        .join(sold.agg(F.array(*map(F.count_if, times)).alias("totals")), "product_id")
+        .where("NOT weights[0] <=> weights[1] OR totals[0] <> totals[1]")
+    )
+    for time, name in enumerate(("old_status", "new_status")):
+        figures = {"weight_g": F.col("weights")[time], "total_sales": F.col("totals")[time]}
+        is_in_gold = present("weight_g") & (F.col("total_sales") > 0)
+        rated = STANDARD_POLICY.rate(touched.withColumns(figures))
+        touched = rated.withColumn(name, F.when(is_in_gold, F.col("reorder_status")))
+    changed = touched.where("NOT old_status <=> new_status")
+    return changed.select("product_id", "old_status", "new_status")
 
 
 def category_reorder_summary(spark: SparkSession, source: SourceLike) -> DataFrame:

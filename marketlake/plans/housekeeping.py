@@ -15,7 +15,8 @@ def unused_folders(spark: SparkSession, target: str) -> DataFrame:
     writing a folder that they have not published yet.
     """
     lake = Lake(spark, target)
-    unused = [(name, path) for name in lake.names() for path in lake.stored(name).unused_folders()]
+    tables = {name: lake.any_table(name) for name in lake.names()}
+    unused = [(name, path) for name, table in tables.items() for path in table.unused_folders()]
     return literal_rows(spark, unused, "table_name string, folder string")
 
 

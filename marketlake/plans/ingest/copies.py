@@ -1,21 +1,25 @@
 """Looking at a source's tables and copying them into the Raw layer."""
 
 import functools
+import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import CharType, DataType, StringType, VarcharType
+from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.operators.frames import literal_rows
-from marketlake.operators.profiling import text_manifest
+from marketlake.operators.frames import literal_rows, union_all
+from marketlake.operators.profiling import column_inventory, text_manifest, type_name
 from marketlake.sources import Lake, SourceLike, open_source
+from marketlake.sources.catalog import label_schema, schema_labels
 from marketlake.workspace import run_together
 
+log = logging.getLogger(__name__)
 
-def _type_name(data_type: DataType) -> str:
-    is_text = isinstance(data_type, StringType | VarcharType | CharType)
-    return "string" if is_text else data_type.simpleString()
+# The finance domain's source, whose tables have no declared schemas.
+FINANCE_DOMAIN = "finanzas"
+FINANCE_TABLES = ("customer", "supplier", "orders", "lineitem")
 
 
 def source_columns(
@@ -24,7 +28,7 @@ def source_columns(
     """The columns and types that the source itself reports, to confirm before views are built."""
     tables = open_source(spark, source)
     columns = [
-        (name, field.name, position, _type_name(field.dataType))
+        (name, field.name, position, type_name(field.dataType))
         for name in names
         for position, field in enumerate(tables.own_schema(name), start=1)
     ]
@@ -48,3 +52,40 @@ def raw_layer_copy(
     for copy, staged in zip(copies.values(), run_together(spark, *writes)):
         copy.publish(staged)
     return text_manifest({name: copy.read() for name, copy in copies.items()})
+
+
+def domain_onboarding(
+    spark: SparkSession,
+    source: SourceLike,
+    target: str | None = None,
+    domain: str = FINANCE_DOMAIN,
+    names: Sequence[str] = FINANCE_TABLES,
+) -> DataFrame:
+    """Copy a new domain's undeclared tables unchanged, and describe each column that arrived.
+
+    The copies replace ``<domain>_raw/<table>`` in the lake. Readers find them in the schema
+    ``<domain>_raw``, which is labelled with its domain and layer. Every table's columns are looked
+    up before any row is read, and no copy is published until all are written.
+    """
+    if not re.fullmatch(r"\w+", domain, re.ASCII):
+        raise ValueError(f"a domain is named by letters, digits and underscores, not {domain!r}")
+    tables, lake, schema = open_source(spark, source), Lake(spark, target), f"{domain}_raw"
+    for name in names:
+        log.info("%s has the columns %s", name, tables.own_schema(name).simpleString())
+    label_schema(spark, schema, domain=domain, layer="raw")
+
+    copies = {name: lake.stored(f"{schema}/{name}") for name in names}
+    writes = [functools.partial(copy.stage, tables.own_rows(name)) for name, copy in copies.items()]
+    for (name, copy), staged in zip(copies.items(), run_together(spark, *writes)):
+        copy.publish(staged)
+        copy.name_as(schema, re.sub(r"\W", "_", name, flags=re.ASCII))
+
+    labels = schema_labels(spark, schema)
+    return union_all(
+        column_inventory(copy.read()).select(
+            F.lit(name).alias("table_name"),
+            "*",
+            *(F.lit(labels[label]).alias(f"{label}_label") for label in ("domain", "layer")),
+        )
+        for name, copy in copies.items()
+    )

@@ -18,9 +18,9 @@ def open_replica(lake: Lake, feed: Feed, source: Source) -> KeyedTable:
     return replica
 
 
-def merge_changes(replica: KeyedTable, changes: DataFrame) -> None:
+def merge_changes(replica: KeyedTable, changes: DataFrame, may_compact: bool = True) -> None:
     """Merge a batch of deliveries. Batches may come in any order, and more than once."""
-    replica.upsert(latest_changes(changes, replica.keys, replica.order))
+    replica.upsert(latest_changes(changes, replica.keys, replica.order), may_compact)
 
 
 def _merge_feed(lake: Lake, feed: Feed, source: Source) -> DataFrame:

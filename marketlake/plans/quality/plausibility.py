@@ -17,6 +17,7 @@ from marketlake.sources import SourceLike, open_source
 def price_outliers(spark: SparkSession, source: SourceLike, factor: float = 10.0) -> DataFrame:
     """The sales priced at over ``factor`` times their product's median, as when cents are keyed in.
 
+    Free and negative lines are no prices to compare with, so they are left out of the median too.
     A product needs three sales before one of them can stand out.
     """
     tables = open_source(spark, source)

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.frames import union_all
-from marketlake.operators.profiling import row_counts
+from marketlake.operators.profiling import column_inventory, row_counts
 from marketlake.plans.silver import views
 from marketlake.plans.silver.sales import VALIDATED_SALES, publish_validated_sales
 from marketlake.plans.silver.views import SILVER_SCHEMA
 from marketlake.sources import Source, SourceLike, open_source
-from marketlake.sources.catalog import ensure_schema, labelled_views, read_view
+from marketlake.sources.catalog import ensure_schema, labelled_views, publish_view, read_view
 from marketlake.workspace import run_together
 
 Publishers = Mapping[str, Callable[[Source, str], DataFrame]]
@@ -71,6 +71,22 @@ def logistics_federated_views(
     return row_counts(_publish_all(_LOGISTICS, open_source(spark, source), schema), "view_name")
 
 
+def publish_source_view(
+    spark: SparkSession,
+    source: SourceLike,
+    view: str,
+    name: str | None = None,
+    schema: str = SILVER_SCHEMA,
+) -> DataFrame:
+    """Publish a view that the source itself defines, unchanged, and describe its columns.
+
+    Only its name is needed; the Silver view takes the same one unless given a ``name``. Nothing is
+    copied, and a database does the view's joins and filters itself on every read.
+    """
+    query = f"SELECT * FROM {open_source(spark, source).stored_relation(view)}"
+    return column_inventory(publish_view(spark, schema, name or view, query))
+
+
 def data_product_catalog(
     spark: SparkSession, source: SourceLike, schema: str = SILVER_SCHEMA
 ) -> DataFrame:

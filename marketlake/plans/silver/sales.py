@@ -5,11 +5,11 @@ parts therefore appears twice, and sums over them overstate revenue; ``monthly_t
 by how much. The summaries here multiply per-order counts instead of building those rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions import casts
-from marketlake.operators.frames import total
+from marketlake.operators.frames import total, union_all
 from marketlake.operators.groups import spread_left_join
 from marketlake.operators.joins import spread_join
 from marketlake.plans.silver import views
@@ -17,6 +17,7 @@ from marketlake.plans.silver.quarantine import quarantine
 from marketlake.plans.silver.views import SILVER_SCHEMA, Typed, View
 from marketlake.sources import Lake, Source, SourceLike, open_source
 from marketlake.sources.catalog import publish_view
+from marketlake.workspace import materialize, run_together
 
 VALIDATED_SALES = "validated_sales"
 
@@ -81,19 +82,33 @@ def validated_sales(
     Rows with an unreadable time or amount go to quarantine. With ``strict``, any such row fails
     the job before the view is published.
     """
-    quarantine(Lake(spark, target), VALIDATED_SALES, rejected_sales(spark, source), strict)
-    return publish_validated_sales(open_source(spark, source), schema)
+    tables, lake = open_source(spark, source), Lake(spark, target)
+    steps = (
+        lambda: quarantine(lake, VALIDATED_SALES, rejected_sales(spark, tables), strict),
+        lambda: publish_validated_sales(tables, schema),
+    )
+    _, view = [step() for step in steps] if strict else run_together(spark, *steps)
+    return view
+
+
+def _is_unreadable(part: View) -> Column:
+    return F.expr(" OR ".join(column.unreadable for column in part.typed_columns))
 
 
 def rejected_sales(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """The rows that ``validated_sales`` leaves out as unreadable, with their raw text."""
+    """The rows that ``validated_sales`` leaves out as unreadable, with their raw text.
+
+    The orders that have an unreadable row are found first, and only theirs are joined.
+    """
     tables = open_source(spark, source)
+    rows = {part: tables.table(part.table).where(part.where) for part in SALE_PARTS}
+    faulty = union_all(rows[part].where(_is_unreadable(part)).select("order_id") for part in rows)
+    affected = materialize(faulty.distinct())
 
     def flagged(part: View) -> DataFrame:
-        is_unreadable = F.expr(" OR ".join(column.unreadable for column in part.typed_columns))
         raw = [column.raw if isinstance(column, Typed) else column for column in part.columns]
-        rows = tables.table(part.table).where(part.where)
-        return rows.select(*raw, is_unreadable.alias(part.name))
+        of_affected = spread_join(rows[part], affected, "order_id")
+        return of_affected.select(*raw, _is_unreadable(part).alias(part.name))
 
     orders, payments, items = map(flagged, SALE_PARTS)
     flags = [part.name for part in SALE_PARTS]

@@ -53,10 +53,24 @@ def price_stats(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def clean_items_summary(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """The Silver item view's size, mean price and revenue, and its null prices, which must be 0."""
-    return views.SILVER_ORDER_ITEMS.read(open_source(spark, source)).agg(
+    """The Silver item view's size, mean price and revenue, and its null prices, which must be 0.
+
+    Prices are added as decimals, so halves of a cent round the same way under any partitioning.
+    Only NaN, the infinities and sums beyond 1e20 are left to doubles.
+    """
+    items = views.SILVER_ORDER_ITEMS
+    lines = open_source(spark, source).table(items.table).where(items.where)
+    prices = lines.select(
+        casts.checked_number("price").alias("price"), casts.summable_decimal("price").alias("exact")
+    )
+    exact_sum = F.when(F.count("exact") == F.count("*"), F.try_sum("exact"))
+
+    def rounded(exact: Column, approximate: Column) -> Column:
+        return F.coalesce(F.round(exact, 2).cast("double"), F.round(approximate, 2))
+
+    return prices.agg(
         F.count("*").alias("total_items"),
-        F.round(F.avg("price"), 2).alias("mean_price"),
-        F.round(F.sum("price"), 2).alias("total_revenue"),
+        rounded(F.try_divide(exact_sum, F.count("*")), F.avg("price")).alias("mean_price"),
+        rounded(exact_sum, F.sum("price")).alias("total_revenue"),
         F.count_if(F.col("price").isNull()).alias("null_prices"),
     )

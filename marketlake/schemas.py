@@ -6,22 +6,34 @@ is a nullable string. Typing happens in the Silver layer.
 
 from dataclasses import dataclass
 
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 
 def _text(*names: str) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
+def _typed(**types: DataType) -> StructType:
+    return StructType([StructField(name, data_type) for name, data_type in types.items()])
+
+
 def _changes_to(table: StructType) -> StructType:
-    header = [
-        StructField("delivery_id", LongType()),
-        StructField("seq", LongType()),
-        StructField("op", StringType()),
-        StructField("changed_at", TimestampType()),
-        StructField("received_at", TimestampType()),
-    ]
-    return StructType([*header, *table.fields])
+    header = _typed(
+        delivery_id=LongType(),
+        seq=LongType(),
+        op=StringType(),
+        changed_at=TimestampType(),
+        received_at=TimestampType(),
+    )
+    return StructType([*header, *table])
 
 
 RAW_TABLES = {
@@ -60,6 +72,23 @@ TABLES = {
     "category_names": _text("product_category_name", "product_category_name_english"),
     "product_changes": _changes_to(RAW_TABLES["raw_products"]),
     "item_changes": _changes_to(RAW_TABLES["raw_items"]),
+    "stock_levels": _typed(
+        entry_id=LongType(),
+        product_id=StringType(),
+        stock_day=DateType(),
+        units_on_hand=LongType(),
+        units_received=LongType(),
+    ),
+    "product_suppliers": _typed(
+        product_id=StringType(), supplier_id=LongType(), lead_time_days=LongType()
+    ),
+    "shipments": _typed(
+        shipment_id=LongType(),
+        order_id=StringType(),
+        carrier=StringType(),
+        shipped_at=TimestampType(),
+        delivered_at=TimestampType(),
+    ),
 }
 
 TRANSACTION_TABLES = ("raw_orders", "raw_items", "raw_payments")
@@ -81,9 +110,3 @@ FEEDS = {feed.table: feed for feed in (PRODUCT_FEED, ITEM_FEED)}
 
 # Of two changes to one key, the one that sorts later by these columns is the newer.
 CHANGE_ORDER = ("seq", "delivery_id")
-
-
-def leading_key(table: str) -> str:
-    """The text column by which a table is cut into slices for parallel reading."""
-    feed_keys = {feed.name: feed.keys for feed in FEEDS.values()}
-    return feed_keys.get(table, TABLES[table].names)[0]

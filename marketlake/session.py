@@ -16,6 +16,8 @@ DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the default INT96, this encoding has statistics that time filters can skip files by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Views on external tables are to show files that arrived after the first query.
+    "spark.sql.filesourceTableRelationCacheSize": "0",
     # Loops and streams run the same stages again and again; Spark would keep only 100 compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building plans.

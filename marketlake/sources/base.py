@@ -13,14 +13,14 @@ from marketlake.sources.sql_text import declared_columns
 
 
 class Source(ABC):
-    """A set of the tables named in ``schemas.TABLES``, always read with their declared schemas."""
+    """A set of tables. Those named in ``schemas.TABLES`` are read with their declared schemas."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
     @abstractmethod
     def stored_relation(self, name: str) -> str:
-        """SQL for the table with the columns and types that the source gives it."""
+        """SQL for any table or view, with the columns and types that the source gives it."""
 
     def relation(self, name: str) -> str:
         """SQL for the table, to build views on. It copies nothing."""
@@ -31,9 +31,13 @@ class Source(ABC):
         """The table as a lazy DataFrame."""
         return self.spark.sql(f"SELECT * FROM {self.relation(name)}")
 
+    def own_rows(self, name: str) -> DataFrame:
+        """Any table or view as the source itself has it, declared here or not."""
+        return self.spark.sql(f"SELECT * FROM {self.stored_relation(name)}")
+
     def own_schema(self, name: str) -> StructType:
-        """The columns that the source itself reports, declared here or not."""
-        return self.spark.sql(f"SELECT * FROM {self.stored_relation(name)}").schema
+        """The columns of ``own_rows``, without reading any row."""
+        return self.own_rows(name).schema
 
     def stream(self, name: str) -> DataFrame:
         """The table's rows, and those added later, as a streaming DataFrame."""

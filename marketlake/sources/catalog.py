@@ -1,5 +1,6 @@
 """Reading from the Spark catalog, and publishing labelled views in it."""
 
+import re
 import threading
 from collections import defaultdict
 from dataclasses import dataclass
@@ -9,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake import schemas
 from marketlake.sources.base import Source
 from marketlake.sources.sql_text import declared_columns, identifier, literal
-from marketlake.sources.tables import Table
 from marketlake.workspace import scratch_folder
 
+# The schema of the names that stand for stored tables and landing folders.
+STORAGE_SCHEMA = "storage"
+
 # The source systems and owning teams that a view may be labelled with.
 SOURCE_LABELS = ("mysql", "postgres", "spanner")
 OWNER_LABELS = ("equipo_inventario", "logistica", "operaciones")
@@ -20,6 +23,8 @@ OWNER_LABELS = ("equipo_inventario", "logistica", "operaciones")
 _SOURCE_PROPERTY = "label.source"
 _OWNER_PROPERTY = "label.owner"
 
+_SCHEMA_LABEL = re.compile(r"\(label\.(\w+),(\w+)\)")
+
 # Spark replaces a view by dropping it first, which jobs in other threads must not run into.
 _VIEW_LOCKS = defaultdict(threading.Lock)
 
@@ -68,6 +73,27 @@ def ensure_schema(spark: SparkSession, schema: str) -> None:
     spark.sql(statement)
 
 
+def label_schema(spark: SparkSession, schema: str, **labels: str) -> None:
+    """Create the schema if it is missing, and give it labels, each a single word."""
+    ensure_schema(spark, schema)
+    properties = (f"{literal(f'label.{name}')} = {literal(word)}" for name, word in labels.items())
+    spark.sql(f"ALTER SCHEMA {_in_schema(schema)} SET PROPERTIES ({', '.join(properties)})")
+
+
+def schema_labels(spark: SparkSession, schema: str) -> dict[str, str]:
+    """The labels that the catalog holds for a schema."""
+    described = dict(spark.sql(f"DESCRIBE SCHEMA EXTENDED {_in_schema(schema)}").collect())
+    return dict(_SCHEMA_LABEL.findall(described["Properties"]))
+
+
+def define_view(spark: SparkSession, schema: str, name: str, query: str) -> None:
+    """Create ``schema.name``, or change it in one step, so that its readers never miss it."""
+    ensure_schema(spark, schema)
+    with _VIEW_LOCKS[schema, name]:
+        verb = "ALTER" if spark.catalog.tableExists(_in_schema(schema, name)) else "CREATE"
+        spark.sql(f"{verb} VIEW {_in_schema(schema, name)} AS {query}")
+
+
 def publish_view(
     spark: SparkSession, schema: str, name: str, query: str, labels: Labels | None = None
 ) -> DataFrame:
@@ -91,11 +117,6 @@ def _properties(labels: Labels) -> str:
     )
 
 
-def publish_table(table: Table, schema: str, name: str) -> DataFrame:
-    """Point the view ``schema.name`` at a stored table's current version, and return it."""
-    return publish_view(table.spark, schema, name, f"SELECT * FROM {table.relation()}")
-
-
 def read_view(spark: SparkSession, schema: str, name: str) -> DataFrame:
     """A published view over its source's current rows."""
     return spark.table(_in_schema(schema, name))

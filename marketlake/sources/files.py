@@ -1,14 +1,19 @@
 """Tables kept as files."""
 
+import contextlib
+import io
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
 from marketlake import schemas
 from marketlake.filesystem import Location
 from marketlake.sources.base import Source
-from marketlake.sources.sql_text import identifier
+from marketlake.sources.catalog import STORAGE_SCHEMA, ensure_schema
+from marketlake.sources.sql_text import identifier, literal, unique_name
 
 FORMATS = ("parquet", "orc")
 
@@ -48,6 +53,34 @@ class FileSource(Source):
     def stored_relation(self, name: str) -> str:
         return identifier(self._format, self._path(name))
 
+    def relation(self, name: str) -> str:
+        """SQL that reads the declared columns, also from an empty folder or files that lack some.
+
+        A view cannot pass a schema to the reader, but Spark takes one from a Parquet summary file
+        among the paths, and lists the files anew for each query. Where no such file can be put on
+        the same file system, an external table declares the columns. Spark remembers a table's
+        files, so it is refreshed here; ``build_session`` turns that memory off.
+        """
+        schema, location = schemas.TABLES[name], Location(self.spark, self._path(name))
+        if not location.exists():
+            raise FileNotFoundError(f"there is no {location}")
+        ensure_schema(self.spark, STORAGE_SCHEMA)
+        storage = self.spark.catalog.getDatabase(STORAGE_SCHEMA).locationUri
+        declaration = Location(self.spark, storage) / unique_name(name, schema.json())
+        if self._format == "parquet" and (both := location.pattern_with(declaration)):
+            if not (summary := declaration / "_common_metadata").exists():
+                pq.write_metadata(to_arrow_schema(schema), content := io.BytesIO())
+                with contextlib.suppress(FileExistsError):
+                    summary.create(content.getvalue())
+            return f"{identifier(self._format, both)} AS {name}"
+        table = identifier(STORAGE_SCHEMA, unique_name(name, f"{location} {schema.json()}"))
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) "
+            f"USING {self._format} LOCATION {literal(str(location))}"
+        )
+        self.spark.catalog.refreshTable(table)
+        return f"{table} AS {name}"
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.load(self._path(name), self._format, schemas.TABLES[name])
 

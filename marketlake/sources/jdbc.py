@@ -1,18 +1,17 @@
 """Tables read in place from an operational database."""
 
-import hashlib
 import itertools
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from marketlake import schemas
 from marketlake.functions import casts
 from marketlake.sources.base import Source
-from marketlake.sources.sql_text import identifier
+from marketlake.sources.sql_text import identifier, literal, unique_name
 
 _TABLE_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 _LOWER_CASE_NUMBER = f"^ *(?:{casts.DECIMAL_PATTERN}|{casts.NON_FINITE_PATTERN}) *$"
@@ -24,44 +23,61 @@ class Dialect:
 
     ``regex_test`` matches ``{text}`` against a ``{pattern}``, if the database can. Many databases
     ignore case or trailing spaces when they compare text; ``tell_apart`` is then an expression that
-    differs between such texts. It is None for a database that compares exactly.
+    differs between such texts. It is None for a database that compares exactly. ``nth_row``
+    follows an ORDER BY and keeps the one row after ``{skipped}`` others. ``escape`` is what
+    precedes a quote in a text literal.
     """
 
     quote: str = '"'
     regex_test: str | None = None
     tell_apart: str | None = "LENGTH({text})"
+    nth_row: str = "OFFSET {skipped} ROWS FETCH FIRST 1 ROWS ONLY"
+    escape: str = "'"
+
+    def literal(self, text: str) -> str:
+        escaped = (self.escape + c if c in ("'", self.escape) else c for c in text)
+        return f"'{''.join(escaped)}'"
 
     def name(self, *parts: str) -> str:
         mark = self.quote
         return ".".join(mark + part.replace(mark, mark * 2) + mark for part in parts)
 
 
+_LIMIT = "LIMIT 1 OFFSET {skipped}"
+
 # By the word that follows "jdbc:" in the URL.
 DIALECTS = {
     "postgresql": Dialect('"', "{text} ~ '{pattern}'", tell_apart=None),
-    "mysql": Dialect("`", "REGEXP_LIKE({text}, '{pattern}')", tell_apart="HEX({text})"),
-    "cloudspanner": Dialect("`", "REGEXP_CONTAINS({text}, '{pattern}')", tell_apart=None),
+    "mysql": Dialect("`", "REGEXP_LIKE({text}, '{pattern}')", "HEX({text})", _LIMIT, "\\"),
+    "cloudspanner": Dialect("`", "REGEXP_CONTAINS({text}, '{pattern}')", None, _LIMIT, "\\"),
 }
 
 
-def key_ranges(column: str, slices: int) -> list[str]:
-    """Conditions that put every value of a text column, null included, in exactly one slice.
+def key_ranges(column: str, cuts: Sequence[str | int], quoted: Callable[[str], str]) -> list[str]:
+    """Conditions that put every value of a column, null included, in exactly one slice.
 
-    The cuts are even for hexadecimal ids. Ranges, unlike hashes, can be served from an index.
+    Ranges, unlike hashes, can be served from an index.
     """
-    cuts = [f"'{part * 0x10000 // slices:04x}'" for part in range(1, slices)]
+    cuts = [quoted(cut) if isinstance(cut, str) else str(cut) for cut in cuts]
     if not cuts:
         return ["1 = 1"]
     inner = [f"{column} >= {low} AND {column} < {high}" for low, high in itertools.pairwise(cuts)]
     return [f"({column} < {cuts[0]} OR {column} IS NULL)", *inner, f"{column} >= {cuts[-1]}"]
 
 
+def _can_slice(column: StructField) -> bool:
+    """Whether the column holds whole numbers, or text that databases can sort."""
+    is_large_object = column.metadata.get("jdbcClientType", "").upper() in ("CLOB", "LONG VARCHAR")
+    return isinstance(column.dataType, IntegralType | StringType) and not is_large_object
+
+
 class JdbcSource(Source):
     """One schema of a database, read over ``slices`` connections at a time.
 
-    The database is attached to the session as a Spark catalog, so filters and column lists run
-    in the database and published views hold no credentials. Other sessions can read those views
-    once they attach the same URL.
+    The slices are ranges of a table's first text or integer column, cut where the database says
+    that they hold equally many rows. The database is attached to the session as a Spark catalog, so
+    filters and column lists run in the database and published views hold no credentials. Other
+    sessions can read those views once they attach the same URL.
 
     ``options`` are Spark's JDBC options, such as ``user`` and ``password``. ``table_names`` maps
     this package's table names to the database's where they differ.
@@ -88,7 +104,8 @@ class JdbcSource(Source):
         self._table_names = dict(table_names or {})
         self._slices = slices
         self._dialect = dialect or DIALECTS.get(url.split(":")[1], Dialect())
-        self._catalog = f"database_{hashlib.sha256(url.encode()).hexdigest()[:12]}"
+        self._catalog = unique_name("database", url)
+        self._known_cuts: dict[tuple[str, str], list] = {}
         spark.conf.set(f"spark.sql.catalog.{self._catalog}", _TABLE_CATALOG)
         for option, value in {**self._options, "url": url}.items():
             spark.conf.set(f"spark.sql.catalog.{self._catalog}.{option}", value)
@@ -96,9 +113,28 @@ class JdbcSource(Source):
     def _name_parts(self, name: str) -> tuple[str, ...]:
         return (*self._namespace, self._table_names.get(name, name))
 
+    def _cuts(self, remote_rows: str, column: str) -> list[str | int]:
+        """The values that part rows of the database evenly, in the database's own order."""
+        if (remote_rows, column) not in self._known_cuts:
+            key = self._dialect.name(column)
+            count = self.query(f"SELECT COUNT({key}) AS n FROM {remote_rows}").first()[0]
+            places = {part * int(count) // self._slices for part in range(self._slices)} - {0}
+            in_order = f"SELECT {key} FROM {remote_rows} WHERE {key} IS NOT NULL ORDER BY {key}"
+            picks = (self._dialect.nth_row.format(skipped=place) for place in sorted(places))
+            values = (row[0] for pick in picks for row in self.query(f"{in_order} {pick}").take(1))
+            self._known_cuts[remote_rows, column] = list(dict.fromkeys(values))
+        return self._known_cuts[remote_rows, column]
+
+    def own_schema(self, name: str) -> StructType:
+        return self.spark.table(identifier(self._catalog, *self._name_parts(name))).schema
+
     def stored_relation(self, name: str) -> str:
         table = identifier(self._catalog, *self._name_parts(name))
-        ranges = key_ranges(identifier(schemas.leading_key(name)), self._slices)
+        key = next((column.name for column in self.own_schema(name) if _can_slice(column)), None)
+        if key is None:
+            return table
+        cuts = self._cuts(self._dialect.name(*self._name_parts(name)), key)
+        ranges = key_ranges(identifier(key), cuts, literal)
         return "(" + " UNION ALL ".join(f"SELECT * FROM {table} WHERE {r}" for r in ranges) + ")"
 
     def relation(self, name: str) -> str:
@@ -114,12 +150,18 @@ class JdbcSource(Source):
         )
         return f"(SELECT {columns} FROM {super().relation(name)}) AS {name}"
 
-    def query(self, sql: str, slice_by: str | None = None) -> DataFrame:
-        """Run SQL in the database, in parallel over ranges of a text column of its result."""
-        ranges = key_ranges(self._dialect.name(slice_by), self._slices) if slice_by else None
-        return self.spark.read.jdbc(
-            self._url, f"({sql}) remote_rows", predicates=ranges, properties=self._options
-        )
+    def query(self, sql: str, slice_by: str | None = None, cut_as: str | None = None) -> DataFrame:
+        """Run SQL in the database, in parallel over even ranges of a column of its result.
+
+        The ranges are measured on the result, or more cheaply on the table ``cut_as``.
+        """
+        remote_rows, ranges = f"({sql}) remote_rows", None
+        if slice_by:
+            measured = self._dialect.name(*self._name_parts(cut_as)) if cut_as else remote_rows
+            cuts = self._cuts(measured, slice_by)
+            ranges = key_ranges(self._dialect.name(slice_by), cuts, self._dialect.literal)
+        reader = self.spark.read
+        return reader.jdbc(self._url, remote_rows, predicates=ranges, properties=self._options)
 
     def count_by(self, name: str, key: str, *, present: Sequence[str], numeric: str) -> DataFrame:
         quoted = self._dialect.name
@@ -134,6 +176,7 @@ class JdbcSource(Source):
                 f"FROM {quoted(*self._name_parts(name))} "
                 f"WHERE {' AND '.join(conditions)} GROUP BY {', '.join(columns + exact)}",
                 slice_by=key,
+                cut_as=name,
             )
 
         if regex_test:

@@ -6,12 +6,14 @@ read. Once enough has piled up, one rewrite folds it in.
 """
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.changes import DELETE, OP, apply_changes
 from marketlake.operators.frames import union_all
+from marketlake.operators.joins import spread_join
 from marketlake.sources.sql_text import identifier
 from marketlake.sources.tables import ROWS, Files, Table, Version
 from marketlake.workspace import run_together
@@ -42,18 +44,40 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         version = self._published()
-        if _PENDING in version.parts:
-            return self._merged(version)
-        return self.scan(version.parts[ROWS])
+        return self._merged(version, self._scans(version))
 
-    def relation(self) -> str:
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some keys. The others are dropped before changes are applied."""
+        version = self._published()
+        return self._merged(version, self._scans(version, keys))
+
+    def changes_since(self, number: int) -> tuple[DataFrame, DataFrame, DataFrame] | None:
+        """The changes stored after a version, the rows that they removed and those they added.
+
+        None if the table has been rewritten since, and the batches can no longer be told apart.
+        """
+        before, now = self.version(number), self._published()
+        if before.parts.get(ROWS) != now.parts[ROWS]:
+            return None
+        if before.parts.get(_PENDING) == now.parts.get(_PENDING):
+            return (self.scan(Files(now.parts[ROWS].schema, ())),) * 3
+        earlier = before.parts[_PENDING].folders if _PENDING in before.parts else ()
+        changes = self.scan(now.parts[_PENDING].where(lambda folder: folder not in earlier))
+        keys = changes.select(*self.keys)
+        newest = self._newest(spread_join(self._positions(now), keys, self.keys, "left_semi"))
+        winners = spread_join(changes, newest, newest.columns, "left_semi")
+        old_rows = self._merged(before, self._scans(before, keys))
+        removed = spread_join(old_rows, winners, self.keys, "left_semi")
+        return changes, removed, winners.where(F.col(OP) != DELETE)
+
+    def _query(self) -> str:
         version = self._published()
         if _PENDING not in version.parts:
-            return self._relation(version.parts[ROWS])
-        parts = {part: self._relation(files) for part, files in version.parts.items()}
-        return f"({self._merge_query(version).format(**parts)})"
+            return self._select(version.parts[ROWS])
+        parts = {part: f"({self._select(files)})" for part, files in version.parts.items()}
+        return self._merge_query(version).format(**parts)
 
-    def upsert(self, changes: DataFrame) -> None:
+    def upsert(self, changes: DataFrame, may_compact: bool = True, **properties: Any) -> None:
         """Apply one batch, all or nothing.
 
         ``changes`` has the table's columns, the ``order`` columns and ``op``. Several rows of one
@@ -63,13 +87,25 @@ class KeyedTable(Table):
         rows = version.parts[ROWS]
         is_blank = not any(files.folders for files in version.parts.values())
         if is_blank and not self.order:
-            self.replace(changes.where(F.col(OP) != DELETE).select(*rows.schema.names))
+            first_rows = changes.where(F.col(OP) != DELETE).select(*rows.schema.names)
+            self.replace(first_rows, **properties)
             return
         batch = self.stage(changes.select(*rows.schema.names, OP, self._position(version)))
         pending = self._tidied(batch.after(version.parts.get(_PENDING)))
-        self._publish(version, {**version.parts, _PENDING: pending}, keys=self.keys)
-        if self._size(pending) > self.max_pending_share * self._size(rows):
-            self.compact()
+        self._publish(version, {**version.parts, _PENDING: pending}, keys=self.keys, **properties)
+        if may_compact:
+            self.compact_if_due()
+
+    def compact_if_due(self) -> None:
+        """Fold the pending changes in if enough have piled up."""
+        parts = self._published().parts
+        if _PENDING in parts:
+            if self._size(parts[_PENDING]) > self.max_pending_share * self._size(parts[ROWS]):
+                self.compact()
+
+    def set_properties(self, **properties: Any) -> None:
+        version = self._published()
+        self._publish(version, version.parts, **properties)
 
     def rebuild(self, snapshot: DataFrame, changes: DataFrame) -> None:
         """Replace the table, in one step, by a snapshot with its ordered changes applied."""
@@ -81,7 +117,7 @@ class KeyedTable(Table):
         """Fold the pending changes into the stored rows. Readers see no difference."""
         version = self._published()
         if _PENDING in version.parts:
-            self._rewrite(version, self._merged(version), self._positions(version))
+            self._rewrite(version, self.read(), self._positions(version))
 
     def _rewrite(self, version: Version, rows: DataFrame, positions: DataFrame) -> None:
         writes = {ROWS: lambda: self.stage(rows)}
@@ -103,9 +139,19 @@ class KeyedTable(Table):
     def _newest(self, positions: DataFrame) -> DataFrame:
         return positions.groupBy(*self.keys).agg(F.max(_POSITION).alias(_POSITION))
 
-    def _merged(self, version: Version) -> DataFrame:
-        parts = {part: self.scan(files) for part, files in version.parts.items()}
-        return self.spark.sql(self._merge_query(version), **parts)
+    def _scans(self, version: Version, keys: DataFrame | None = None) -> dict[str, DataFrame]:
+        scans = {part: self.scan(files) for part, files in version.parts.items()}
+        if keys is None:
+            return scans
+        return {
+            part: spread_join(rows, keys, self.keys, "left_semi").select(*rows.columns)
+            for part, rows in scans.items()
+        }
+
+    def _merged(self, version: Version, scans: dict[str, DataFrame]) -> DataFrame:
+        if _PENDING not in scans:
+            return scans[ROWS]
+        return self.spark.sql(self._merge_query(version), **scans)
 
     def _merge_query(self, version: Version) -> str:
         """The rows with the pending changes applied, in SQL so that views can be built on it.
@@ -114,9 +160,12 @@ class KeyedTable(Table):
         """
         keys = ", ".join(map(identifier, self.keys))
         columns = ", ".join(map(identifier, version.parts[ROWS].schema.names))
-        positions = " UNION ALL ".join(
-            f"SELECT {keys}, {_POSITION} FROM {{{part}}}" for part in version.parts if part != ROWS
-        )
+        positions = f"SELECT {keys}, {_POSITION} FROM {{{_PENDING}}}"
+        if _POSITIONS in version.parts:
+            positions += f"""
+                UNION ALL SELECT {keys}, {_POSITION} FROM {{{_POSITIONS}}}
+                LEFT SEMI JOIN {{{_PENDING}}} USING ({keys})
+            """
         return f"""
             WITH newest AS (
                 SELECT {keys}, max({_POSITION}) AS {_POSITION}, hash({keys}) AS _hash

@@ -35,11 +35,11 @@ class Lake(Source):
 
     def read(self, name: str) -> DataFrame:
         """The current rows of any table that a job has stored here."""
-        table = self.stored(name)
-        if (table.location / "_spark_metadata").exists():
-            # Written by Spark's own streaming file sink, which keeps its own list of whole batches.
-            return self.spark.read.parquet(self.path(name))
-        return self.keyed(name, table.version().properties.get("keys", ())).read()
+        return self.any_table(name).read()
+
+    def any_table(self, name: str) -> Table:
+        """A stored table, whether or not it takes upserts."""
+        return self.keyed(name, self.stored(name).version().properties.get("keys", ()))
 
     def stored(self, name: str) -> Table:
         """A table that is replaced or appended to."""

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marketlake.sources.base import Source
 
@@ -26,6 +27,12 @@ class MixedSource(Source):
     def stored_relation(self, name: str) -> str:
         return self._owner(name).stored_relation(name)
 
+    def relation(self, name: str) -> str:
+        return self._owner(name).relation(name)
+
+    def own_schema(self, name: str) -> StructType:
+        return self._owner(name).own_schema(name)
+
     def table(self, name: str) -> DataFrame:
         return self._owner(name).table(name)
 

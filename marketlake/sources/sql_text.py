@@ -1,5 +1,8 @@
 """Quoting for the SQL that defines catalog views."""
 
+import hashlib
+import re
+
 from pyspark.sql.types import StructType
 
 
@@ -8,6 +11,12 @@ def identifier(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def unique_name(label: str, identity: str) -> str:
+    """A catalog name that reads like ``label``, and is the same only for the same ``identity``."""
+    readable = re.sub("[^a-z0-9]+", "_", label.lower())
+    return f"{readable}_{hashlib.sha256(identity.encode()).hexdigest()[:12]}"
+
+
 def literal(text: str) -> str:
     """A Spark SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

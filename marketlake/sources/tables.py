@@ -4,6 +4,8 @@ Overwriting a Parquet folder first empties it, so a failed job would leave nothi
 every write goes to a new folder under ``data/``, and a numbered file in ``_versions/`` then lists
 the folders that make up the table. Until that file exists, readers get the previous version. A
 table has one writer at a time, and nothing that was published is ever deleted.
+
+Views are built on a table's one catalog name, which every later version is pointed at in turn.
 """
 
 import json
@@ -17,7 +19,14 @@ from pyspark.sql.types import StructType
 
 from marketlake.filesystem import Location
 from marketlake.operators.frames import literal_rows
-from marketlake.sources.sql_text import empty_relation, identifier
+from marketlake.sources.catalog import STORAGE_SCHEMA, define_view
+from marketlake.sources.sql_text import (
+    declared_columns,
+    empty_relation,
+    identifier,
+    literal,
+    unique_name,
+)
 
 ROWS = "rows"
 
@@ -34,6 +43,10 @@ class Files:
         """The top folders; a partitioned write has several ``folders`` below one of these."""
         return {folder.partition("/")[0] for folder in self.folders}
 
+    @property
+    def is_partitioned(self) -> bool:
+        return any("/" in folder for folder in self.folders)
+
     def where(self, is_kept: Callable[[str], bool]) -> "Files":
         return Files(self.schema, tuple(filter(is_kept, self.folders)))
 
@@ -68,21 +81,37 @@ class Table:
         self.location = Location(spark, path)
         self._versions = self.location / "_versions"
         self._data = self.location / "data"
-
-    def version(self) -> Version:
-        """The latest published version."""
-        name = self._versions.last_name("*.json")
-        if name is None:
+        self._name = unique_name("_".join(str(self.location).split("/")[-2:]), str(self.location))
+        self._known_version = 0
+
+    def _version_file(self, number: int) -> Location:
+        return self._versions / f"{number:012d}.json"
+
+    def _latest_number(self) -> int:
+        """Found by doubling and halving steps, since a stream leaves too many versions to list."""
+        number, step = self._known_version, 1
+        while self._version_file(number + step).exists():
+            number, step = number + step, step * 2
+        while step := step // 2:
+            if self._version_file(number + step).exists():
+                number += step
+        self._known_version = number
+        return number
+
+    def version(self, number: int | None = None) -> Version:
+        """The version with the given number, or else the latest."""
+        number = self._latest_number() if number is None else number
+        if not number:
             return Version()
-        stored = json.loads((self._versions / name).read_text())
+        stored = json.loads(self._version_file(number).read_text())
         parts = {
             part: Files(StructType.fromJson(files["schema"]), tuple(files["folders"]))
             for part, files in stored["parts"].items()
         }
-        return Version(int(name.removesuffix(".json")), parts, stored["properties"])
+        return Version(number, parts, stored["properties"])
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self._latest_number() > 0
 
     def _published(self) -> Version:
         version = self.version()
@@ -102,7 +131,12 @@ class Table:
             for part, files in parts.items()
         }
         stored = {"parts": described, "properties": {**previous.properties, **properties}}
-        (self._versions / f"{previous.number + 1:012d}.json").create_text(json.dumps(stored))
+        self._version_file(previous.number + 1).create_text(json.dumps(stored))
+        self._follow_with_name()
+
+    def _follow_with_name(self) -> None:
+        if self.spark.catalog.tableExists(identifier(STORAGE_SCHEMA, self._name)):
+            self.relation()
 
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> Files:
         """Write rows where readers do not look yet."""
@@ -118,22 +152,33 @@ class Table:
         """Read staged or published folders."""
         if not files.folders:
             return literal_rows(self.spark, [], files.schema)
-        reader = self.spark.read.schema(files.schema).option("basePath", str(self._data))
-        rows = reader.parquet(*(f"{self._data}/{folder}" for folder in files.folders))
-        return rows.select(*files.schema.names)
+        options = {"basePath": str(self._data)} if files.is_partitioned else {}
+        paths = [f"{self._data}/{folder}" for folder in files.folders]
+        rows = self.spark.read.load(paths, "parquet", files.schema, **options)
+        return rows.select(*map(identifier, files.schema.names))
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned DataFrame."""
         return self.scan(self._whole_rows())
 
     def relation(self) -> str:
-        """SQL for the current version of a table without partitions, to build views on."""
-        return self._relation(self._whole_rows())
+        """The table's catalog name, to build views on. It shows each new version from now on."""
+        define_view(self.spark, STORAGE_SCHEMA, self._name, self._query())
+        return identifier(STORAGE_SCHEMA, self._name)
 
-    def _relation(self, files: Files) -> str:
-        if not files.folders:
-            return empty_relation(files.schema)
-        return identifier("parquet", f"{self._data}/{{{','.join(files.folders)}}}")
+    def name_as(self, schema: str, name: str) -> None:
+        """Let readers find the table's current rows, now and later, as ``schema.name``."""
+        define_view(self.spark, schema, name, f"SELECT * FROM {self.relation()}")
+
+    def _query(self) -> str:
+        return self._select(self._whole_rows())
+
+    def _select(self, files: Files) -> str:
+        stored = identifier("parquet", f"{self._data}/{{{','.join(files.folders)}}}")
+        if files.is_partitioned:
+            stored += f" WITH ('basePath' = {literal(str(self._data))})"
+        columns = ", ".join(declared_columns(files.schema))
+        return f"SELECT {columns} FROM {stored if files.folders else empty_relation(files.schema)}"
 
     def publish(self, staged: Files, **properties: Any) -> None:
         """Make staged rows the whole table."""
@@ -154,12 +199,16 @@ class Table:
         if not self.exists():
             self.clear(schema)
 
-    def append(self, rows: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
-        """Add one batch of a stream. A batch that was already added changes nothing."""
+    def append(
+        self, rows: DataFrame | Files, batch_id: int, partition_by: str | None = None
+    ) -> None:
+        """Add one batch of a stream, staged or not. One that was already added changes nothing."""
         version = self.version()
         if batch_id <= version.properties.get("batch_id", -1):
+            self._follow_with_name()
             return
-        files = self.stage(rows, partition_by).after(version.parts.get(ROWS))
+        staged = rows if isinstance(rows, Files) else self.stage(rows, partition_by)
+        files = staged.after(version.parts.get(ROWS))
         self._publish(version, {ROWS: self._tidied(files, partition_by)}, batch_id=batch_id)
 
     def _tidied(self, files: Files, partition_by: str | None = None) -> Files:
@@ -186,5 +235,6 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders of earlier versions, and of writes that failed or are still under way."""
+        self._follow_with_name()
         used = {write for files in self.version().parts.values() for write in files.writes}
         return [f"{self._data}/{name}" for name in self._data.folders() if name not in used]

@@ -5,14 +5,17 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.filesystem import Location
+from marketlake.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -31,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder in shared storage that lasts as long as the application."""
-    return str(Location(spark, shared_folder(spark)).temporary_child(label))
+    return str(TemporaryFolder(spark, shared_folder(spark), label))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -40,9 +43,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result survives lost executors, and Spark plans later joins from its true size.
     """
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = TemporaryFolder(spark, shared_folder(spark), "step")
+    rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _STEP_FOLDERS[stored] = folder
+    return stored
+
+
+def discard(*steps: DataFrame) -> None:
+    """Free the storage of results of ``materialize`` that nothing will read again.
+
+    Any other DataFrame is left alone, so a loop can pass its first input like its later ones.
+    """
+    for step in steps:
+        if folder := _STEP_FOLDERS.pop(step, None):
+            folder.remove()
 
 
 @contextmanager

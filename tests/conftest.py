@@ -43,6 +43,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the generated marketplace at scales sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -78,6 +80,20 @@ def configure(spark) -> Iterator[Callable[[dict[str, object]], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def as_if_large(configure) -> None:
+    """Scales Spark's size thresholds down, so that it plans small tables as it would large ones."""
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.shuffle.partitions": 40,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+
+
 @pytest.fixture
 def small_groups(configure) -> None:
     """Makes groups of more than three rows oversized, so that the splitting code runs."""

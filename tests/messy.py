@@ -70,6 +70,16 @@ def messy_tables(seed: int, non_finite: bool) -> dict[str, list[tuple]]:
         chance.shuffle(changes)
         return [(n, seq, op, at, instant(), *body) for n, (seq, op, at, body) in enumerate(changes)]
 
+    def stock_day() -> dt.date:
+        return dt.date(2025, 4, 20) + dt.timedelta(days=pick([0, *range(45, 300, 16)]))
+
+    def maybe(value):
+        return None if chance.random() < 0.15 else value
+
+    def parcel() -> tuple:
+        carrier = pick(["fast", "unknown", "", None])
+        return (key("o", 60), carrier, maybe(instant()), maybe(instant()))
+
     def times(count: int, make) -> list[tuple]:
         rows = [make() for _ in range(count)]
         return rows + chance.choices(rows, k=count // 10)
@@ -96,4 +106,10 @@ def messy_tables(seed: int, non_finite: bool) -> dict[str, list[tuple]]:
         "category_names": [("toys", "games"), ("tools", "games"), ("unsold", "nothing")],
         "product_changes": feed([product(odd=("",)) for _ in range(18)], keys=1),
         "item_changes": feed([item(odd=("",)) for _ in range(50)], keys=2),
+        "stock_levels": [
+            (n, key("p", 14), maybe(stock_day()), maybe(chance.randint(-3, 5)), pick([0, 2, None]))
+            for n in chance.sample(range(1000), 150)
+        ],
+        "product_suppliers": times(16, lambda: (key("p", 14), 1, pick([None, 0, -1, 1, 7, 999]))),
+        "shipments": [(n, *parcel()) for n in range(70)],
     }

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from marketlake import schemas
@@ -128,6 +128,21 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_writes() -> Iterator[list[tuple[str, int]]]:
+    """Gives the optimised plan and the number of rows of every Parquet write made inside."""
+    write, writes = DataFrameWriter.parquet, []
+
+    def recording(writer: DataFrameWriter, path: str, **options) -> None:
+        write(writer, path, **options)
+        files = Path(path.removeprefix("file:")).rglob("*.parquet")
+        plan = writer._df._jdf.queryExecution().sparkPlan().toString()
+        writes.append((plan, sum(pq.read_metadata(file).num_rows for file in files)))
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        yield writes
+
+
 class Stopped(Exception):
     """Stands for the application being killed."""
 

@@ -84,6 +84,6 @@ def test_replaced_and_unpublished_writes_are_listed_for_expiry(spark, source, tm
         run(job, "--source", source, "--target", lake_dir)
     assert run("unused_folders", "--target", lake_dir, "--output", tmp_path / "unused") == 0
     unused = rows_of(Table(spark, tmp_path / "unused").read())
-    in_use = Lake(spark, lake_dir).stored(GOLD_TABLE).relation()
+    in_use = " ".join(spark.table("gold.replenishment").inputFiles())
     assert [table for table, _ in unused] == [GOLD_TABLE] * 2
     assert not any(folder.rpartition("/")[2] in in_use for _, folder in unused)

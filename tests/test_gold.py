@@ -12,8 +12,17 @@ from marketlake.plans.gold.daily_run import replenishment_daily_run
 from marketlake.plans.gold.over_time import replenishment_backfill
 from marketlake.plans.gold.refresh import lake_full_refresh, replenishment_incremental
 from marketlake.plans.gold.replenishment import GOLD_TABLE, STANDARD_POLICY, replenishment_gold
+from marketlake.plans.ingest.copies import raw_layer_copy
 from marketlake.sources import Lake
-from tests.support import assert_rows, change, line, make_source, stop_at_publication, utc
+from tests.support import (
+    assert_rows,
+    change,
+    line,
+    make_source,
+    recorded_writes,
+    stop_at_publication,
+    utc,
+)
 
 
 def test_thresholds_are_strict_and_apply_to_the_rounded_velocity(spark):
@@ -117,7 +126,7 @@ def test_a_full_refresh_from_an_empty_source_keeps_gold(spark, changing, tmp_pat
     assert Lake(spark, lake_dir).read(GOLD_TABLE).count() == 3
 
 
-@pytest.mark.parametrize("stop", [3, 7, 10])
+@pytest.mark.parametrize("stop", [3, 4, 6, 8, 9, 11])
 def test_an_incremental_update_can_be_restarted(spark, changing, lake_dir, stop):
     with stop_at_publication(stop):
         replenishment_incremental(spark, changing, lake_dir)
@@ -152,3 +161,50 @@ def test_a_backfill_replaces_only_its_months(spark, tmp_path, lake_dir):
     months = dt.date(2025, 2, 14), dt.date(2025, 3, 1)
     history = replenishment_backfill(spark, sold_in(3, 3, 3, 4), lake_dir, *months)
     assert_rows(totals(history), [(1, 1), (3, 3), (4, 2)])
+
+
+def test_a_gold_name_given_once_shows_a_full_refresh(spark, changing, lake_dir):
+    replenishment_gold(spark, changing, lake_dir, schema="buyers")
+    lake_full_refresh(spark, changing, lake_dir)
+    for name in ("buyers.replenishment", "gold.replenishment"):
+        assert_rows(spark.table(name).drop("processing_timestamp"), AFTER_CHANGES)
+
+
+def _many_products(tmp_path):
+    products = [f"p{number}" for number in range(5_000)]
+    return make_source(
+        tmp_path,
+        raw_products=[(product, None, "4") for product in products],
+        raw_items=[line(f"o-{product}", product) for product in products],
+    )
+
+
+def _move(tmp_path, seq: int, product: str):
+    return make_source(tmp_path, item_changes=[change(seq, "UPDATE", *line("o-p1", product))])
+
+
+def test_one_change_scans_the_lines_once_and_writes_little(spark, tmp_path, lake_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": 1_000})
+    replenishment_incremental(spark, _many_products(tmp_path), lake_dir)
+    (all_lines,) = Lake(spark, lake_dir).raw("raw_items").version().parts["rows"].folders
+    with recorded_writes() as writes:
+        statuses = replenishment_incremental(spark, _move(tmp_path, 1, "p2"), lake_dir)
+    assert sum(plan.count(all_lines) for plan, _ in writes) == 1
+    assert max(rows for _, rows in writes) <= 3
+    assert_rows(statuses.groupBy("total_sales").count(), [(1, 4_998), (2, 1)])
+
+
+def test_a_stopped_update_may_be_followed_by_another_batch(spark, tmp_path, lake_dir):
+    replenishment_incremental(spark, _many_products(tmp_path), lake_dir)
+    with stop_at_publication(3):
+        replenishment_incremental(spark, _move(tmp_path, 1, "p2"), lake_dir)
+    statuses = replenishment_incremental(spark, _move(tmp_path, 2, "p3"), lake_dir)
+    touched = statuses.where("product_id IN ('p1', 'p2', 'p3')")
+    assert_rows(touched.select("product_id", "total_sales"), [("p2", 1), ("p3", 2)])
+
+
+def test_an_update_notices_that_another_job_replaced_raw(spark, changing, tmp_path, lake_dir):
+    replenishment_incremental(spark, changing, lake_dir)
+    raw_layer_copy(spark, _selling(tmp_path, "new"), lake_dir, ["raw_items", "raw_products"])
+    statuses = replenishment_incremental(spark, make_source(tmp_path), lake_dir)
+    assert_rows(statuses, [("new", 5.0, 1, 0.2, "ESTABLE")])

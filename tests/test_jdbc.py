@@ -3,16 +3,19 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.expected import expected_sql
 from marketlake.jobs import JOBS
 from marketlake.operators.frames import literal_rows
 from marketlake.plans.gold.replenishment import source_sales_per_product
+from marketlake.plans.ingest.copies import domain_onboarding, source_columns
+from marketlake.plans.silver.domains import publish_source_view
 from marketlake.plans.silver.publish import silver_customers
 from marketlake.sources import FileSource, JdbcSource, MixedSource
 from marketlake.sources.jdbc import Dialect
-from tests.support import assert_matches_sql, final_plan
+from tests.support import assert_matches_sql, assert_rows, final_plan
 
 EXPECTED = expected_sql()
 
@@ -115,3 +118,52 @@ def test_a_database_with_patterns_sends_only_the_totals(spark, url, files):
     plan = final_plan(totals)
     assert "numPartitions=3" in plan
     assert "HashAggregate" not in plan and "Filter " not in plan
+
+
+def _database_after(spark, url: str, *statements: str) -> JdbcSource:
+    for statement in statements:
+        _connect(spark, url).createStatement().execute(statement)
+    return JdbcSource(spark, url, schema="APP", slices=4)
+
+
+def test_a_view_of_the_database_is_published_without_a_join_in_spark(spark, new_url):
+    url = new_url()
+    database = _database_after(
+        spark,
+        url,
+        "CREATE TABLE O (ID VARCHAR(9))",
+        "CREATE TABLE P (ID VARCHAR(9), PAID DOUBLE)",
+        "INSERT INTO O VALUES 'a', 'b', 'c'",
+        "INSERT INTO P VALUES ('a', 1), ('a', NULL), ('b', 2)",
+        "CREATE VIEW SALES AS SELECT O.ID, PAID FROM O JOIN P ON O.ID = P.ID",
+    )
+    described = publish_source_view(spark, database, "SALES")
+    assert "Join" not in final_plan(described)
+    assert_rows(described, [("ID", 1, "string", 3, 0), ("PAID", 2, "double", 3, 1)])
+    _database_after(spark, url, "INSERT INTO P VALUES ('c', 3)")
+    assert spark.table("silver.sales").count() == 4
+
+
+def test_an_undeclared_table_can_be_listed_and_onboarded(spark, new_url):
+    database = _database_after(
+        spark,
+        new_url(),
+        "CREATE TABLE NOTES (BODY CLOB, ID BIGINT, TITLE VARCHAR(9))",
+        "INSERT INTO NOTES VALUES ('x', 1, 'a'), (NULL, 2, ''), ('z', NULL, NULL)",
+    )
+    columns = [("BODY", 1, "string"), ("ID", 2, "bigint"), ("TITLE", 3, "string")]
+    assert_rows(source_columns(spark, database, ["NOTES"]), [("NOTES", *c) for c in columns])
+    report = domain_onboarding(spark, database, domain="legal", names=["NOTES"])
+    assert_rows(report, [("NOTES", *column, 3, 1, "legal", "raw") for column in columns])
+
+
+@pytest.mark.parametrize("shape", ["{:05d}", "order's\\{:04d}"])
+def test_keys_of_any_shape_are_sliced_evenly(spark, new_url, shape):
+    url, keys = new_url(), [None, *map(shape.format, range(400))]
+    rows = [(key, None, None) for key in keys]
+    _create_table(literal_rows(spark, rows, schemas.TABLES["raw_payments"]), url, "raw_payments")
+    database = JdbcSource(spark, url, schema="APP", slices=4)
+    queried = database.query('SELECT * FROM "raw_payments"', slice_by="order_id")
+    for read in (database.table("raw_payments"), queried):
+        files = read.withColumn("slice", F.spark_partition_id()).groupBy("slice").count()
+        assert_rows(files.select("count"), zip([101, 100, 100, 100]))

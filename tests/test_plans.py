@@ -22,20 +22,6 @@ def source(spark, data_dir, configure) -> FileSource:
     return FileSource(spark, data_dir / "sf0.1")
 
 
-@pytest.fixture
-def as_if_large(configure) -> None:
-    """Scales Spark's size thresholds down, so that it plans small tables as it would large ones."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.shuffle.partitions": 40,
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        }
-    )
-
-
 def test_gold_reads_only_what_it_needs_and_counts_before_it_joins(source):
     gold = replenishment(SILVER_PRODUCTS.read(source), SILVER_SALES.read(source), DEFAULT_RUN_AT)
     plan = final_plan(gold)

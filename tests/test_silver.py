@@ -2,16 +2,27 @@
 
 import math
 
+import pyarrow as pa
 import pytest
 
 from marketlake.plans.housekeeping import label_view
-from marketlake.plans.ingest.copies import raw_layer_copy
+from marketlake.plans.ingest.copies import domain_onboarding, raw_layer_copy
+from marketlake.plans.ingest.replicas import item_replica_merge
 from marketlake.plans.silver import publish, sales, summaries
 from marketlake.plans.silver.domains import data_product_catalog
 from marketlake.plans.silver.quarantine import RejectedRowsError
 from marketlake.sources import CatalogSource, FileSource, Lake
 from marketlake.sources.catalog import Labels, ensure_schema, publish_view
-from tests.support import add_file, assert_rows, line, make_source, stop_at_publication
+from tests.support import (
+    add_file,
+    assert_rows,
+    change,
+    line,
+    make_source,
+    recorded_writes,
+    rows_of,
+    stop_at_publication,
+)
 
 NOON = "2024-01-01 12:00:00"
 
@@ -123,3 +134,71 @@ def test_the_product_list_comes_from_the_catalog(spark, tmp_path):
                 ("silver_products", "mysql", "equipo_inventario", 0),
             ],
         )
+
+
+def test_a_view_on_a_lake_follows_copies_and_merges(spark, tmp_path, lake_dir):
+    source = make_source(tmp_path, raw_items=[line("o1", "p1")])
+    raw_layer_copy(spark, source, lake_dir, ["raw_items"])
+    publish.silver_order_items(spark, Lake(spark, lake_dir), schema="once")
+    add_file(source, "raw_items", [line("o2", "p1")])
+    raw_layer_copy(spark, source, lake_dir, ["raw_items"])
+    assert spark.table("once.silver_order_items").count() == 2
+    add_file(source, "item_changes", [change(1, "DELETE", "o1", "1")])
+    item_replica_merge(spark, source, lake_dir)
+    assert_rows(spark.table("once.silver_order_items").select("order_id"), [("o2",)])
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc"])
+def test_a_view_has_the_declared_columns_whatever_has_landed(spark, tmp_path, file_format):
+    folder = tmp_path / "landing, 100%" / f"raw_items.{file_format}"
+    folder.mkdir(parents=True)
+    source = FileSource(spark, folder.parent, file_format)
+    assert publish.typed_items(spark, source).isEmpty()
+    narrow = pa.table({"order_id": ["o1"], "price": ["2"], "undeclared": [0]})
+    spark.createDataFrame(narrow).write.save(str(folder), file_format, "append")
+    for rows in (spark.table("silver.typed_items"), source.table("raw_items")):
+        assert_rows(rows.select("order_id", "seller_id"), [("o1", None)])
+
+
+def test_only_orders_with_an_unreadable_row_are_joined_for_the_quarantine(spark, tmp_path):
+    orders = [f"o{number}" for number in range(50)]
+    source = make_source(
+        tmp_path,
+        raw_orders=[(order, None, "shipped", NOON) for order in orders],
+        raw_items=[line(order, "p1") for order in orders],
+        raw_payments=[(order, "card", "n/a" if order == "o7" else "1") for order in orders],
+    )
+    with recorded_writes() as writes:
+        assert_rows(sales.rejected_sales(spark, source).select("order_id"), [("o7",)])
+    assert [rows for _, rows in writes] == [1]
+
+
+@pytest.mark.parametrize(
+    ("prices", "mean", "revenue"),
+    [
+        (["0.01", "0.06"], 0.04, 0.07),
+        (["-0.01", "-0.06"], -0.04, -0.07),
+        (["1e15", "1.005", "-1e15"], 0.34, 1.01),
+        (["9e19", "9e19"], 9e19, 1.8e20),
+        (["1", "inf"], math.inf, math.inf),
+    ],
+)
+def test_halves_of_a_cent_round_away_from_zero(spark, tmp_path, prices, mean, revenue):
+    source = make_source(tmp_path)
+    for price in prices:
+        add_file(source, "raw_items", [line("o1", "p1", price)])
+    assert_rows(summaries.clean_items_summary(spark, source), [(len(prices), mean, revenue, 0)])
+
+
+def test_an_undeclared_table_is_onboarded_unchanged(spark, tmp_path, lake_dir):
+    ledger = spark.sql(
+        "SELECT * FROM VALUES (1, '', double('NaN'), TIMESTAMP_NTZ '2024-01-01 00:00:00'), "
+        "(1, NULL, NULL, NULL) AS t(write, `a.b c`, amount, at)"
+    )
+    ledger.write.parquet(str(tmp_path / "ledger.parquet"))
+    columns = zip(ledger.columns, range(1, 5), ["int", "string", "double", "timestamp"])
+    expected = [("ledger", *column, 2, int(column[1] > 1), "tax", "raw") for column in columns]
+    for _ in range(2):
+        assert_rows(domain_onboarding(spark, tmp_path, lake_dir, "tax", ["ledger"]), expected)
+    assert spark.table("tax_raw.ledger").dtypes == ledger.dtypes
+    assert_rows(spark.table("tax_raw.ledger"), rows_of(ledger))

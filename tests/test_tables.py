@@ -13,7 +13,7 @@ from marketlake.operators.frames import literal_rows
 from marketlake.plans.ingest.replicas import merge_changes
 from marketlake.sources.keyed_tables import KeyedTable
 from marketlake.sources.tables import Table
-from marketlake.workspace import materialize, scratch_folder, shared_folder
+from marketlake.workspace import discard, materialize, scratch_folder, shared_folder
 from tests.support import assert_rows, change
 
 # Shares of pending changes at which they are folded in.
@@ -81,7 +81,10 @@ def test_many_small_batches_are_merged(spark, lake_dir, partition_by):
     for batch_id in range(7):
         batch = spark.range(2).selectExpr(f"{batch_id} AS batch", "id AS side")
         table.append(batch, batch_id, partition_by)
-    assert_rows(table.read(), [(batch_id, side) for batch_id in range(7) for side in (0, 1)])
+        if batch_id == 0:
+            table.name_as("batches", "so_far")
+    for rows in (table.read(), spark.table("batches.so_far")):
+        assert_rows(rows, [(batch_id, side) for batch_id in range(7) for side in (0, 1)])
     assert len(table.version().parts["rows"].writes) <= 3
 
 
@@ -159,3 +162,34 @@ def test_a_cluster_must_name_a_shared_folder(master):
     session.sparkContext.getCheckpointDir.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session)
+
+
+def test_a_name_follows_merges_and_compaction_by_any_writer(spark):
+    replica = _replica(spark, NEVER)
+    replica.name_as("followed", "products")
+    writer = KeyedTable(spark, str(replica.location), replica.keys, replica.order)
+    merge_changes(writer, _changes(spark, change(5, "DELETE", "a", None, None)), may_compact=False)
+    others = [row for row in SNAPSHOT if row[0] != "a"]
+    assert_rows(spark.table("followed.products"), others)
+    writer.compact()
+    assert_rows(spark.table("followed.products"), others)
+    in_use = " ".join(spark.table("followed.products").inputFiles())
+    assert not any(folder.rpartition("/")[2] in in_use for folder in writer.unused_folders())
+
+
+@pytest.mark.parametrize("versions", [1, 2, 1023, 1024, 3000])
+def test_the_latest_of_many_versions_is_found_in_few_steps(spark, tmp_path, versions):
+    (tmp_path / "_versions").mkdir()
+    for number in range(1, versions + 1):
+        (tmp_path / f"_versions/{number:012d}.json").write_text('{"parts": {}, "properties": {}}')
+    with mock.patch.object(Location, "exists", autospec=True, side_effect=Location.exists) as looks:
+        assert Table(spark, tmp_path).version().number == versions
+    assert 0 < looks.call_count <= 25
+
+
+def test_only_a_stored_step_can_be_discarded(spark, lake_dir):
+    table, step = Table(spark, lake_dir).replace(spark.range(3)), materialize(spark.range(3))
+    files = step.inputFiles()
+    discard(table, step)
+    assert table.count() == 3
+    assert not any(Location(spark, file).exists() for file in files)
