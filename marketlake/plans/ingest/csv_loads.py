@@ -1,14 +1,22 @@
 """Loading CSV exports into the Raw layer."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
+from marketlake.filesystem import Location
+from marketlake.operators.frames import literal_rows
 from marketlake.sources import Lake
-from marketlake.sources.csv_files import FILE_NAME, read_csv, split_records
+from marketlake.sources.csv_files import FILE_NAME, assemble_records, read_lines, split_records
 from marketlake.sources.files import arriving_files
 from marketlake.streaming.runner import run_stream
-from marketlake.workspace import cached, run_together
+from marketlake.workspace import discard, run_together
+
+log = logging.getLogger(__name__)
+
+_HIDDEN_FILES = "quarantine/hidden_review_exports"
 
 
 def load_review_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -17,23 +25,36 @@ def load_review_files(spark: SparkSession, folder: str, target: str | None = Non
     Records with the wrong number of fields go to ``quarantine/review_exports``. The folder is read
     as a stream that stops when it has caught up, so each file, known by its path, is loaded
     exactly once however often the job is run or interrupted.
+
+    A name that begins with ``_`` or ``.`` marks a file as still being written, and Spark does not
+    read it. Such files are logged and listed in ``quarantine/hidden_review_exports``, and are
+    loaded once they have been renamed.
     """
-    lake = Lake(spark, target)
+    lake, schema = Lake(spark, target), schemas.TABLES["raw_reviews"]
     loaded, set_aside = lake.stored("raw/review_exports"), lake.stored("quarantine/review_exports")
-    records = read_csv(arriving_files(spark), folder, schemas.TABLES["raw_reviews"])
-    for table, rows in zip((loaded, set_aside), split_records(records)):
+    lines = read_lines(arriving_files(spark), folder)
+    shapes = split_records(lines.withColumn("is_whole", F.lit(True)), schema)
+    for table, rows in zip((loaded, set_aside), shapes):
         table.create_if_missing(rows.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            good, malformed = split_records(batch)
-            run_together(
-                spark,
-                lambda: loaded.append(good, batch_id),
-                lambda: set_aside.append(malformed, batch_id),
-            )
-
-    run_stream(lake, "review_exports", records.writeStream.foreachBatch(store))
+        records = assemble_records(batch)
+        good, malformed = split_records(records, schema)
+        run_together(
+            spark,
+            lambda: loaded.append(good, batch_id),
+            lambda: set_aside.append(malformed, batch_id),
+        )
+        discard(records)
+
+    run_stream(lake, "review_exports", lines.writeStream.foreachBatch(store))
+    hidden, listed = Location(spark, folder).filled_files("[_.]*"), lake.stored(_HIDDEN_FILES)
+    names = literal_rows(spark, zip(hidden), f"{FILE_NAME} string")
+    if hidden:
+        log.warning("%d hidden files were not loaded; see %s", len(hidden), listed.location)
+        listed.replace(names)
+    else:
+        listed.clear(names.schema)
     return loaded.read()
 
 
@@ -43,11 +64,13 @@ def load_category_seed(spark: SparkSession, file: str, target: str | None = None
     The lookup holds no nulls, so an empty field is empty text. A malformed record fails the job
     and leaves the previous lookup in place.
     """
-    with cached(read_csv(spark.read, file, schemas.TABLES["category_names"])) as records:
-        good, malformed = split_records(records)
-        if example := malformed.first():
-            raise ValueError(f"{file} has a malformed record: {example.malformed_record!r}")
-        return Lake(spark, target).raw("category_names").replace(good.drop(FILE_NAME).fillna(""))
+    lines = read_lines(spark.read, file)
+    if not lines.inputFiles():
+        raise FileNotFoundError(f"{file} is hidden or holds no file to load")
+    good, malformed = split_records(assemble_records(lines), schemas.TABLES["category_names"])
+    if example := malformed.first():
+        raise ValueError(f"{file} has a malformed record: {example.malformed_record!r}")
+    return Lake(spark, target).raw("category_names").replace(good.drop(FILE_NAME).fillna(""))
 
 
 def category_coverage(category_names: DataFrame, raw_products: DataFrame) -> DataFrame:

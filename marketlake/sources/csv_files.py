@@ -1,58 +1,101 @@
-"""Headed CSV exports, read with a declared schema and their text kept as it is."""
+"""Headed CSV exports, read with a declared schema and their text kept exactly as it is.
 
-from pyspark.sql import DataFrame, DataFrameReader
+Spark's CSV reader rewrites or drops carriage returns, fails on a very wide record and cannot split
+a file whose fields hold line breaks. So files are read as lines, which any number of tasks can
+share, and the number of quotes before a line tells whether it goes on with a quoted field.
+"""
+
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from marketlake.operators.frames import union_all
+from marketlake.operators.groups import Groups
+from marketlake.operators.joins import spread_join
+from marketlake.operators.running import sum_of, with_preceding
+from marketlake.workspace import discard, materialize
 
 FILE_NAME = "file_name"
 MALFORMED_RECORD = "malformed_record"
 
-_OPTIONS = {
-    "header": True,
-    "multiLine": True,
-    # A quote inside a field is doubled; a backslash means nothing.
-    "escape": '"',
-    # Left to guess the line end, the parser would also rewrite CRLF inside quoted fields.
-    "lineSep": "\n",
-    # With that line end, a blank line of a CRLF file is one that starts with a carriage return.
-    "comment": "\r",
-    # Records that lost their line ends run together. Only beyond this does that fail the job.
-    "maxColumns": 200_000,
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": MALFORMED_RECORD,
-}
-
-
-def read_csv(
-    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType
-) -> DataFrame:
-    """Every record of the files at ``path``, through ``spark.read`` or ``spark.readStream``.
-
-    The columns are ``file_name``, the text columns of ``schema``, and ``malformed_record``, which
-    holds the text of a record with too few or too many fields. An empty field is null.
-
-    Byte-order marks and blank lines are skipped, and records may end with LF or CRLF. A carriage
-    return at the very end of a record's last field always counts as part of the line end.
-    """
-    with_malformed = StructType([*schema.fields, StructField(MALFORMED_RECORD, StringType())])
-    records = reader.schema(with_malformed).options(**_OPTIONS).csv(str(path))
-    *others, last = schema.names
+# A quote between two ordinary characters, as in 5" disk, neither opens nor closes a field.
+_STRUCTURAL_QUOTE = r'"(?:(?<![^,"]")|(?![^,"\r]))'
+_FIELD = r',((?:"[^"]*+")*+[^,]*+)'
+
+
+def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of the files at ``path``, through ``spark.read`` or ``spark.readStream``."""
     # Spark reports the name as it stands in a URI, where a plus sign is not a space.
     file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return records.select(
+    return reader.text(str(path), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
         file_name.alias(FILE_NAME),
-        *others,
-        F.nullif(F.regexp_replace(last, r"\r\z", ""), F.lit("")).alias(last),
-        MALFORMED_RECORD,
+        F.col("value").alias("text"),
     )
 
 
-def split_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The well-formed records, and the file name and text of the others.
+def assemble_records(lines: DataFrame) -> DataFrame:
+    """``file_name``, ``text`` and ``is_whole`` of every record in one batch of ``read_lines``.
+
+    Records end with LF, CRLF or the file. A byte-order mark, the header and blank lines between
+    records are left out. If a quote is never closed, each line from there on is a broken record.
+    The result is stored in the shared folder.
+    """
+    quotes = F.regexp_count("text", F.lit(_STRUCTURAL_QUOTE))
+    placed = materialize(lines.withColumns({"row": F.monotonically_increasing_id(), "own": quotes}))
+    files, order = Groups.measure(placed, "file"), ["split", "row"]
+    is_blank = F.col("text").isin("", "\r")
+    counted = with_preceding(
+        placed, files, order, quotes=sum_of("own"), filled=sum_of((~is_blank).cast("int"))
+    )
+    begins, ends = F.col("quotes") % 2 == 0, (F.col("quotes") + F.col("own")) % 2 == 0
+
+    parts = with_preceding(
+        counted.where(~(begins & ends)), files, order, record=sum_of(ends.cast("int"))
+    )
+    record = ["file", "record"]
+    ended = parts.where(ends).select(*record)
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(*order, "text")))["text"], "\n")
+    joined = (
+        spread_join(parts, ended, record, "left_semi")
+        .groupBy(*record, FILE_NAME)
+        .agg(text.alias("text"), F.min("filled").alias("filled"))
+    )
+    kinds = (
+        (counted.where(begins & ends & ~is_blank), True),
+        (joined, True),
+        (spread_join(parts, ended, record, "left_anti"), False),
+    )
+    records = materialize(
+        union_all(
+            rows.where(F.col("filled") > 0).select(
+                FILE_NAME,
+                F.regexp_replace("text", r"\r\z", "").alias("text"),
+                F.lit(is_whole).alias("is_whole"),
+            )
+            for rows, is_whole in kinds
+        )
+    )
+    discard(placed)
+    return records
+
+
+def _unquoted(field: Column) -> Column:
+    is_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '""'), F.when(is_quoted, inner).otherwise(field))
+
+
+def split_records(records: DataFrame, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """The records that have the fields of ``schema``, and the text of the others, by file name.
 
-    Cache ``records`` first: Spark counts a record's fields only when it reads all of them.
+    An empty field, quoted or not, is null.
     """
-    is_malformed = F.col(MALFORMED_RECORD).isNotNull()
-    malformed = records.where(is_malformed).select(FILE_NAME, MALFORMED_RECORD)
-    return records.where(~is_malformed).drop(MALFORMED_RECORD), malformed
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "text"), F.lit(_FIELD))
+    parsed = records.withColumn("fields", F.transform(fields, _unquoted))
+    is_good = F.col("is_whole") & (F.size("fields") == len(schema))
+    values = (F.get("fields", position).alias(name) for position, name in enumerate(schema.names))
+    malformed = parsed.where(~is_good).select(FILE_NAME, F.col("text").alias(MALFORMED_RECORD))
+    return parsed.where(is_good).select(FILE_NAME, *values), malformed

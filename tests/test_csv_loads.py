@@ -28,9 +28,12 @@ def exports(tmp_path):
     return folder
 
 
-def test_awkward_text_survives_a_trip_through_csv(spark, exports):
+@pytest.mark.parametrize("split_bytes", [2**27, 30_000])
+def test_awkward_text_survives_a_trip_through_csv(spark, exports, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
     chance = random.Random(3)
     pieces = ["a", " ", ",", '"', '""', "\n", "\r\n", "\\", "#", "ñ", "📦", "NULL", "x" * 12_000]
+    pieces += ["\r", "\0", "\t"]
     expected = []
     for number in range(24):
         name, line_end = f"export {number}+%41.csv", ["\n", "\r\n"][number % 2]
@@ -74,7 +77,7 @@ def test_a_damaged_file_does_not_affect_the_others(spark, exports, damage):
     bodies = {
         "noise": [bytes(chance.choices(b'"",,\r\na\\', k=size)) for size in range(60)],
         "cut short": [b"\r", b'r,"open', b'r,"open\r', b'"'],
-        "too wide": [b"," * 50_000],
+        "too wide": [b"," * 300_000],
         "not text": [chance.randbytes(5_000)],
     }
     for number, body in enumerate(bodies[damage]):
@@ -111,3 +114,21 @@ def test_the_category_seed_replaces_the_lookup_unless_it_is_malformed(spark, exp
     products = literal_rows(spark, zip(names), "product_category_name string")
     coverage = category_coverage(Lake(spark, lake_dir).table("category_names"), products)
     assert_rows(coverage, [("juguetes", "toys", 2), ("libros", "books", 0)])
+
+
+def test_carriage_returns_and_inch_marks_are_text(spark, exports):
+    records = ['\rr1,,,5" disk,,"x\r"', 'r2,,,,,"\r"\r']
+    (exports / "a.csv").write_bytes("\n".join([HEADER, *records, ""]).encode())
+    loaded = load_review_files(spark, exports).select(*COLUMNS[::3], COLUMNS[-1])
+    assert_rows(loaded, [("\rr1", '5" disk', "x\r"), ("r2", None, "\r")])
+
+
+def test_a_very_wide_record_is_set_aside_and_hidden_files_are_listed(spark, exports, lake_dir):
+    (exports / "a.csv").write_text(f"{HEADER}\n{',' * 300_000}\nr1,,,,,")
+    for name in ("_b.csv", ".c.csv"):
+        (exports / name).write_text(f"{HEADER}\nr2,,,,,")
+    (exports / "_SUCCESS").touch()
+    assert_rows(load_review_files(spark, exports, lake_dir).select("review_id"), [("r1",)])
+    lake = Lake(spark, lake_dir)
+    assert_rows(lake.read("quarantine/review_exports"), [("a.csv", "," * 300_000)])
+    assert_rows(lake.read("quarantine/hidden_review_exports"), [("_b.csv",), (".c.csv",)])
