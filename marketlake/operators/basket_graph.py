@@ -12,10 +12,12 @@ from marketlake.operators.frames import union_all
 from marketlake.operators.groups import Groups
 from marketlake.operators.itemsets import ITEMS_PER_BASKET
 from marketlake.operators.joins import spread_join
-from marketlake.workspace import materialize, run_together
+from marketlake.workspace import discard, materialize, run_together
 
 # Steps in one plan share a single shuffle of the links; longer plans take too long to optimise.
 _STEPS_PER_PLAN = 5
+# The size of Spark's bitmaps.
+_BITMAP_BITS = 32_768
 
 
 class BasketGraph:
@@ -59,9 +61,12 @@ class BasketGraph:
 
         even_share = 1 / max(strengths.count(), 1)
         ranks = strengths.select("item", F.lit(even_share).alias("rank"))
+        stored = ranks
         for step in range(steps):
             if step and step % _STEPS_PER_PLAN == 0:
                 ranks = materialize(ranks)
+                discard(stored)
+                stored = ranks
             given = spread_join(flows, ranks, "item").groupBy("partner")
             received = given.agg(F.sum(F.col("share") * F.col("rank")).alias("amount"))
             rank = (1 - damping) * even_share + damping * F.col("amount")
@@ -91,54 +96,44 @@ def _number_baskets(members: DataFrame) -> DataFrame:
 
 
 def _degrees_with_large_baskets(links: DataFrame, large: DataFrame) -> DataFrame:
-    """Count partners in three parts that do not overlap.
+    """Count an item's partners in large baskets, and then those it meets only in ordinary ones.
 
-    First come the other members of the item's largest basket, its home, which is just a size.
-    Then come those of its other large baskets who are not in its home, and last its partners from
-    ordinary baskets who were not met in a large one. Items that are in exactly the same large
-    baskets are twins, and the second part is worked out once for all twins.
+    A large basket's members are bitmaps, whose union over an item's baskets is counted but never
+    stored. Items that are in exactly the same large baskets are a family, and share that work.
     """
     twins = materialize(_twins(large))
-    families = twins.groupBy("family", "home").agg(F.count("*").alias("twins"))
-    places = large.select(F.col("item").alias("family"), "basket")
-    places = materialize(spread_join(places, families, "family"))
-    others = places.select("basket", F.col("family").alias("other"), "twins")
-    at_home = others.select(F.col("basket").alias("home"), "other")
-
-    away = places.where(F.col("basket") != F.col("home")).drop("twins")
-    met = spread_join(away, others, "basket").drop("basket").distinct()
-    met_away = materialize(met.join(at_home, ["home", "other"], "left_anti"))
-
-    partners = twins.select(F.col("item").alias("partner"), F.col("family").alias("other"))
-    placed = spread_join(spread_join(links, twins, "item"), partners, "partner")
-    met_again = union_all(
-        spread_join(placed, known, keys, "left_semi").select("item")
-        for known, keys in ((at_home, ["home", "other"]), (met_away, ["family", "other"]))
-    )
-
-    away_totals = met_away.groupBy("family").agg(F.sum("twins").alias("partners"))
+    members = spread_join(large, twins, "item")
+    bitmaps = members.groupBy("basket", "page").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    places = members.where(F.col("item") == F.col("family")).select("family", "basket")
+    pages = spread_join(places, bitmaps, "basket").groupBy("family", "page")
+    met = pages.agg(F.bitmap_or_agg("bitmap").alias("bitmap"))
+    totals = met.groupBy("family").agg((F.sum(F.bitmap_count("bitmap")) - 1).alias("partners"))
+
+    partners = twins.select(F.col("item").alias("partner"), "page", "bit")
+    of_twins = spread_join(links, twins.select("item", "family"), "item")
+    placed = spread_join(spread_join(of_twins, partners, "partner"), met, ["family", "page"])
+    byte = F.expr("CAST(conv(hex(substring(bitmap, INT(bit div 8) + 1, 1)), 16, 10) AS INT)")
+    met_again = F.getbit(byte, F.col("bit").cast("int") % 8)
     parts = [
-        twins.select("item", (F.col("home_size") - 1).alias("partners")),
-        spread_join(twins, away_totals, "family").select("item", "partners"),
+        spread_join(twins, totals, "family").select("item", "partners"),
         links.select("item", F.lit(1).alias("partners")),
-        met_again.select("item", F.lit(-1).alias("partners")),
+        placed.select("item", (-met_again).alias("partners")),
     ]
     return union_all(parts).groupBy("item").agg(F.sum("partners").alias("degree"))
 
 
 def _twins(large: DataFrame) -> DataFrame:
-    """Each item's ``home`` and its ``family``, the least item in the same large baskets.
+    """Each item's ``family``, the least item in the same large baskets, and its place in a bitmap.
 
     A set of baskets is known by a 128-bit digest, so a best seller's baskets are never gathered.
+    Items are placed by their largest basket, so that a basket's members fill few pages.
     """
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)]
     items = large.groupBy("item").agg(
         F.array(*halves).alias("baskets"), F.max(F.struct("size", "basket")).alias("largest")
     )
     families = items.groupBy("baskets").agg(F.min("item").alias("family"))
-    return spread_join(items, families, "baskets").select(
-        "item",
-        "family",
-        F.col("largest.basket").alias("home"),
-        F.col("largest.size").alias("home_size"),
+    in_order = spread_join(items, families, "baskets").orderBy("largest", "item")
+    return in_order.withColumn("place", F.monotonically_increasing_id()).selectExpr(
+        "item", "family", f"place div {_BITMAP_BITS} AS page", f"place % {_BITMAP_BITS} AS bit"
     )

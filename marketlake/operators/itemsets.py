@@ -2,11 +2,12 @@
 
 Sets grow one item at a time: two frequent sets that differ only in their last item, and meet in a
 basket, make a candidate. Only ordinary baskets are paired up outright, so there an item has a
-bounded number of partners.
+bounded number of partners, and their pairs are counted without ever being stored.
 
-Large baskets go through a prefix filter. A pair that is in ``n`` baskets is also in one that is
-not among the ``n - 1`` largest of either item. Those largest baskets therefore need not propose
-any pair; they are only searched for the pairs that other baskets propose.
+Large baskets are only searched for pairs that have been proposed. A frequent pair either meets in
+an ordinary basket, which proposes it, or in ``n`` large ones. Then it shares one that is not among
+the ``n - 1`` largest of either item, and another that is not among the ``n - 2`` largest, so it is
+found by pairing up the few items that two such baskets have in common.
 """
 
 from collections.abc import Iterator
@@ -20,6 +21,8 @@ from marketlake.operators.joins import spread_join
 from marketlake.workspace import materialize
 
 ITEMS_PER_BASKET = 256
+# An item in more large baskets than this is paired with their items, not its baskets together.
+BASKETS_PER_ITEM = 32
 
 
 def item_columns(size: int) -> list[str]:
@@ -28,12 +31,16 @@ def item_columns(size: int) -> list[str]:
 
 
 def frequent_itemsets(
-    members: DataFrame, min_baskets: int, max_size: int, items_per_basket: int = ITEMS_PER_BASKET
+    members: DataFrame,
+    min_baskets: int,
+    max_size: int,
+    items_per_basket: int = ITEMS_PER_BASKET,
+    baskets_per_item: int = BASKETS_PER_ITEM,
 ) -> Iterator[DataFrame]:
     """The sets in at least ``min_baskets`` baskets: one table per size, from 1 to ``max_size``.
 
     ``members`` holds distinct, non-null ``basket`` and ``item`` pairs. Each table has the columns
-    ``item_1`` to ``item_<size>``, and ``baskets``.
+    ``item_1`` to ``item_<size>``, and ``baskets``. The last two arguments change only the plan.
     """
     if min_baskets < 1:
         raise ValueError("min_baskets must be at least 1")
@@ -43,43 +50,65 @@ def frequent_itemsets(
         counts = occurrences.groupBy(*items).agg(F.count("*").alias("baskets"))
         frequent = counts.where(F.col("baskets") >= min_baskets)
         yield frequent
-        if size < max_size:
-            kept = materialize(spread_join(occurrences, frequent, items, "left_semi"))
-            occurrences = _extend(kept, size, min_baskets, items_per_basket)
-
-
-def _extend(occurrences: DataFrame, size: int, min_baskets: int, limit: int) -> DataFrame:
-    """Every occurrence of every set one item larger that can be frequent."""
+        if size == max_size:
+            return
+        kept = materialize(spread_join(occurrences, frequent, items, "left_semi"))
+        baskets = Groups.measure(kept, "basket", *items[:-1], limit=items_per_basket)
+        ordinary, large = baskets.split(kept) if min_baskets > 1 else (kept, None)
+        occurrences = _pair_up(ordinary, ordinary, size)
+        if large is not None:
+            found = _pairs_in_large_baskets(ordinary, large, size, min_baskets, baskets_per_item)
+            occurrences = occurrences.unionByName(found)
+
+
+def _pair_up(lesser: DataFrame, greater: DataFrame, size: int) -> DataFrame:
     *prefix, last, added = item_columns(size + 1)
-    baskets = Groups.measure(occurrences, "basket", *prefix, limit=limit)
-    ordinary, large = baskets.split(occurrences)
-    if large is None:
-        return _pair_up(ordinary, size)
-
-    aside = materialize(_largest_baskets(large, size, min_baskets - 1))
-    proposing = materialize(spread_join(large, aside, aside.columns, "left_anti"))
-    proposed = materialize(_pair_up(ordinary.unionByName(proposing), size))
-    candidates = proposed.select(*prefix, last, added).distinct()
-
-    def search(held: str, sought: str, among: DataFrame) -> DataFrame:
-        places = spread_join(candidates, aside.withColumnRenamed(last, held), [*prefix, held])
-        partners = among.withColumnRenamed(last, sought)
-        return spread_join(places, partners, ["basket", *prefix, sought], "left_semi")
-
-    return union_all([proposed, search(last, added, large), search(added, last, proposing)])
+    meeting = ["basket", *prefix]
+    partners = greater.select(*meeting, F.col(last).alias(added))
+    return lesser.select(*meeting, last).join(partners, meeting).where(F.col(last) < F.col(added))
 
 
-def _pair_up(occurrences: DataFrame, size: int) -> DataFrame:
+def _pairs_in_large_baskets(
+    ordinary: DataFrame, large: DataFrame, size: int, min_baskets: int, baskets_per_item: int
+) -> DataFrame:
+    """Every occurrence in a large basket of every set one item larger that can be frequent."""
     *prefix, last, added = item_columns(size + 1)
-    partners = occurrences.withColumnRenamed(last, added)
-    return occurrences.join(partners, ["basket", *prefix]).where(F.col(last) < F.col(added))
+    items = [*prefix, last]
+    reaches = materialize(large.groupBy(*items).agg(F.count("*").alias("reach")))
+    places = _largest_baskets(large, size, min_baskets - 1)
+
+    def by_reach(rows: DataFrame) -> DataFrame:
+        """Orders items by their number of large baskets, so that a pair's rarer one comes first."""
+        ranked = F.struct("reach", F.col(last).alias("item"))
+        return spread_join(rows, reaches, items).withColumn(last, ranked)
+
+    large = materialize(by_reach(spread_join(large, places, ["basket", *items], "left")))
+    able = large.where(F.col("reach") >= min_baskets)
+    is_rare = F.col("reach") <= baskets_per_item
+    proposing = able.where(F.col("place").isNull())
+    seconding = able.where(is_rare & F.coalesce(F.col("place") == min_baskets - 1, F.lit(True)))
+    shared = (
+        seconding.join(seconding.select(*items, F.col("basket").alias("other")), items)
+        .where(F.col("basket") < F.col("other"))
+        .withColumn("basket", F.struct("basket", "other"))
+    )
+    also_large = by_reach(ordinary)
+    sides = ((also_large, also_large), (shared, shared), (proposing, proposing.where(~is_rare)))
+    proposed = union_all(_pair_up(*side, size).drop("basket") for side in sides).distinct()
+
+    held = spread_join(proposed, large.select("basket", *items), items)
+    partners = large.select("basket", *prefix, F.col(last).alias(added))
+    pair = (F.col(last)["item"], F.col(added)["item"])
+    return spread_join(held, partners, partners.columns, "left_semi").select(
+        "basket", *prefix, F.least(*pair).alias(last), F.greatest(*pair).alias(added)
+    )
 
 
 def _largest_baskets(occurrences: DataFrame, size: int, count: int) -> DataFrame:
-    """Each set's occurrences in its ``count`` largest baskets."""
+    """Each set's occurrences in its ``count`` largest baskets, with their ``place`` from 1."""
     items = item_columns(size)
     basket = ["basket", *items[:-1]]
     sized = spread_join(occurrences, occurrences.groupBy(*basket).count(), basket)
     # Spark applies a limit on row_number in every task before the shuffle, so hot sets stay small.
     place = F.row_number().over(Window.partitionBy(*items).orderBy(F.desc("count"), "basket"))
-    return sized.withColumn("place", place).where(F.col("place") <= count).select("basket", *items)
+    return sized.withColumn("place", place).where(F.col("place") <= count).drop("count")

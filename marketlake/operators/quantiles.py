@@ -1,4 +1,4 @@
-"""Exact medians, quantile scores and most frequent values, for groups of any size."""
+"""Exact medians, quantiles, quantile scores and most frequent values, for groups of any size."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.groups import Groups
 from marketlake.operators.joins import spread_join
-from marketlake.operators.running import sum_of, with_preceding_in_blocks
+from marketlake.operators.running import sum_of, with_preceding, with_preceding_in_blocks
 from marketlake.workspace import materialize
 
 
@@ -53,6 +53,28 @@ def _middles(ranked: DataFrame, keys: Sequence[str], columns: Sequence[str]) ->
     return middle.groupBy(*keys).agg(*means)
 
 
+def quantiles(rows: DataFrame, groups: Groups, column: str, **levels: float) -> DataFrame:
+    """Per group, the ``count`` of the column's non-null values and their exact quantiles.
+
+    A quantile lies at position ``level * (count - 1)`` of the sorted values, interpolated linearly.
+    """
+    counts = rows.where(F.col(column).isNotNull()).groupBy(*groups.keys, column).count()
+    sizes = counts.groupBy(*groups.keys).agg(F.sum("count").alias("_size"))
+    ranked = with_preceding(counts, groups, [column], _below=sum_of("count"))
+
+    def quantile(level: float) -> Column:
+        position = level * (F.col("_size") - 1)
+        low, high = (
+            F.max(F.when(F.col("_below") <= rounded(position), F.col(column)))
+            for rounded in (F.floor, F.ceil)
+        )
+        return low + (high - low) * F.max(position % 1)
+
+    values = (quantile(level).alias(name) for name, level in levels.items())
+    sized = spread_join(ranked, sizes, groups.keys).groupBy(*groups.keys)
+    return sized.agg(F.sum("count").alias("count"), *values)
+
+
 def quantile_scores(rows: DataFrame, levels: int, **values: Column) -> DataFrame:
     """Add a score from 1 to ``levels`` for each non-null integer expression.
 

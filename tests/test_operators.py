@@ -18,9 +18,9 @@ from marketlake.operators.groups import Groups, spread_left_join
 from marketlake.operators.itemsets import frequent_itemsets
 from marketlake.operators.joins import not_in_rows, orphan_rows, spread_join
 from marketlake.operators.proximity import neighbourhoods
-from marketlake.operators.quantiles import medians, quantile_scores
+from marketlake.operators.quantiles import medians, quantile_scores, quantiles
 from marketlake.operators.running import max_of, min_of, sum_of, with_preceding
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, recorded_writes, rows_of
 
 
 @pytest.fixture
@@ -173,9 +173,12 @@ def _members(spark, baskets):
     return literal_rows(spark, rows, "basket string, item int")
 
 
-@pytest.mark.parametrize(("min_baskets", "items_per_basket"), [(3, 100), (3, 4), (1, 4)])
-def test_frequent_itemsets(spark, baskets, min_baskets, items_per_basket):
-    levels = frequent_itemsets(_members(spark, baskets), min_baskets, 4, items_per_basket)
+@pytest.mark.parametrize(
+    ("min_baskets", "items_per_basket", "baskets_per_item"), [(3, 100, 32), (3, 4, 3), (1, 4, 32)]
+)
+def test_frequent_itemsets(spark, baskets, min_baskets, items_per_basket, baskets_per_item):
+    members = _members(spark, baskets)
+    levels = frequent_itemsets(members, min_baskets, 4, items_per_basket, baskets_per_item)
     for size, level in enumerate(levels, start=1):
         subsets = (itertools.combinations(basket, size) for basket in baskets)
         counts = Counter(itertools.chain.from_iterable(subsets))
@@ -209,6 +212,40 @@ def test_giant_baskets_are_counted_without_their_billions_of_pairs(spark):
     assert_rows(by_degree.agg(F.count("*"), F.sum("rank")), [(69_999, 70_000, 1.0)])
 
 
+def test_overlapping_large_baskets_store_no_more_rows_than_they_have(spark, chance):
+    homes = [chance.sample(range(16), 6) for _ in range(1_000)]
+    baskets = [[item for item, own in enumerate(homes) if basket in own] for basket in range(16)]
+    with recorded_writes() as writes:
+        measures = BasketGraph(_members(spark, baskets)).measures(steps=1, damping=0.85)
+    partners = (set().union(*(baskets[basket] for basket in own)) for own in homes)
+    assert_rows(measures.select("item", "degree"), enumerate(len(met) - 1 for met in partners))
+    assert max(rows for _, rows in writes) <= 6_000
+
+
+def test_large_baskets_that_barely_overlap_propose_no_pairs(spark):
+    side = range(300)
+    lines = [[300 * row + column for column in side] for row in side]
+    lines += [[300 * row + column for row in side] for column in side]
+    lines += [[300 * row + (row + shift) % 300 for row in side] for shift in side]
+    with recorded_writes() as writes:
+        _, pairs = frequent_itemsets(_members(spark, [*lines, [0, 1], [0, 1]]), 3, max_size=2)
+    assert_rows(pairs, [(0, 1, 3)])
+    assert max(rows for _, rows in writes) <= 270_004
+
+
+@pytest.mark.usefixtures("small_groups")
+def test_quantiles_are_interpolated_in_groups_of_any_size(spark, chance):
+    sizes = {"two": 2, "few": 3, "many": 40}
+    values = {key: [float(chance.randrange(25)) for _ in range(n)] for key, n in sizes.items()}
+    rows = [(key, value) for key, some in values.items() for value in some] + [("none", None)]
+    rows = literal_rows(spark, rows, "key string, value double")
+    deciles = {key: statistics.quantiles(v, n=10, method="inclusive") for key, v in values.items()}
+    assert_rows(
+        quantiles(rows, Groups.measure(rows, "key"), "value", middle=0.5, high=0.9),
+        [(key, sizes[key], cuts[4], cuts[8]) for key, cuts in deciles.items()],
+    )
+
+
 def test_a_bloom_filter_never_accuses_a_known_key_and_rarely_misses(spark):
     keys = spark.range(60_000).select("id", F.md5(F.col("id").cast("string")).alias("key"))
     absent = BloomFilter.of(keys.where("id < 30000"), "key").certainly_absent(keys, "key")
