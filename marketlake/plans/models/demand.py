@@ -2,6 +2,7 @@
 
 The whole market has enough sales to show a trend and a weekly cycle; a single category often has
 not. So the market is fitted first, and each category is forecast as its recent share of that fit.
+Every day of the history counts: its weight fades with its age and with its distance from the fit.
 """
 
 import datetime as dt
@@ -12,10 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.calendar import utc_day
-from marketlake.operators.frames import total
 from marketlake.operators.joins import spread_join
 from marketlake.plans import entities
-from marketlake.plans.models.training import clamp
 from marketlake.sources import SourceLike, open_source
 from marketlake.workspace import materialize
 
@@ -23,21 +22,28 @@ from marketlake.workspace import materialize
 DEFAULT_FIRST_DAY = dt.date(2025, 12, 4)
 
 _WEEK = 7
-_HISTORY_DAYS = 52 * _WEEK
-_DAYS_TO_TRUST_A_TREND = 12 * _WEEK
-# Promotions and outages: days off the fit by more than this many typical deviations.
+_MARKET_HALF_LIFE = 26 * _WEEK
+# Weekday effects and the trend are shrunk, to about half with this many days of history.
+_DAYS_TO_HALF_TRUST_WEEKDAYS, _DAYS_TO_HALF_TRUST_A_TREND = _WEEK, 8 * _WEEK
+# Promotions and outages: a day counts half if it is this many typical deviations off the fit.
 _UNUSUAL_DEVIATIONS = 5
-# A day's weight halves in the time a category takes to sell this much, within the limits below.
+_REWEIGHTINGS = 4
+# A category's half-life is about the time it takes to sell this much, and tends to these limits.
 _SALES_PER_HALF_LIFE = 1_000
-_SHORTEST_HALF_LIFE, _LONGEST_HALF_LIFE = 4, 90
+_SHORTEST_HALF_LIFE, _LONGEST_HALF_LIFE = 3, 120
 
 
 @dataclass(frozen=True)
 class _Market:
-    """Expected sales of all categories by day, counted from the first forecast day."""
+    """Expected sales of all categories: on past ``days``, with how usual each was, and ahead.
 
-    usual_past: dict[int, float]
-    future: list[float]
+    Days are counted from the first forecast day.
+    """
+
+    days: np.ndarray
+    past: np.ndarray
+    usualness: np.ndarray
+    future: np.ndarray
 
 
 def category_demand_forecast(
@@ -65,44 +71,37 @@ def category_demand_forecast(
 
 
 def _fit_market(history: DataFrame, horizon: int) -> _Market:
-    """Fit a trend and weekday effects to the last year's daily totals, at most 364 numbers."""
-    recent = history.where(F.col("day") >= -_HISTORY_DAYS)
-    totals = dict(recent.groupBy("day").agg(F.sum("sales")).collect())
+    """Fit a trend and weekday effects to the daily totals, which are one number per date."""
+    totals = dict(history.groupBy("day").agg(F.sum("sales")).collect())
     days = np.arange(min(totals, default=-1), horizon)
     is_past = days < 0
     # On the square-root scale, counts vary about equally whatever their size.
-    roots = np.sqrt([totals.get(day, 0) for day in days])
-    terms = [days % _WEEK == weekday for weekday in range(_WEEK)]
-    if is_past.sum() < 2 * _WEEK:
-        terms = [np.ones_like(days)]
-    elif is_past.sum() >= _DAYS_TO_TRUST_A_TREND:
-        terms.append(days)
-    design = np.column_stack(terms).astype(float)
-
-    def fit(used: np.ndarray) -> np.ndarray:
-        return design @ np.linalg.lstsq(design[used], roots[used])[0]
-
-    deviations = np.abs(roots - fit(is_past))
-    typical = max(np.median(deviations[is_past]), 0.5)
-    is_usual = is_past & (deviations <= _UNUSUAL_DEVIATIONS * typical)
-    expected = np.maximum(fit(is_usual), 0) ** 2
-    usual_past = dict(zip(days[is_usual].tolist(), expected[is_usual].tolist()))
-    return _Market(usual_past, expected[~is_past].tolist())
+    roots = np.sqrt([totals.get(day, 0) for day in days[is_past]])
+    weekdays = (days % _WEEK == weekday for weekday in range(_WEEK))
+    design = np.column_stack([np.ones(len(days)), days, *weekdays])
+    shrinkage = [0, _DAYS_TO_HALF_TRUST_A_TREND**3 / 12]
+    shrinkage += [_DAYS_TO_HALF_TRUST_WEEKDAYS / _WEEK] * _WEEK
+
+    recency, usualness = 2.0 ** (days[is_past] / _MARKET_HALF_LIFE), np.ones(len(roots))
+    for _ in range(_REWEIGHTINGS):
+        weighted = design[is_past].T * recency * usualness
+        normal = weighted @ design[is_past] + np.diag(shrinkage)
+        fit = design @ np.linalg.solve(normal, weighted @ roots)
+        deviations = np.abs(roots - fit[is_past])
+        typical = np.quantile(deviations, 0.5, weights=recency, method="inverted_cdf")
+        usualness = 1 / (1 + (deviations / (_UNUSUAL_DEVIATIONS * np.hypot(typical, 0.3))) ** 6)
+    expected = np.maximum(fit, 0) ** 2
+    return _Market(days[is_past].astype(np.int32), expected[is_past], usualness, expected[~is_past])
 
 
 def _shares(history: DataFrame, market: _Market) -> DataFrame:
-    """Each category's ``share`` of the market fit on usual days, recent ones weighing most."""
-    is_recent = F.col("day") >= min(market.usual_past)
-    daily_rate = total("sales", is_recent) / len(market.usual_past)
-    unbounded = F.try_divide(F.lit(_SALES_PER_HALF_LIFE), daily_rate)
-    half_life = clamp(unbounded, _SHORTEST_HALF_LIFE, _LONGEST_HALF_LIFE)
+    """Each category's ``share`` of the market fit, recent and usual days weighing most."""
+    pace = F.sum("sales") / len(market.days) / _SALES_PER_HALF_LIFE
+    half_life = _SHORTEST_HALF_LIFE + 1 / (pace + 1 / _LONGEST_HALF_LIFE)
     categories = history.groupBy("category").agg(half_life.alias("half_life"))
-    usual_days = F.arrays_zip(
-        F.lit(np.array(list(market.usual_past), np.int32)),
-        F.lit(np.array(list(market.usual_past.values()))),
-    )
-    calendar = categories.select("*", F.inline(usual_days).alias("day", "market"))
-    weight = F.pow(2, F.col("day") / F.col("half_life"))
+    days = F.arrays_zip(F.lit(market.days), F.lit(market.past), F.lit(market.usualness))
+    calendar = categories.select("*", F.inline(days).alias("day", "market", "usualness"))
+    weight = F.col("usualness") * F.pow(2, F.col("day") / F.col("half_life"))
     share = F.try_divide(F.sum(weight * F.col("sales")), F.sum(weight * F.col("market")))
     observed = calendar.join(history, ["category", "day"], "left")
     return observed.groupBy("category").agg(F.zeroifnull(share).alias("share"))

@@ -1,9 +1,9 @@
-"""Product offers for each known buyer.
+"""Product offers for each known buyer, from whole purchase histories and without pairing them.
 
-A product's score for a person is its share of all buyers, plus a bonus from every product that
-the person bought and whose buyers tend to buy it too. The best offers are found exactly without
-scoring every product for everyone: one without a bonus can only be among them if it is among the
-most popular that the person does not own.
+Three things speak for a product: its share of all purchases; its share of its category, once for
+every product of that category that the person owns; and a bonus from each owned product that it is
+often ordered with. The best offers are found exactly without scoring every product for everyone:
+one without a bonus must be among the most popular, overall or in one of the person's categories.
 """
 
 import datetime as dt
@@ -12,26 +12,25 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.calendar import utc_day
-from marketlake.operators.frames import present
-from marketlake.operators.groups import Groups
-from marketlake.operators.itemsets import frequent_itemsets
+from marketlake.operators.frames import present, union_all
 from marketlake.operators.joins import spread_join
-from marketlake.operators.running import sum_of, with_preceding, with_preceding_in_blocks
+from marketlake.operators.running import sum_of, with_preceding_in_blocks
 from marketlake.plans import entities
 from marketlake.sources import Source, SourceLike, open_source
 from marketlake.workspace import materialize, run_together
 
 DEFAULT_TRAIN_BEFORE = dt.date(2025, 10, 1)
 
-# A rule's confidence is (shared buyers - 1) / (buyers + _PRIOR_BUYERS): one shared buyer is
-# chance, and a product with few buyers proves little.
-_PRIOR_BUYERS = 20
+# Everybody's taste counts for as much as this many products of the person's own.
+_PRIOR_PRODUCTS = 10
+# A product that is in few orders proves little, so it is taken to be in this many more.
+_PRIOR_ORDERS = 10
 _MIN_CONFIDENCE = 0.01
 _BONUS_WEIGHT = 0.3
-# A wholesale buyer ends up owning nearly everything, which relates nothing. A long history is
-# therefore read as consecutive spells of this many products, each as if it were one buyer.
-_PRODUCTS_PER_SPELL = 32
 _PLACES_PER_ROW = 1_024
+_POINTS = 10**9
+# A shelf is a list of products by popularity: one per category, and this one of all products.
+_ALL_PRODUCTS = "all"
 
 
 def product_recommendations(
@@ -41,16 +40,16 @@ def product_recommendations(
     offers: int = 10,
 ) -> DataFrame:
     """The best products that each person has not bought, from purchases before ``train_before``."""
-    owned = materialize(_purchases(open_source(spark, source), train_before))
-    persons = owned.groupBy("person").agg(F.count("*").alias("products"))
-    popularity, rules, (all_buyers, most_owned) = run_together(
+    tables = open_source(spark, source)
+    purchases = materialize(_purchases(tables, train_before))
+    owned = purchases.select("person", "product").distinct()
+    shelves, rules = run_together(
         spark,
-        lambda: materialize(_popularity(owned)),
-        lambda: materialize(_rules(owned)),
-        persons.agg(F.count("*"), F.zeroifnull(F.max("products"))).first,
+        lambda: materialize(_shelves(owned, entities.product_categories(tables))),
+        lambda: materialize(_rules(purchases.select("order_id", "product"))),
     )
-    leaders = popularity.where(F.col("place") < most_owned + offers)
-    popular = spread_join(_first_places(persons, offers), leaders, "place")
+    tastes = materialize(spread_join(owned, shelves, "product").groupBy("person", "shelf").count())
+    popular = spread_join(_first_places(tastes, offers), shelves, ["shelf", "place"])
     suggested = spread_join(owned.withColumnRenamed("product", "bought"), rules, "bought")
     # An owned product has no bonus at all, which marks it for removal.
     mentions = (
@@ -61,54 +60,72 @@ def product_recommendations(
     totals = mentions.groupBy("person", "product").agg(
         F.sum("bonus").alias("bonus"), F.every(present("bonus")).alias("is_new")
     )
-    candidates = spread_join(totals.where("is_new"), popularity, "product")
-    score = F.col("bonus") + _points(F.col("buyers") / max(all_buyers, 1))
-    best_first = Window.partitionBy("person").orderBy(score.desc(), "place")
-    ranked = candidates.select("person", F.row_number().over(best_first).alias("rank"), "product")
-    best = ranked.where(F.col("rank") <= offers)
+    is_overall = F.col("shelf") == _ALL_PRODUCTS
+    overall = shelves.where(is_overall).select("product", "place", F.col("share").alias("overall"))
+    products = overall.join(shelves.where(~is_overall).drop("place"), "product", "left")
+    candidates = spread_join(totals.where("is_new"), products, "product")
+    taste = F.zeroifnull(F.col("count") * F.col("share"))
+    score = F.col("bonus") + _points(_PRIOR_PRODUCTS * F.col("overall") + taste)
+    rank = F.row_number().over(Window.partitionBy("person").orderBy(score.desc(), "place"))
+    scored = spread_join(candidates, tastes, ["person", "shelf"], "left")
+    best = scored.select("person", rank.alias("rank"), "product").where(F.col("rank") <= offers)
     return best.toDF("customer_unique_id", "offer_rank", "product_id")
 
 
 def _points(chance: Column) -> Column:
     """Whole points add up the same in any order, so ties always break the same way."""
-    return (chance * 1e9).cast("long")
+    return (chance * _POINTS).cast("long")
 
 
 def _purchases(source: Source, before: dt.date) -> DataFrame:
     early = entities.orders(source).where(utc_day("purchase_at") < before)
     buyers = spread_join(early, entities.persons(source), "customer_id")
-    lines = spread_join(source.table("raw_items").where(present("product_id")), buyers, "order_id")
-    first = lines.groupBy("customer_unique_id", "product_id").agg(F.min("purchase_at"))
-    return first.toDF("person", "product", "since")
+    lines = spread_join(entities.baskets(source), buyers, "order_id")
+    return lines.selectExpr("order_id", "customer_unique_id AS person", "product_id AS product")
 
 
-def _popularity(owned: DataFrame) -> DataFrame:
-    """Each product's ``buyers`` and its ``place`` by them, from 0."""
+def _shelves(owned: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each product's ``share`` of the buyers of each ``shelf`` it is on, and ``place``, from 0."""
     counts = owned.groupBy("product").agg(F.count("*").alias("buyers"))
+    names = F.array(F.lit(_ALL_PRODUCTS), F.concat(F.lit("category "), "category"))
+    named = materialize(counts.join(categories.toDF("product", "category"), "product", "left"))
+    shelved = named.select("product", "buyers", F.explode(F.array_compact(names)).alias("shelf"))
+    sizes = shelved.groupBy("shelf").agg(F.sum("buyers").alias("all_buyers"))
     order = [F.desc("buyers"), "product"]
-    return with_preceding_in_blocks(counts, [], order, place=sum_of(F.lit(1)))
-
-
-def _rules(owned: DataFrame) -> DataFrame:
-    """The ``bonus`` that having ``bought`` one product gives to another ``product``."""
-    persons = Groups.measure(owned, "person")
-    numbered = with_preceding(owned, persons, ["since", "product"], earlier=sum_of(F.lit(1)))
-    spell = F.struct("person", F.expr(f"earlier div {_PRODUCTS_PER_SPELL}").alias("spell"))
-    members = materialize(numbered.select(spell.alias("basket"), F.col("product").alias("item")))
-    singles, pairs = frequent_itemsets(members, min_baskets=2, max_size=2)
-    both_ways = "stack(2, item_1, item_2, item_2, item_1) AS (bought, product)"
-    directed = pairs.selectExpr(both_ways, "baskets")
-    confidence = (F.col("baskets") - 1) / (F.col("buyers") + _PRIOR_BUYERS)
-    rules = spread_join(directed, singles.toDF("bought", "buyers"), "bought")
-    bonus = _points(_BONUS_WEIGHT * confidence).alias("bonus")
-    return rules.where(confidence >= _MIN_CONFIDENCE).select("bought", "product", bonus)
-
-
-def _first_places(persons: DataFrame, offers: int) -> DataFrame:
-    """For each person, enough places to fill the offers even if they own the first ones."""
-    last = F.col("products") + offers - 1
+    placed = with_preceding_in_blocks(shelved, ["shelf"], order, place=sum_of(F.lit(1)))
+    share = (F.col("buyers") / F.col("all_buyers")).alias("share")
+    return spread_join(placed, sizes, "shelf").select("product", "shelf", "place", share)
+
+
+def _rules(members: DataFrame) -> DataFrame:
+    """The ``bonus`` that having ``bought`` one product gives to another ``product``.
+
+    An order shares one vote out among the partners of each of its products, so a wholesale order
+    says little about any pair. A rule's confidence is its votes, less the largest, which may be
+    chance, per order of the bought product. Orders whose share is below the least confidence cannot
+    make a rule alone, so they are not paired up; they only add to the pairs of the others.
+    """
+    sizes = members.groupBy("order_id").count().where(F.col("count") > 1)
+    vote = _points(1 / (F.col("count") - 1)).alias("vote")
+    voters = spread_join(members, sizes.select("order_id", vote), "order_id")
+    voters = voters.withColumnRenamed("product", "bought")
+    is_small, pair = F.col("vote") >= _MIN_CONFIDENCE * _POINTS, ["bought", "product"]
+    paired = voters.where(is_small).join(members, "order_id").where("bought <> product")
+    sought = spread_join(paired.select(*pair).distinct(), voters.where(~is_small), "bought")
+    seconded = spread_join(sought, members, members.columns, "left_semi")
+    votes = union_all([paired, seconded]).groupBy(*pair)
+    counted = votes.agg(((F.sum("vote") - F.max("vote")) / _POINTS).alias("votes"))
+    orders = members.groupBy(F.col("product").alias("bought")).count()
+    confidence = F.col("votes") / (F.col("count") + _PRIOR_ORDERS)
+    rules = spread_join(counted, orders, "bought").where(confidence >= _MIN_CONFIDENCE)
+    return rules.select(*pair, _points(_BONUS_WEIGHT * confidence).alias("bonus"))
+
+
+def _first_places(tastes: DataFrame, offers: int) -> DataFrame:
+    """For each person and shelf, enough places to fill the offers even if they own the first."""
+    last = F.col("count") + offers - 1
     # In two steps, so that a wholesale buyer's long list is neither one array nor one task's work.
     starts = F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_ROW)))
-    runs = persons.withColumn("start", starts).repartition("person", "start")
+    runs = tastes.withColumn("start", starts).repartition("person", "start")
     places = F.sequence("start", F.least(last, F.col("start") + _PLACES_PER_ROW - 1))
-    return runs.select("person", F.explode(places).alias("place"))
+    return runs.select("person", "shelf", F.explode(places).alias("place"))

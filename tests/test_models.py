@@ -3,6 +3,7 @@
 The review texts here are made up for the tests.
 """
 
+import datetime as dt
 import math
 import statistics
 from collections import Counter, defaultdict
@@ -11,6 +12,7 @@ import numpy as np
 import pytest
 
 from marketlake import schemas
+from marketlake.plans.models.delivery import delivery_promise_model
 from marketlake.plans.models.demand import category_demand_forecast
 from marketlake.plans.models.hubs import delivery_hub_clusters
 from marketlake.plans.models.recommendations import product_recommendations
@@ -23,6 +25,7 @@ HELD_OUT = "right({}, 1) IN ('0', '1', '2')"
 MODELS = (
     category_demand_forecast,
     delivery_hub_clusters,
+    delivery_promise_model,
     low_review_risk_model,
     product_recommendations,
     product_weight_imputation,
@@ -55,6 +58,40 @@ def test_the_forecast_beats_repeating_the_last_week(any_source, output_of):
         assert error < sum((sales[c, day] - sales[c, day % 7 - 7]) ** 2 for c, day in forecast)
 
 
+def test_sales_of_over_a_year_ago_count_in_the_forecast(spark, tmp_path):
+    days = [dt.date(2025, 12, 4) - dt.timedelta(days=age) for age in range(1, 500)]
+    orders = [(str(day), None, None, f"{day} 12:00:00") for day in days]
+    toys = [("p", "toys")]
+
+    def forecast(sales_long_ago: int) -> float:
+        sold = days[:400] * 3 + days[400:] * sales_long_ago
+        lines = [line(str(day), "p") for day in sold]
+        source = make_source(tmp_path, raw_products=toys, raw_orders=orders, raw_items=lines)
+        return category_demand_forecast(spark, source).groupBy().sum("forecast_sales").first()[0]
+
+    assert forecast(2) > forecast(3) == pytest.approx(3 * 28)
+
+
+def test_promises_are_kept_with_less_slack_than_one_figure_for_all(any_source, output_of):
+    sql = """SELECT order_id, if(days >= 0, days, NULL), purchase_at >= '2025-07-01'
+             FROM (SELECT order_id, purchase_at,
+                          (min(epoch_us(delivered_at)) - epoch_us(purchase_at)) / 86400e6 AS days
+                   FROM each_order LEFT JOIN shipments USING (order_id)
+                   WHERE purchase_at IS NOT NULL GROUP BY 1, 2)"""
+    orders = exact(any_source, sql)
+    rows = output_of(delivery_promise_model)
+    assert Counter(row[:2] for row in rows) == Counter(order[:2] for order in orders if order[2])
+    assert all(0 < row[2] < math.inf for row in rows)
+    if len(training := [days for _, days, later in orders if days and not later]) >= 2_000:
+        actual, promised = np.array([row[1:] for row in rows if row[1] is not None]).T
+        costs = [
+            np.maximum(9 * (actual - promise), promise - actual).mean()
+            for promise in (promised, np.quantile(training, 0.9))
+        ]
+        assert 0.86 <= np.mean(actual <= promised) <= 0.94
+        assert costs[0] <= 0.85 * costs[1]
+
+
 def test_scores_from_text_beat_the_mean_score(any_source, output_of):
     sql = f"""SELECT review_id, order_id,
                      if(review_score SIMILAR TO ' *[1-5] *', review_score, NULL)::INT AS score,
@@ -118,6 +155,35 @@ def test_a_product_without_a_weight_gets_a_provisional_status(spark, tmp_path):
     assert_rows(provisional_reorder_status(spark, source), [("unweighed", 4.0, 3, 0.75, "URGENTE")])
 
 
+def test_a_provisional_status_follows_the_weight_that_freight_suggests(spark, tmp_path):
+    freights = {f"weighed {grams}g": grams for grams in range(2, 60)} | {"light": 3, "heavy": 50}
+    products = [(p, "toys", str(f) if "weighed" in p else None) for p, f in freights.items()]
+    lines = [("o1", "1", product, "s", "10", str(freight)) for product, freight in freights.items()]
+    source = make_source(tmp_path, raw_products=products, raw_items=lines * 2)
+    heavy, light = rows_of(provisional_reorder_status(spark, source))
+    assert (light[1], heavy[1]) == pytest.approx((3, 50), rel=0.25)
+    assert (light[-1], heavy[-1]) == ("URGENTE", "ESTABLE")
+
+
+def test_the_first_purchase_of_a_long_history_still_counts(spark, tmp_path):
+    baskets = {
+        "regular": [["lamp"], *([f"trinket {number}"] for number in range(60))],
+        **{f"reader {number}": [["lamp", "bulb"]] for number in range(20)},
+        **{f"other {number}": [["best seller"]] for number in range(21)},
+        "wholesaler": [["lamp", "bulb", "best seller", *map(str, range(300))]],
+    }
+    orders = [(f"{who} {n}", who, own) for who in baskets for n, own in enumerate(baskets[who])]
+    source = make_source(
+        tmp_path,
+        raw_customers=[(person, person) for person in baskets],
+        raw_orders=[(order, person, None, "2025-01-01 00:00:00") for order, person, _ in orders],
+        raw_items=[line(order, product) for order, _, products in orders for product in products],
+    )
+    offers = product_recommendations(spark, source).where("customer_unique_id = 'regular'")
+    first_two = offers.where("offer_rank <= 2").select("offer_rank", "product_id")
+    assert_rows(first_two, [(1, "bulb"), (2, "best seller")])
+
+
 def test_recommendations_beat_the_best_sellers(any_source, output_of):
     sql = """SELECT DISTINCT customer_unique_id, product_id, purchase_at < '2025-10-01'
              FROM basket_members
@@ -220,12 +286,13 @@ _ALL_LOW = "translate(review_score, '345', '111')"
 # Per job: the table that holds what it predicts, and how that is changed.
 _UNSEEN_CHANGES = {
     category_demand_forecast: ("raw_items", _from("2025-12-04", "NULL", "price")),
+    delivery_promise_model: ("shipments", _from("2025-07-01", "shipped_at", "delivered_at")),
     product_recommendations: ("raw_items", _from("2025-10-01", "'x'", "product_id")),
     low_review_risk_model: ("raw_reviews", _from("2025-07-01", _ALL_LOW, "review_score")),
     review_text_score_model: ("raw_reviews", _held_out("review_id", "'1'", "review_score")),
     product_weight_imputation: ("raw_products", _held_out("product_id", "'9'", "product_weight_g")),
 }
-_TRUE_VALUES = ("actual_sales", "is_low", "score", "weight_g")
+_TRUE_VALUES = ("actual_days", "actual_sales", "is_low", "score", "weight_g")
 
 
 @pytest.mark.parametrize("job", _UNSEEN_CHANGES)
