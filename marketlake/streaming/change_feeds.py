@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.calendar import utc_day, utc_month
+from marketlake.operators.joins import spread_join
 from marketlake.plans.ingest.replicas import merge_changes, open_replica
 from marketlake.plans.silver.views import SILVER_PRODUCTS
 from marketlake.schemas import PRODUCT_FEED, TABLES
 from marketlake.sources import Lake, SourceLike, open_source
 from marketlake.streaming.runner import run_stream
+from marketlake.workspace import cached
 
 ARCHIVE_TABLE = "raw/product_change_archive"
 
@@ -28,17 +30,10 @@ def product_replica_stream(
     """
     tables, lake = open_source(spark, source), Lake(spark, target)
     replica = open_replica(lake, PRODUCT_FEED, tables)
-
-    def refresh_view() -> None:
-        if schema:
-            SILVER_PRODUCTS.publish(lake, schema)
-
-    def merge(batch: DataFrame, _: int) -> None:
-        merge_changes(replica, batch)
-        refresh_view()
-
-    refresh_view()
-    writer = tables.stream(PRODUCT_FEED.name).writeStream.foreachBatch(merge)
+    if schema:
+        SILVER_PRODUCTS.publish(lake, schema)
+    changes = tables.stream(PRODUCT_FEED.name)
+    writer = changes.writeStream.foreachBatch(lambda batch, _: merge_changes(replica, batch))
     run_stream(lake, "product_replica", writer, every)
     return replica.read()
 
@@ -49,7 +44,8 @@ def change_log_archive_stream(
     """Archive each product change exactly once, however often and late it is delivered.
 
     The archive is its own memory: streaming state would be a second copy of all of it. A change
-    keeps its commit time when it is redelivered, so a batch is compared only with its own days.
+    keeps its commit time when it is redelivered, so only the batch's own days are read, and of
+    those only the rows with one of its log positions are compared.
     """
     tables, lake = open_source(spark, source), Lake(spark, target)
     changes = tables.stream(PRODUCT_FEED.name).select(
@@ -61,9 +57,10 @@ def change_log_archive_stream(
     archive.create_if_missing(changes.schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        new = _not_yet_archived(batch, archive.read()).hint("rebalance", "change_month")
-        in_day_order = new.sortWithinPartitions("change_month", "change_day")
-        archive.append(in_day_order, batch_id, partition_by="change_month")
+        with cached(batch):
+            new = _not_yet_archived(batch, archive.read()).hint("rebalance", "change_month")
+            in_day_order = new.sortWithinPartitions("change_month", "change_day")
+            archive.append(in_day_order, batch_id, partition_by="change_month")
 
     run_stream(lake, "product_change_archive", changes.writeStream.foreachBatch(store), every)
     return archive.read().drop("change_month")
@@ -73,8 +70,9 @@ def _not_yet_archived(batch: DataFrame, archive: DataFrame) -> DataFrame:
     # At most one value per calendar day is collected.
     months, days = batch.agg(F.collect_set("change_month"), F.collect_set("change_day")).first()
     same_days = archive.where(F.col("change_month").isin(months) & F.col("change_day").isin(days))
+    same_positions = spread_join(same_days, batch.select("seq").distinct(), "seq", "left_semi")
     # Grouping, unlike an anti-join, merges the copies of a much-repeated change before the shuffle.
-    archived = same_days.withColumn("is_new", F.lit(False))
-    both = batch.withColumn("is_new", F.lit(True)).union(archived)
+    archived = same_positions.withColumn("is_new", F.lit(False))
+    both = batch.withColumn("is_new", F.lit(True)).unionByName(archived)
     distinct = both.groupBy(*batch.columns).agg(F.every("is_new").alias("is_new"))
     return distinct.where("is_new").drop("is_new")

@@ -1,18 +1,27 @@
-"""Live quality monitors.
+"""Live monitors of quality and fulfilment.
 
 Each is a streaming aggregate whose changed rows are upserted into a stored table. The rows carry
 whole totals rather than increments, so replaying a batch does no harm.
 """
 
+import datetime as dt
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.calendar import as_utc
 from marketlake.operators.changes import DELETE, OP, UPDATE
 from marketlake.operators.frames import present, thin_out_copies
-from marketlake.plans.silver.views import CANCELED, SILVER_ORDERS, SILVER_REVIEWS
+from marketlake.plans.silver.views import CANCELED, SILVER_ORDERS, SILVER_REVIEWS, TYPED_ITEMS
 from marketlake.sources import Lake, SourceLike, open_source
 from marketlake.streaming.runner import run_stream
 
+# Keeps calls that name no run time repeatable. The command line passes the current time.
+DEFAULT_RUN_AT = dt.datetime(2026, 1, 1, tzinfo=dt.UTC)
+
+_MILESTONES = ("purchase_at", "ship_by", "shipped_at", "delivered_at")
+
 
 def _keep_current(
     lake: Lake, name: str, key: str, changes: DataFrame, every: str | None
@@ -68,3 +77,39 @@ def order_volume_stream(
         F.lit(UPDATE).alias(OP),
     )
     return _keep_current(Lake(spark, target), "order_volume", "window_start", changes, every)
+
+
+def order_fulfilment_stream(
+    spark: SparkSession,
+    source: SourceLike,
+    target: str | None = None,
+    every: str | None = None,
+    run_at: dt.datetime = DEFAULT_RUN_AT,
+) -> DataFrame:
+    """Keep ``monitors/order_fulfilment``: each order's first purchase, deadline and parcel times.
+
+    Returns it with each order's ``fulfilment_state`` at ``run_at``. The state is not stored,
+    because an order becomes overdue without any row arriving.
+    """
+    tables = open_source(spark, source)
+    streams = (
+        SILVER_ORDERS.over(tables.stream("raw_orders")),
+        TYPED_ITEMS.over(tables.stream("raw_items")),
+        tables.stream("shipments"),
+    )
+    arrivals = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+    orders = arrivals.where(present("order_id")).groupBy("order_id")
+    changes = orders.agg(
+        *(F.min(name).alias(name) for name in _MILESTONES),
+        F.some(F.col("order_status").eqNullSafe(CANCELED)).alias("is_canceled"),
+        F.lit(UPDATE).alias(OP),
+    )
+    stored = _keep_current(Lake(spark, target), "order_fulfilment", "order_id", changes, every)
+    state = (
+        F.when(present("delivered_at"), "DELIVERED")
+        .when(present("shipped_at"), "IN_TRANSIT")
+        .when(F.col("is_canceled"), "CANCELED")
+        .when(F.col("ship_by") < as_utc(run_at), "OVERDUE")
+        .otherwise("WAITING")
+    )
+    return stored.select("order_id", *_MILESTONES, state.alias("fulfilment_state"))

@@ -1,5 +1,6 @@
 """Starting a stream and waiting for it."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -9,6 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from marketlake.sources import Lake
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_LEAST_CLUSTER_PARTITIONS = 200
+_STARTING = threading.Lock()
 
 # State is never evicted, so it belongs on disk, and each batch uploads only what it changed.
 STATE_DEFAULTS = {
@@ -21,13 +24,13 @@ STATE_DEFAULTS = {
 
 
 def _sizing(spark: SparkSession) -> dict[str, str]:
-    """As many state partitions and file-listing tasks as cores, on a cluster of a fixed size."""
-    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
-        return {}
-    cores = str(spark.sparkContext.defaultParallelism)
+    """The number of state partitions is fixed for good, so on a cluster it leaves room to grow."""
+    context = spark.sparkContext
+    cores, is_local = context.defaultParallelism, context.master.partition("[")[0] == "local"
+    tasks = str(cores if is_local else max(_LEAST_CLUSTER_PARTITIONS, 4 * cores))
     return {
-        "spark.sql.shuffle.partitions": cores,
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.shuffle.partitions": tasks,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
     }
 
 
@@ -47,9 +50,10 @@ def _defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
 def run_stream(lake: Lake, name: str, writer: DataStreamWriter, every: str | None = None) -> None:
     """Run a stream from ``checkpoints/<name>`` until it has caught up, or ``every`` so often."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _defaulting(lake.spark, STATE_DEFAULTS | _sizing(lake.spark)):
+    # A stream copies the session's settings as it starts, so other jobs need not live with them.
+    with _STARTING, _defaulting(lake.spark, STATE_DEFAULTS | _sizing(lake.spark)):
         query = writer.trigger(**trigger).start(checkpointLocation=lake.path(f"checkpoints/{name}"))
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -1,23 +1,25 @@
-"""Joining the order, item and payment streams into validated sales."""
+"""Joining the order, item and payment streams into validated sales.
+
+A streaming join keeps each order in one fixed partition of its state, however large it grows. So
+the parts of a sale are kept in a table instead, and each batch is joined to it by batch joins,
+where adaptive execution splits whichever orders are hot at the time.
+"""
 
 import functools
-import json
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.filesystem import Location
 from marketlake.operators.frames import present, union_all
-from marketlake.operators.groups import group_limit
+from marketlake.operators.joins import spread_join
 from marketlake.plans.silver.sales import SALE_COLUMNS, SALE_PARTS
-from marketlake.sources import Lake, Source, SourceLike, open_source
+from marketlake.plans.silver.views import Typed, View
+from marketlake.sources import Lake, SourceLike, open_source
 from marketlake.streaming.runner import run_stream
+from marketlake.workspace import discard, materialize
 
-SALES_FOLDER = "silver/validated_sales"
-
-_LANES = 64
-_MOST_SALTED_ORDERS = 100
+SALES_TABLE = "silver/validated_sales"
+PARTS_TABLE = "silver/sale_parts"
 
 
 def validated_sales_stream(
@@ -25,50 +27,45 @@ def validated_sales_stream(
 ) -> DataFrame:
     """Append each sale to ``silver/validated_sales`` once its order, item and payment are all in.
 
-    Rows are filtered and typed before the joins, so only those that can make a sale enter the
-    state, and a batch costs lookups for its own rows rather than a scan of the past.
+    Only rows that can make a sale are kept, typed, in ``silver/sale_parts``. A batch reads that
+    table once, and joins just the earlier parts of its own orders.
     """
     tables, lake = open_source(spark, source), Lake(spark, target)
-    hot_orders = _hot_orders(tables, Location(spark, lake.path("checkpoints/hot_orders.json")))
-    parts = (
-        _in_lanes(part.over(tables.stream(part.table)), part.table, hot_orders)
+    typed = (
+        part.over(tables.stream(part.table)).withColumn("part", F.lit(part.name))
         for part in SALE_PARTS
     )
-    joined = functools.reduce(lambda left, right: left.join(right, ["order_id", "lane"]), parts)
-    sales = joined.select(*SALE_COLUMNS)
-    writer = sales.writeStream.format("parquet").option("path", lake.path(SALES_FOLDER))
-    run_stream(lake, "validated_sales", writer, every)
-    return spark.read.schema(sales.schema).parquet(lake.path(SALES_FOLDER))
+    together = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), typed)
+    arrivals = together.where(present("order_id"))
+    sales, parts = lake.stored(SALES_TABLE), lake.stored(PARTS_TABLE)
+    sales.create_if_missing(arrivals.select(*SALE_COLUMNS).schema)
+    parts.create_if_missing(arrivals.schema)
 
+    def store(batch: DataFrame, batch_id: int) -> None:
+        staged = parts.stage(batch)
+        new = parts.scan(staged)
+        orders = new.select("order_id").distinct()
+        earlier = materialize(spread_join(parts.read(), orders, "order_id", "left_semi"))
+        # Sales go first, so a replayed batch never finds its own rows among the earlier ones.
+        sales.append(completed_sales(earlier, new), batch_id)
+        parts.append(staged, batch_id)
+        discard(earlier)
 
-def _hot_orders(source: Source, memo: Location) -> dict[str, str]:
-    """The order ids with too many rows for one task, each with the table that has most of them.
+    run_stream(lake, "validated_sales", arrivals.writeStream.foreachBatch(store), every)
+    return sales.read()
 
-    A stream's joins cannot be split while they run. The ids are measured before the first batch
-    and then kept, because salting another id later would hide its earlier rows.
-    """
-    if not memo.exists():
-        rows = union_all(
-            source.table(part.table).select("order_id", F.lit(part.table).alias("table"))
-            for part in SALE_PARTS
-        )
-        sizes = rows.where(present("order_id")).groupBy("order_id", "table").count()
-        oversized = sizes.where(F.col("count") > group_limit(source.spark))
-        largest = oversized.orderBy(F.desc("count")).take(_MOST_SALTED_ORDERS)
-        memo.create_text(json.dumps({row.order_id: row.table for row in reversed(largest)}))
-    return json.loads(memo.read_text())
 
+def completed_sales(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The sales that have a new part. Each is found once, under the first of its new parts."""
 
-def _in_lanes(rows: DataFrame, table: str, hot_orders: Mapping[str, str]) -> DataFrame:
-    """Add a salt: a hot order's many rows take one ``lane`` each, and their partners every lane."""
-    order_id = F.col("order_id")
-    hot_here = [order for order, hot_table in hot_orders.items() if hot_table == table]
-    # The same on a replay, and different for equal rows from different files.
-    own_lane = F.pmod(F.hash(F.input_file_name(), *rows.columns), F.lit(_LANES))
-    lanes = (
-        F.when(order_id.isin(hot_here), F.array(own_lane))
-        .when(order_id.isin(list(hot_orders)), F.sequence(F.lit(0), F.lit(_LANES - 1)))
-        .otherwise(F.array(F.lit(0)))
-    )
-    # Spark infers another nullability in a batch without rows, and would then refuse its own state.
-    return rows.withColumn("lane", F.explode(lanes)).fillna({"lane": 0})
+    def rows_of(part: View, rows: DataFrame) -> DataFrame:
+        names = (column.name if isinstance(column, Typed) else column for column in part.columns)
+        return rows.where(F.col("part") == part.name).select(*names)
+
+    def joined(*sides: DataFrame) -> DataFrame:
+        orders, payments, items = map(rows_of, SALE_PARTS, sides)
+        return spread_join(spread_join(orders, payments, "order_id"), items, "order_id")
+
+    both = earlier.unionByName(new)
+    cases = (joined(new, both, both), joined(earlier, new, both), joined(earlier, earlier, new))
+    return union_all(cases).select(*SALE_COLUMNS)

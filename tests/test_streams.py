@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.expected import expected_sql
@@ -12,7 +13,7 @@ from marketlake.sources import CatalogSource, FileSource, Lake
 from marketlake.sources.catalog import ensure_schema
 from marketlake.streaming.change_feeds import product_replica_stream
 from marketlake.streaming.monitors import order_volume_stream, orphan_reviews_stream
-from marketlake.streaming.runner import STATE_DEFAULTS
+from marketlake.streaming.runner import STATE_DEFAULTS, run_stream
 from marketlake.streaming.sales_join import validated_sales_stream
 from tests.messy import messy_tables
 from tests.support import (
@@ -34,6 +35,7 @@ STREAMED_TABLES = {
     "validated_sales_stream": ["raw_orders", "raw_items", "raw_payments"],
     "orphan_reviews_stream": ["raw_reviews", "raw_orders"],
     "order_volume_stream": ["raw_orders"],
+    "order_fulfilment_stream": ["raw_orders", "raw_items", "shipments"],
 }
 STORED_AS = {
     "product_replica_stream": "raw/raw_products",
@@ -122,3 +124,32 @@ def test_a_sale_waits_for_its_last_part(spark, tmp_path, lake_dir):
     assert validated_sales_stream(spark, source, lake_dir).isEmpty()
     add_file(source, "raw_orders", [("o1", "c1", "shipped", "2020-01-01 00:00:00")])
     assert validated_sales_stream(spark, source, lake_dir).count() == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_an_order_that_turns_hot_after_the_start_is_split(spark, tmp_path):
+    source, lake = make_source(tmp_path), tmp_path / "lake"
+    assert validated_sales_stream(spark, source, lake).isEmpty()
+    for file in range(16):
+        units = [line("bulk", "p1", number=f"{file}.{unit}") for unit in range(15_000)]
+        add_file(source, "raw_items", units)
+    add_file(source, "raw_orders", [("bulk", "c1", "shipped", "2024-01-01 00:00:00")])
+    add_file(source, "raw_payments", [("bulk", "card", "9")])
+    validated_sales_stream(spark, source, lake)
+    _lose_last_commit(lake)
+    sales = validated_sales_stream(spark, source, lake)
+    per_task = [row["count"] for row in sales.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_task) == 240_000
+    assert max(per_task) <= 60_000
+
+
+def test_a_running_stream_leaves_the_session_settings_alone(spark, tmp_path, lake_dir):
+    orders = FileSource(spark, make_source(tmp_path, raw_orders=[("o1",)])).stream("raw_orders")
+    setting, seen = next(iter(STATE_DEFAULTS)), []
+
+    def look(batch, _) -> None:
+        batch.count()
+        seen.append([session.conf.get(setting, None) for session in (spark, batch.sparkSession)])
+
+    run_stream(Lake(spark, lake_dir), "look", orders.writeStream.foreachBatch(look))
+    assert seen == [[None, STATE_DEFAULTS[setting]]]
