@@ -5,10 +5,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from marketlake.plans import housekeeping
-from marketlake.plans.analytics import baskets, customers, geography, revenue, satisfaction
+from marketlake.plans.analytics import (
+    baskets,
+    customers,
+    geography,
+    revenue,
+    satisfaction,
+    shipping,
+    stock,
+)
 from marketlake.plans.gold import daily_run, over_time, refresh, replenishment, reports
 from marketlake.plans.ingest import copies, csv_loads, extracts, feed_history, replicas
-from marketlake.plans.models import demand, hubs, recommendations, review_risk, review_text, weights
+from marketlake.plans.models import (
+    delivery,
+    demand,
+    hubs,
+    recommendations,
+    review_risk,
+    review_text,
+    weights,
+)
 from marketlake.plans.quality import keys, plausibility, rules, screens, values, volume
 from marketlake.plans.silver import domains, publish, sales, summaries
 from marketlake.streaming import change_feeds, monitors, order_lines, sales_join
@@ -24,6 +40,7 @@ JOBS: dict[str, Job] = {
         over_time.reorder_threshold_crossings,
         over_time.recent_sales_velocity,
         refresh.lake_full_refresh,
+        refresh.live_lake_names,
         refresh.replenishment_incremental,
         replenishment.replenishment_gold,
         replenishment.source_sales_per_product,
@@ -33,6 +50,7 @@ JOBS: dict[str, Job] = {
         # Ingest
         copies.source_columns,
         copies.raw_layer_copy,
+        copies.domain_onboarding,
         extracts.consistent_order_sample,
         feed_history.product_history,
         feed_history.order_weight_as_of,
@@ -46,6 +64,7 @@ JOBS: dict[str, Job] = {
         domains.silver_layer,
         domains.transactions_federated_views,
         domains.logistics_federated_views,
+        domains.publish_source_view,
         domains.data_product_catalog,
         publish.silver_products,
         publish.silver_orders,
@@ -111,7 +130,15 @@ JOBS: dict[str, Job] = {
         satisfaction.product_satisfaction,
         satisfaction.state_satisfaction_trend,
         satisfaction.seller_scorecard,
+        shipping.late_shipment_rate,
+        shipping.carrier_transit_times,
+        stock.stock_reconciliation,
+        stock.days_of_stock_cover,
+        stock.stockout_episodes,
+        stock.inventory_turnover,
+        stock.reorder_policy_replay,
         # Models
+        delivery.delivery_promise_model,
         demand.category_demand_forecast,
         hubs.delivery_hub_clusters,
         recommendations.product_recommendations,
@@ -125,6 +152,7 @@ JOBS: dict[str, Job] = {
         change_feeds.change_log_archive_stream,
         monitors.orphan_reviews_stream,
         monitors.order_volume_stream,
+        monitors.order_fulfilment_stream,
         order_lines.silver_items_stream,
         order_lines.replenishment_stream,
         sales_join.validated_sales_stream,

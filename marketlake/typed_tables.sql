@@ -134,6 +134,17 @@ timed_sales AS (
     FROM finite_sales JOIN each_order USING (order_id)
     WHERE purchase_at IS NOT NULL
 ),
+stock_readings AS (
+    SELECT * FROM stock_levels
+    WHERE product_id IS NOT NULL AND stock_day IS NOT NULL AND units_on_hand IS NOT NULL
+    QUALIFY entry_id = max(entry_id) OVER (PARTITION BY product_id, stock_day)
+),
+lead_times AS (
+    SELECT product_id, min(lead_time_days) AS lead_time_days
+    FROM product_suppliers
+    WHERE lead_time_days > 0
+    GROUP BY product_id
+),
 basket_members AS (
     SELECT DISTINCT order_id, product_id
     FROM raw_items
