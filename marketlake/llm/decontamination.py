@@ -8,6 +8,7 @@ filter loses no match. The corpus is never shuffled: it meets the benchmark in b
 """
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,19 +35,21 @@ class LeakRule:
     """What counts as a leak. Case is ignored, and a run of white space is one space.
 
     An item is cut into equal passages of ``passage_chars`` to twice that, so that a partial quote
-    shows too; an item quoted whole within the error rate always has such a passage. A passage may
-    differ by ``error_rate`` of its length, but by fewer edits than could destroy all its q-grams.
-    Items under ``min_chars`` cannot be told from chance, and are ignored.
+    shows too; an item quoted whole within the error rate always has such a passage. Its lines of
+    ``line_chars`` or more are cut likewise, since a line is often quoted or left over alone. A
+    passage may differ by ``error_rate`` of its length, but by fewer edits than could destroy all
+    its q-grams. Items under ``min_chars`` cannot be told from chance, and are ignored.
     """
 
     error_rate: float = 0.1
     gram_chars: int = 8
     passage_chars: int = 100
+    line_chars: int = 50
     min_chars: int = 30
 
     def __post_init__(self) -> None:
-        if not 0 < self.gram_chars <= self.min_chars <= self.passage_chars:
-            raise ValueError("gram_chars, min_chars and passage_chars must ascend")
+        if not 0 < self.gram_chars <= min(self.min_chars, self.line_chars, self.passage_chars):
+            raise ValueError("gram_chars must be positive and fit into the shortest passage")
         if not 0 <= self.error_rate * self.gram_chars < 1:
             raise ValueError("error_rate must be below 1 / gram_chars")
 
@@ -70,25 +73,19 @@ def _normalised(texts: pa.Array, gap: int) -> tuple[np.ndarray, np.ndarray, np.n
     return codes[kept], kept, gaps[:-1] + gap
 
 
-def _passages(items: pa.Array, rule: LeakRule) -> list[list[tuple[int, int, bytes]]]:
-    """Start, end and normalised code points of each item's passages."""
-    codes, kept, firsts = _normalised(items, gap=1)
-    origins = np.flatnonzero(kept)
+def _passages(item: str, rule: LeakRule) -> Iterator[tuple[int, int, bytes]]:
+    """Start, end and normalised code points of the item's passages; some may come twice."""
+    codes, kept, (first,) = _normalised(pa.array([item]), gap=1)
+    origins = np.flatnonzero(kept) - first
     visible = np.flatnonzero((codes != 32) & (codes != _GAP))
-    bounds = np.searchsorted(origins[visible], [*firsts, len(kept)])
-    passages = []
-    for first, low, high in zip(firsts, bounds, bounds[1:]):
+    spans = [(0, len(item)), *(line.span() for line in re.finditer(".+", item))]
+    for number, (low, high) in enumerate(np.searchsorted(origins[visible], spans)):
         length = visible[high - 1] + 1 - visible[low] if high > low else 0
-        count = max(1, length // rule.passage_chars)
-        is_telling = length >= rule.min_chars
-        cuts = visible[low] + np.arange(count + 1) * length // count if is_telling else []
-        passages.append(
-            [
-                (origins[start] - first, origins[end - 1] + 1 - first, codes[start:end].tobytes())
-                for start, end in zip(cuts, cuts[1:])
-            ]
-        )
-    return passages
+        if length >= (rule.line_chars if number else rule.min_chars):
+            count = max(1, length // rule.passage_chars)
+            cuts = visible[low] + np.arange(count + 1) * length // count
+            for start, end in zip(cuts, cuts[1:]):
+                yield origins[start], origins[end - 1] + 1, codes[start:end].tobytes()
 
 
 class _PassageIndex:
@@ -190,7 +187,7 @@ class _PassageIndex:
 def _leaks_by_block(benchmark: DataFrame, rule: LeakRule, block_passages: int) -> Iterator[Column]:
     """For each block of the benchmark, a column with its leaks in ``text``; at least one."""
     passage_type = "array<struct<item_start: int, item_end: int, codes: binary>>"
-    cut = over_texts(lambda items: _passages(items, rule), passage_type)
+    cut = over_texts(lambda items: [[*_passages(i, rule)] for i in items.to_pylist()], passage_type)
     passages = benchmark.select(F.col("item_id").cast("long"), cut.alias("passages"))
     passages = materialize(passages.select("item_id", F.inline("passages")).distinct())
     blocks = math.ceil(passages.count() / block_passages)

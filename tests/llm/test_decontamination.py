@@ -64,20 +64,24 @@ def test_the_filter_loses_no_match(chance, monkeypatch, alphabet, hits_per_sort)
 @pytest.mark.parametrize("block_passages", [10_000, 3])
 def test_quotes_are_found_whatever_their_case_spacing_or_extent(spark, chance, block_passages):
     short, long = prose(chance, 14), prose(chance, 90)
-    items = [(1, f" {short}\n"), (2, long), (2, long), (3, None), (4, ""), (5, "x"), (None, "y" * 50)]
+    lines = [prose(chance, count) for count in (11, 30, 4)]
+    items = [(1, f" {short}\n"), (2, long), (2, long), (3, "\n".join(lines))]
+    items += [(4, None), (5, ""), (6, "x"), (None, "y" * 50)]
     filler = prose(chance, 30_000) + " 📦 "
     quoting = [
         (1, filler + short),
         (2, short.upper().replace(" ", " \r\n\t")),
         (3, _edited(chance, long, len(long) // 10)),
         (4, "as they say, " + long[150:420]),
+        (8, f"{lines[0]}\n{lines[2]}"),
         (None, "Y" * 45),
     ]
-    clean = [(5, " ".join(reversed(long.split()))), (6, short[:40]), (7, short[40:]), *odd_rows()]
+    clean = [(5, " ".join(reversed(long.split()))), (6, short[:40]), (7, short[40:]), (9, lines[2])]
+    clean += odd_rows()
     docs, benchmark = documents(spark, quoting + clean), _benchmark(spark, items)
     leaks = rows_of(find_leaks(docs, benchmark, block_passages=block_passages))
     assert len(leaks) == len(set(leaks))
-    assert {leak[:2] for leak in leaks} == {(1, 1), (2, 1), (3, 2), (4, 2), (None, None)}
+    assert {leak[:2] for leak in leaks} == {(1, 1), (2, 1), (3, 2), (4, 2), (8, 3), (None, None)}
     assert (1, 1, 1, len(short) + 1, len(filler), len(filler + short), 0) in leaks
     kept = drop_contaminated(docs, benchmark, block_passages=block_passages)
     assert_rows(kept, with_extras(clean))
