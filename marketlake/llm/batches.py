@@ -38,16 +38,14 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def over_texts(
-    compute: Callable[[pa.Array], pa.Array | np.ndarray | list],
-    result_type: str,
-    slice_bytes: int = SLICE_BYTES,
+    compute: Callable[[pa.Array], pa.Array | np.ndarray | list], result_type: str
 ) -> Column:
     """The column that ``compute`` makes of ``text``, given a slice of whole texts at a time."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        parts = [compute(texts[part]) for part in text_slices(texts, slice_bytes)]
+        parts = [compute(texts[part]) for part in text_slices(texts)]
         arrays = [p if isinstance(p, pa.Array) else pa.array(p, arrow_type) for p in parts]
         return pa.concat_arrays(arrays).cast(arrow_type)
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.batches import code_point_offsets, over_texts, whole_text
+from marketlake.llm.batches import code_point_offsets, over_texts, ranges, whole_text
 from marketlake.llm.crf import ChainModel, fit_chain
 from marketlake.llm.spans import redact
 from marketlake.llm.word_shapes import FEATURES, Tokens
@@ -28,7 +28,8 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_SLICE_BYTES = 2 << 20
+# A longer line is decoded as several chains side by side; its features and spans run across them.
+_TOKENS_PER_CHAIN = 1024
 
 Span = tuple[str, int, int, str]
 
@@ -70,7 +71,9 @@ class PersonalDataModel:
     def _tagged(self, texts: pa.Array) -> Iterator[tuple[int, str, int, int]]:
         """The text, kind, start and end of each run of tokens that have the same kind."""
         tokens = Tokens.of(texts)
-        tags = self.chain.decode(tokens.features(), tokens.line_bounds)
+        in_line = np.append(ranges(0, np.diff(tokens.line_bounds)), 0)
+        chain_bounds = np.flatnonzero(in_line % _TOKENS_PER_CHAIN == 0)
+        tags = self.chain.decode(tokens.features(), chain_bounds)
         cuts = np.union1d(np.flatnonzero(np.diff(tags)) + 1, tokens.line_bounds)
         is_entity = tags[cuts[:-1]] > 0
         first, last = cuts[:-1][is_entity], cuts[1:][is_entity] - 1
@@ -138,7 +141,7 @@ def find_personal_data(documents: DataFrame, model: PersonalDataModel) -> DataFr
     rows.
     """
     spans = "array<struct<kind: string, start: int, end: int, found_by: string>>"
-    return documents.select("doc_id", over_texts(model.spans, spans, _SLICE_BYTES).alias("spans"))
+    return documents.select("doc_id", over_texts(model.spans, spans).alias("spans"))
 
 
 def redact_personal_data(documents: DataFrame, model: PersonalDataModel) -> DataFrame:
@@ -148,5 +151,4 @@ def redact_personal_data(documents: DataFrame, model: PersonalDataModel) -> Data
         found = zip(texts, model.spans(texts))
         return [redact(text.as_py(), spans) if spans else None for text, spans in found]
 
-    rewritten = over_texts(rewrite, "string", _SLICE_BYTES)
-    return documents.withColumn("text", F.coalesce(rewritten, "text"))
+    return documents.withColumn("text", F.coalesce(over_texts(rewrite, "string"), "text"))
