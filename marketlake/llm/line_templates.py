@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.steps import ROW_KEY, finish_step, join_rows, keyed_rows, let
+from marketlake.llm.steps import ROW_KEY, finish_step, join_rows, keyed_rows
+from marketlake.operators.frames import let
 from marketlake.operators.joins import spread_join
 
 WILDCARD = "<*>"
@@ -67,7 +68,7 @@ def _lines_in_busy_leaves(rows: DataFrame, rule: TemplateRule) -> DataFrame:
         )
     )
     busy = lines.groupBy("leaf").count().where(F.col("count") >= rule.min_documents)
-    return finish_step(spread_join(lines, busy.select("leaf"), "leaf"))
+    return finish_step(spread_join(lines, busy.select("leaf"), "leaf"), lines)
 
 
 def _template(fields: Column, rule: TemplateRule) -> Column:
@@ -117,7 +118,7 @@ def _recurrences(rows: DataFrame, rule: TemplateRule) -> tuple[DataFrame, DataFr
     lines = _lines_in_busy_leaves(rows, rule)
     templates = _templates(rows, lines, rule)
     parsed = spread_join(lines, templates.drop("template"), "line_hash")
-    parsed = finish_step(parsed.select(*ROW_KEY, "line_number", "template_hash"))
+    parsed = finish_step(parsed.select(*ROW_KEY, "line_number", "template_hash"), lines)
     holders = parsed.groupBy("template_hash", "text_hash").agg(F.min("doc_id").alias("doc_id"))
     first = F.min(F.struct(F.col("doc_id").isNull(), *ROW_KEY)).alias("first")
     counted = holders.groupBy("template_hash").agg(F.count("*").alias("documents"), first)

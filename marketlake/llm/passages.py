@@ -103,30 +103,30 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     windows = identified.mapInArrow(sign, schema)
     is_shared = (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
     shared = windows.groupBy("signature").agg(is_shared).where("is_shared").select("signature")
-    return finish_step(windows.join(finish_step(shared), "signature", "left_semi"))
+    shared = finish_step(shared)
+    return finish_step(windows.join(shared, "signature", "left_semi"), shared)
 
 
-def _links(windows: DataFrame) -> DataFrame:
-    """The ``place`` of each window, and that of the ``source`` in an earlier document."""
-    windows = windows.select(
-        "signature", "opening", F.struct("doc_id", "start", "end").alias("place")
-    )
+def _candidate_regions(shared: DataFrame) -> DataFrame:
+    """Link each window's ``place`` to a ``source`` in an earlier document, and merge the links."""
     variant = ["signature", "opening"]
+    windows = shared.select(*variant, F.struct("doc_id", "start", "end").alias("place"))
     variants = finish_step(windows.groupBy(*variant).agg(F.min("place").alias("place")))
     firsts = variants.groupBy("signature").agg(F.min("place").alias("source"))
     to_variant = spread_join(windows, variants.withColumnRenamed("place", "source"), variant)
     links = to_variant.unionByName(spread_join(variants, firsts, "signature"))
-    return links.where(F.col("source.doc_id") < F.col("place.doc_id"))
+    to_earlier = links.where(F.col("source.doc_id") < F.col("place.doc_id"))
+    return finish_step(_merged(to_earlier), shared, variants)
 
 
-def _regions(links: DataFrame) -> DataFrame:
+def _merged(links: DataFrame) -> DataFrame:
     """For each document and source, the unions of the links that overlap in the document."""
     links = links.select(
         "place.*", *(F.col(f"source.{n}").alias(f"source_{n}") for n in ("doc_id", "start", "end"))
     )
     in_order = Window.partitionBy("doc_id", "source_doc_id").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = links.withColumn("opens", F.col("start") > reached)
+    marked = links.distinct().withColumn("opens", F.col("start") > reached)
     numbered = marked.withColumn("region", F.count_if("opens").over(in_order))
     return numbered.groupBy("doc_id", "source_doc_id", "region").agg(
         *(F.min(name).alias(name) for name in ("start", "source_start")),
@@ -226,13 +226,13 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     row; an empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    regions = finish_step(_regions(_links(_shared_windows(texts, rule))))
+    regions = _candidate_regions(_shared_windows(texts, rule))
 
     start = F.col("source_start")
     excerpt = F.substring(whole_text().cast("binary"), start + 1, F.col("source_end") - start)
     candidate = F.struct("source_doc_id", "start", "end", excerpt.alias("excerpt"))
     quoted = regions.join(texts.withColumnRenamed("doc_id", "source_doc_id"), "source_doc_id")
-    candidates = quoted.groupBy("doc_id").agg(F.collect_list(candidate).alias("candidates"))
+    candidates = quoted.groupBy("doc_id").agg(F.collect_set(candidate).alias("candidates"))
 
     result_type = DataType.fromDDL(f"text string, passages {_PASSAGES}")
     arrow_type = to_arrow_type(result_type)
@@ -251,7 +251,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
 
     suspect_text = F.when(F.col("candidates").isNotNull(), whole_text())
     return (
-        texts.join(finish_step(candidates), "doc_id", "left")
+        texts.join(finish_step(candidates, regions), "doc_id", "left")
         .withColumn("cut", cut.asNondeterministic()(suspect_text, "candidates"))
         .select("doc_id", F.coalesce("cut.text", "text").alias("text"), "cut.passages")
     )

@@ -1,14 +1,13 @@
 """Plumbing for operators that take several passes over a corpus."""
 
 import pickle
-from collections.abc import Callable
 from typing import Any
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.workspace import materialize
+from marketlake.workspace import discard, materialize
 
 # A row is known by both, since an id may be null or stand for several texts.
 ROW_KEY = ("doc_id", "text_hash")
@@ -16,18 +15,21 @@ ROW_KEY = ("doc_id", "text_hash")
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def finish_step(rows: DataFrame) -> DataFrame:
+def finish_step(rows: DataFrame, *spent: DataFrame) -> DataFrame:
     """Store ``rows`` in the shared folder, and have Spark free the shuffles that made them.
 
-    Otherwise the shuffle files of every pass would fill the executors' disks side by side.
+    Otherwise the shuffle files of every pass would fill the executors' disks side by side. The
+    ``spent`` earlier steps, which nothing will read again, are freed too.
     """
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        stored = materialize(rows)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
+    discard(*spent)
+    return stored
 
 
 class _WithCode:
@@ -56,8 +58,3 @@ def join_rows(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFram
     renamed = {name: f"other_{name}" for name in ROW_KEY}
     same = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return rows.join(facts.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, even if ``body`` uses it per array element."""
-    return F.transform(F.array(value), body)[0]
