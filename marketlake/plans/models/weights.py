@@ -50,12 +50,14 @@ def _estimate_weights(source: Source) -> DataFrame:
         )
     )
     label = F.when(~is_held_out("product_id"), F.log("weight_g"))
-    listed = entities.products(source).withColumn("label", label)
+    folded = F.lower(F.trim("product_category_name"))
+    listed = entities.products(source).withColumns({"label": label, "category": folded})
     products = materialize(listed.join(sold, "product_id"))
     usual = (
         products.where(present("label"))
         .agg(
             *(F.avg(name).alias(name) for name in ("label", "log_freight", "log_price")),
+            F.count_distinct("category").alias("categories"),
             F.min("label").alias("lightest"),
             F.max("label").alias("heaviest"),
         )
@@ -65,14 +67,14 @@ def _estimate_weights(source: Source) -> DataFrame:
         constant = F.coalesce(F.exp(F.lit(usual.label)), F.lit(FALLBACK_WEIGHT_G))
         return products.where(F.col("label").isNull()).withColumn("predicted_weight_g", constant)
 
-    category = F.col("encoded") - usual.label
+    # With one category, the mean of the other products would only mirror a product's own weight.
+    category = F.col("encoded") - usual.label if usual.categories > 1 else F.lit(0.0)
     freight = F.zeroifnull(F.col("log_freight") - usual.log_freight)
     price = F.zeroifnull(F.col("log_price") - usual.log_price)
     # Freight also depends on the destination, so the more of it is seen, the more it is trusted.
     trust = F.col("freights") / (F.col("freights") + 1)
     terms = F.array(category, category * trust, freight, freight * trust, freight**2, price)
-    named = products.withColumn("category", F.lower(F.trim("product_category_name")))
-    encoded = target_encode(named, ["category"], "label", usual.label, _PRIOR_PRODUCTS)
+    encoded = target_encode(products, ["category"], "label", usual.label, _PRIOR_PRODUCTS)
     described = encoded.withColumn("features", terms)
     log_weight = fit_linear(GeneralizedLinearRegression(regParam=0.001), described)
     bounded = clamp(log_weight, usual.lightest, usual.heaviest)

@@ -298,7 +298,7 @@ _TRUE_VALUES = ("actual_days", "actual_sales", "is_low", "score", "weight_g")
 @pytest.mark.parametrize("job", _UNSEEN_CHANGES)
 def test_what_is_predicted_never_reaches_the_model(spark, data_dir, tmp_path, job):
     source, (table, replacement) = data_dir / "sf0.001", _UNSEEN_CHANGES[job]
-    tables = {name: run_sql(source, f"FROM {name}") for name in schemas.RAW_TABLES}
+    tables = {name: run_sql(source, f"FROM {name}") for name in schemas.TABLES}
     altered = run_sql(source, f"SELECT * REPLACE ({replacement}) FROM {table}")
     assert rows_of(altered) != rows_of(tables[table])
     again = job(spark, make_source(tmp_path, **{**tables, table: altered}))

@@ -74,6 +74,15 @@ def test_the_integrity_check_reads_each_table_once(spark, source):
     assert final_plan(JOBS["review_order_integrity_check"](spark, source)).count("FileScan") <= 2
 
 
+@pytest.mark.parametrize("name", ["approx_best_sellers", "approx_column_cardinality"])
+def test_sketches_are_merged_by_groups_of_tasks_first(spark, source, name):
+    assert "hashpartitioning(_tasks" in final_plan(JOBS[name](spark, source))
+
+
+def test_status_changes_read_the_order_lines_once(spark, source):
+    assert final_plan(JOBS["reorder_status_changes"](spark, source)).count("raw_items") == 1
+
+
 def test_the_largest_lines_are_found_without_a_sort(spark, source):
     plan = final_plan(JOBS["largest_item_totals"](spark, source))
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan

@@ -1,6 +1,7 @@
 """Streams end up with the batch result however their input is cut up, ordered and interrupted."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from marketlake.jobs import JOBS
 from marketlake.operators.frames import literal_rows
 from marketlake.sources import CatalogSource, FileSource, Lake
 from marketlake.sources.catalog import ensure_schema
-from marketlake.streaming.change_feeds import product_replica_stream
+from marketlake.streaming.change_feeds import change_log_archive_stream, product_replica_stream
 from marketlake.streaming.monitors import order_volume_stream, orphan_reviews_stream
 from marketlake.streaming.runner import STATE_DEFAULTS, run_stream
 from marketlake.streaming.sales_join import validated_sales_stream
@@ -23,6 +24,7 @@ from tests.support import (
     change,
     line,
     make_source,
+    recorded_writes,
     stop_at_publication,
 )
 
@@ -95,6 +97,16 @@ def test_the_silver_product_view_follows_the_replica(spark, tmp_path, lake_dir):
         assert_rows(view.where("product_id = 'p1'").select("weight_g"), zip(weights))
 
 
+def test_a_batch_meets_only_the_archived_changes_at_its_log_positions(spark, tmp_path, lake_dir):
+    source = make_source(tmp_path, product_changes=[change(1, "INSERT", "p1")])
+    change_log_archive_stream(spark, source, lake_dir)
+    add_file(source, "product_changes", [change(1, "INSERT", "p1", delivery=2)])
+    with recorded_writes() as writes:
+        change_log_archive_stream(spark, source, lake_dir)
+    ((plan, rows),) = writes
+    assert rows == 0 and re.search(r"Join \[seq#.*LeftSemi", plan)
+
+
 def test_a_catalog_table_can_be_followed(spark, lake_dir):
     ensure_schema(spark, "landing")
     for count in (1, 2):
