@@ -149,12 +149,13 @@ def train_quality_model(
             for first, end, count in zip(bounds, bounds[1:], counts)
         ]
 
-    features = over_texts(spread_chunks, "binary")
-    examples, classes, sizes = labelled_sample(documents, labels, features, 2, examples_per_class)
+    sample, sizes = labelled_sample(documents, labels, 2, examples_per_class)
     random = np.random.default_rng(seed)
     model = QualityModel.untrained(random)
     if sizes.all():
-        _fit(model, examples, classes, steps, random)
+        chunks = over_texts(spread_chunks, "binary").alias("chunks")
+        rows = sample.select("doc_id", "label", chunks).toArrow().sort_by("doc_id")
+        _fit(model, rows["chunks"].combine_chunks(), rows["label"].to_numpy(), steps, random)
     else:
         model.output_bias[:] = np.log((sizes[1] + 1) / (sizes[0] + 1))
     return model

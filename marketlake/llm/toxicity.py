@@ -6,7 +6,7 @@ Weights are never negative, so harmless words cannot cancel an insult out.
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from marketlake.llm.batches import over_texts, owners
 from marketlake.llm.training import Adam, labelled_sample, sigmoid
 from marketlake.llm.words import Words, leading_bytes, scramble
+from marketlake.workspace import cached
 
 _TERM_BITS = 22
 _STEM_BYTES = (4, 5, 6, 7)
 _MIN_Z_SCORE = 2.0
 _STEPS = 250
+_FEATURES = "array<struct<term: int, value: float>>"
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,9 +43,10 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(rows), terms, (0.5 + np.diff(words.bounds) / 100) ** -0.5
 
 
-def _sparse_features(texts: pa.Array) -> pa.Array:
+def _sparse_features(texts: pa.Array, only: np.ndarray | None = None) -> pa.Array:
     rows, terms, scales = _terms(texts)
-    cells, counts = np.unique(rows << _TERM_BITS | terms, return_counts=True)
+    wanted = slice(None) if only is None else np.isin(terms, only, kind="table")
+    cells, counts = np.unique((rows << _TERM_BITS | terms)[wanted], return_counts=True)
     rows, terms = np.divmod(cells, 1 << _TERM_BITS)
     columns = [terms.astype(np.int32), (counts * scales[rows]).astype(np.float32)]
     bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
@@ -76,46 +79,51 @@ def train_severity_model(
     labels: DataFrame,
     grades: int,
     examples_per_grade: int = 3000,
+    max_terms: int = 20_000,
     sparsity: float = 0.05,
 ) -> SeverityModel:
     """Fit the model to ``labels`` (``doc_id``, and ``label`` from 0, harmless, to ``grades - 1``).
 
     The sample is bounded: at most ``examples_per_grade`` whole documents of each grade, weighted
-    back to the grades' true shares. ``sparsity`` is the L1 penalty on the weights. Unless two
-    grades have examples there is nothing to learn, and every text is certainly harmless.
+    back to the grades' true shares. Its ``max_terms`` most telling terms are the features, and
+    ``sparsity`` is the L1 penalty on their weights. Unless two grades have examples there is
+    nothing to learn, and every text is certainly harmless.
     """
     if grades < 2:
         raise ValueError(f"there must be at least two grades, not {grades}")
-    features = over_texts(_sparse_features, "array<struct<term: int, value: float>>")
-    examples, grade, sizes = labelled_sample(
-        documents, labels, features, grades, examples_per_grade
-    )
+    sample, sizes = labelled_sample(documents, labels, grades, examples_per_grade)
     if np.count_nonzero(sizes) < 2:
         return SeverityModel(np.zeros(0, int), np.zeros(0), np.full(grades - 1, np.inf))
-    return _fit(examples, grade, sizes, sparsity)
+    with cached(sample):
+        telling = _telling_terms(sample, np.minimum(sizes, examples_per_grade), max_terms)
+        features = over_texts(partial(_sparse_features, only=telling), _FEATURES).alias("features")
+        rows = sample.select("doc_id", "label", features).toArrow().sort_by("doc_id")
+    return _fit(rows["features"].combine_chunks(), rows["label"].to_numpy(), sizes, sparsity)
 
 
-def _telling_cells(examples: pa.Array, grade: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Row, term and value of the features whose presence goes with exceeding some grade."""
-    rows, cells = pc.list_parent_indices(examples).to_numpy(), examples.flatten()
-    terms, values = cells.field("term").to_numpy(), cells.field("value").to_numpy()
-    holders = np.bincount(terms).astype(np.float32)
-    is_telling = np.zeros(len(holders), bool)
-    for cut in np.unique(grade)[:-1]:
-        share = np.float32(np.mean(grade > cut))
-        spread = np.sqrt(holders * (1 - holders / len(grade)) * share * (1 - share))
-        above = np.bincount(terms[(grade > cut)[rows]], minlength=len(holders))
-        is_telling |= above > holders * share + _MIN_Z_SCORE * spread + 0.01
-    kept = is_telling[terms]
-    return rows[kept], terms[kept], values[kept]
+def _telling_terms(sample: DataFrame, sizes: np.ndarray, count: int) -> np.ndarray:
+    """The terms whose presence goes most clearly with exceeding some grade, by their z-scores."""
+    described = sample.select("label", over_texts(_sparse_features, _FEATURES).alias("features"))
+    holders = F.count("*")
+
+    def z_score(grade: int) -> Column:
+        share = float(sizes[grade + 1 :].sum() / sizes.sum())
+        variance = holders * (1 - holders / int(sizes.sum())) * share * (1 - share)
+        return F.try_divide(F.count_if(F.col("label") > grade) - holders * share, F.sqrt(variance))
+
+    terms = described.select("label", F.explode("features.term").alias("term")).groupBy("term")
+    scored = terms.agg(F.array_max(F.array(*map(z_score, range(len(sizes) - 1)))).alias("z"))
+    best = scored.where(F.col("z") > _MIN_Z_SCORE).orderBy(F.desc("z"), "term").limit(count)
+    return best.toArrow()["term"].to_numpy()
 
 
 def _fit(
     examples: pa.Array, grade: np.ndarray, sizes: np.ndarray, sparsity: float
 ) -> SeverityModel:
     """Minimise the penalised negative log likelihood by projected gradient steps."""
-    rows, terms, values = _telling_cells(examples, grade)
-    terms, columns = np.unique(terms, return_inverse=True)
+    rows, cells = pc.list_parent_indices(examples).to_numpy(), examples.flatten()
+    terms, columns = np.unique(cells.field("term").to_numpy(), return_inverse=True)
+    values = cells.field("value").to_numpy()
     importance = (sizes[grade] / sizes.sum()) / (np.bincount(grade)[grade] / len(grade))
     # A term that harmless texts use too must earn its weight many times over.
     harmless_use = np.bincount(columns, values * (grade == 0)[rows], len(terms))

@@ -3,8 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.frames import union_all
@@ -12,9 +11,9 @@ from marketlake.workspace import materialize
 
 
 def labelled_sample(
-    documents: DataFrame, labels: DataFrame, features: Column, classes: int, per_class: int
-) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """``features`` and labels of at most ``per_class`` documents of each class, and class sizes.
+    documents: DataFrame, labels: DataFrame, classes: int, per_class: int
+) -> tuple[DataFrame, np.ndarray]:
+    """``doc_id``, ``label`` and ``text`` of at most ``per_class`` rows per class, and class sizes.
 
     ``labels`` has ``doc_id`` and ``label``. Labels that are null, outside ``range(classes)`` or of
     unknown documents are ignored; of several for one id the highest counts, and of several texts
@@ -30,20 +29,9 @@ def labelled_sample(
         .limit(per_class)
         for label in range(classes)
     )
-    examples = (
-        documents.select("doc_id", "text")
-        .join(F.broadcast(chosen), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.min("text").alias("text"))
-        .select("doc_id", "label", features.alias("features"))
-        .toArrow()
-        .sort_by("doc_id")
-    )
-    return (
-        examples["features"].combine_chunks(),
-        examples["label"].to_numpy(),
-        np.array([sizes.get(label, 0) for label in range(classes)]),
-    )
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    return sample, np.array([sizes.get(label, 0) for label in range(classes)])
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
