@@ -25,25 +25,25 @@ from marketlake.workspace import materialize
 # Token ids are kept as little-endian unsigned 32-bit integers in binary columns.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
-_REMEMBERED_WORD_LENGTH = 40
+_REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 2000
-_SLICE_BYTES = 4 << 20
-_SPACING_PROBE = " One  two's,\tthree\n\n45 (six)\x0b\x0c\r\nÉté ́x "
+_SLICE_BYTES = 2 << 20
+_SPACING_PROBE = " One  two's,\tthree\n\n45 (six)\x0b\x0c\r\nÉté \u0301x "
 
 
 class _Encoder:
     """Turns texts into the bytes of their token ids.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands, so each worker
-    encodes a word once and remembers it. Any other tokenizer is given the whole texts.
+    encodes a word once and remembers it; when its memory is full, it keeps the words just used. Any
+    other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._known = pa.schema({"word": "string", "ids": "binary"}).empty_table()
         by_words = b"".join(self._encode_words(_SPACING_PROBE.split()))
         self._drops_spaces = by_words == self._encode_text(_SPACING_PROBE)
 
@@ -59,24 +59,24 @@ class _Encoder:
             bounds = ID_TYPE.itemsize * np.searchsorted(encoded.word_ids, range(len(some) + 1))
             yield from (ids[start:end] for start, end in itertools.pairwise(bounds.tolist()))
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        ids = list(map(self._known.get, words))
-        new = [index for index, known in enumerate(ids) if known is None]
-        for index, encoded in zip(new, self._encode_words([words[index] for index in new])):
-            ids[index] = encoded
-            has_room = len(self._known) < _REMEMBERED_WORDS
-            if has_room and len(words[index]) <= _REMEMBERED_WORD_LENGTH:
-                self._known[words[index]] = encoded
-        return ids
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words."""
+        used = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, used["word"])))
+        ids = list(self._encode_words(new.to_numpy(zero_copy_only=False).tolist()))
+        learned = pa.table([new, ids], schema=self._known.schema)
+        kept = self._known if self._known.nbytes < _REMEMBERED_BYTES else used.combine_chunks()
+        self._known = pa.concat_tables([kept, learned]) if ids else kept
+        both = pa.concat_tables([used, learned])
+        return both["ids"].take(pc.index_in(words, both["word"])).combine_chunks()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._drops_spaces:
             return pa.array(map(self._encode_text, texts.to_pylist()), pa.binary())
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         distinct = words.values.dictionary_encode()
-        spellings = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = pa.array(self._word_ids(spellings), pa.binary()).take(distinct.indices)
-        return pc.binary_join(type(words).from_arrays(words.offsets, ids), b"")
+        ids = self._word_ids(distinct.dictionary).take(distinct.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
 
 def _tokenised(documents: DataFrame, tokenizer_file: str | os.PathLike, end_id: int) -> DataFrame:
