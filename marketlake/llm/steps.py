@@ -54,7 +54,12 @@ def keyed_rows(documents: DataFrame) -> DataFrame:
 
 
 def join_rows(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
-    """Join on ``ROW_KEY``, where a null id matches a null id."""
+    """Join on ``ROW_KEY``, where a null id matches a null id.
+
+    The facts are at most one short row per text, so each task hashes its share of them and streams
+    the texts past, instead of sorting those.
+    """
     renamed = {name: f"other_{name}" for name in ROW_KEY}
     same = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return rows.join(facts.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    hashed = facts.withColumnsRenamed(renamed).hint("shuffle_hash")
+    return rows.join(hashed, same, how).drop(*renamed.values())
