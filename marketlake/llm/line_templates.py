@@ -71,26 +71,26 @@ def _lines_in_busy_leaves(rows: DataFrame, rule: TemplateRule) -> DataFrame:
     return finish_step(spread_join(lines, busy.select("leaf"), "leaf"), lines)
 
 
-def _template(fields: Column, rule: TemplateRule) -> Column:
+def _template(tokens: Column, supports: Column, rule: TemplateRule) -> Column:
     """The line's tokens, with a wildcard for those with at most half the support of its bulk."""
-    size = F.size(fields)
+    size = F.size(supports)
     bulk = F.greatest(F.ceil(size * rule.similarity), F.least(size, F.lit(rule.min_agreeing)))
-    bulk_support = F.element_at(F.sort_array(fields["support"], asc=False), bulk.cast("int"))
+    bulk_support = F.element_at(F.sort_array(supports, asc=False), bulk.cast("int"))
 
     def generalised(needed: Column) -> Column:
-        return F.transform(
-            F.sort_array(fields),
-            lambda field: F.when(2 * field["support"] > needed, field["token"]).otherwise(WILDCARD),
+        return F.zip_with(
+            tokens, supports, lambda token, n: F.when(2 * n > needed, token).otherwise(WILDCARD)
         )
 
     return F.array_join(let(bulk_support, generalised), " ")
 
 
-def _templates(rows: DataFrame, lines: DataFrame, rule: TemplateRule) -> DataFrame:
-    """``line_hash``, ``template`` and ``template_hash`` for each distinct one of the lines."""
-    distinct = lines.groupBy("leaf", "line_hash").agg(
-        F.count_distinct("text_hash").alias("texts"),
-        F.min(F.struct(*ROW_KEY, "line_number")).alias("example"),
+def _spelled_out(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each distinct one of the lines: ``leaf``, ``line_hash``, its ``texts`` and the ``line``."""
+    example = F.min(F.struct(*ROW_KEY, "line_number")).alias("example")
+    per_text = lines.groupBy("leaf", "line_hash", "text_hash").agg(example)
+    distinct = per_text.groupBy("leaf", "line_hash").agg(
+        F.count("*").alias("texts"), F.min("example").alias("example")
     )
     wanted = F.collect_list(F.struct("leaf", "line_hash", "texts", "example.line_number"))
     examples = distinct.groupBy("example.doc_id", "example.text_hash").agg(wanted.alias("wanted"))
@@ -100,23 +100,27 @@ def _templates(rows: DataFrame, lines: DataFrame, rule: TemplateRule) -> DataFra
 
     texts = join_rows(rows.select(*ROW_KEY, "row.text"), examples)
     spelled = texts.select(F.inline(let(_lines_of("text"), with_text))).distinct()
-    tokens = F.posexplode(F.split(_masked(F.col("line")), " ")).alias("position", "token")
-    fields = finish_step(spelled).select("leaf", "line_hash", "texts", tokens)
-    field = ["leaf", "position", "token"]
-    supports = fields.groupBy(*field).agg(F.sum("texts").alias("support"))
-    return finish_step(
-        spread_join(fields, supports, field)
-        .groupBy("line_hash")
-        .agg(F.collect_list(F.struct("position", "token", "support")).alias("fields"))
-        .select("line_hash", _template(F.col("fields"), rule).alias("template"))
-        .withColumn("template_hash", F.xxhash64("template"))
-    )
+    return finish_step(spelled.withColumn("line", _masked(F.col("line"))))
+
+
+def _templates(spelled: DataFrame, rule: TemplateRule) -> DataFrame:
+    """``line_hash``, ``template`` and ``template_hash`` of each line."""
+    tokens = F.split("line", " ")
+    fields = spelled.select("*", F.posexplode(tokens).alias("position", "token"))
+    fields = fields.withColumn("field", F.xxhash64("leaf", "position", "token"))
+    counts = fields.groupBy("field").agg(F.sum("texts").alias("support"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "support")))["support"]
+    supported = spread_join(fields, counts, "field").groupBy("line_hash")
+    parsed = spelled.join(supported.agg(in_order.alias("supports")), "line_hash")
+    template = _template(tokens, F.col("supports"), rule).alias("template")
+    templates = parsed.select("line_hash", template)
+    return finish_step(templates.withColumn("template_hash", F.xxhash64("template")), spelled)
 
 
 def _recurrences(rows: DataFrame, rule: TemplateRule) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The lines with their ``template_hash``, the templates, and the counts of those that recur."""
     lines = _lines_in_busy_leaves(rows, rule)
-    templates = _templates(rows, lines, rule)
+    templates = _templates(_spelled_out(rows, lines), rule)
     parsed = spread_join(lines, templates.drop("template"), "line_hash")
     parsed = finish_step(parsed.select(*ROW_KEY, "line_number", "template_hash"), lines)
     holders = parsed.groupBy("template_hash", "text_hash").agg(F.min("doc_id").alias("doc_id"))
