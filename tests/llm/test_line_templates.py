@@ -57,7 +57,7 @@ def test_the_stored_corpus_matches_the_plain_rule_without_any_python_step(spark,
 def test_variable_fields_are_generalised_and_their_lines_dropped(spark, chance):
     def logged(number: int) -> list[str]:
         user, city = words(chance, 1)[0], ["Oslo", "Lima", "Bern", "Riga"][number % 4]
-        return [f"Login  failed for {user} from {city} at 10:{number:02d}\r", f"Page {number} of 40"]
+        return [f"Login  failed for {user} from {city} at 10:{number:02d}\r", f"Page {number} of 9"]
 
     bodies = [f"Login failed {prose(chance, 6)}\n\n{n} {n}.5 {n}%" for n in range(40)]
     rows = [(n, "\n".join([body, *logged(n)])) for n, body in enumerate(bodies)]

@@ -27,7 +27,7 @@ def _encoded(rows, name: str = TOKENIZER_FILE) -> list[tuple]:
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_the_stream_holds_every_document_once_without_gaps(spark, chance, name):
-    marks = [*" \t\n\x0b\x1c\x85\xa0́'İΣ7.", "'s", "<|endoftext|>", "<|", "é", "word"]
+    marks = [*" \t\n\x0b\x1c\x85\xa0\u0301'İΣ7.", "'s", "<|endoftext|>", "<|", "é", "word"]
     rows = [(n, "".join(chance.choices(marks, k=n))) for n in range(150)]
     rows += [(200, prose(chance, 900)), *odd_rows()]
     pieces = pack_documents(documents(spark, rows), _file(name), sequence_length=100, end_id=1)

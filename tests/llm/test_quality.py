@@ -74,7 +74,7 @@ def test_held_out_documents_are_classified_without_their_labels(spark, data_dir,
     recalls = scores.where("held_out").join(truth, "doc_id").groupBy("quality").agg(F.avg(is_right))
     assert [recall >= 0.9 for _, recall in rows_of(recalls)] == [True, True]
 
-    flipped = truth.join(scores, "doc_id").selectExpr("doc_id", "quality ^ INT(held_out) AS quality")
+    flipped = truth.join(scores, "doc_id").withColumn("quality", F.expr("quality ^ INT(held_out)"))
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(folder / "documents.parquet")
     assert_rows(quality_scores(spark, tmp_path), rows_of(scores))

@@ -60,7 +60,7 @@ def test_a_span_covers_only_the_part_that_hides_the_secret():
     (finding,) = scan_text(f"path/{before}{secret}{after}")
     assert finding == ("encoded_assign", 5 + len(before), 5 + len(before + secret), ("base64",))
     assert [f[1:3] for f in scan_text("a%20b?token%3Dabcdef%26x")] == [(6, 20)]
-    assert [f[1:3] for f in scan_text("​ to​ken＝abcdef​")] == [(2, 15)]
+    assert [f[1:3] for f in scan_text("\u200b to\u200bken\uff1dabcdef\u200b")] == [(2, 15)]
 
 
 @pytest.mark.parametrize(

@@ -54,7 +54,8 @@ def test_the_stored_corpus_is_grouped_as_by_comparing_all_pairs(spark, data_dir)
     ids, texts = zip(*rows_of(read_table(spark, folder, "documents").select("doc_id", "text")))
     prints = [_plain_fingerprint(text) for text in texts]
     least = _least_reachable(np.array(prints, np.uint64), np.array(ids), 2).tolist()
-    assert_rows(near_duplicate_groups(spark, folder), zip(ids, map("{:016x}".format, prints), least))
+    spelled = map("{:016x}".format, prints)
+    assert_rows(near_duplicate_groups(spark, folder), zip(ids, spelled, least))
 
 
 def test_one_row_of_each_group_stays_and_copies_are_not_paired_up(spark, chance):
