@@ -10,8 +10,8 @@ class Location:
     """A path on a Hadoop file system. ``location / name`` is a path below it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
         self._text = self._path.toString()
@@ -20,7 +20,11 @@ class Location:
         return self._text
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self}/{name}")
+        child = Location.__new__(Location)
+        child._new_path, child._files = self._new_path, self._files
+        child._text = f"{self._text.rstrip('/')}/{name}"
+        child._path = self._new_path(child._text)
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

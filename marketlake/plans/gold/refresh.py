@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.changes import DELETE, OP, UPDATE
 from marketlake.operators.checks import check_non_empty
-from marketlake.operators.frames import literal_rows, present, union_all
+from marketlake.operators.frames import literal_rows, present, total, union_all
 from marketlake.plans.gold.replenishment import (
     DEFAULT_RUN_AT,
     GOLD_SCHEMA,
@@ -29,7 +29,7 @@ from marketlake.plans.silver.views import SILVER_PRODUCTS, SILVER_SALES, SILVER_
 from marketlake.schemas import FEEDS, ITEM_FEED, PRODUCT_FEED, Feed
 from marketlake.sources import Lake, SourceLike, open_source
 from marketlake.sources.catalog import read_view
-from marketlake.workspace import discard, materialize, run_together
+from marketlake.workspace import run_together
 
 log = logging.getLogger(__name__)
 
@@ -128,63 +128,81 @@ def replenishment_incremental(
     again. The result always equals a full rebuild, also if other jobs have changed Raw meanwhile.
     """
     tables, lake = open_source(spark, source), Lake(spark, target)
-    totals = lake.keyed(TOTALS_TABLE, ["product_id"])
-    if not totals.exists():
+    gold = _IncrementalGold(lake)
+    if not gold.totals.exists():
         _for_each_feed(spark, lambda feed: open_replica(lake, feed, tables))
-        _rate_all_products(lake)
+        gold.rate_all_products()
 
     def merge(feed: Feed) -> None:
         if not (changes := tables.table(feed.name)).isEmpty():
-            merge_changes(lake.replica(feed), changes, may_compact=False)
+            merge_changes(gold.raw[feed], changes, may_compact=False)
 
     _for_each_feed(spark, merge)
-    _rate_changed_products(lake)
-    # Folding a batch in hides what it changed, so that waits until Gold has caught up.
-    rated = _raw_versions(lake)
-    _for_each_feed(spark, lambda feed: lake.replica(feed).compact_if_due())
-    if (compacted := _raw_versions(lake)) != rated:
-        totals.set_properties(**compacted)
-    return lake.read(CURRENT_TABLE)
-
-
-def _raw_versions(lake: Lake) -> dict[str, int]:
-    """Stored with the totals, and last of all, these say where a stopped run must start again."""
-    return {table: lake.raw(table).version().number for table in FEEDS}
-
-
-def _rate_all_products(lake: Lake) -> None:
-    totals = lake.keyed(TOTALS_TABLE, ["product_id"])
-    counted = totals.stage(sales_per_product(SILVER_SALES.read(lake)))
-    statuses = rated_inventory(SILVER_PRODUCTS.read(lake), totals.scan(counted))
-    lake.keyed(CURRENT_TABLE, ["product_id"]).replace(statuses.select(*STATUS_COLUMNS))
-    totals.publish(counted, **_raw_versions(lake))
-
-
-def _rate_changed_products(lake: Lake) -> None:
-    totals, products = lake.keyed(TOTALS_TABLE, ["product_id"]), lake.replica(PRODUCT_FEED)
-    rated = totals.version().properties
-    of_products = products.changes_since(rated[PRODUCT_FEED.table])
-    of_items = lake.replica(ITEM_FEED).changes_since(rated[ITEM_FEED.table])
-    if of_products is None or of_items is None:
-        _rate_all_products(lake)
-        return
-
-    item_changes, removed, added = of_items
-    signs = [(of_products[0], 0), (item_changes, 0)]
-    signs += [(SILVER_SALES.over(removed), -1), (SILVER_SALES.over(added), 1)]
-    signed = union_all(rows.select("product_id", F.lit(sign).alias("sign")) for rows, sign in signs)
-    moves = signed.where(present("product_id")).groupBy("product_id").agg(F.sum("sign").alias("by"))
-    touched = materialize(moves)
-    new_totals = touched.join(totals.lookup(touched), "product_id", "left").select(
-        "product_id", (F.zeroifnull("total_sales") + F.col("by")).alias("total_sales")
-    )
+    gold.rate_changed_products()
+    gold.compact_if_due()
+    return gold.statuses.read()
+
+
+class _IncrementalGold:
+    """The statuses, and each product's sales as a first count followed by every batch's moves.
+
+    The totals are published last and name the Raw versions that they reflect, which is where a
+    stopped run starts again.
+    """
 
-    # Every touched product loses its rows, and those that still qualify get new ones.
-    is_sold = F.col("total_sales") > 0
-    listed = SILVER_PRODUCTS.over(products.lookup(touched))
-    upserts = rated_inventory(listed, new_totals.where(is_sold)).withColumn(OP, F.lit(UPDATE))
-    changes = upserts.unionByName(touched.withColumn(OP, F.lit(DELETE)), allowMissingColumns=True)
-    lake.keyed(CURRENT_TABLE, ["product_id"]).upsert(changes)
-    op = F.when(is_sold, UPDATE).otherwise(DELETE)
-    totals.upsert(new_totals.withColumn(OP, op), **_raw_versions(lake))
-    discard(touched)
+    def __init__(self, lake: Lake):
+        self.raw = {feed: lake.replica(feed) for feed in FEEDS.values()}
+        self.totals = lake.stored(TOTALS_TABLE)
+        self.statuses = lake.keyed(CURRENT_TABLE, ["product_id"])
+
+    def _raw_versions(self) -> dict[str, int]:
+        return {feed.table: table.version().number for feed, table in self.raw.items()}
+
+    def rate_all_products(self) -> None:
+        counts = self.totals.stage(sales_per_product(SILVER_SALES.over(self.raw[ITEM_FEED].read())))
+        products = SILVER_PRODUCTS.over(self.raw[PRODUCT_FEED].read())
+        rated = rated_inventory(products, self.totals.scan(counts))
+        self.statuses.replace(rated.select(*STATUS_COLUMNS))
+        self.totals.publish(counts, **self._raw_versions())
+
+    def rate_changed_products(self) -> None:
+        rated = self.totals.version()
+        of_products, of_items = (
+            self.raw[feed].changes_since(rated.properties[feed.table])
+            for feed in (PRODUCT_FEED, ITEM_FEED)
+        )
+        if of_products is None or of_items is None:
+            self.rate_all_products()
+        elif of_products or of_items:
+            signed = [(rows, 0) for rows, sign in of_products if sign == 0]
+            signed += [(SILVER_SALES.over(rows), sign) for rows, sign in of_items]
+            moves = union_all(
+                rows.select("product_id", F.lit(sign).alias("total_sales")) for rows, sign in signed
+            )
+            staged = self.totals.stage(_summed(moves))
+            self._rate(self.totals.scan(staged))
+            self.totals.append(staged, rated.number, **self._raw_versions())
+
+    def _rate(self, moves: DataFrame) -> None:
+        """Every touched product loses its rows, and those that still qualify get new ones."""
+        touched = moves.select("product_id")
+        totals = _summed(self.totals.read().join(touched, "product_id", "left_semi").union(moves))
+        products = SILVER_PRODUCTS.over(self.raw[PRODUCT_FEED].lookup(touched))
+        upserts = rated_inventory(products, totals.where("total_sales > 0"))
+        self.statuses.upsert(
+            upserts.withColumn(OP, F.lit(UPDATE)).unionByName(
+                touched.withColumn(OP, F.lit(DELETE)), allowMissingColumns=True
+            )
+        )
+
+    def compact_if_due(self) -> None:
+        """Folding batches into Raw hides what they changed, so Gold must have caught up first."""
+        rated = self._raw_versions()
+        run_together(self.totals.spark, *(table.compact_if_due for table in self.raw.values()))
+        if (compacted := self._raw_versions()) != rated:
+            self.totals.replace(_summed(self.totals.read()), **compacted)
+
+
+def _summed(moves: DataFrame) -> DataFrame:
+    identified = moves.where(present("product_id")).groupBy("product_id")
+    return identified.agg(total("total_sales").alias("total_sales"))

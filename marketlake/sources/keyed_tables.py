@@ -6,9 +6,8 @@ read. Once enough has piled up, one rewrite folds it in.
 """
 
 from collections.abc import Sequence
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.changes import DELETE, OP, apply_changes
@@ -21,6 +20,7 @@ from marketlake.workspace import run_together
 _PENDING = "pending"
 _POSITIONS = "positions"
 _POSITION = "_position"
+_CHANGE = "_change"
 
 
 class KeyedTable(Table):
@@ -44,31 +44,57 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         version = self._published()
-        return self._merged(version, self._scans(version))
+        if _PENDING not in version.parts:
+            return self.scan(version.parts[ROWS])
+        parts = {part: self.scan(files) for part, files in version.parts.items()}
+        return self.spark.sql(self._merge_query(version), **parts)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys. The others are dropped before changes are applied."""
+        """The current rows of some keys, in a table whose batches have one change per key."""
         version = self._published()
-        return self._merged(version, self._scans(version, keys))
+        stored = spread_join(self.scan(version.parts[ROWS]), keys, self.keys, "left_semi")
+        if _PENDING not in version.parts:
+            return stored
+        latest = self._history(version, keys).agg(F.max_by(_CHANGE, _POSITION).alias("now"))
+        kept = spread_join(stored, latest.where("now IS NOT NULL"), self.keys, "left_anti")
+        return kept.unionByName(self._left_by(latest, "now"))
 
-    def changes_since(self, number: int) -> tuple[DataFrame, DataFrame, DataFrame] | None:
-        """The changes stored after a version, the rows that they removed and those they added.
+    def changes_since(self, number: int) -> list[tuple[DataFrame, int]] | None:
+        """The rows that were removed (-1), added (1) or merely named (0) after a version.
 
-        None if the table has been rewritten since, and the batches can no longer be told apart.
+        Batches must have one change per key. The result is None if the table has been rewritten
+        since, and they can no longer be told apart.
         """
         before, now = self.version(number), self._published()
         if before.parts.get(ROWS) != now.parts[ROWS]:
             return None
         if before.parts.get(_PENDING) == now.parts.get(_PENDING):
-            return (self.scan(Files(now.parts[ROWS].schema, ())),) * 3
+            return []
         earlier = before.parts[_PENDING].folders if _PENDING in before.parts else ()
         changes = self.scan(now.parts[_PENDING].where(lambda folder: folder not in earlier))
-        keys = changes.select(*self.keys)
-        newest = self._newest(spread_join(self._positions(now), keys, self.keys, "left_semi"))
-        winners = spread_join(changes, newest, newest.columns, "left_semi")
-        old_rows = self._merged(before, self._scans(before, keys))
-        removed = spread_join(old_rows, winners, self.keys, "left_semi")
-        return changes, removed, winners.where(F.col(OP) != DELETE)
+        position_then = F.when(F.col(_POSITION)["version"] < number, F.col(_POSITION))
+        latest = self._history(now, changes).agg(
+            F.max_by(_CHANGE, _POSITION).alias("now"),
+            F.max_by(_CHANGE, position_then).alias("before"),
+            F.max(_POSITION)["version"].alias("arrival"),
+        )
+        changed = latest.where(F.col("arrival") >= number)
+        first_changed = changed.where(F.col("before").isNull())
+        stored = spread_join(self.scan(now.parts[ROWS]), first_changed, self.keys, "left_semi")
+        replaced, added = (self._left_by(changed, change) for change in ("before", "now"))
+        return [(stored, -1), (replaced, -1), (added, 1), (changes, 0)]
+
+    def _history(self, version: Version, keys: DataFrame) -> GroupedData:
+        """The changes to each of some keys; of one that was folded in, only its position."""
+        change = F.struct(*version.parts[ROWS].schema.names, OP).alias(_CHANGE)
+        known = self.scan(version.parts[_PENDING]).select(*self.keys, _POSITION, change)
+        if folded_in := version.parts.get(_POSITIONS):
+            known = known.unionByName(self.scan(folded_in), allowMissingColumns=True)
+        return known.join(keys.select(*self.keys), self.keys, "left_semi").groupBy(*self.keys)
+
+    @staticmethod
+    def _left_by(rows: DataFrame, change: str) -> DataFrame:
+        return rows.select(f"{change}.*").where(F.col(OP) != DELETE).drop(OP)
 
     def _query(self) -> str:
         version = self._published()
@@ -77,7 +103,7 @@ class KeyedTable(Table):
         parts = {part: f"({self._select(files)})" for part, files in version.parts.items()}
         return self._merge_query(version).format(**parts)
 
-    def upsert(self, changes: DataFrame, may_compact: bool = True, **properties: Any) -> None:
+    def upsert(self, changes: DataFrame, may_compact: bool = True) -> None:
         """Apply one batch, all or nothing.
 
         ``changes`` has the table's columns, the ``order`` columns and ``op``. Several rows of one
@@ -87,12 +113,11 @@ class KeyedTable(Table):
         rows = version.parts[ROWS]
         is_blank = not any(files.folders for files in version.parts.values())
         if is_blank and not self.order:
-            first_rows = changes.where(F.col(OP) != DELETE).select(*rows.schema.names)
-            self.replace(first_rows, **properties)
+            self.replace(changes.where(F.col(OP) != DELETE).select(*rows.schema.names))
             return
         batch = self.stage(changes.select(*rows.schema.names, OP, self._position(version)))
         pending = self._tidied(batch.after(version.parts.get(_PENDING)))
-        self._publish(version, {**version.parts, _PENDING: pending}, keys=self.keys, **properties)
+        self._publish(version, {**version.parts, _PENDING: pending}, keys=self.keys)
         if may_compact:
             self.compact_if_due()
 
@@ -103,10 +128,6 @@ class KeyedTable(Table):
             if self._size(parts[_PENDING]) > self.max_pending_share * self._size(parts[ROWS]):
                 self.compact()
 
-    def set_properties(self, **properties: Any) -> None:
-        version = self._published()
-        self._publish(version, version.parts, **properties)
-
     def rebuild(self, snapshot: DataFrame, changes: DataFrame) -> None:
         """Replace the table, in one step, by a snapshot with its ordered changes applied."""
         version = self.version()
@@ -139,20 +160,6 @@ class KeyedTable(Table):
     def _newest(self, positions: DataFrame) -> DataFrame:
         return positions.groupBy(*self.keys).agg(F.max(_POSITION).alias(_POSITION))
 
-    def _scans(self, version: Version, keys: DataFrame | None = None) -> dict[str, DataFrame]:
-        scans = {part: self.scan(files) for part, files in version.parts.items()}
-        if keys is None:
-            return scans
-        return {
-            part: spread_join(rows, keys, self.keys, "left_semi").select(*rows.columns)
-            for part, rows in scans.items()
-        }
-
-    def _merged(self, version: Version, scans: dict[str, DataFrame]) -> DataFrame:
-        if _PENDING not in scans:
-            return scans[ROWS]
-        return self.spark.sql(self._merge_query(version), **scans)
-
     def _merge_query(self, version: Version) -> str:
         """The rows with the pending changes applied, in SQL so that views can be built on it.
 

@@ -155,7 +155,7 @@ class Table:
         options = {"basePath": str(self._data)} if files.is_partitioned else {}
         paths = [f"{self._data}/{folder}" for folder in files.folders]
         rows = self.spark.read.load(paths, "parquet", files.schema, **options)
-        return rows.select(*map(identifier, files.schema.names))
+        return rows.select(*map(identifier, files.schema.names)) if files.is_partitioned else rows
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned DataFrame."""
@@ -200,7 +200,11 @@ class Table:
             self.clear(schema)
 
     def append(
-        self, rows: DataFrame | Files, batch_id: int, partition_by: str | None = None
+        self,
+        rows: DataFrame | Files,
+        batch_id: int,
+        partition_by: str | None = None,
+        **properties: Any,
     ) -> None:
         """Add one batch of a stream, staged or not. One that was already added changes nothing."""
         version = self.version()
@@ -208,8 +212,8 @@ class Table:
             self._follow_with_name()
             return
         staged = rows if isinstance(rows, Files) else self.stage(rows, partition_by)
-        files = staged.after(version.parts.get(ROWS))
-        self._publish(version, {ROWS: self._tidied(files, partition_by)}, batch_id=batch_id)
+        files = self._tidied(staged.after(version.parts.get(ROWS)), partition_by)
+        self._publish(version, {ROWS: files}, batch_id=batch_id, **properties)
 
     def _tidied(self, files: Files, partition_by: str | None = None) -> Files:
         """The same rows; if they lie in too many writes, the smaller half is rewritten as one."""

@@ -3,9 +3,11 @@
 import datetime as dt
 import logging
 import math
+from unittest import mock
 
 import pytest
 
+from marketlake.expected import expected_sql
 from marketlake.operators.checks import check_fresh_volume
 from marketlake.operators.frames import literal_rows
 from marketlake.plans.gold.daily_run import replenishment_daily_run
@@ -14,7 +16,10 @@ from marketlake.plans.gold.refresh import lake_full_refresh, replenishment_incre
 from marketlake.plans.gold.replenishment import GOLD_TABLE, STANDARD_POLICY, replenishment_gold
 from marketlake.plans.ingest.copies import raw_layer_copy
 from marketlake.sources import Lake
+from marketlake.sources.keyed_tables import KeyedTable
+from tests.messy import messy_tables
 from tests.support import (
+    assert_matches_sql,
     assert_rows,
     change,
     line,
@@ -208,3 +213,16 @@ def test_an_update_notices_that_another_job_replaced_raw(spark, changing, tmp_pa
     raw_layer_copy(spark, _selling(tmp_path, "new"), lake_dir, ["raw_items", "raw_products"])
     statuses = replenishment_incremental(spark, make_source(tmp_path), lake_dir)
     assert_rows(statuses, [("new", 5.0, 1, 0.2, "ESTABLE")])
+
+
+def test_shuffled_batches_of_messy_changes_give_the_full_rebuild(spark, tmp_path, lake_dir):
+    tables = messy_tables(4, non_finite=True)
+    feeds = {name: tables.pop(name) for name in ("product_changes", "item_changes")}
+    # The first batch is folded in at once, and the later ones pile up beside the rows.
+    for part, fold_in in enumerate([0, math.inf, math.inf]):
+        batch = {name: changes[part::3] + changes[:2] for name, changes in feeds.items()}
+        with mock.patch.object(KeyedTable, "max_pending_share", fold_in):
+            source = make_source(tmp_path, **tables, **batch)
+            statuses = replenishment_incremental(spark, source, lake_dir)
+    everything = make_source(tmp_path, **tables, **feeds)
+    assert_matches_sql(statuses, everything, expected_sql()["replenishment_incremental"])
