@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,7 +58,7 @@ _STANDARD_ALPHABET = str.maketrans("-_", "+/")
 # The bytes that compressed streams begin with.
 _SIGNATURES = (
     r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])"
-    r"|(?P<bzip2>BZh[1-9]1AY&SY)|(?P<xz>\xfd7zXZ\x00)"
+    r"|(?P<bzip2>BZh[1-9]1AY&SY)|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
 )
 _COMPRESSED = re.compile(_SIGNATURES)
 _NOT_NOISE = re.compile(rf"(?:[\t\n\r -~]\x00?){{8}}|[^\x00-\xff]|{_SIGNATURES}")
@@ -161,17 +162,33 @@ def _base64_layers(layer: _Layer, run: re.Match) -> Iterator[_Layer]:
             yield decoded
 
 
+class _ZstdStream:
+    """Stops at an output limit like the standard library's decoders, to within one block."""
+
+    def __init__(self):
+        self._frame = zstandard.ZstdDecompressor().decompressobj()
+        self.eof, self.unused_data = False, b""
+
+    def decompress(self, piece: bytes, limit: int) -> bytes:
+        data = bytearray()
+        while piece and not self.eof and len(data) < limit:
+            data += self._frame.decompress(piece[:1])
+            self.eof, piece = self._frame.eof, piece[1:]
+        self.unused_data = piece
+        return data
+
+
 def _inflated(layer: _Layer, header: re.Match, limit: int) -> _Layer:
     """As much of the stream as is intact, or a little more than ``limit`` bytes of it."""
     encoding = header.lastgroup
-    decoders = {"bzip2": bz2.BZ2Decompressor, "xz": lzma.LZMADecompressor}
+    decoders = {"bzip2": bz2.BZ2Decompressor, "xz": lzma.LZMADecompressor, "zstd": _ZstdStream}
     stream = decoders[encoding]() if encoding in decoders else zlib.decompressobj(32 + 15)
     data, end = bytearray(), header.start()
     while end < len(layer.text) and len(data) <= limit and not stream.eof:
         piece = layer.text[end : end + 256].encode("latin-1", "replace")
         try:
             data += stream.decompress(piece, limit + 1 - len(data))
-        except (zlib.error, lzma.LZMAError, OSError):
+        except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
             break
         end += len(piece) - len(stream.unused_data)
     whole_stream = (header.start(), end)

@@ -11,6 +11,7 @@ import re
 import zlib
 
 import pytest
+import zstandard
 
 from marketlake.llm import secret_scan
 from marketlake.llm.queries import read_table, secret_report
@@ -36,6 +37,7 @@ WRAPPERS = {
     "zlib": lambda text: _base64(zlib.compress(text.encode())),
     "bzip2": lambda text: _base64(bz2.compress(text.encode())),
     "xz": lambda text: _base64(lzma.compress(text.encode(), preset=0)),
+    "zstd": lambda text: _base64(zstandard.compress(text.encode())),
 }
 
 
@@ -89,10 +91,11 @@ def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
     assert [finding.kind for finding in scan_text(SECRET)] == ["assign"]
 
 
-def test_a_compression_bomb_is_flagged_instead_of_unfolded():
-    bomb = _base64(bz2.compress(b" " * 3_000_000 + SECRET.encode()))
-    assert [finding.kind for finding in scan_text(bomb)] == ["encoded_assign"]
-    assert [finding[:3] for finding in scan_text(bomb, 1_000)] == [("undecoded", 0, len(bomb))]
+@pytest.mark.parametrize("codec", [bz2, gzip, zstandard])
+def test_a_compression_bomb_is_flagged_instead_of_unfolded(codec):
+    bomb = _base64(codec.compress(b" " * 3_000_000 + SECRET.encode()))
+    assert scan_text(bomb)[0][:3] == ("encoded_assign", 0, len(bomb))
+    assert scan_text(bomb, 1_000)[0][:3] == ("undecoded", 0, len(bomb))
 
 
 def test_plain_findings_are_the_matches_of_the_plain_patterns(chance):
