@@ -17,7 +17,7 @@ def stage_outputs(monkeypatch) -> list:
     """What each stage but the last handed on during a run."""
     outputs, store = [], corpus_pipeline.finish_step
 
-    def recording(rows):
+    def recording(rows, _):
         outputs.append(store(rows))
         return outputs[-1]
 

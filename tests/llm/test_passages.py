@@ -53,6 +53,20 @@ def test_exact_and_edited_passages_are_cut_and_all_else_stays(spark, chance):
         assert passages == [(start, start + len(" ".join(middles[doc_id])), 0)]
 
 
+def test_nearly_all_pairs_at_the_threshold_are_found_and_none_below_it(spark, chance):
+    rows = []
+    for pair in range(600):
+        passage = words(chance, 50)
+        rows.append((2 * pair, " ".join([*words(chance, 20), *passage, *words(chance, 20)])))
+        # One changed word leaves a similarity of 41/51, and two leave 36/56.
+        for position in [15, 35][: 1 + pair % 2]:
+            passage[position] = "changed"
+        rows.append((2 * pair + 1, " ".join([*words(chance, 20), *passage])))
+    cut = remove_repeated_passages(documents(spark, rows)).where("size(passages) > 0")
+    ((remainder, found),) = rows_of(cut.groupBy(cut.doc_id % 4).count())
+    assert remainder == 1 and found >= 0.92 * 300
+
+
 def test_a_hot_passage_is_not_paired_up_nor_hidden_by_earlier_fragments(spark, chance):
     passage = words(chance, 70)
     middles = [passage[start : start + 40] for start in range(0, 31, 5)] + [passage] * 1_000
