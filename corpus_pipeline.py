@@ -57,5 +57,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
     for _, stage in cleaning:
-        docs = finish_step(stage(spark, docs, sf_dir))
+        docs = finish_step(stage(spark, docs, sf_dir), docs)
     return last(spark, docs, sf_dir)
