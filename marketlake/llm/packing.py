@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlake.llm.batches import text_slices, whole_text
+from marketlake.llm.batches import text_slices, utf8_bytes, whole_text
 from marketlake.llm.steps import broadcast_object
 from marketlake.operators.frames import literal_rows
 from marketlake.workspace import materialize
@@ -28,15 +28,31 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED_BYTES = 48 << 20
 _WORDS_PER_CALL = 2000
 _SLICE_BYTES = 2 << 20
-_SPACING_PROBE = " One  two's,\tthree\n\n45 (six)\x0b\x0c\r\nÉté \u0301x "
+_PROBE = " One  two's,\tThree.\n\n45 (six.seven,)\x0b\x0c\r\nÉté \u0301x "
+
+
+def _respelled(texts: pa.Array) -> pa.Array:
+    """The texts with fewer distinct words: ``Word,`` becomes ``word ,``.
+
+    Only ASCII letters are touched, and no capital that a combining mark could follow.
+    """
+    data, offsets = utf8_bytes(texts)
+    data = data.copy()
+    is_initial = (data[:-2] <= ord(" ")) & (data[1:-1] - ord("A") < 26) & (data[2:] < 0xCC)
+    data[1:-1] |= is_initial.view(np.uint8) << 5
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    marks = marks[(data[marks - 1] | 0x20) - ord("a") < 26]
+    buffers = (offsets + np.searchsorted(marks, offsets), np.insert(data, marks, ord(" ")))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
 
 
 class _Encoder:
     """Turns texts into the bytes of their token ids.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands, so each worker
-    encodes a word once and remembers it; when its memory is full, it keeps the words just used. Any
-    other tokenizer is given the whole texts.
+    encodes a word once and remembers it; when its memory is full, it keeps the words just used. One
+    that also ignores case and splits at punctuation is spared the variants of a word. A probe tells
+    these apart, and any other tokenizer is given the whole texts.
     """
 
     def __init__(self, definition: str):
@@ -44,8 +60,10 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known = pa.schema({"word": "string", "ids": "binary"}).empty_table()
-        by_words = b"".join(self._encode_words(_SPACING_PROBE.split()))
-        self._drops_spaces = by_words == self._encode_text(_SPACING_PROBE)
+        self._drops_spaces, self._ignores_respelling = (
+            b"".join(self._encode_words(probe.split())) == self._encode_text(_PROBE)
+            for probe in (_PROBE, _respelled(pa.array([_PROBE]))[0].as_py())
+        )
 
     def _encode_text(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -73,6 +91,7 @@ class _Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self._drops_spaces:
             return pa.array(map(self._encode_text, texts.to_pylist()), pa.binary())
+        texts = _respelled(texts) if self._ignores_respelling else texts
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         distinct = words.values.dictionary_encode()
         ids = self._word_ids(distinct.dictionary).take(distinct.indices)

@@ -6,9 +6,11 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from marketlake.llm import packing
 from marketlake.llm.packing import assemble_sequences, pack_documents
 from marketlake.llm.queries import TOKENIZER_FILE, packed_pieces, read_table
 from tests.llm.corpus import documents, odd_rows, prose
@@ -42,6 +44,19 @@ def test_the_stream_holds_every_document_once_without_gaps(spark, chance, name):
     assert Counter(unpacked) == Counter(_encoded(rows, name))
 
 
+@pytest.mark.parametrize("remembered_bytes", [100, 1 << 20])
+def test_encoding_word_by_word_changes_no_id(chance, monkeypatch, remembered_bytes):
+    monkeypatch.setattr(packing, "_REMEMBERED_BYTES", remembered_bytes)
+    marks = [*"  \n\0.,,'JHSWaz7éİ\u030c\u0331\u030a\u3099", "'re", "<|endoftext|>", "Endoftext|>"]
+    rows = [(n, "".join(chance.choices(marks, k=n % 40))) for n in range(4_000)]
+    encoder = packing._Encoder(_file().read_text(encoding="utf-8"))
+    for start in range(0, len(rows), 500):
+        some = rows[start : start + 500]
+        encoded = encoder.encode(pa.array(text for _, text in some)).to_pylist()
+        assert encoded == [ids[:-4] for _, ids in _encoded(some)]
+    assert encoder.encode(pa.array([""])).to_pylist() == [b""]
+
+
 def test_the_manifest_has_the_checksum_of_each_piece(spark, data_dir):
     folder = data_dir / "sf0.001"
     ids = dict(_encoded(rows_of(read_table(spark, folder, "documents").select("doc_id", "text"))))
