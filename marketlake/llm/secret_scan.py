@@ -11,6 +11,7 @@ import bisect
 import bz2
 import hashlib
 import html
+import itertools
 import lzma
 import re
 import unicodedata
@@ -41,14 +42,23 @@ DECODED_CHARACTERS = 32 << 20
 
 _SHORTEST_SECRET = 12
 _BUDGET_PER_CHARACTER = 64
+_CHARACTERS_PER_LANDMARK = 1024
 
-_URL_ESCAPES = re.compile(r"%[0-9A-Fa-f]{2}")
+# Forms write spaces as plus signs. Only those beside an escaped = or : are surely no base64.
+_URL_ESCAPES = re.compile(
+    r"(?ai)%(?:[0-9A-F]{2}|u[0-9A-F]{4})|(?<=%3[AD])\++|(?<!\+)\++(?=%3[AD])"
+)
 _UNICODE_ESCAPES = re.compile(
     r"\\(?:x[0-9A-Fa-f]{2}|u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|u\{[0-9A-Fa-f]{1,5}\}|[\\\"'/nrt])"
     r"|&(?:#[0-9]{1,6}|#[xX][0-9A-Fa-f]{1,5}|amp|quot|apos|equals|colon);"
 )
 # Invisible characters (NUL is what UTF-16 puts between letters), and look-alikes of ASCII.
 _DISGUISES = re.compile(r"[\x00\u200b-\u200d\u2060\ufeff\uff01-\uff5e\U0001d400-\U0001d7ff]")
+# The same characters as escapes leave them: in their UTF-8 bytes, or as a pair of surrogates.
+_SPLIT_DISGUISES = re.compile(
+    r"\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf|\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]"
+    r"|\xf0\x9d[\x90-\x9f][\x80-\xbf]|\ud835[\udc00-\udfff]"
+)
 _BASE64_RUNS = re.compile(
     r"[A-Za-z0-9+/_-]{16,}(?:(?<=[A-Za-z0-9+/_-]{60})\r?\n[A-Za-z0-9+/_-]+)*={0,2}"
 )
@@ -112,6 +122,10 @@ def _unescaped(
         yield _Layer(text, layer, encoding, to_parent)
 
 
+def _url_meaning(escape: str) -> str:
+    return " " if escape[0] == "+" else chr(int(escape.lstrip("%uU"), 16))
+
+
 def _unicode_meaning(escape: str) -> str:
     if escape[0] == "&":
         return html.unescape(escape)[:1]
@@ -124,6 +138,12 @@ def _undisguised(character: str) -> str:
     return unicodedata.normalize("NFKC", character)[:1] if character.isprintable() else ""
 
 
+def _rejoined(parts: str) -> str:
+    if len(parts) == 2:
+        return _undisguised(parts.encode("utf-16", "surrogatepass").decode("utf-16"))
+    return _undisguised(parts.encode("latin-1").decode())
+
+
 def _from_bytes(
     data: bytes, parent: _Layer, encoding: str, bytes_to_parent: Callable[[int, int], Span]
 ) -> _Layer:
@@ -131,10 +151,15 @@ def _from_bytes(
     if data.isascii() or len((text := data.decode(errors="ignore")).encode()) != len(data):
         return _Layer(data.decode("latin-1"), parent, encoding, bytes_to_parent)
 
-    def to_parent(start: int, end: int) -> Span:
-        return bytes_to_parent(len(text[:start].encode()), len(text[:end].encode()))
+    step = _CHARACTERS_PER_LANDMARK
+    sizes = (len(text[start : start + step].encode()) for start in range(0, len(text), step))
+    landmarks = list(itertools.accumulate(sizes, initial=0))
+
+    def offset(position: int) -> int:
+        landmark = position // step
+        return landmarks[landmark] + len(text[landmark * step : position].encode())
 
-    return _Layer(text, parent, encoding, to_parent)
+    return _Layer(text, parent, encoding, lambda *span: bytes_to_parent(*map(offset, span)))
 
 
 def _base64_layers(layer: _Layer, run: re.Match) -> Iterator[_Layer]:
@@ -199,12 +224,14 @@ def _inflated(layer: _Layer, header: re.Match, limit: int) -> _Layer:
 
 def _unwrap(layer: _Layer, limit: int) -> Iterator[_Layer]:
     """Everything that one step of decoding makes of the layer."""
-    yield from _unescaped(layer, "url", _URL_ESCAPES, lambda escape: chr(int(escape[1:], 16)))
+    if "%" in layer.text:
+        yield from _unescaped(layer, "url", _URL_ESCAPES, _url_meaning)
     yield from _unescaped(layer, "unicode", _UNICODE_ESCAPES, _unicode_meaning)
     yield from _unescaped(layer, "unicode", _DISGUISES, _undisguised)
     for run in _BASE64_RUNS.finditer(layer.text):
         yield from _base64_layers(layer, run)
     if layer.parent is not None:
+        yield from _unescaped(layer, "unicode", _SPLIT_DISGUISES, _rejoined)
         for header in _COMPRESSED.finditer(layer.text):
             yield _inflated(layer, header, limit)
 

@@ -9,6 +9,7 @@ import json
 import lzma
 import re
 import zlib
+from urllib.parse import quote, quote_plus
 
 import pytest
 import zstandard
@@ -57,6 +58,34 @@ def test_any_three_wrappings_map_back_to_the_wrapped_text(outermost):
         assert ("encoded_assign", 3, 3 + len(wrapped)) in findings
 
 
+@pytest.mark.parametrize(
+    "escape",
+    [
+        quote,
+        lambda text: json.dumps(text).strip('"'),
+        lambda text: json.dumps(text).strip('"').replace("\\u", "%u"),
+        lambda text: text.encode().decode("ascii", "backslashreplace"),
+    ],
+)
+def test_disguised_letters_are_seen_through_any_escaping(escape):
+    for letter in ("w\u200b", "w\u2060", "w\ufeff", "\uff37", "\uff57", "\U0001d430"):
+        hidden = escape(SECRET.replace("w", letter))
+        (finding,) = scan_text(f"é {hidden} x")
+        assert finding[:3] == ("encoded_assign", 2, 2 + len(hidden))
+
+
+def test_a_form_may_write_the_spaces_of_an_assignment_as_plus_signs():
+    once = quote_plus("token  = made+up")
+    for hidden in (once, quote_plus(once)):
+        assert ("encoded_assign", 0, len(hidden)) in [finding[:3] for finding in scan_text(hidden)]
+
+
+def test_each_of_many_secrets_in_a_long_decoded_text_has_its_own_span():
+    # The secret and its surroundings are multiples of three bytes, so base64 keeps them apart.
+    findings = scan_text(_base64("é token=madeup ñ".encode() * 20_000))
+    assert [f[1:3] for f in findings] == [(24 * n + 4, 24 * n + 20) for n in range(20_000)]
+
+
 def test_a_span_covers_only_the_part_that_hides_the_secret():
     before, secret, after = (_base64(part.encode()) for part in ("ñandú, ", SECRET + "1", " ok"))
     (finding,) = scan_text(f"path/{before}{secret}{after}")
