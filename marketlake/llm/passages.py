@@ -2,9 +2,11 @@
 
 The tokens are word shingles. Compact windows give every subsequence of a text a signature of
 several min-hashes, and windows with the same signature are candidates. Instead of being paired up,
-each window points to one earlier window: the first that also opens with the same words if there is
-one, and else the first of all. So a passage that a third of the corpus shares costs one link per
-window. Overlapping links are merged into regions, and those are verified on the two texts.
+each window points to one earlier window: the first that also has the same wording if there is one,
+and else the first of all. So a passage that a third of the corpus shares costs one link per window.
+Where a signature has over two wordings, its first window could hide a repeat between the others.
+Those are also linked by each of their shortest passages, so that no exact repeat is ever missed.
+Overlapping links are merged into regions, and those are verified on the two texts.
 """
 
 from collections.abc import Iterator
@@ -13,15 +15,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from marketlake.llm.batches import code_point_offsets, owners, text_slices, whole_text
+from marketlake.llm.batches import code_point_offsets, owners, ranges, text_slices, whole_text
 from marketlake.llm.compact_windows import compact_windows, join_windows
 from marketlake.llm.steps import finish_step
 from marketlake.llm.words import Words, scramble
+from marketlake.operators.frames import union_all
 from marketlake.operators.joins import spread_join
 
 _PASSAGES = "array<struct<start: int, end: int, source_doc_id: long>>"
@@ -59,15 +62,32 @@ def _sliding_sums(values: np.ndarray, width: int) -> np.ndarray:
     return totals[width:] - totals[:-width]
 
 
+def _place() -> Column:
+    return F.struct("doc_id", "start", "end").alias("place")
+
+
+def _word_ranges(words: Words, regions: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The first word of each text's regions (``start``, ``end`` in bytes), and that after them."""
+    rows = pc.list_parent_indices(regions).to_numpy()
+    edges = [regions.flatten().field(edge).to_numpy() for edge in ("start", "end")]
+    numbers = np.searchsorted(words.starts, words.text_starts[rows] + edges)
+    return tuple(np.minimum(numbers, words.bounds[rows + 1]))
+
+
 def _signed_windows(rows: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """Each window's signature, a hash of its opening words, and its place in bytes."""
+    """Each window's signature, band, a hash of its wording, and its place in bytes.
+
+    The first band answers for exact repeats, so its wording is that of the whole window. In the
+    others it is that of the opening words, which a near copy is likelier to share.
+    """
     words = Words.of(rows["text"])
     text = owners(words.bounds)
     can_start = np.arange(len(text)) + rule.min_words <= words.bounds[1:][text]
     if not can_start.any():
         return
     shingles = words.shingles(rule.shingle_words)
-    openings = _sliding_sums(scramble(shingles), rule.width)
+    runs = _sliding_sums(scramble(shingles), rule.width)
+    totals = np.cumulative_sum(runs, include_initial=True)
     for band in range(rule.bands):
         seeds = range(band * rule.hashes_per_band, (band + 1) * rule.hashes_per_band)
         windows = join_windows(
@@ -76,10 +96,15 @@ def _signed_windows(rows: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.Reco
         row = text[windows.first]
         origin = words.text_starts[row]
         last_word = windows.right + rule.shingle_words - 1
+        if band == 0:
+            wording = totals[windows.right - rule.width + 2] - totals[windows.left]
+        else:
+            wording = runs[windows.first] >> 32
         yield pa.record_batch(
             {
                 "signature": windows.signature.view(np.int64),
-                "opening": (openings[windows.first] >> 32).astype(np.int32),
+                "band": np.full(len(row), band, np.int16),
+                "wording": wording.view(np.int64),
                 "doc_id": rows["doc_id"].take(row),
                 "start": (words.starts[windows.left] - origin).astype(np.int32),
                 "end": (words.ends[last_word] - origin).astype(np.int32),
@@ -99,7 +124,7 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
                 yield from _signed_windows(batch[part], rule)
 
     identified = texts.where(F.col("doc_id").isNotNull()).withColumn("text", whole_text())
-    schema = "signature long, opening int, doc_id long, start int, end int"
+    schema = "signature long, band short, wording long, doc_id long, start int, end int"
     windows = identified.mapInArrow(sign, schema)
     is_shared = (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
     shared = windows.groupBy("signature").agg(is_shared).where("is_shared").select("signature")
@@ -107,16 +132,61 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return finish_step(windows.join(shared, "signature", "left_semi"), shared)
 
 
-def _candidate_regions(shared: DataFrame) -> DataFrame:
+def _hashed_runs(rows: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
+    """The hash and the place in bytes of every run of ``min_words`` in the rows' ``windows``."""
+    words = Words.of(rows["text"])
+    lows, highs = _word_ranges(words, rows["windows"])
+    first = np.unique(ranges(lows, np.maximum(0, highs - lows - rule.min_words + 1)))
+    runs = _sliding_sums(scramble(words.shingles(rule.shingle_words)), rule.width)
+    row = np.searchsorted(words.bounds, first, side="right") - 1
+    origin = words.text_starts[row]
+    return pa.record_batch(
+        {
+            "run": runs[first].view(np.int64),
+            "doc_id": rows["doc_id"].take(row),
+            "start": (words.starts[first] - origin).astype(np.int32),
+            "end": (words.ends[first + rule.min_words - 1] - origin).astype(np.int32),
+        }
+    )
+
+
+def _runs_within(windows: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """``run`` and ``place`` of the shortest passages that lie in the windows."""
+
+    def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch["text"], 1 << 18):
+                yield _hashed_runs(batch[part], rule)
+
+    extents = F.collect_list(F.struct("place.start", "place.end")).alias("windows")
+    by_document = windows.groupBy("place.doc_id").agg(extents).hint("shuffle_hash")
+    holders = texts.join(by_document, "doc_id").withColumn("text", whole_text())
+    runs = holders.mapInArrow(spell_out, "run long, doc_id long, start int, end int")
+    return finish_step(runs.select("run", _place()))
+
+
+def _candidate_regions(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Link each window's ``place`` to a ``source`` in an earlier document, and merge the links."""
-    variant = ["signature", "opening"]
-    windows = shared.select(*variant, F.struct("doc_id", "start", "end").alias("place"))
-    variants = finish_step(windows.groupBy(*variant).agg(F.min("place").alias("place")))
-    firsts = variants.groupBy("signature").agg(F.min("place").alias("source"))
-    to_variant = spread_join(windows, variants.withColumnRenamed("place", "source"), variant)
-    links = to_variant.unionByName(spread_join(variants, firsts, "signature"))
-    to_earlier = links.where(F.col("source.doc_id") < F.col("place.doc_id"))
-    return finish_step(_merged(to_earlier), shared, variants)
+    shared = _shared_windows(texts, rule)
+    variant = ["signature", "wording"]
+    windows = shared.select(*variant, "band", _place())
+    source, holders = F.min("place").alias("source"), F.count("*").alias("holders")
+    is_earlier = F.col("source.doc_id") < F.col("place.doc_id")
+
+    variants = finish_step(windows.groupBy(*variant).agg(source))
+    to_variant = finish_step(spread_join(windows, variants, variant).drop("wording"), shared)
+
+    firsts = variants.withColumnRenamed("source", "place").groupBy("signature").agg(source, holders)
+    unmatched = to_variant.where(~is_earlier).drop("source")
+    to_first = finish_step(spread_join(unmatched, firsts, "signature"), variants)
+
+    contested = to_first.where((F.col("band") == 0) & (F.col("holders") > 2))
+    runs = _runs_within(contested, texts, rule)
+    repeated = runs.groupBy("run").agg(source, holders).where(F.col("holders") > 1)
+    to_run = spread_join(runs, repeated, "run")
+
+    links = union_all(some.select("place", "source") for some in (to_variant, to_first, to_run))
+    return finish_step(_merged(links.where(is_earlier)), to_variant, to_first, runs)
 
 
 def _merged(links: DataFrame) -> DataFrame:
@@ -177,9 +247,8 @@ def _verified(texts: pa.Array, candidates: pa.Array, rule: PassageRule) -> list[
     source_shingles = scramble(sources.shingles(rule.shingle_words))
     tail = rule.shingle_words - 1
     origins = own.text_starts[rows]
-    lows = np.searchsorted(own.starts, origins + regions.field("start").to_numpy())
-    highs = np.searchsorted(own.starts, origins + regions.field("end").to_numpy())
-    highs = np.maximum(lows, np.minimum(highs, own.bounds[rows + 1]) - tail)
+    lows, highs = _word_ranges(own, candidates)
+    highs = np.maximum(lows, highs - tail)
     source_highs = np.maximum(sources.bounds[:-1], sources.bounds[1:] - tail)
 
     found = []
@@ -226,7 +295,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     row; an empty table gives no rows.
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    regions = _candidate_regions(_shared_windows(texts, rule))
+    regions = _candidate_regions(texts, rule)
 
     start = F.col("source_start")
     excerpt = F.substring(whole_text().cast("binary"), start + 1, F.col("source_end") - start)

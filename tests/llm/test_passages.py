@@ -77,6 +77,19 @@ def test_a_hot_passage_is_not_paired_up_nor_hidden_by_earlier_fragments(spark, c
     assert max(count for _, count in writes) <= 40 * len(rows)
 
 
+def test_an_exact_repeat_is_found_though_earlier_texts_have_all_its_signatures(spark, chance):
+    rows, expected = [], {}
+    for first in range(0, 200, 5):
+        passage = words(chance, 50)
+        for number, middle in enumerate([passage[:49], passage[1:], passage, passage]):
+            rows.append((first + number, " ".join([prose(chance, 60), *middle, prose(chance, 60)])))
+        framed = " ".join([prose(chance, 200), *passage, prose(chance, 200)])
+        rows.append((first + 4, f"{framed} {framed}"))
+        expected |= {first + 3: [first + 2], first + 4: [first + 2] * 2}
+    cut = remove_repeated_passages(documents(spark, rows)).where("size(passages) > 0")
+    assert dict(cut.select("doc_id", "passages.source_doc_id").collect()) == expected
+
+
 def test_every_repeated_run_of_fifty_words_in_the_stored_corpus_is_cut(spark, data_dir):
     folder = data_dir / "sf0.01"
     found = {row.doc_id: row for row in texts_without_repeated_passages(spark, folder).collect()}
