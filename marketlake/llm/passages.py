@@ -24,11 +24,11 @@ from marketlake.llm.batches import code_point_offsets, owners, ranges, text_slic
 from marketlake.llm.compact_windows import compact_windows, join_windows
 from marketlake.llm.steps import finish_step
 from marketlake.llm.words import Words, scramble
-from marketlake.operators.frames import union_all
 from marketlake.operators.joins import spread_join
 
 _PASSAGES = "array<struct<start: int, end: int, source_doc_id: long>>"
 _CLOSING_MARKS = ".,;:!? "
+_SLICE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,8 @@ class PassageRule:
 
 
 def _sliding_sums(values: np.ndarray, width: int) -> np.ndarray:
-    totals = np.cumulative_sum(values, include_initial=True)
+    totals = np.zeros(len(values) + 1, np.uint64)
+    values.cumsum(dtype=np.uint64, out=totals[1:])
     return totals[width:] - totals[:-width]
 
 
@@ -66,6 +67,19 @@ def _place() -> Column:
     return F.struct("doc_id", "start", "end").alias("place")
 
 
+def _if_earlier(other_place: str) -> Column:
+    return F.when(F.col(other_place)["doc_id"] < F.col("place.doc_id"), F.col(other_place))
+
+
+def _places_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Where each of the values first occurs among the ``known`` ones, or -1."""
+    if not len(known):
+        return np.full(len(values), -1)
+    order = known.argsort(kind="stable")
+    places = order.take(known[order].searchsorted(values), mode="clip")
+    return np.where(known[places] == values, places, -1)
+
+
 def _word_ranges(words: Words, regions: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The first word of each text's regions (``start``, ``end`` in bytes), and that after them."""
     rows = pc.list_parent_indices(regions).to_numpy()
@@ -120,7 +134,7 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"], 1 << 18):
+            for part in text_slices(batch["text"], _SLICE_BYTES):
                 yield from _signed_windows(batch[part], rule)
 
     identified = texts.where(F.col("doc_id").isNotNull()).withColumn("text", whole_text())
@@ -155,7 +169,7 @@ def _runs_within(windows: DataFrame, texts: DataFrame, rule: PassageRule) -> Dat
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch["text"], 1 << 18):
+            for part in text_slices(batch["text"], _SLICE_BYTES):
                 yield _hashed_runs(batch[part], rule)
 
     extents = F.collect_list(F.struct("place.start", "place.end")).alias("windows")
@@ -165,43 +179,53 @@ def _runs_within(windows: DataFrame, texts: DataFrame, rule: PassageRule) -> Dat
     return finish_step(runs.select("run", _place()))
 
 
-def _candidate_regions(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Link each window's ``place`` to a ``source`` in an earlier document, and merge the links."""
-    shared = _shared_windows(texts, rule)
+def _linked_windows(shared: DataFrame) -> DataFrame:
+    """Each window's ``place``, its ``source`` if it has one, and whether that ``may_hide`` another.
+
+    A window with an earlier one of the same wording hides nothing that this one would not.
+    """
     variant = ["signature", "wording"]
     windows = shared.select(*variant, "band", _place())
-    source, holders = F.min("place").alias("source"), F.count("*").alias("holders")
-    is_earlier = F.col("source.doc_id") < F.col("place.doc_id")
-
-    variants = finish_step(windows.groupBy(*variant).agg(source))
-    to_variant = finish_step(spread_join(windows, variants, variant).drop("wording"), shared)
-
-    firsts = variants.withColumnRenamed("source", "place").groupBy("signature").agg(source, holders)
-    unmatched = to_variant.where(~is_earlier).drop("source")
-    to_first = finish_step(spread_join(unmatched, firsts, "signature"), variants)
+    variants = finish_step(windows.groupBy(*variant).agg(F.min("place").alias("same")))
+    firsts = variants.groupBy("signature").agg(
+        F.min("same").alias("first"), (F.count("*") > 2).alias("is_contested")
+    )
+    linked = spread_join(windows, spread_join(variants, firsts, "signature"), variant)
+    same, first = (_if_earlier(name) for name in ("same", "first"))
+    may_hide = (same.isNull() & (F.col("band") == 0) & F.col("is_contested")).alias("may_hide")
+    linked = linked.select("place", F.coalesce(same, first).alias("source"), may_hide)
+    return finish_step(linked.where("may_hide OR source IS NOT NULL"), shared, variants)
 
-    contested = to_first.where((F.col("band") == 0) & (F.col("holders") > 2))
-    runs = _runs_within(contested, texts, rule)
-    repeated = runs.groupBy("run").agg(source, holders).where(F.col("holders") > 1)
-    to_run = spread_join(runs, repeated, "run")
 
-    links = union_all(some.select("place", "source") for some in (to_variant, to_first, to_run))
-    return finish_step(_merged(links.where(is_earlier)), to_variant, to_first, runs)
+def _candidate_regions(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Link windows and runs to a ``source`` in an earlier document, and merge the links."""
+    windows = _linked_windows(_shared_windows(texts, rule))
+    runs = _runs_within(windows.where("may_hide"), texts, rule)
+    firsts = runs.groupBy("run").agg(F.min("place").alias("first"), F.count("*").alias("holders"))
+    repeats = spread_join(runs, firsts.where(F.col("holders") > 1), "run")
+    links = repeats.select("place", _if_earlier("first").alias("source"))
+    links = links.unionByName(windows.drop("may_hide")).where(F.col("source").isNotNull())
+    return finish_step(_merged(links, rule), windows, runs)
 
 
-def _merged(links: DataFrame) -> DataFrame:
+def _merged(links: DataFrame, rule: PassageRule) -> DataFrame:
     """For each document and source, the unions of the links that overlap in the document."""
     links = links.select(
         "place.*", *(F.col(f"source.{n}").alias(f"source_{n}") for n in ("doc_id", "start", "end"))
     )
-    in_order = Window.partitionBy("doc_id", "source_doc_id").orderBy("start", "end")
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = links.distinct().withColumn("opens", F.col("start") > reached)
-    numbered = marked.withColumn("region", F.count_if("opens").over(in_order))
-    return numbered.groupBy("doc_id", "source_doc_id", "region").agg(
+    pair = ["doc_id", "source_doc_id"]
+    union = [
         *(F.min(name).alias(name) for name in ("start", "source_start")),
         *(F.max(name).alias(name) for name in ("end", "source_end")),
-    )
+    ]
+    # No link has fewer bytes than this, so those that start within one such cell surely overlap.
+    cell = F.expr(f"start div {2 * rule.min_words - 1}").alias("cell")
+    cells = links.groupBy(*pair, cell).agg(*union)
+    in_order = Window.partitionBy(*pair).orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = cells.withColumn("opens", F.col("start") > reached)
+    numbered = marked.withColumn("region", F.count_if("opens").over(in_order))
+    return numbered.groupBy(*pair, "region").agg(*union)
 
 
 def repeated_shingles(own: np.ndarray, source: np.ndarray, rule: PassageRule) -> np.ndarray:
@@ -214,23 +238,25 @@ def repeated_shingles(own: np.ndarray, source: np.ndarray, rule: PassageRule) ->
         return np.zeros(len(own), bool)
     if np.array_equal(own, source):
         return np.ones(len(own), bool)
-    stretches = set(_sliding_sums(source, width).tolist())
-    is_equal = np.fromiter(map(stretches.__contains__, _sliding_sums(own, width).tolist()), bool)
+    first_place = _places_in(own, source)
+    is_known = first_place >= 0
+    has_enough = _sliding_sums(is_known, width) >= rule.similarity * width
+    if not has_enough.any():
+        return np.zeros(len(own), bool)
+    is_equal = _places_in(_sliding_sums(own, width), _sliding_sums(source, width)) >= 0
     margin = np.zeros(width - 1, bool)
     covered = bytearray(_sliding_sums(np.concatenate([margin, is_equal, margin]), width) > 0)
 
     own, source = own.tolist(), source.tolist()
-    first_place = dict(zip(reversed(source), reversed(range(len(source)))))
-    is_known = np.fromiter(map(first_place.__contains__, own), bool)
-    has_enough = _sliding_sums(is_known, width) >= rule.similarity * width
     starts = np.flatnonzero(has_enough & is_known[: 1 - width] & is_known[width - 1 :] & ~is_equal)
     # The outermost of neighbouring stretches usually cover those between them.
-    is_inner = (np.diff(starts, prepend=-2) == 1) & (np.diff(starts, append=-2) == 1)
+    is_inner = np.zeros(len(starts), bool)
+    is_inner[1:-1] = starts[2:] - starts[:-2] == 2
     for start in starts[np.argsort(is_inner, kind="stable")].tolist():
         if covered.find(0, start, start + width) < 0:
             continue
         stretch = set(own[start : start + width])
-        low, high = first_place[own[start]], first_place[own[start + width - 1]] + 1
+        low, high = first_place[start], first_place[start + width - 1] + 1
         between = source[low : min(high, low + 2 * width)]
         for other in (between, source[low : low + width], source[max(0, high - width) : high]):
             if len(stretch.intersection(other)) >= rule.similarity * len(stretch.union(other)):
@@ -251,19 +277,25 @@ def _verified(texts: pa.Array, candidates: pa.Array, rule: PassageRule) -> list[
     highs = np.maximum(lows, highs - tail)
     source_highs = np.maximum(sources.bounds[:-1], sources.bounds[1:] - tail)
 
-    found = []
-    for region, (low, high) in enumerate(zip(lows, highs)):
+    source_ids = regions.field("source_doc_id").to_numpy()
+    found, reached = [], np.zeros(len(own_shingles) + 1, np.int64)
+    for region in np.argsort(source_ids):
+        low, high = lows[region], highs[region]
+        # Within a passage of an earlier source, a region can add nothing.
+        if reached[low] >= high:
+            continue
         source = source_shingles[sources.bounds[region] : source_highs[region]]
         is_repeated = repeated_shingles(own_shingles[low:high], source, rule)
-        edges = low + np.flatnonzero(np.diff(is_repeated, prepend=False, append=False))
-        found += [(region, first, stop - 1 + tail) for first, stop in edges.reshape(-1, 2)]
+        framed = np.concatenate([[False], is_repeated, [False]])
+        for first, stop in low + np.flatnonzero(framed[1:] != framed[:-1]).reshape(-1, 2):
+            found.append((region, first, stop - 1 + tail))
+            reached[first:stop] = np.maximum(reached[first:stop], stop)
 
     region, first, last = np.array(found, np.int64).reshape(-1, 3).T
     places = np.stack([origins[region], own.starts[first], own.ends[last]])
     origin, start, end = code_point_offsets(own.data, places)
-    source_ids = regions.field("source_doc_id").to_numpy()[region]
     passages = [set() for _ in range(len(texts))]
-    for row, *passage in np.stack([rows[region], start - origin, end - origin, source_ids], 1):
+    for row, *passage in zip(rows[region], start - origin, end - origin, source_ids[region]):
         passages[row].add(tuple(map(int, passage)))
     return [_outermost(some) for some in passages]
 
@@ -310,7 +342,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     def cut(texts: pa.Array, candidates: pa.Array) -> pa.Array:
         results = [(None, [])] * len(texts)
         rows = pc.indices_nonzero(candidates.is_valid())
-        for part in text_slices(texts.take(rows)):
+        for part in text_slices(texts.take(rows), _SLICE_BYTES):
             some = rows[part]
             verified = _verified(texts.take(some), candidates.take(some), rule)
             for row, passages in zip(some.to_pylist(), verified):
