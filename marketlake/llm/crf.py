@@ -15,6 +15,7 @@ from marketlake.llm.training import Adam
 
 _SEQUENCES_PER_STEP = 64
 _TOKENS_PER_LOOKUP = 8192
+_TOKENS_PER_PIECE = 1024
 
 
 def _by_position(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list]:
@@ -41,10 +42,57 @@ class ChainModel(NamedTuple):
                 scores[part] += self.emissions.take(numbers[part], axis=0)
         return scores
 
-    def decode(self, features: Iterable[np.ndarray], bounds: np.ndarray) -> np.ndarray:
-        """Every token's tag on its sequence's best path, by the Viterbi algorithm."""
+    def decode(
+        self,
+        features: Iterable[np.ndarray],
+        bounds: np.ndarray,
+        piece_tokens: int = _TOKENS_PER_PIECE,
+    ) -> np.ndarray:
+        """Every token's tag on its whole sequence's best path, by the Viterbi algorithm.
+
+        A long sequence advances as pieces of ``piece_tokens`` side by side. That bounds the number
+        of steps and leaves the path the best one, since the tags at the cuts are settled first.
+        """
+        scores = self._token_scores(features, bounds[-1])
+        positions = np.append(ranges(0, np.diff(bounds)), 0)
+        cuts = np.flatnonzero(positions % piece_tokens == 0)
+        self._settle_cuts(scores, cuts, is_inner=positions[cuts] > 0)
+        return self._best_paths(scores, cuts)
+
+    def _piece_scores(
+        self, scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, follows: np.ndarray
+    ) -> np.ndarray:
+        """The best scores by (piece, tag of the token that it ``follows`` if any, its last tag)."""
+        transitions = self.transitions[:, :, None]
+        through = transitions * follows + scores[starts].T
+        for step in range(1, lengths.max(initial=0)):
+            moved = (through[:, :, None] + transitions).max(axis=1)
+            moved += scores.take(starts + step, axis=0, mode="clip").T
+            np.copyto(through, moved, where=step < lengths)
+        return through.transpose(2, 0, 1)
+
+    def _settle_cuts(self, scores: np.ndarray, cuts: np.ndarray, is_inner: np.ndarray) -> None:
+        """Rewrite ``scores`` so that each piece's own best path is part of its sequence's.
+
+        A Viterbi pass over whole pieces finds the tag before each inner cut. That token is pinned
+        to its tag, and the next one takes over the score of the transition.
+        """
+        pieces = np.flatnonzero(is_inner[:-1] | is_inner[1:])
+        totals = self._piece_scores(scores, cuts[pieces], np.diff(cuts)[pieces], is_inner[pieces])
+        following = np.flatnonzero(is_inner[pieces])
+        for number in following:
+            reached = totals[number - 1].max(axis=0)
+            totals[number] += (reached - reached.max())[:, None]
+        for piece, total in zip(pieces[following[::-1]], totals[following[::-1]]):
+            if not is_inner[piece + 1]:
+                tag = total.max(axis=0).argmax()
+            tag = total[:, tag].argmax()
+            scores[cuts[piece] - 1, np.arange(len(total)) != tag] = -np.inf
+            scores[cuts[piece]] += self.transitions[tag]
+
+    def _best_paths(self, scores: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         order, moves = _by_position(bounds[:-1], np.diff(bounds))
-        best = self._token_scores(features, len(order)).take(order, axis=0).T.copy()
+        best = scores.take(order, axis=0).T.copy()
         transitions = self.transitions[:, :, None]
         for before, after in moves:
             best[:, after] += (best[:, None, before] + transitions).max(axis=0)

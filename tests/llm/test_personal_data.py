@@ -11,12 +11,14 @@ import pytest
 from marketlake.llm.crf import ChainModel
 from marketlake.llm.personal_data import (
     PATTERN_KINDS,
+    PersonalDataModel,
     find_personal_data,
     redact_personal_data,
     train_personal_data_model,
 )
 from marketlake.llm.personal_data_examples import starter_examples
 from marketlake.llm.queries import personal_data_report, read_table
+from marketlake.llm.word_shapes import FEATURES
 from marketlake.operators.frames import literal_rows
 from tests.llm.corpus import documents, odd_rows, prose, with_extras
 from tests.support import assert_rows, rows_of
@@ -80,6 +82,24 @@ def test_decoding_and_gradients_agree_with_trying_every_path():
             assert (loss() - before) / 1e-7 == pytest.approx(gradient.flat[at], abs=1e-4)
 
 
+@pytest.mark.parametrize("piece_tokens", [1, 2, 7, 64])
+def test_the_size_of_the_pieces_does_not_change_the_path(piece_tokens):
+    random = np.random.default_rng(3)
+    chain = ChainModel(random.normal(size=(900, 4)), 3 * random.normal(size=(4, 4)))
+    bounds = np.cumsum([0, 200, 1, 0, 64, 65, 7, 128, 0])
+    features = random.integers(900, size=(2, bounds[-1]))
+    uncut = chain.decode(features, bounds, piece_tokens=bounds[-1])
+    assert np.array_equal(chain.decode(features, bounds, piece_tokens), uncut)
+
+
+def test_a_long_line_is_one_chain():
+    # A name can only follow ordinary text, and pays for nothing but ending the line.
+    transitions = np.array([[0, 1], [-9, -9]], np.float32)
+    model = PersonalDataModel(("name",), ChainModel(np.zeros((FEATURES, 2), "f4"), transitions))
+    text = " ".join(["word"] * 5_000)
+    assert model.spans(pa.array([text])) == [[("name", len(text) - 4, len(text), "tagger")]]
+
+
 def test_the_tagger_finds_the_spans_of_examples_it_never_saw(spark, model):
     unseen = starter_examples(spark, rows=1_500, seed=5).toArrow()
     marks = enumerate(unseen["spans"].to_pylist())
