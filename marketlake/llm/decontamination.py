@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.batches import bounded_slices, over_texts, ranges
-from marketlake.llm.steps import broadcast_object
+from marketlake.llm.steps import ROW_KEY, broadcast_object, finish_step, join_rows
 from marketlake.operators.frames import union_all
 from marketlake.workspace import materialize
 
@@ -221,6 +221,30 @@ def find_leaks(
     )
 
 
+def leaks_per_document(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    rule: LeakRule = LeakRule(),
+    block_passages: int = 10_000,
+) -> DataFrame:
+    """``doc_id`` and the sorted ``leaks`` that ``find_leaks`` finds, for every row.
+
+    A row answers only for its own text, even if its id is null or shared, and a clean, null or
+    empty text has an empty list. A benchmark of one block needs no shuffle.
+    """
+    text_hash = F.xxhash64("text").alias("text_hash")
+    rows, *later_blocks = (
+        documents.select("doc_id", text_hash, leaks.alias("leaks"))
+        for leaks in _leaks_by_block(benchmark, rule, block_passages)
+    )
+    if later_blocks:
+        found = union_all(later_blocks).select(*ROW_KEY, F.explode("leaks").alias("leak"))
+        later = found.groupBy(*ROW_KEY).agg(F.collect_set("leak").alias("later"))
+        all_leaks = F.concat("leaks", F.coalesce("later", F.array()))
+        rows = join_rows(rows, later, "left").withColumn("leaks", all_leaks)
+    return rows.select("doc_id", F.sort_array("leaks").alias("leaks"))
+
+
 def drop_contaminated(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -228,7 +252,11 @@ def drop_contaminated(
     block_passages: int = 10_000,
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_leaks`` finds nothing."""
+    spent = []
     for block, leaks in enumerate(_leaks_by_block(benchmark, rule, block_passages)):
         # Without a stored step in between, one task would hold every block.
-        documents = (materialize(documents) if block else documents).where(F.size(leaks) == 0)
+        if block:
+            documents = finish_step(documents, *spent)
+            spent = [documents]
+        documents = documents.where(F.size(leaks) == 0)
     return documents

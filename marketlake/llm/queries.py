@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.decontamination import find_leaks
+from marketlake.llm.decontamination import leaks_per_document
 from marketlake.llm.line_templates import strip_recurring_lines
 from marketlake.llm.neighbours import nearest_neighbours
 from marketlake.llm.packing import pack_documents
@@ -59,18 +59,8 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document is ``contaminated`` with benchmark text, and its ``leaks``."""
     documents = read_table(spark, folder, "documents")
-    found = find_leaks(documents, read_table(spark, folder, "benchmark"))
-    leak = F.struct(*found.drop("doc_id").columns)
-    leaks = found.groupBy("doc_id").agg(F.sort_array(F.collect_set(leak)).alias("leaks"))
-    return (
-        documents.select("doc_id")
-        .join(leaks.toDF("id", "leaks"), F.col("doc_id").eqNullSafe(F.col("id")), "left")
-        .select(
-            "doc_id",
-            F.col("leaks").isNotNull().alias("contaminated"),
-            F.coalesce("leaks", F.array()).alias("leaks"),
-        )
-    )
+    found = leaks_per_document(documents, read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 
 
 def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

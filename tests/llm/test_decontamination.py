@@ -1,11 +1,18 @@
 """The q-gram filter and banded alignment against full edit-distance tables."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from marketlake.llm import decontamination
-from marketlake.llm.decontamination import LeakRule, drop_contaminated, find_leaks
+from marketlake.llm.decontamination import (
+    LeakRule,
+    drop_contaminated,
+    find_leaks,
+    leaks_per_document,
+)
 from marketlake.llm.queries import benchmark_contamination
 from marketlake.operators.frames import literal_rows
 from tests.llm.corpus import documents, odd_rows, prose, with_extras
@@ -83,6 +90,9 @@ def test_quotes_are_found_whatever_their_case_spacing_or_extent(spark, chance, b
     assert len(leaks) == len(set(leaks))
     assert {leak[:2] for leak in leaks} == {(1, 1), (2, 1), (3, 2), (4, 2), (8, 3), (None, None)}
     assert (1, 1, 1, len(short) + 1, len(filler), len(filler + short), 0) in leaks
+    listed = leaks_per_document(docs, benchmark, block_passages=block_passages).collect()
+    assert Counter(doc_id for doc_id, own in listed if not own) == Counter(row[0] for row in clean)
+    assert Counter((doc_id, *leak) for doc_id, own in listed for leak in own) == Counter(leaks)
     kept = drop_contaminated(docs, benchmark, block_passages=block_passages)
     assert_rows(kept, with_extras(clean))
 
@@ -94,6 +104,15 @@ def test_the_stored_corpus_is_flagged_where_it_quotes_an_item(spark, data_dir):
     assert_rows(flagged, rows_of(run_sql(data_dir / "sf0.01", sql)))
 
 
+def test_a_clean_text_is_not_blamed_for_another_with_its_id(spark, tmp_path, chance):
+    question, clean = prose(chance, 14), prose(chance, 40)
+    rows = [(1, question), (1, question), (1, clean), (None, question), (None, clean), (2, None)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    _benchmark(spark, [(7, question)]).write.parquet(str(tmp_path / "benchmark.parquet"))
+    flagged = benchmark_contamination(spark, tmp_path).drop("leaks")
+    assert_rows(flagged, [(doc_id, text == question) for doc_id, text in rows])
+
+
 def test_empty_tables_hold_no_leaks(spark):
     rows = [(1, "some text that is long enough to be told from chance")]
     assert find_leaks(documents(spark, []), _benchmark(spark, rows)).isEmpty()
