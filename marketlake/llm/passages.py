@@ -5,30 +5,43 @@ several min-hashes, and windows with the same signature are candidates. Instead
 each window points to one earlier window: the first that also has the same wording if there is one,
 and else the first of all. So a passage that a third of the corpus shares costs one link per window.
 Where a signature has over two wordings, its first window could hide a repeat between the others.
-Those are also linked by each of their shortest passages, so that no exact repeat is ever missed.
+So the text of those windows is searched further: each stretch meets the earlier holders of its
+rarest shingles, a growing number at a time, until it is found repeated or no holder is left.
 Overlapping links are merged into regions, and those are verified on the two texts.
 """
 
+import functools
+import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from marketlake.llm.batches import code_point_offsets, owners, ranges, text_slices, whole_text
 from marketlake.llm.compact_windows import compact_windows, join_windows
 from marketlake.llm.steps import finish_step
 from marketlake.llm.words import Words, scramble
+from marketlake.operators.frames import union_all
 from marketlake.operators.joins import spread_join
 
 _PASSAGES = "array<struct<start: int, end: int, source_doc_id: long>>"
 _CLOSING_MARKS = ".,;:!? "
 _SLICE_BYTES = 1 << 18
+_PLACE = "struct<doc_id: long, start: int, end: int>"
+_PROGRESS = (
+    f"piece long, place {_PLACE}, covered binary, probes array<long>, sources array<{_PLACE}>"
+)
+_PIECE_WORDS = 512
+# Each pass of the search goes this many times as far down a shingle's holders as the one before.
+_DEPTH_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -89,11 +102,7 @@ def _word_ranges(words: Words, regions: pa.Array) -> tuple[np.ndarray, np.ndarra
 
 
 def _signed_windows(rows: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """Each window's signature, band, a hash of its wording, and its place in bytes.
-
-    The first band answers for exact repeats, so its wording is that of the whole window. In the
-    others it is that of the opening words, which a near copy is likelier to share.
-    """
+    """Each window's signature, a hash of its whole wording, and its place in bytes."""
     words = Words.of(rows["text"])
     text = owners(words.bounds)
     can_start = np.arange(len(text)) + rule.min_words <= words.bounds[1:][text]
@@ -110,14 +119,10 @@ def _signed_windows(rows: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.Reco
         row = text[windows.first]
         origin = words.text_starts[row]
         last_word = windows.right + rule.shingle_words - 1
-        if band == 0:
-            wording = totals[windows.right - rule.width + 2] - totals[windows.left]
-        else:
-            wording = runs[windows.first] >> 32
+        wording = totals[windows.right - rule.width + 2] - totals[windows.left]
         yield pa.record_batch(
             {
                 "signature": windows.signature.view(np.int64),
-                "band": np.full(len(row), band, np.int16),
                 "wording": wording.view(np.int64),
                 "doc_id": rows["doc_id"].take(row),
                 "start": (words.starts[windows.left] - origin).astype(np.int32),
@@ -138,7 +143,7 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
                 yield from _signed_windows(batch[part], rule)
 
     identified = texts.where(F.col("doc_id").isNotNull()).withColumn("text", whole_text())
-    schema = "signature long, band short, wording long, doc_id long, start int, end int"
+    schema = "signature long, wording long, doc_id long, start int, end int"
     windows = identified.mapInArrow(sign, schema)
     is_shared = (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
     shared = windows.groupBy("signature").agg(is_shared).where("is_shared").select("signature")
@@ -146,37 +151,178 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return finish_step(windows.join(shared, "signature", "left_semi"), shared)
 
 
-def _hashed_runs(rows: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
-    """The hash and the place in bytes of every run of ``min_words`` in the rows' ``windows``."""
+def _shingled_pieces(rows: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
+    """The place in bytes and the shingles of each union of the rows' overlapping ``windows``.
+
+    A long union is broken up into overlapping pieces, so that each window lies whole in one.
+    """
     words = Words.of(rows["text"])
-    lows, highs = _word_ranges(words, rows["windows"])
-    first = np.unique(ranges(lows, np.maximum(0, highs - lows - rule.min_words + 1)))
-    runs = _sliding_sums(scramble(words.shingles(rule.shingle_words)), rule.width)
-    row = np.searchsorted(words.bounds, first, side="right") - 1
+    spans = np.stack(_word_ranges(words, rows["windows"]))
+    spans = spans[:, spans[1] - spans[0] >= rule.min_words]
+    lows, highs = spans[:, spans[0].argsort()]
+    opens = lows >= np.append(0, np.maximum.accumulate(highs))[:-1]
+    cell = (lows - np.maximum.accumulate(lows * opens)) // _PIECE_WORDS
+    firsts = np.flatnonzero(opens | (np.diff(cell, prepend=0) > 0))
+    lows, highs = lows[firsts], np.maximum.reduceat(highs, firsts)
+    counts = highs - lows - rule.shingle_words + 1
+    shingles = scramble(words.shingles(rule.shingle_words)[ranges(lows, counts)])
+    bounds = np.cumulative_sum(counts, dtype=np.int32, include_initial=True)
+    row = np.searchsorted(words.bounds, lows, side="right") - 1
     origin = words.text_starts[row]
     return pa.record_batch(
         {
-            "run": runs[first].view(np.int64),
             "doc_id": rows["doc_id"].take(row),
-            "start": (words.starts[first] - origin).astype(np.int32),
-            "end": (words.ends[first + rule.min_words - 1] - origin).astype(np.int32),
+            "start": (words.starts[lows] - origin).astype(np.int32),
+            "end": (words.ends[highs - 1] - origin).astype(np.int32),
+            "shingles": pa.ListArray.from_arrays(bounds, shingles.view(np.int64)),
         }
     )
 
 
-def _runs_within(windows: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """``run`` and ``place`` of the shortest passages that lie in the windows."""
+def _pieces_within(windows: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """A hash ``piece``, the ``place`` and the ``shingles`` of the text in the windows."""
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], _SLICE_BYTES):
-                yield _hashed_runs(batch[part], rule)
+                yield _shingled_pieces(batch[part], rule)
 
     extents = F.collect_list(F.struct("place.start", "place.end")).alias("windows")
     by_document = windows.groupBy("place.doc_id").agg(extents).hint("shuffle_hash")
     holders = texts.join(by_document, "doc_id").withColumn("text", whole_text())
-    runs = holders.mapInArrow(spell_out, "run long, doc_id long, start int, end int")
-    return finish_step(runs.select("run", _place()))
+    pieces = holders.mapInArrow(spell_out, "doc_id long, start int, end int, shingles array<long>")
+    piece = F.xxhash64(*pieces.columns).alias("piece")
+    return finish_step(pieces.select(piece, _place(), "shingles"))
+
+
+def _open_stretches(is_known: np.ndarray, covered: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """The starts of the stretches, not yet all covered, whose known shingles allow a repeat."""
+    width = rule.width
+    has_enough = _sliding_sums(is_known, width) >= rule.similarity * width
+    has_ends = is_known[: 1 - width] & is_known[width - 1 :]
+    return np.flatnonzero(has_enough & has_ends & (_sliding_sums(covered, width) < width))
+
+
+def _probes(holders: np.ndarray, covered: np.ndarray, tried: int, rule: PassageRule) -> np.ndarray:
+    """The places of the shingles by which any untried source of an open stretch is found.
+
+    A source has both ends of the stretch, and lacks so few of its shingles that it has one of the
+    rarest. Of those two filters, each stretch takes the one that has fewer ``holders``.
+    """
+    starts = _open_stretches(holders > 0, covered, rule)
+    if not len(starts):
+        return starts
+    size, spare = len(holders), rule.width - math.ceil(rule.similarity * rule.width)
+    by_rarity = sliding_window_view(holders * size + np.arange(size), rule.width)[starts]
+    end = np.minimum(by_rarity[:, 0], by_rarity[:, -1]) % size
+    rarest = np.sort(by_rarity)[:, : spare + 1] % size
+    by_end = holders[end] <= holders[rarest].sum(axis=1)
+    places = np.union1d(end[by_end], rarest[~by_end])
+    return places[holders[places] > tried]
+
+
+def _lists(column: pa.Array) -> list[np.ndarray]:
+    values = column.values.to_numpy()
+    return [values[low:high] for low, high in itertools.pairwise(column.offsets.to_pylist())]
+
+
+def _suspects(pieces: DataFrame, rule: PassageRule) -> DataFrame:
+    """The pieces that may repeat an earlier one, with their ``probes`` and nothing ``covered``.
+
+    ``holders`` says how often each shingle occurs in all, or is 0 if no earlier document has it.
+    """
+
+    @F.arrow_udf("struct<holders: array<long>, probes: array<long>>")
+    def start(shingles: pa.Array, places: pa.Array, counts: pa.Array) -> pa.Array:
+        fields = {"holders": [], "probes": []}
+        for own, at, count in zip(*map(_lists, (shingles, places, counts))):
+            holders = np.zeros(len(own), np.int64)
+            holders[at] = count
+            fields["holders"].append(holders)
+            fields["probes"].append(own[_probes(holders, np.zeros(len(own), bool), 0, rule)])
+        arrays = [pa.array(lists, pa.list_(pa.int64())) for lists in fields.values()]
+        return pa.StructArray.from_arrays(arrays, list(fields))
+
+    held = pieces.select("piece", "place.doc_id", F.posexplode("shingles").alias("at", "shingle"))
+    tally = held.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.count("*").alias("count"))
+    known = spread_join(held, tally.where("count > 1"), "shingle").where("first < doc_id")
+    known = known.groupBy("piece").agg(F.collect_list(F.struct("at", "count")).alias("known"))
+    known = known.where(F.size("known") >= rule.similarity * rule.width)
+    state = start.asNondeterministic()("shingles", "known.at", "known.count")
+    started = pieces.join(known, "piece").dropDuplicates(["piece"]).withColumn("state", state)
+    covered = F.lit(None).cast("binary").alias("covered")
+    suspects = started.select(*pieces.columns, "state.*", covered)
+    return finish_step(suspects.where(F.size("probes") > 0))
+
+
+def _next_holders(unsettled: DataFrame, pieces: DataFrame, tried: int, depth: int) -> DataFrame:
+    """For each ``piece``, the earlier of its probes' holders after ``tried`` up to ``depth``."""
+    probes = unsettled.select("piece", "place.doc_id", F.explode("probes").alias("shingle"))
+    sources = pieces.toDF(*(f"source_{name}" for name in pieces.columns))
+    held = sources.select(
+        "source_piece",
+        F.col("source_place.doc_id").alias("source_doc_id"),
+        F.explode(F.array_distinct("source_shingles")).alias("shingle"),
+    )
+    held = spread_join(held, probes.select("shingle").distinct(), "shingle", "left_semi")
+    rank = F.row_number().over(
+        Window.partitionBy("shingle").orderBy("source_doc_id", "source_piece")
+    )
+    due = held.withColumn("rank", rank).where(F.col("rank").between(tried + 1, depth))
+    pairs = spread_join(probes, due, "shingle").where("source_doc_id < doc_id")
+    return spread_join(pairs.select("piece", "source_piece").distinct(), sources, "source_piece")
+
+
+def _tried(pairs: DataFrame, depth: int, rule: PassageRule) -> DataFrame:
+    """Each piece's ``sources`` that cover more of it, and the ``probes`` of what is still open."""
+    schema = to_arrow_schema(DataType.fromDDL(_PROGRESS))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            listed = zip(batch["piece"].to_pylist(), _lists(batch["source_shingles"]))
+            yield from ((piece, source, batch, at) for at, (piece, source) in enumerate(listed))
+
+    def settle(piece: int, candidates: Iterator[tuple]) -> dict:
+        _, _, batch, at = first = next(candidates)
+        own, holders = (batch[name][at].values.to_numpy() for name in ("shingles", "holders"))
+        covered = np.frombuffer(batch["covered"][at].as_py() or bytes(len(own)), bool)
+        place, sources, is_open = batch["place"][at].as_py(), [], True
+        for _, source, batch, at in itertools.chain([first], candidates):
+            if is_open and len(_open_stretches(_places_in(own, source) >= 0, covered, rule)):
+                repeated = repeated_shingles(own.view(np.uint64), source.view(np.uint64), rule)
+                if (repeated & ~covered).any():
+                    covered = covered | repeated
+                    sources.append(batch["source_place"][at].as_py())
+                    is_open = len(_open_stretches(holders > 0, covered, rule)) > 0
+        probes = own[_probes(holders, covered, depth, rule)]
+        return dict(zip(schema.names, (piece, place, covered.tobytes(), probes, sources)))
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settled = itertools.starmap(settle, itertools.groupby(rows(batches), lambda row: row[0]))
+        while some := list(itertools.islice(settled, 1_000)):
+            yield pa.RecordBatch.from_pylist(some, schema)
+
+    in_order = pairs.repartition("piece").sortWithinPartitions("piece", "source_place")
+    return in_order.mapInArrow(verify, _PROGRESS)
+
+
+def _hidden_links(pieces: DataFrame, rule: PassageRule) -> DataFrame:
+    """``place`` and ``source`` of links that bear out every stretch alike to an earlier piece.
+
+    A stretch leaves the search once it is covered, so a hot passage meets only its first holders.
+    """
+    unsettled = suspects = _suspects(pieces, rule)
+    passes, tried, depth = [], 0, 2
+    while not passes or not unsettled.isEmpty():
+        own = suspects.drop("probes")
+        if passes:
+            own = own.drop("covered").join(unsettled.select("piece", "covered"), "piece")
+        pairs = _next_holders(unsettled, pieces, tried, depth).join(own, "piece")
+        passes.append(finish_step(_tried(pairs, depth, rule)))
+        unsettled = passes[-1].where(F.size("probes") > 0)
+        tried, depth = depth, depth * _DEPTH_GROWTH
+    links = union_all(passes).select("place", F.explode("sources").alias("source"))
+    return finish_step(links, pieces, suspects, *passes)
 
 
 def _linked_windows(shared: DataFrame) -> DataFrame:
@@ -185,27 +331,24 @@ def _linked_windows(shared: DataFrame) -> DataFrame:
     A window with an earlier one of the same wording hides nothing that this one would not.
     """
     variant = ["signature", "wording"]
-    windows = shared.select(*variant, "band", _place())
+    windows = shared.select(*variant, _place())
     variants = finish_step(windows.groupBy(*variant).agg(F.min("place").alias("same")))
     firsts = variants.groupBy("signature").agg(
         F.min("same").alias("first"), (F.count("*") > 2).alias("is_contested")
     )
     linked = spread_join(windows, spread_join(variants, firsts, "signature"), variant)
     same, first = (_if_earlier(name) for name in ("same", "first"))
-    may_hide = (same.isNull() & (F.col("band") == 0) & F.col("is_contested")).alias("may_hide")
+    may_hide = (same.isNull() & F.col("is_contested")).alias("may_hide")
     linked = linked.select("place", F.coalesce(same, first).alias("source"), may_hide)
     return finish_step(linked.where("may_hide OR source IS NOT NULL"), shared, variants)
 
 
 def _candidate_regions(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Link windows and runs to a ``source`` in an earlier document, and merge the links."""
+    """Link windows and pieces to a ``source`` in an earlier document, and merge the links."""
     windows = _linked_windows(_shared_windows(texts, rule))
-    runs = _runs_within(windows.where("may_hide"), texts, rule)
-    firsts = runs.groupBy("run").agg(F.min("place").alias("first"), F.count("*").alias("holders"))
-    repeats = spread_join(runs, firsts.where(F.col("holders") > 1), "run")
-    links = repeats.select("place", _if_earlier("first").alias("source"))
-    links = links.unionByName(windows.drop("may_hide")).where(F.col("source").isNotNull())
-    return finish_step(_merged(links, rule), windows, runs)
+    hidden = _hidden_links(_pieces_within(windows.where("may_hide"), texts, rule), rule)
+    links = hidden.unionByName(windows.drop("may_hide")).where(F.col("source").isNotNull())
+    return finish_step(_merged(links, rule), windows, hidden)
 
 
 def _merged(links: DataFrame, rule: PassageRule) -> DataFrame:
@@ -228,6 +371,34 @@ def _merged(links: DataFrame, rule: PassageRule) -> DataFrame:
     return numbered.groupBy(*pair, "region").agg(*union)
 
 
+def _fresh_before(values: np.ndarray, reach: int) -> np.ndarray:
+    """How many values before each place, and in all, differ from the ``reach`` before them."""
+    order = values.argsort(kind="stable")
+    is_fresh = np.ones(len(values), bool)
+    is_fresh[order[1:]] = (np.diff(values[order]) != 0) | (np.diff(order) > reach)
+    return np.cumulative_sum(is_fresh, include_initial=True)
+
+
+def _may_be_alike(
+    own: np.ndarray, source: np.ndarray, starts: np.ndarray, known: np.ndarray, rule: PassageRule
+) -> np.ndarray:
+    """False for the stretches that even all their ``known`` shingles could not make alike.
+
+    Only those whose ends occur once in the source are judged, as they have just three counterparts.
+    """
+    width, order = rule.width, source.argsort()
+    ends = own[[starts, starts + width - 1]]
+    first, after = (source[order].searchsorted(ends, side) for side in ("left", "right"))
+    low, high = order[first[0]], order[first[1]] + 1
+    lows = np.maximum(0, [low, low, high - width])
+    highs = np.clip([np.minimum(high, low + 2 * width), low + width, high], lows, len(source))
+    fresh_own, fresh_source = _fresh_before(own, width), _fresh_before(source, 2 * width)
+    sizes = fresh_own[starts + width] - fresh_own[starts] + fresh_source[highs] - fresh_source[lows]
+    shared = np.minimum(known.astype(np.int64), highs - lows)
+    is_possible = (shared >= rule.similarity * (sizes - shared)).any(axis=0)
+    return is_possible | (after - first > 1).any(axis=0)
+
+
 def repeated_shingles(own: np.ndarray, source: np.ndarray, rule: PassageRule) -> np.ndarray:
     """Which of the ``own`` shingles lie in a stretch that is alike to a stretch of ``source``.
 
@@ -238,17 +409,33 @@ def repeated_shingles(own: np.ndarray, source: np.ndarray, rule: PassageRule) ->
         return np.zeros(len(own), bool)
     if np.array_equal(own, source):
         return np.ones(len(own), bool)
-    first_place = _places_in(own, source)
-    is_known = first_place >= 0
-    has_enough = _sliding_sums(is_known, width) >= rule.similarity * width
+    is_known = _places_in(own, source) >= 0
+    known = _sliding_sums(is_known, width)
+    has_enough = known >= rule.similarity * width
     if not has_enough.any():
         return np.zeros(len(own), bool)
     is_equal = _places_in(_sliding_sums(own, width), _sliding_sums(source, width)) >= 0
     margin = np.zeros(width - 1, bool)
     covered = bytearray(_sliding_sums(np.concatenate([margin, is_equal, margin]), width) > 0)
 
-    own, source = own.tolist(), source.tolist()
-    starts = np.flatnonzero(has_enough & is_known[: 1 - width] & is_known[width - 1 :] & ~is_equal)
+    @functools.cache
+    def around(shingle: int, before: int, after: int) -> set[tuple]:
+        places = np.flatnonzero(source == shingle).tolist()
+        return {tuple(source[max(0, at - before) : at + after].tolist()) for at in places}
+
+    def counterparts(first: int, last: int) -> Iterator[tuple]:
+        """The source's stretches at every occurrence of either end, as one may be a fragment."""
+        yield from around(last, width - 1, 1)
+        for onward in around(first, 0, 2 * width):
+            yield onward[:width]
+            yield from (onward[: at + 1] for at, shingle in enumerate(onward) if shingle == last)
+            if last not in onward:
+                yield onward
+
+    starts = _open_stretches(is_known, np.frombuffer(covered, bool), rule)
+    if len(starts):
+        starts = starts[_may_be_alike(own, source, starts, known[starts], rule)]
+    own = own.tolist()
     # The outermost of neighbouring stretches usually cover those between them.
     is_inner = np.zeros(len(starts), bool)
     is_inner[1:-1] = starts[2:] - starts[:-2] == 2
@@ -256,9 +443,7 @@ def repeated_shingles(own: np.ndarray, source: np.ndarray, rule: PassageRule) ->
         if covered.find(0, start, start + width) < 0:
             continue
         stretch = set(own[start : start + width])
-        low, high = first_place[start], first_place[start + width - 1] + 1
-        between = source[low : min(high, low + 2 * width)]
-        for other in (between, source[low : low + width], source[max(0, high - width) : high]):
+        for other in counterparts(own[start], own[start + width - 1]):
             if len(stretch.intersection(other)) >= rule.similarity * len(stretch.union(other)):
                 covered[start : start + width] = b"\1" * width
                 break

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from marketlake.llm.compact_windows import compact_windows, join_windows
-from marketlake.llm.passages import remove_repeated_passages
+from marketlake.llm.passages import PassageRule, remove_repeated_passages, repeated_shingles
 from marketlake.llm.queries import read_table, texts_without_repeated_passages
 from tests.llm.corpus import documents, odd_rows, prose, words
 from tests.support import recorded_writes, rows_of
@@ -90,6 +90,47 @@ def test_an_exact_repeat_is_found_though_earlier_texts_have_all_its_signatures(s
     assert dict(cut.select("doc_id", "passages.source_doc_id").collect()) == expected
 
 
+@pytest.mark.parametrize("fragments", [2, 40])
+def test_earlier_fragments_hide_no_edited_copy(spark, chance, fragments):
+    pairs, quotes = [], []
+    for first in range(0, 4_000, 100):
+        passage = words(chance, 50)
+        edited = [*passage[:25], "changed", *passage[26:]]
+        middles = [passage[:49], passage[1:]] * (fragments // 2) + [passage, edited]
+        for number, middle in enumerate(middles):
+            text = f"{prose(chance, 30)}{number} {' '.join(middle)} {number}{prose(chance, 30)}"
+            (quotes if number < fragments else pairs).append((first + number, text))
+
+    def sources(rows: list[tuple]) -> dict:
+        cut = remove_repeated_passages(documents(spark, rows)).where("size(passages) > 0")
+        return dict(cut.select("doc_id", "passages.source_doc_id").collect())
+
+    alone, among_quotes = sources(pairs), sources(quotes + pairs)
+    assert len(alone) >= 36 and alone.keys() <= among_quotes.keys()
+    assert all(n % 100 == fragments + 1 and ids == [n - 1] for n, ids in among_quotes.items())
+
+
+def test_edited_copies_of_a_hot_passage_are_not_paired_up(spark, chance):
+    passage = words(chance, 50)
+    middles = [passage[:40], passage[10:], passage]
+    middles += [[*passage[:25], f"edit{n}", *passage[26:]] for n in range(500)]
+    middles += [[*passage[:at], "changed", *passage[at + 1 :]] for at in range(5, 45)]
+    rows = [(n, " ".join([*words(chance, 9), *middle])) for n, middle in enumerate(middles)]
+    with recorded_writes() as writes:
+        cut = remove_repeated_passages(documents(spark, rows))
+    found = [row.doc_id for row in cut.collect() if row.passages]
+    # A few copies at the threshold share no signature with any text.
+    assert min(found) > 2 and len(found) >= 0.95 * (len(rows) - 3)
+    assert max(count for _, count in writes) <= 40 * len(rows)
+
+
+def test_fragments_earlier_in_the_same_source_hide_no_edited_copy():
+    passage, filler, changed = np.random.default_rng(5).integers(1, 2**60, (3, 46), np.uint64)
+    edited = np.concatenate([passage[:20], changed[:5], passage[25:]])
+    source = np.concatenate([passage[:10], filler, passage[-10:], filler, passage])
+    assert repeated_shingles(edited, source, PassageRule()).all()
+
+
 def test_every_repeated_run_of_fifty_words_in_the_stored_corpus_is_cut(spark, data_dir):
     folder = data_dir / "sf0.01"
     found = {row.doc_id: row for row in texts_without_repeated_passages(spark, folder).collect()}
