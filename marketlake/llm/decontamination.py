@@ -4,7 +4,9 @@ A stretch of text within ``k`` edits of a passage of ``m`` characters shares at
 ``m - q + 1 - k * q`` of its q-grams with it, all within ``k + 1`` neighbouring diagonals (position
 in the text minus position in the passage). So the shared q-grams are counted in a band that slides
 over the diagonals, and only bands that reach the bound are verified by a banded alignment. The
-filter loses no match. The corpus is never shuffled: it meets the benchmark in bounded blocks.
+filter loses no match. For partial quotes the count also slides along each band, so that a stretch
+at any offset of an item is found. The corpus is never shuffled: it meets the benchmark in bounded
+blocks.
 """
 
 import math
@@ -27,6 +29,7 @@ from marketlake.workspace import materialize
 _GAP = 0x110000
 _HITS_PER_SORT = 1 << 21
 _BANDS_PER_ALIGNMENT = 4096
+_SHORT_GRAM_CHARS = 3
 _LEAK = "struct<item_id: long, item_start: int, item_end: int, start: int, end: int, edits: int>"
 
 
@@ -34,11 +37,12 @@ _LEAK = "struct<item_id: long, item_start: int, item_end: int, start: int, end:
 class LeakRule:
     """What counts as a leak. Case is ignored, and a run of white space is one space.
 
-    An item is cut into equal passages of ``passage_chars`` to twice that, so that a partial quote
-    shows too; an item quoted whole within the error rate always has such a passage. Its lines of
+    Any ``quote_chars`` consecutive characters of an item are a leak, at whatever offset. So is a
+    whole passage: an item is cut into equal ones of ``passage_chars`` to twice that, or is one if
+    shorter, and an item quoted whole within the error rate always has such a passage. Its lines of
     ``line_chars`` or more are cut likewise, since a line is often quoted or left over alone. A
-    passage may differ by ``error_rate`` of its length, but by fewer edits than could destroy all
-    its q-grams. Items under ``min_chars`` cannot be told from chance, and are ignored.
+    quote or passage may differ by ``error_rate`` of its length, but by fewer edits than could
+    destroy all its q-grams. Items under ``min_chars`` cannot be told from chance, and are ignored.
     """
 
     error_rate: float = 0.1
@@ -46,9 +50,11 @@ class LeakRule:
     passage_chars: int = 100
     line_chars: int = 50
     min_chars: int = 30
+    quote_chars: int = 64
 
     def __post_init__(self) -> None:
-        if not 0 < self.gram_chars <= min(self.min_chars, self.line_chars, self.passage_chars):
+        shortest = min(self.min_chars, self.line_chars, self.passage_chars, self.quote_chars)
+        if not 0 < self.gram_chars <= shortest:
             raise ValueError("gram_chars must be positive and fit into the shortest passage")
         if not 0 <= self.error_rate * self.gram_chars < 1:
             raise ValueError("error_rate must be below 1 / gram_chars")
@@ -73,8 +79,12 @@ def _normalised(texts: pa.Array, gap: int) -> tuple[np.ndarray, np.ndarray, np.n
     return codes[kept], kept, gaps[:-1] + gap
 
 
-def _passages(item: str, rule: LeakRule) -> Iterator[tuple[int, int, bytes]]:
-    """Start, end and normalised code points of the item's passages; some may come twice."""
+def _passages(item: str, rule: LeakRule) -> Iterator[tuple[int, int, bytes, list[int] | None]]:
+    """Start, end and normalised code points of the item's passages; some may come twice.
+
+    They are followed by sections, which overlap so that each quote lies whole in just one. Only
+    those have the last field: where in the item each of their characters stands.
+    """
     codes, kept, (first,) = _normalised(pa.array([item]), gap=1)
     origins = np.flatnonzero(kept) - first
     visible = np.flatnonzero((codes != 32) & (codes != _GAP))
@@ -85,7 +95,14 @@ def _passages(item: str, rule: LeakRule) -> Iterator[tuple[int, int, bytes]]:
             count = max(1, length // rule.passage_chars)
             cuts = visible[low] + np.arange(count + 1) * length // count
             for start, end in zip(cuts, cuts[1:]):
-                yield origins[start], origins[end - 1] + 1, codes[start:end].tobytes()
+                # A passage of just a quote's length would be reported twice.
+                if end - start != rule.quote_chars or length < rule.min_chars:
+                    yield origins[start], origins[end - 1] + 1, codes[start:end].tobytes(), None
+    if len(visible) and (stop := visible[-1] + 1) - visible[0] >= rule.min_chars:
+        for start in range(visible[0], stop - rule.quote_chars + 1, rule.passage_chars):
+            section = slice(start, min(stop, start + rule.passage_chars + rule.quote_chars - 1))
+            places = origins[section].tolist()
+            yield places[0], places[-1] + 1, codes[section].tobytes(), places
 
 
 class _PassageIndex:
@@ -104,8 +121,9 @@ class _PassageIndex:
         self._codes[np.arange(self._longest) < self._lengths[:, None]] = codes
 
         grams = self._lengths - rule.gram_chars + 1
-        self._budgets = rule.budgets(self._lengths)
-        self._needed = grams - self._budgets * rule.gram_chars
+        self._matched = self._match_lengths(rule)
+        self._budgets = rule.budgets(self._matched)
+        self._needed = self._matched + 1 - (self._budgets + 1) * rule.gram_chars
         self._most_edits = int(self._budgets.max())
         self._band_width = 3 * self._most_edits + 1
 
@@ -117,6 +135,19 @@ class _PassageIndex:
         passage = np.repeat(np.arange(len(passages)), grams)
         self._entries = ((passage << 40) + self._longest - ranges(0, grams))[np.argsort(slots)]
 
+    def _match_lengths(self, rule: LeakRule) -> np.ndarray:
+        """How many characters of each passage make a match."""
+        return self._lengths
+
+    def _candidates(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """What to align: a passage, an offset in it, and the first place in the text for that."""
+        for passage, lowest in self._bands(codes):
+            yield passage, np.zeros_like(passage), lowest
+
+    def _place(self, passage: int, offset: int) -> tuple:
+        """Where in the benchmark a match lies."""
+        return self._places[passage]
+
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         hashes = np.zeros(max(0, len(codes) - self._gram_chars + 1), np.uint32)
         for position in range(self._gram_chars):
@@ -149,44 +180,107 @@ class _PassageIndex:
                 passage, shifted = np.divmod(keys[start : start + _BANDS_PER_ALIGNMENT], 1 << 40)
                 yield passage, shifted - self._longest - self._most_edits
 
-    def _align(self, codes: np.ndarray, passage: np.ndarray, lowest: np.ndarray) -> np.ndarray:
-        """Rows of passage, edits, start and end for the bands whose best alignment is in budget.
+    def _align(
+        self, codes: np.ndarray, passage: np.ndarray, offset: np.ndarray, lowest: np.ndarray
+    ) -> np.ndarray:
+        """Rows of passage, edits, start, end and offset for the bands that align within budget.
 
         All bands advance together, a passage character at a time. A cell holds its edits times the
         band's width plus the diagonal that its alignment began on.
         """
-        width, lengths = self._band_width, self._lengths[passage]
+        width, lengths = self._band_width, self._matched[passage]
         text = codes.take(lowest + np.arange(lengths.max() + width)[:, None], mode="clip")
         diagonals = np.arange(width, dtype=np.int32)[:, None]
         cells = np.repeat(diagonals, len(passage), axis=1)
         final, skips = cells.copy(), diagonals * width
-        for row, characters in enumerate(self._codes[passage].T[: lengths.max()]):
+        wanted = self._codes[passage, offset + np.arange(lengths.max())[:, None]]
+        for row, characters in enumerate(wanted):
             moved = cells + np.int32(width) * (text[row : row + width] != characters)
             np.minimum(moved[:-1], cells[1:] + width, out=moved[:-1])
             cells = np.minimum.accumulate(moved - skips) + skips
             np.copyto(final, cells, where=lengths == row + 1)
         edits, began = np.divmod(final.min(axis=0), width)
-        found = [passage, edits, lowest + began, lowest + final.argmin(axis=0) + lengths]
+        found = [passage, edits, lowest + began, lowest + final.argmin(axis=0) + lengths, offset]
         return np.stack(found, axis=1)[edits <= self._budgets[passage]]
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the closest occurrence of each passage in it; of equals, the first."""
         codes, kept, firsts = _normalised(texts, gap=self._band_width)
         leaks = [{} for _ in range(len(texts))]
-        aligned = [self._align(codes, *bands) for bands in self._bands(codes)]
+        aligned = [self._align(codes, *bands) for bands in self._candidates(codes)]
         if aligned:
-            passage, edits, start, end = np.unique(np.concatenate(aligned), axis=0).T
+            passage, edits, start, end, offset = np.unique(np.concatenate(aligned), axis=0).T
             origins, sizes = np.flatnonzero(kept), pc.utf8_length(texts).to_numpy()
             text = np.searchsorted(firsts, origins[(start + end) // 2], side="right") - 1
             spans = np.clip(origins.take([start, end], mode="clip") - firsts[text], 0, sizes[text])
-            for row, number, *match in np.stack([text, passage, *spans, edits], axis=1).tolist():
-                leaks[row].setdefault(number, (*self._places[number], *match))
+            matches = np.stack([text, passage, offset, *spans, edits], axis=1)
+            for row, number, at, *match in matches.tolist():
+                if number not in leaks[row]:
+                    leaks[row][number] = (*self._place(number, at), *match)
         return [list(found.values()) for found in leaks]
 
 
+class _QuoteIndex(_PassageIndex):
+    """An index of sections, of which any ``quote_chars`` consecutive characters make a match."""
+
+    def __init__(self, sections: pa.Table, rule: LeakRule):
+        super().__init__(sections.drop_columns("origins"), rule)
+        self._quote_chars = rule.quote_chars
+        self._origins = pc.list_flatten(sections["origins"]).to_numpy()
+        self._firsts = np.cumsum(self._lengths) - self._lengths
+
+    def _match_lengths(self, rule: LeakRule) -> np.ndarray:
+        return np.full_like(self._lengths, rule.quote_chars)
+
+    def _candidates(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The offsets at which a count that slides along the band reaches the q-gram bound.
+
+        It counts short grams, whose bound a few words shared by chance do not reach.
+        """
+        size = min(_SHORT_GRAM_CHARS, self._gram_chars)
+        grams, places = self._quote_chars - size + 1, self._longest - size + 1
+        reach = np.arange(self._longest + self._band_width)[:, None]
+        for section, lowest in self._bands(codes):
+            text, wanted = codes.take(lowest + reach, mode="clip"), self._codes[section].T.copy()
+            is_shared = np.zeros((places, len(section)), bool)
+            for diagonal in range(self._band_width):
+                equal = text[diagonal : diagonal + self._longest] == wanted
+                for _ in range(size - 1):
+                    equal = equal[:-1] & equal[1:]
+                is_shared |= equal
+            totals = np.cumulative_sum(is_shared, axis=0, dtype=np.int32, include_initial=True)
+            counts = totals[grams:] - totals[:-grams]
+            offset, band = np.nonzero(counts >= grams - self._most_edits * size)
+            found = np.stack([section[band], offset, lowest[band] + offset])
+            found = found[:, offset + self._quote_chars <= self._lengths[section[band]]]
+            for start in range(0, found.shape[1], _BANDS_PER_ALIGNMENT):
+                yield tuple(found[:, start : start + _BANDS_PER_ALIGNMENT])
+
+    def _place(self, passage: int, offset: int) -> tuple:
+        origins = self._origins[self._firsts[passage] + offset :]
+        return self._places[passage][0], int(origins[0]), int(origins[self._quote_chars - 1]) + 1
+
+
+class _Block:
+    """The indexes of some whole passages and sections."""
+
+    def __init__(self, rows: pa.Table, rule: LeakRule):
+        parts = {
+            _PassageIndex: rows.filter(rows["origins"].is_null()).drop_columns("origins"),
+            _QuoteIndex: rows.filter(rows["origins"].is_valid()),
+        }
+        self._indexes = [index(part, rule) for index, part in parts.items() if len(part)]
+
+    def leaks(self, texts: pa.Array) -> list[list[tuple]]:
+        by_index = (index.leaks(texts) for index in self._indexes)
+        return [[leak for leaks in found for leak in leaks] for found in zip(*by_index)]
+
+
 def _leaks_by_block(benchmark: DataFrame, rule: LeakRule, block_passages: int) -> Iterator[Column]:
     """For each block of the benchmark, a column with its leaks in ``text``; at least one."""
-    passage_type = "array<struct<item_start: int, item_end: int, codes: binary>>"
+    passage_type = (
+        "array<struct<item_start: int, item_end: int, codes: binary, origins: array<int>>>"
+    )
     cut = over_texts(lambda items: [[*_passages(i, rule)] for i in items.to_pylist()], passage_type)
     passages = benchmark.select(F.col("item_id").cast("long"), cut.alias("passages"))
     passages = materialize(passages.select("item_id", F.inline("passages")).distinct())
@@ -196,7 +290,7 @@ def _leaks_by_block(benchmark: DataFrame, rule: LeakRule, block_passages: int) -
     for block in range(blocks):
         in_block = F.pmod(F.xxhash64(*passages.columns), F.lit(blocks)) == block
         if len(rows := passages.where(in_block).toArrow()):
-            index = broadcast_object(benchmark.sparkSession, _PassageIndex(rows, rule))
+            index = broadcast_object(benchmark.sparkSession, _Block(rows, rule))
             yield over_texts(lambda texts, index=index: index.value.leaks(texts), f"array<{_LEAK}>")
 
 
@@ -209,8 +303,9 @@ def find_leaks(
     """One row for each document and each passage of ``benchmark`` (``item_id``, ``text``) in it.
 
     Gives ``doc_id``, the passage's ``item_id``, ``item_start`` and ``item_end``, and the ``start``,
-    ``end`` and ``edits`` of its closest occurrence in the whole text, in code points. Executors
-    hold about ``block_passages`` passages at a time; each such block is one scan of the corpus.
+    ``end`` and ``edits`` of its closest occurrence in the whole text, in code points. Of the quotes
+    that start within the same ``passage_chars`` of an item, the closest has such a row too.
+    Executors hold about ``block_passages`` passages at a time; each block scans the corpus once.
 
     Null and empty texts match nothing, and nothing is found if either table is empty. Null ids are
     reported as they are. A repeated document is reported each time, a repeated item once.

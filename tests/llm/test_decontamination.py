@@ -97,6 +97,33 @@ def test_quotes_are_found_whatever_their_case_spacing_or_extent(spark, chance, b
     assert_rows(kept, with_extras(clean))
 
 
+def test_a_partial_quote_is_found_at_every_offset(spark, chance):
+    items = [prose(chance, 25), prose(chance, 70)]
+    quotes = [item[at : at + 64] for item in items for at in range(len(item) - 63)]
+    # Two spaces are read as one, which would be a seventh edit.
+    quotes += [_edited(chance, quote, 6).replace("  ", " # ") for quote in quotes]
+    clean = [(-1, item[at : at + 57]) for item in items for at in range(len(item))]
+    docs = documents(spark, [(n, f"📦 <{quote}>") for n, quote in enumerate(quotes)] + clean)
+    benchmark = _benchmark(spark, list(enumerate(items)))
+    assert_rows(drop_contaminated(docs, benchmark), with_extras(clean))
+    for doc_id, item_id, low, high, start, end, edits in rows_of(find_leaks(docs, benchmark)):
+        assert _fewest_edits(items[item_id][low:high], f"📦 <{quotes[doc_id]}>"[start:end]) == edits
+
+
+@pytest.mark.parametrize(("alphabet", "hits_per_sort"), [("ab", 300), ("abcdefghé📦", 1 << 21)])
+def test_the_sliding_count_loses_no_quote(chance, monkeypatch, alphabet, hits_per_sort):
+    monkeypatch.setattr(decontamination, "_HITS_PER_SORT", hits_per_sort)
+    item, rule = "".join(chance.choices(alphabet, k=180)), LeakRule()
+    quotes = [item[at : at + 64] for at in range(len(item) - 63)]
+    texts = [_edited(chance, quote, chance.randint(5, 9)) for quote in quotes[::4]]
+    names = ["item_start", "item_end", "codes", "origins"]
+    rows = [dict(zip(names, row)) for row in decontamination._passages(item, rule)]
+    found = decontamination._Block(pa.Table.from_pylist(rows), rule).leaks(pa.array(texts))
+    for text, leaks in zip(texts, found, strict=True):
+        fewest = min(_fewest_edits(quote, text) for quote in quotes)
+        assert min((leak[-1] for leak in leaks), default=None) == (fewest if fewest <= 6 else None)
+
+
 def test_the_stored_corpus_is_flagged_where_it_quotes_an_item(spark, data_dir):
     sql = """SELECT doc_id, bool_or(contains(lower(d.text), lower(b.text)))
              FROM documents d, benchmark b GROUP BY doc_id"""
