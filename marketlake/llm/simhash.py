@@ -85,7 +85,9 @@ def _buckets(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         (F.col("value").bitwiseAND(wildcard) != 0).alias("is_set"),
     )
     signature = ["segment", "wildcard", "variant"]
-    neighbours = variants.where("is_set").join(variants.where("NOT is_set"), signature, "left_semi")
+    # Spark sizes exploded rows by the few stored ones they come from, and would broadcast them.
+    unset = variants.where("NOT is_set").hint("merge")
+    neighbours = variants.where("is_set").join(unset, signature, "left_semi")
     both_values = F.array("variant", F.col("variant").bitwiseOR(wildcard))
     one_bit_apart = neighbours.select(
         F.xxhash64(*signature).alias("bucket"), "segment", F.explode(both_values).alias("value")
@@ -93,7 +95,8 @@ def _buckets(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     equal = values.where(F.col("count") > 1).select(
         F.xxhash64("segment", "value").alias("bucket"), "segment", "value"
     )
-    members = spread_join(holders, one_bit_apart.unionByName(equal), ["segment", "value"])
+    buckets = one_bit_apart.unionByName(equal).hint("merge")
+    members = spread_join(holders, buckets, ["segment", "value"])
     return members.select("bucket", "fingerprint")
 
 

@@ -69,3 +69,11 @@ def test_one_row_of_each_group_stays_and_copies_are_not_paired_up(spark, chance)
 
 def test_an_empty_table_stays_empty(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
+
+
+def test_the_signature_index_is_never_broadcast(spark, chance):
+    rows = [(n, prose(chance, 20)) for n in range(50)]
+    with recorded_writes() as writes:
+        assert drop_near_duplicates(documents(spark, rows)).count() == len(rows)
+    joins = [join for plan, _ in writes for join in re.findall(r"(\w+Join) \[segment", plan)]
+    assert set(joins) == {"SortMergeJoin"}
