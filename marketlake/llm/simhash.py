@@ -174,13 +174,16 @@ def _components(documents: DataFrame, shingle_words: int, max_distance: int) ->
     )
     distinct = finish_step(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
     groups = fingerprint_groups(distinct.select("fingerprint"), max_distance)
+    # These tables grow with the corpus. Their files are small enough for Spark to broadcast them,
+    # but as hash tables they would take many times that of the application's memory.
+    distinct = distinct.hint("merge")
     grouped = finish_step(groups.join(distinct, "fingerprint"))
     least = grouped.groupBy("group").agg(F.min("least_id").alias("group_id"))
     linked = spread_join(grouped, least, "group").select("fingerprint", "group_id")
     labels = distinct.join(linked, "fingerprint", "left").select(
         "fingerprint", F.coalesce("group_id", "least_id").alias("component_id")
     )
-    return spread_join(rows, labels, "fingerprint")
+    return spread_join(rows, labels.hint("merge"), "fingerprint")
 
 
 def near_duplicate_components(

@@ -10,7 +10,7 @@ from marketlake.llm.queries import near_duplicate_groups, read_table
 from marketlake.llm.simhash import drop_near_duplicates, fingerprint, fingerprint_groups
 from marketlake.operators.frames import literal_rows
 from tests.llm.corpus import documents, odd_rows, prose, with_extras
-from tests.support import assert_rows, recorded_writes, rows_of
+from tests.support import assert_rows, final_plan, recorded_writes, rows_of
 
 
 def _plain_fingerprint(text: str) -> int:
@@ -77,3 +77,10 @@ def test_the_signature_index_is_never_broadcast(spark, chance):
         assert drop_near_duplicates(documents(spark, rows)).count() == len(rows)
     joins = [join for plan, _ in writes for join in re.findall(r"(\w+Join) \[segment", plan)]
     assert set(joins) == {"SortMergeJoin"}
+
+
+def test_documents_get_their_groups_without_a_broadcast(spark, chance, tmp_path):
+    rows = [(n, prose(chance, 20)) for n in range(50)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    plan = final_plan(near_duplicate_groups(spark, tmp_path))
+    assert set(re.findall(r"(\w+Join) \[fingerprint\S+ _key_hash", plan)) == {"SortMergeJoin"}
