@@ -7,13 +7,15 @@ and else the first of all. So a passage that a third of the corpus shares costs
 Where a signature has over two wordings, its first window could hide a repeat between the others.
 So the text of those windows is searched further: each stretch meets the earlier holders of its
 rarest shingles, a growing number at a time, until it is found repeated or no holder is left.
+The first holders settle most stretches. The rest are mostly just too different from the many copies
+of a passage, so they go on with stricter filters, which rule such copies out without meeting them.
 Overlapping links are merged into regions, and those are verified on the two texts.
 """
 
 import functools
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -42,6 +44,7 @@ _PROGRESS = (
 _PIECE_WORDS = 512
 # Each pass of the search goes this many times as far down a shingle's holders as the one before.
 _DEPTH_GROWTH = 8
+_FIRST_DEPTHS = (2, 2 * _DEPTH_GROWTH)
 
 
 @dataclass(frozen=True)
@@ -203,22 +206,76 @@ def _open_stretches(is_known: np.ndarray, covered: np.ndarray, rule: PassageRule
     return np.flatnonzero(has_enough & has_ends & (_sliding_sums(covered, width) < width))
 
 
-def _probes(holders: np.ndarray, covered: np.ndarray, tried: int, rule: PassageRule) -> np.ndarray:
-    """The places of the shingles by which any untried source of an open stretch is found.
+def _probes(
+    own: np.ndarray, holders: np.ndarray, covered: np.ndarray, tried: int, rule: PassageRule
+) -> np.ndarray:
+    """The shingles by which any untried source of an open stretch is found.
 
     A source has both ends of the stretch, and lacks so few of its shingles that it has one of the
     rarest. Of those two filters, each stretch takes the one that has fewer ``holders``.
     """
     starts = _open_stretches(holders > 0, covered, rule)
     if not len(starts):
-        return starts
+        return own[:0]
     size, spare = len(holders), rule.width - math.ceil(rule.similarity * rule.width)
     by_rarity = sliding_window_view(holders * size + np.arange(size), rule.width)[starts]
     end = np.minimum(by_rarity[:, 0], by_rarity[:, -1]) % size
     rarest = np.sort(by_rarity)[:, : spare + 1] % size
     by_end = holders[end] <= holders[rarest].sum(axis=1)
     places = np.union1d(end[by_end], rarest[~by_end])
-    return places[holders[places] > tried]
+    return own[places[holders[places] > tried]]
+
+
+def _strict_filters(
+    own: np.ndarray, holders: np.ndarray, covered: np.ndarray, rule: PassageRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """Places of shingles and starts of stretches, of which any source has one or cramps one.
+
+    A counterpart with a full width of distinct shingles has another for each one that it lacks, so
+    it may lack only about half as many. All other counterparts lie in sources that ``_cramps``
+    finds. A stretch is sought in those two ways if that at least halves the holders to meet.
+    """
+    width, size = rule.width, len(own)
+    starts = _open_stretches(holders > 0, covered, rule)
+    by_rarity = np.sort(sliding_window_view(holders * size + _places_in(own, own), width)[starts])
+    counts, places = np.divmod(by_rarity, size)
+    is_new = np.diff(by_rarity, prepend=-1) > 0
+    distinct, lacked = is_new.sum(axis=1, keepdims=True), is_new.cumsum(axis=1) - 1
+    for_any = is_new & (distinct - lacked >= rule.similarity * distinct)
+    for_wide = is_new & (distinct - lacked >= rule.similarity * (width + lacked))
+    any_cost, wide_cost = (counts.sum(axis=1, where=chosen) for chosen in (for_any, for_wide))
+    end = np.where(holders[starts] <= holders[starts + width - 1], starts, starts + width - 1)
+    by_width = 2 * wide_cost < np.minimum(any_cost, holders[end])
+    by_width &= holders[end] <= _DEPTH_GROWTH * any_cost
+    by_end = ~by_width & (holders[end] <= any_cost)
+    chosen = np.where(by_width[:, None], for_wide, for_any) & ~by_end[:, None]
+    return np.union1d(end[by_end], places[chosen]), starts[by_width]
+
+
+def _ends_probe(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The probe that is held by the sources which cramp a stretch with these ends."""
+    return scramble(first.view(np.uint64)).view(np.int64) ^ last
+
+
+def _strict_probes(
+    own: np.ndarray, holders: np.ndarray, covered: np.ndarray, tried: int, rule: PassageRule
+) -> np.ndarray:
+    """Like ``_probes``, but from the ``_strict_filters``."""
+    places, starts = _strict_filters(own, holders, covered, rule)
+    starts = starts[np.minimum(holders[starts], holders[starts + rule.width - 1]) > tried]
+    ends = _ends_probe(own[starts], own[starts + rule.width - 1])
+    return np.concatenate([own[places[holders[places] > tried]], ends])
+
+
+def _cramps(source: np.ndarray, first: np.ndarray, last: np.ndarray, width: int) -> np.ndarray:
+    """For which ends the source may have a counterpart of under ``width`` distinct shingles."""
+    fresh, at = _fresh_before(source, width), np.arange(len(source))
+    short_onward = source[fresh.take(at + width, mode="clip") - fresh[:-1] < width]
+    short_back = source[fresh[1:] - fresh.take(at + 1 - width, mode="clip") < width]
+    after_first, before_last = _places_in(first, source[::-1]), _places_in(last, source)
+    is_close = after_first + before_last + 2 - len(source) < width
+    is_short = (_places_in(first, short_onward) >= 0) | (_places_in(last, short_back) >= 0)
+    return (after_first >= 0) & (before_last >= 0) & (is_close | is_short)
 
 
 def _lists(column: pa.Array) -> list[np.ndarray]:
@@ -239,7 +296,7 @@ def _suspects(pieces: DataFrame, rule: PassageRule) -> DataFrame:
             holders = np.zeros(len(own), np.int64)
             holders[at] = count
             fields["holders"].append(holders)
-            fields["probes"].append(own[_probes(holders, np.zeros(len(own), bool), 0, rule)])
+            fields["probes"].append(_probes(own, holders, np.zeros(len(own), bool), 0, rule))
         arrays = [pa.array(lists, pa.list_(pa.int64())) for lists in fields.values()]
         return pa.StructArray.from_arrays(arrays, list(fields))
 
@@ -255,25 +312,71 @@ def _suspects(pieces: DataFrame, rule: PassageRule) -> DataFrame:
     return finish_step(suspects.where(F.size("probes") > 0))
 
 
-def _next_holders(unsettled: DataFrame, pieces: DataFrame, tried: int, depth: int) -> DataFrame:
-    """For each ``piece``, the earlier of its probes' holders after ``tried`` up to ``depth``."""
-    probes = unsettled.select("piece", "place.doc_id", F.explode("probes").alias("shingle"))
-    sources = pieces.toDF(*(f"source_{name}" for name in pieces.columns))
+def _strict_suspects(unsettled: DataFrame, rule: PassageRule) -> DataFrame:
+    """The pieces with their ``_strict_probes``, and the ``ends`` that some of those stand for."""
+    ends = "array<struct<first: long, last: long, rarer: long>>"
+    result_type = DataType.fromDDL(f"probes array<long>, ends {ends}")
+    arrow_type = to_arrow_type(result_type)
+
+    def restart(own: np.ndarray, holders: np.ndarray, covered: bytes) -> tuple:
+        places, starts = _strict_filters(own, holders, np.frombuffer(covered, bool), rule)
+        first, last = own[starts], own[starts + rule.width - 1]
+        rarer = np.where(holders[starts] <= holders[starts + rule.width - 1], first, last)
+        probes = np.concatenate([own[places[holders[places] > 0]], _ends_probe(first, last)])
+        return probes, list(zip(first.tolist(), last.tolist(), rarer.tolist()))
+
+    @F.arrow_udf(result_type)
+    def restart_all(shingles: pa.Array, holders: pa.Array, covered: pa.Array) -> pa.Array:
+        states = map(restart, _lists(shingles), _lists(holders), covered.to_pylist())
+        return pa.array(list(states), arrow_type)
+
+    own = unsettled.drop("probes")
+    state = restart_all.asNondeterministic()("shingles", "holders", "covered")
+    restarted = own.withColumn("state", state).select(*own.columns, "state.*")
+    return finish_step(restarted.where(F.size("probes") > 0))
+
+
+def _holders(sources: DataFrame, suspects: DataFrame, shingles: Column | str) -> DataFrame:
+    """The ``source_piece`` and ``source_doc_id`` that hold each ``probe`` of the ``shingles``."""
     held = sources.select(
         "source_piece",
         F.col("source_place.doc_id").alias("source_doc_id"),
-        F.explode(F.array_distinct("source_shingles")).alias("shingle"),
-    )
-    held = spread_join(held, probes.select("shingle").distinct(), "shingle", "left_semi")
-    rank = F.row_number().over(
-        Window.partitionBy("shingle").orderBy("source_doc_id", "source_piece")
+        F.explode(F.array_distinct("source_shingles")).alias("probe"),
     )
-    due = held.withColumn("rank", rank).where(F.col("rank").between(tried + 1, depth))
-    pairs = spread_join(probes, due, "shingle").where("source_doc_id < doc_id")
-    return spread_join(pairs.select("piece", "source_piece").distinct(), sources, "source_piece")
+    # Stored, since Spark would take exploded rows to be few enough to broadcast.
+    wanted = finish_step(suspects.select(F.explode(shingles).alias("probe")).distinct())
+    return spread_join(held, wanted, "probe", "left_semi")
 
 
-def _tried(pairs: DataFrame, depth: int, rule: PassageRule) -> DataFrame:
+def _strict_holders(sources: DataFrame, suspects: DataFrame, rule: PassageRule) -> DataFrame:
+    """The holders of the strict probes. All stretches with the same ends share one search."""
+
+    @F.arrow_udf("array<long>")
+    def cramped(shingles: pa.Array, firsts: pa.Array, lasts: pa.Array) -> pa.Array:
+        probes = [
+            _ends_probe(first, last)[_cramps(source, first, last, rule.width)]
+            for source, first, last in zip(*map(_lists, (shingles, firsts, lasts)))
+        ]
+        return pa.array(probes, pa.list_(pa.int64()))
+
+    held = finish_step(_holders(sources, suspects, F.concat("probes", "ends.rarer")))
+    ends = suspects.select(F.inline("ends")).distinct().withColumnRenamed("rarer", "probe")
+    asked = spread_join(held, ends.hint("merge"), "probe").groupBy("source_piece", "source_doc_id")
+    asked = asked.agg(F.collect_list(F.struct("first", "last")).alias("ends")).hint("merge")
+    probes = cramped.asNondeterministic()("source_shingles", "ends.first", "ends.last")
+    judged = sources.join(asked, "source_piece").withColumn("probes", probes)
+    cramping = judged.select("source_piece", "source_doc_id", F.explode("probes").alias("probe"))
+    return finish_step(held.unionByName(cramping), held)
+
+
+def _next_holders(held: DataFrame, tried: int, depth: int) -> DataFrame:
+    """Each probe's holders after the first ``tried`` up to ``depth``, the earliest first."""
+    in_order = Window.partitionBy("probe").orderBy("source_doc_id", "source_piece")
+    ranked = held.withColumn("rank", F.row_number().over(in_order))
+    return ranked.where(F.col("rank").between(tried + 1, depth)).drop("rank")
+
+
+def _tried(pairs: DataFrame, depth: int, choose_probes: Callable, rule: PassageRule) -> DataFrame:
     """Each piece's ``sources`` that cover more of it, and the ``probes`` of what is still open."""
     schema = to_arrow_schema(DataType.fromDDL(_PROGRESS))
 
@@ -288,13 +391,12 @@ def _tried(pairs: DataFrame, depth: int, rule: PassageRule) -> DataFrame:
         covered = np.frombuffer(batch["covered"][at].as_py() or bytes(len(own)), bool)
         place, sources, is_open = batch["place"][at].as_py(), [], True
         for _, source, batch, at in itertools.chain([first], candidates):
-            if is_open and len(_open_stretches(_places_in(own, source) >= 0, covered, rule)):
-                repeated = repeated_shingles(own.view(np.uint64), source.view(np.uint64), rule)
-                if (repeated & ~covered).any():
-                    covered = covered | repeated
-                    sources.append(batch["source_place"][at].as_py())
-                    is_open = len(_open_stretches(holders > 0, covered, rule)) > 0
-        probes = own[_probes(holders, covered, depth, rule)]
+            repeated = repeated_shingles(own, source, rule, covered) if is_open else covered
+            if (repeated > covered).any():
+                covered = repeated
+                sources.append(batch["source_place"][at].as_py())
+                is_open = len(_open_stretches(holders > 0, covered, rule)) > 0
+        probes = choose_probes(own, holders, covered, depth, rule) if is_open else own[:0]
         return dict(zip(schema.names, (piece, place, covered.tobytes(), probes, sources)))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -306,23 +408,54 @@ def _tried(pairs: DataFrame, depth: int, rule: PassageRule) -> DataFrame:
     return in_order.mapInArrow(verify, _PROGRESS)
 
 
+def _unsettled(suspects: DataFrame, progress: DataFrame) -> DataFrame:
+    """The suspects that a pass has left open, with what is ``covered`` and their new ``probes``."""
+    still_open = progress.where(F.size("probes") > 0).select("piece", "covered", "probes")
+    return suspects.drop("covered", "probes").join(still_open.hint("merge"), "piece")
+
+
+def _search(
+    suspects: DataFrame,
+    sources: DataFrame,
+    held: DataFrame,
+    depths: Iterable[int],
+    choose_probes: Callable,
+    rule: PassageRule,
+) -> list[DataFrame]:
+    """The progress of a pass to each of the ``depths``, for as long as any piece is open."""
+    passes, tried = [], 0
+    for depth in depths:
+        seeking = (passes[-1] if passes else suspects).where(F.size("probes") > 0)
+        if passes and seeking.isEmpty():
+            break
+        probes = seeking.select("piece", "place.doc_id", F.explode("probes").alias("probe"))
+        met = spread_join(probes.hint("merge"), _next_holders(held, tried, depth), "probe")
+        met = met.where("source_doc_id < doc_id").select("piece", "source_piece").distinct()
+        own = (_unsettled(suspects, passes[-1]) if passes else suspects).drop("probes")
+        pairs = spread_join(met, sources, "source_piece").join(own.hint("merge"), "piece")
+        passes.append(finish_step(_tried(pairs, depth, choose_probes, rule)))
+        tried = depth
+    return passes
+
+
 def _hidden_links(pieces: DataFrame, rule: PassageRule) -> DataFrame:
     """``place`` and ``source`` of links that bear out every stretch alike to an earlier piece.
 
     A stretch leaves the search once it is covered, so a hot passage meets only its first holders.
     """
-    unsettled = suspects = _suspects(pieces, rule)
-    passes, tried, depth = [], 0, 2
-    while not passes or not unsettled.isEmpty():
-        own = suspects.drop("probes")
-        if passes:
-            own = own.drop("covered").join(unsettled.select("piece", "covered"), "piece")
-        pairs = _next_holders(unsettled, pieces, tried, depth).join(own, "piece")
-        passes.append(finish_step(_tried(pairs, depth, rule)))
-        unsettled = passes[-1].where(F.size("probes") > 0)
-        tried, depth = depth, depth * _DEPTH_GROWTH
+    suspects = _suspects(pieces, rule)
+    sources = pieces.toDF(*(f"source_{name}" for name in pieces.columns))
+    held = finish_step(_next_holders(_holders(sources, suspects, "probes"), 0, _FIRST_DEPTHS[-1]))
+    passes = _search(suspects, sources, held, _FIRST_DEPTHS, _probes, rule)
+    spent = [pieces, suspects, held]
+    if not passes[-1].where(F.size("probes") > 0).isEmpty():
+        suspects = _strict_suspects(_unsettled(suspects, passes[-1]), rule)
+        held = _strict_holders(sources, suspects, rule)
+        depths = (_FIRST_DEPTHS[-1] * _DEPTH_GROWTH**step for step in itertools.count(1))
+        passes += _search(suspects.drop("ends"), sources, held, depths, _strict_probes, rule)
+        spent += [suspects, held]
     links = union_all(passes).select("place", F.explode("sources").alias("source"))
-    return finish_step(links, pieces, suspects, *passes)
+    return finish_step(links, *spent, *passes)
 
 
 def _linked_windows(shared: DataFrame) -> DataFrame:
@@ -399,24 +532,62 @@ def _may_be_alike(
     return is_possible | (after - first > 1).any(axis=0)
 
 
-def repeated_shingles(own: np.ndarray, source: np.ndarray, rule: PassageRule) -> np.ndarray:
+def _spanned(starts: np.ndarray, size: int, width: int) -> np.ndarray:
+    """Which of ``size`` places lie in a stretch from one of the distinct ``starts``."""
+    steps = np.zeros(size + 1, np.int64)
+    steps[starts] = 1
+    steps[starts + width] -= 1
+    return steps[:-1].cumsum() > 0
+
+
+def _alike_in_order(
+    places: np.ndarray, starts: np.ndarray, size: int, rule: PassageRule
+) -> np.ndarray:
+    """Which stretches are alike to a counterpart in a source of ``size`` distinct shingles.
+
+    The ``places`` of the own shingles in it must rise, so that overlaps are differences of counts.
+    """
+    width = rule.width
+    shared_before = np.zeros(size + 1, np.int64)
+    shared_before[places + 1] = 1
+    shared_before = shared_before.cumsum()
+    low, high = places[starts], places[starts + width - 1] + 1
+    lows = np.maximum([low, low, high - width], 0)
+    highs = np.minimum([np.minimum(high, low + 2 * width), low + width, high], size)
+    shared = shared_before[np.minimum(highs, high)] - shared_before[np.maximum(lows, low)]
+    return (shared >= rule.similarity * (width + highs - lows - shared)).any(axis=0)
+
+
+def repeated_shingles(
+    own: np.ndarray, source: np.ndarray, rule: PassageRule, settled: np.ndarray | None = None
+) -> np.ndarray:
     """Which of the ``own`` shingles lie in a stretch that is alike to a stretch of ``source``.
 
     A stretch must begin and end with shingles of the source, so new text beside a copy stays.
+    The ``settled`` shingles count as repeated without being compared.
     """
     width = rule.width
-    if len(own) < width:
-        return np.zeros(len(own), bool)
+    settled = np.zeros(len(own), bool) if settled is None else settled
+    if len(own) < width or not len(source):
+        return settled
     if np.array_equal(own, source):
         return np.ones(len(own), bool)
-    is_known = _places_in(own, source) >= 0
+    own, source = own.view(np.uint64), source.view(np.uint64)
+    order = source.argsort()
+    in_order = source[order]
+    places = order.take(in_order.searchsorted(own), mode="clip")
+    is_known = source[places] == own
+    starts = _open_stretches(is_known, settled, rule)
+    if not len(starts):
+        return settled
+    found = places[is_known]
+    if (found[1:] > found[:-1]).all() and (in_order[1:] > in_order[:-1]).all():
+        is_alike = _alike_in_order(np.where(is_known, places, -1), starts, len(source), rule)
+        return settled | _spanned(starts[is_alike], len(own), width)
+
     known = _sliding_sums(is_known, width)
-    has_enough = known >= rule.similarity * width
-    if not has_enough.any():
-        return np.zeros(len(own), bool)
-    is_equal = _places_in(_sliding_sums(own, width), _sliding_sums(source, width)) >= 0
-    margin = np.zeros(width - 1, bool)
-    covered = bytearray(_sliding_sums(np.concatenate([margin, is_equal, margin]), width) > 0)
+    is_equal = _places_in(_sliding_sums(own, width)[starts], _sliding_sums(source, width)) >= 0
+    covered = bytearray(settled | _spanned(starts[is_equal], len(own), width))
 
     @functools.cache
     def around(shingle: int, before: int, after: int) -> set[tuple]:

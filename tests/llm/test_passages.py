@@ -1,10 +1,12 @@
 """Compact windows and passage removal against looking at every subsequence."""
 
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from marketlake.llm import passages as search
 from marketlake.llm.compact_windows import compact_windows, join_windows
 from marketlake.llm.passages import PassageRule, remove_repeated_passages, repeated_shingles
 from marketlake.llm.queries import read_table, texts_without_repeated_passages
@@ -124,6 +126,25 @@ def test_edited_copies_of_a_hot_passage_are_not_paired_up(spark, chance):
     assert max(count for _, count in writes) <= 40 * len(rows)
 
 
+def test_copies_just_below_the_threshold_are_not_paired_up_and_hide_nothing(spark, chance):
+    passage, verify, pair_counts = words(chance, 50), search._tried, []
+    texts = [[*passage[:24], f"a{n}", passage[25], f"b{n}", *passage[27:]] for n in range(400)]
+    # The last text is alike only to the one before it, which lacks its two middle words.
+    texts += [[*passage[:24], *passage[26:], "the", "end"]]
+    texts += [[*passage[:24], "two", "more", *passage[26:]]]
+    texts[:40] = [[*passage[:24], f"a{n}", f"b{n}", *passage[26:]] for n in range(40)]
+    rows = [(n, " ".join(text)) for n, text in enumerate(texts)]
+
+    def counting(pairs, *arguments):
+        pair_counts.append(pairs.count())
+        return verify(pairs, *arguments)
+
+    with mock.patch.object(search, "_tried", counting):
+        cut = remove_repeated_passages(documents(spark, rows)).where("size(passages) > 0")
+    assert dict(cut.select("doc_id", "passages.source_doc_id").collect()) == {401: [400]}
+    assert sum(pair_counts) <= 40 * len(rows)
+
+
 def test_fragments_earlier_in_the_same_source_hide_no_edited_copy():
     passage, filler, changed = np.random.default_rng(5).integers(1, 2**60, (3, 46), np.uint64)
     edited = np.concatenate([passage[:20], changed[:5], passage[25:]])
