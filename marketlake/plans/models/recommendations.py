@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.calendar import utc_day
 from marketlake.operators.frames import present, union_all
+from marketlake.operators.groups import Groups
 from marketlake.operators.joins import spread_join
 from marketlake.operators.running import sum_of, with_preceding_in_blocks
 from marketlake.plans import entities
 from marketlake.sources import Source, SourceLike, open_source
-from marketlake.workspace import materialize, run_together
+from marketlake.workspace import discard, materialize, run_together
 
 DEFAULT_TRAIN_BEFORE = dt.date(2025, 10, 1)
 
@@ -28,6 +29,10 @@ _PRIOR_ORDERS = 10
 _MIN_CONFIDENCE = 0.01
 _BONUS_WEIGHT = 0.3
 _PLACES_PER_ROW = 1_024
+# A shelf's front has this many places more than there are offers, which is enough for most people.
+_SPARE_PLACES = 20
+_MAX_BROADCAST_PLACES = 200_000
+_PLACES_PER_TASK = 1_000_000
 _POINTS = 10**9
 # A shelf is a list of products by popularity: one per category, and this one of all products.
 _ALL_PRODUCTS = "all"
@@ -42,34 +47,52 @@ def product_recommendations(
     """The best products that each person has not bought, from purchases before ``train_before``."""
     tables = open_source(spark, source)
     purchases = materialize(_purchases(tables, train_before))
-    owned = purchases.select("person", "product").distinct()
+    owned = materialize(purchases.select("person", "product").distinct())
     shelves, rules = run_together(
         spark,
         lambda: materialize(_shelves(owned, entities.product_categories(tables))),
-        lambda: materialize(_rules(purchases.select("order_id", "product"))),
+        lambda: _rules(purchases.select("order_id", "product")),
     )
-    tastes = materialize(spread_join(owned, shelves, "product").groupBy("person", "shelf").count())
-    popular = spread_join(_first_places(tastes, offers), shelves, ["shelf", "place"])
+    products = materialize(_products(shelves))
+    tastes = materialize(_tastes(owned, products, offers + _SPARE_PLACES))
+    discard(purchases, shelves)
     suggested = spread_join(owned.withColumnRenamed("product", "bought"), rules, "bought")
+    behind = spread_join(_places_behind(tastes, offers), _shelved(products), ["shelf", "place"])
     # An owned product has no bonus at all, which marks it for removal.
     mentions = (
         suggested.select("person", "product", "bonus")
-        .union(popular.select("person", "product", F.lit(0)))
+        .union(behind.select("person", "product", F.lit(0)))
         .union(owned.select("person", "product", F.lit(None)))
     )
     totals = mentions.groupBy("person", "product").agg(
         F.sum("bonus").alias("bonus"), F.every(present("bonus")).alias("is_new")
     )
-    is_overall = F.col("shelf") == _ALL_PRODUCTS
-    overall = shelves.where(is_overall).select("product", "place", F.col("share").alias("overall"))
-    products = overall.join(shelves.where(~is_overall).drop("place"), "product", "left")
     candidates = spread_join(totals.where("is_new"), products, "product")
+    counts = tastes.select("person", F.col("shelf").alias("category"), "count")
+    scored = _scored(spread_join(candidates, counts, ["person", "category"], "left"))
+
+    # Each taste unfolds into many rows, so Spark cannot size the tasks by the bytes that they read.
+    tasks = max(spark.sparkContext.defaultParallelism, tastes.count() * offers // _PLACES_PER_TASK)
+    popular = _from_the_fronts(tastes.repartition(tasks, "person"), products, offers)
+    finalists = _best(scored, offers).union(popular).repartition(tasks, "person")
+    best = _best(_once_each(finalists), offers).select("person", "rank", "product")
+    return best.toDF("customer_unique_id", "offer_rank", "product_id")
+
+
+def _scored(candidates: DataFrame) -> DataFrame:
     taste = F.zeroifnull(F.col("count") * F.col("share"))
     score = F.col("bonus") + _points(_PRIOR_PRODUCTS * F.col("overall") + taste)
-    rank = F.row_number().over(Window.partitionBy("person").orderBy(score.desc(), "place"))
-    scored = spread_join(candidates, tastes, ["person", "shelf"], "left")
-    best = scored.select("person", rank.alias("rank"), "product").where(F.col("rank") <= offers)
-    return best.toDF("customer_unique_id", "offer_rank", "product_id")
+    return candidates.select("person", "product", "overall_place", score.alias("score"))
+
+
+def _best(scored: DataFrame, count: int) -> DataFrame:
+    in_order = Window.partitionBy("person").orderBy(F.desc("score"), "overall_place")
+    return scored.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= count)
+
+
+def _once_each(scored: DataFrame) -> DataFrame:
+    """Of a product's several scores, the highest is the one that leaves nothing out."""
+    return scored.groupBy("person", "product", "overall_place").agg(F.max("score").alias("score"))
 
 
 def _points(chance: Column) -> Column:
@@ -97,6 +120,28 @@ def _shelves(owned: DataFrame, categories: DataFrame) -> DataFrame:
     return spread_join(placed, sizes, "shelf").select("product", "shelf", "place", share)
 
 
+def _products(shelves: DataFrame) -> DataFrame:
+    """One row per product, with its place and share overall and in its ``category``, if any."""
+    is_overall = F.col("shelf") == _ALL_PRODUCTS
+    overall = shelves.where(is_overall).drop("shelf").toDF("product", "overall_place", "overall")
+    own = shelves.where(~is_overall).toDF("product", "category", "category_place", "share")
+    return overall.join(own, "product", "left")
+
+
+def _shelved(products: DataFrame) -> DataFrame:
+    """The rows once for each ``shelf`` that their product is on, with its ``place`` there."""
+    overall = F.struct(F.lit(_ALL_PRODUCTS).alias("shelf"), F.col("overall_place").alias("place"))
+    own = F.struct(F.col("category").alias("shelf"), F.col("category_place").alias("place"))
+    return products.select("*", F.inline(F.array(overall, own))).where(present("shelf"))
+
+
+def _tastes(owned: DataFrame, products: DataFrame, front: int) -> DataFrame:
+    """The ``count`` of each person's products on a shelf, and the places ``taken`` at its front."""
+    taken = F.collect_list(F.when(F.col("place") < front, F.col("place"))).alias("taken")
+    shelved = _shelved(spread_join(owned, products, "product"))
+    return shelved.groupBy("person", "shelf").agg(F.count("*").alias("count"), taken)
+
+
 def _rules(members: DataFrame) -> DataFrame:
     """The ``bonus`` that having ``bought`` one product gives to another ``product``.
 
@@ -105,27 +150,81 @@ def _rules(members: DataFrame) -> DataFrame:
     chance, per order of the bought product. Orders whose share is below the least confidence cannot
     make a rule alone, so they are not paired up; they only add to the pairs of the others.
     """
-    sizes = members.groupBy("order_id").count().where(F.col("count") > 1)
-    vote = _points(1 / (F.col("count") - 1)).alias("vote")
-    voters = spread_join(members, sizes.select("order_id", vote), "order_id")
-    voters = voters.withColumnRenamed("product", "bought")
-    is_small, pair = F.col("vote") >= _MIN_CONFIDENCE * _POINTS, ["bought", "product"]
-    paired = voters.where(is_small).join(members, "order_id").where("bought <> product")
-    sought = spread_join(paired.select(*pair).distinct(), voters.where(~is_small), "bought")
-    seconded = spread_join(sought, members, members.columns, "left_semi")
-    votes = union_all([paired, seconded]).groupBy(*pair)
-    counted = votes.agg(((F.sum("vote") - F.max("vote")) / _POINTS).alias("votes"))
-    orders = members.groupBy(F.col("product").alias("bought")).count()
-    confidence = F.col("votes") / (F.col("count") + _PRIOR_ORDERS)
-    rules = spread_join(counted, orders, "bought").where(confidence >= _MIN_CONFIDENCE)
-    return rules.select(*pair, _points(_BONUS_WEIGHT * confidence).alias("bonus"))
-
-
-def _first_places(tastes: DataFrame, offers: int) -> DataFrame:
-    """For each person and shelf, enough places to fill the offers even if they own the first."""
+    orders = Groups.measure(members, "order_id", limit=int(1 / _MIN_CONFIDENCE) + 1)
+    small, large = orders.split(members)
+    baskets = small.groupBy("order_id").agg(F.collect_list("product").alias("products"))
+    paired = (
+        baskets.withColumn("bought", F.explode("products"))
+        .withColumn("product", F.explode("products"))
+        .where("bought < product")
+    )
+    # Votes are the same in both directions, so each pair is counted once.
+    pair, vote = ["bought", "product"], _vote(F.size("products"))
+    pairs = materialize(paired.groupBy(*pair).agg((F.sum(vote) - F.max(vote)).alias("vote")))
+    votes = pairs.where("vote > 0")
+    if large is not None:
+        votes = union_all([votes, _seconded(pairs.select(*pair), large)])
+        votes = votes.groupBy(*pair).agg(F.sum("vote").alias("vote"))
+    counted = votes.union(votes.select("product", "bought", "vote"))
+    sold = members.groupBy(F.col("product").alias("bought")).count()
+    confidence = F.col("vote") / _POINTS / (F.col("count") + _PRIOR_ORDERS)
+    rules = spread_join(counted, sold, "bought").where(confidence >= _MIN_CONFIDENCE)
+    rules = materialize(rules.select(*pair, _points(_BONUS_WEIGHT * confidence).alias("bonus")))
+    discard(pairs)
+    return rules
+
+
+def _vote(order_size: Column) -> Column:
+    return _points(F.try_divide(F.lit(1), order_size - 1))
+
+
+def _seconded(pairs: DataFrame, large: DataFrame) -> DataFrame:
+    """A ``vote`` for a pair from each of the ``large`` orders that has both its products.
+
+    Only the orders of the rarer product are searched. A best seller has both many partners and
+    many large orders, and trying each with each would grow with the square of the sales.
+    """
+    large = materialize(large)
+    counts = large.groupBy("product").count()
+    pairs = spread_join(pairs, counts.toDF("bought", "bought_count"), "bought")
+    by_rarity = F.when(F.col("bought_count") <= F.col("count"), F.array("bought", "product"))
+    by_rarity = by_rarity.otherwise(F.array("product", "bought"))
+    sought = spread_join(pairs, counts, "product").select(
+        by_rarity[0].alias("rarer"), by_rarity[1].alias("product")
+    )
+    tried = spread_join(sought, large.withColumnRenamed("product", "rarer"), "rarer")
+    found = spread_join(tried, large, large.columns, "left_semi")
+    votes = large.groupBy("order_id").agg(_vote(F.count("*")).alias("vote"))
+    return spread_join(found, votes, "order_id").select(
+        F.least("rarer", "product").alias("bought"),
+        F.greatest("rarer", "product").alias("product"),
+        "vote",
+    )
+
+
+def _from_the_fronts(tastes: DataFrame, products: DataFrame, offers: int) -> DataFrame:
+    """Each person's best offers, without any bonus, from the fronts of their shelves."""
+    front = offers + _SPARE_PLACES
+    fronts = materialize(_shelved(products).where(F.col("place") < front))
+    if fronts.count() <= _MAX_BROADCAST_PLACES:
+        fronts = F.broadcast(fronts)
+    else:
+        fronts = fronts.hint("merge")
+    places = F.sequence(F.lit(0).cast("long"), F.size("taken") + offers - 1)
+    count = F.when(F.col("shelf") != _ALL_PRODUCTS, F.col("count")).alias("count")
+    free = F.explode(F.array_except(places, "taken")).alias("place")
+    offered = tastes.select("person", "shelf", count, free, F.lit(0).alias("bonus"))
+    scored = _scored(offered.join(fronts, ["shelf", "place"]))
+    # A product is on two shelves at most.
+    return _best(_once_each(_best(scored, 2 * offers)), offers)
+
+
+def _places_behind(tastes: DataFrame, offers: int) -> DataFrame:
+    """For those who own too much of a shelf's front, enough further places to fill the offers."""
     last = F.col("count") + offers - 1
     # In two steps, so that a wholesale buyer's long list is neither one array nor one task's work.
-    starts = F.explode(F.sequence(F.lit(0), last, F.lit(_PLACES_PER_ROW)))
-    runs = tastes.withColumn("start", starts).repartition("person", "start")
+    starts = F.explode(F.sequence(F.lit(offers + _SPARE_PLACES), last, F.lit(_PLACES_PER_ROW)))
+    exhausted = tastes.where(F.size("taken") > _SPARE_PLACES)
+    runs = exhausted.withColumn("start", starts).repartition("person", "start")
     places = F.sequence("start", F.least(last, F.col("start") + _PLACES_PER_ROW - 1))
-    return runs.select("person", "shelf", F.explode(places).alias("place"))
+    return runs.select("person", "shelf", F.explode(places).alias("place")).hint("merge")

@@ -143,6 +143,23 @@ def recorded_writes() -> Iterator[list[tuple[str, int]]]:
         yield writes
 
 
+def join_sizes(result: DataFrame) -> list[int]:
+    """Run a query and give the number of rows that each of its joins made."""
+    result.collect()
+    nodes, sizes = [result._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        nodes += [children.apply(number) for number in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif "Join" in name:
+            sizes.append(node.metrics().apply("numOutputRows").value())
+    return sizes
+
+
 class Stopped(Exception):
     """Stands for the application being killed."""
 

@@ -4,14 +4,18 @@ The review texts here are made up for the tests.
 """
 
 import datetime as dt
+import itertools
 import math
+import random
 import statistics
 from collections import Counter, defaultdict
+from unittest import mock
 
 import numpy as np
 import pytest
 
 from marketlake import schemas
+from marketlake.plans.models import recommendations
 from marketlake.plans.models.delivery import delivery_promise_model
 from marketlake.plans.models.demand import category_demand_forecast
 from marketlake.plans.models.hubs import delivery_hub_clusters
@@ -19,7 +23,17 @@ from marketlake.plans.models.recommendations import product_recommendations
 from marketlake.plans.models.review_risk import low_review_risk_model
 from marketlake.plans.models.review_text import review_complaint_topics, review_text_score_model
 from marketlake.plans.models.weights import product_weight_imputation, provisional_reorder_status
-from tests.support import assert_rows, exact, line, make_source, rows_of, run_jobs, run_sql
+from marketlake.workspace import materialize
+from tests.support import (
+    assert_rows,
+    exact,
+    join_sizes,
+    line,
+    make_source,
+    rows_of,
+    run_jobs,
+    run_sql,
+)
 
 HELD_OUT = "right({}, 1) IN ('0', '1', '2')"
 MODELS = (
@@ -209,6 +223,60 @@ def test_recommendations_beat_the_best_sellers(any_source, output_of):
         assert hits > popular_hits
 
 
+def _shop(folder, baskets: list[list[str]], categories: dict[str, str]):
+    """A source in which each basket is the one order of a person, named by its number."""
+    names = [str(number) for number in range(len(baskets))]
+    return make_source(
+        folder,
+        raw_products=categories.items(),
+        raw_customers=[(name, name) for name in names],
+        raw_orders=[(name, name, None, "2024-01-01 12:00:00") for name in names],
+        raw_items=[line(name, p) for name, basket in zip(names, baskets) for p in basket],
+    )
+
+
+def test_a_best_sellers_partners_are_not_tried_with_all_its_large_orders(spark, tmp_path):
+    baskets = [["hit", f"p{n}"] for n in range(600)]
+    baskets += [["hit", *(f"w{n}-{k}" for k in range(101))] for n in range(30)]
+    sizes = []
+
+    def measuring(rows):
+        sizes.extend(join_sizes(rows))
+        return materialize(rows)
+
+    with mock.patch.object(recommendations, "materialize", measuring):
+        offers = product_recommendations(spark, _shop(tmp_path, baskets, {}))
+    assert max(sizes + join_sizes(offers)) <= 3 * sum(map(len, baskets))
+
+
+def test_offers_are_those_of_scoring_every_product_for_everyone(spark, tmp_path):
+    chance, products = random.Random(4), [f"p{n}" for n in range(130)]
+    category = {product: chance.choice("abc") for product in products[5:]}
+    small = [chance.sample(products[: chance.choice([12, 130])], 1 + n % 4) for n in range(150)]
+    baskets = small + [chance.sample(products, size) for size in (102, 110, 125)]
+    buyers, shelf_buyers, votes = Counter(itertools.chain(*baskets)), Counter(), defaultdict(list)
+    for basket in baskets:
+        shelf_buyers.update(map(category.get, basket))
+        for pair in itertools.permutations(basket, 2):
+            votes[pair].append(int(1 / (len(basket) - 1) * 1e9))
+    bonus = Counter()
+    for pair in {pair for basket in small for pair in itertools.permutations(basket, 2)}:
+        confidence = (sum(votes[pair]) - max(votes[pair])) / 1e9 / (buyers[pair[0]] + 10)
+        bonus[pair] = int(0.3 * confidence * 1e9) * (confidence >= 0.01)
+
+    def merit(owned: list[str], product: str) -> tuple:
+        shelf, count = category.get(product), buyers[product]
+        taste = sum(category.get(other, "") == shelf for other in owned)
+        points = int((10 * (count / buyers.total()) + taste * (count / shelf_buyers[shelf])) * 1e9)
+        return -points - sum(bonus[other, product] for other in owned), -count, product
+
+    expected = []
+    for person, owned in enumerate(baskets):
+        best = sorted(merit(owned, product) for product in buyers if product not in owned)[:10]
+        expected += [(str(person), rank, offer[2]) for rank, offer in enumerate(best, start=1)]
+    assert_rows(product_recommendations(spark, _shop(tmp_path, baskets, category)), expected)
+
+
 def _assert_well_placed_hubs(source, rows):
     sql = """SELECT zip_code, count(*), latitude, longitude
              FROM each_zip JOIN each_account USING (zip_code) GROUP BY ALL"""
