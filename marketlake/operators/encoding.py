@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.operators.joins import spread_join
+from marketlake.operators.groups import even_lookup
 
 
 def target_encode(
@@ -15,7 +15,7 @@ def target_encode(
 
     The mean is drawn towards ``prior`` as if ``prior_rows`` more rows had that label. A row's own
     label is left out, so the feature does not give it away, and rows with a null label are encoded
-    without influencing any other.
+    without influencing any other. ``rows`` are read several times, so they should be stored.
     """
     totals = rows.groupBy(*keys).agg(
         F.sum(label).alias("_label_sum"), F.count(label).alias("_labels")
@@ -23,4 +23,4 @@ def target_encode(
     others_sum = F.col("_label_sum") - F.zeroifnull(label)
     others = F.col("_labels") - F.col(label).isNotNull().cast("int")
     encoded = F.coalesce((others_sum + prior * prior_rows) / (others + prior_rows), F.lit(prior))
-    return spread_join(rows, totals, keys, "left").select(*rows.columns, encoded.alias("encoded"))
+    return even_lookup(rows, totals, keys).select(*rows.columns, encoded.alias("encoded"))

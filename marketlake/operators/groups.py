@@ -1,8 +1,9 @@
 """Telling groups that fit in a task from those that must be split."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import spread_join
@@ -10,8 +11,10 @@ from marketlake.workspace import materialize
 
 GROUP_LIMIT_SETTING = "spark.marketlake.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
+ROWS_PER_TASK = 250_000
 
 _MAX_BROADCAST_KEYS = 1_000
+_SHARE, _SHARES = "_share", "_shares"
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -65,3 +68,26 @@ def spread_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     if left_hot is None:
         return joined
     return joined.unionByName(spread_join(left_hot, right_hot, key))
+
+
+def even_lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join to one fact per key, in tasks of about ``ROWS_PER_TASK`` rows at any size.
+
+    Adaptive execution sizes tasks by compressed bytes, so it gives one task millions of narrow
+    rows to sort and aggregate. Here a hot key's rows are dealt out in shares, each with a copy of
+    its fact. ``rows`` are read three times, so they should be stored.
+    """
+    spark, keys = rows.sparkSession, list(keys)
+    needed = F.ceil(F.count("*") / group_limit(spark)).alias(_SHARES)
+    hot_keys = F.broadcast(materialize(rows.groupBy(*keys).agg(needed).where(F.col(_SHARES) > 1)))
+    hot_keys = hot_keys.select(F.struct(*keys).alias("_hot_key"), _SHARES)
+    tasks = max(spark.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK + 1)
+
+    def dealt(side: DataFrame, share: Column) -> DataFrame:
+        marked = side.join(hot_keys, F.struct(*keys) == F.col("_hot_key"), "left")
+        return marked.select(*side.columns, share.alias(_SHARE)).repartition(tasks, *keys, _SHARE)
+
+    shares = F.coalesce(_SHARES, F.lit(1))
+    left = dealt(rows, F.pmod(F.xxhash64(*rows.columns), shares))
+    right = dealt(facts, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return left.join(right, [*keys, _SHARE], "left").drop(_SHARE)

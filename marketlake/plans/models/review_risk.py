@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.calendar import utc_day
 from marketlake.operators.encoding import target_encode
 from marketlake.operators.frames import present
+from marketlake.operators.groups import even_lookup
 from marketlake.operators.joins import spread_join
 from marketlake.plans import entities
 from marketlake.plans.models.training import fit_linear
@@ -66,7 +67,8 @@ def _traits(rows: DataFrame, names: list[str]) -> DataFrame:
 def _with_features(orders: DataFrame, source: Source, prior: float) -> DataFrame:
     """Each order with its ``features``. A trait that is unknown counts as average."""
     sales = spread_join(entities.sales(source), orders.select("order_id", "label"), "order_id")
-    lines = spread_join(sales, entities.product_categories(source), "product_id", "left")
+    sales = materialize(sales.drop("price", "freight"))
+    lines = even_lookup(sales, entities.product_categories(source), ["product_id"])
     traits = _traits(lines, _LINE_TRAITS).distinct().union(_traits(orders, _ORDER_TRAITS))
     encoded = target_encode(materialize(traits), ["trait", "value"], "label", prior, _PRIOR_ORDERS)
     effect = _log_odds(F.col("encoded")) - _log_odds(F.lit(prior))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.jobs import JOBS
+from marketlake.operators.encoding import target_encode
 from marketlake.operators.groups import GROUP_LIMIT_SETTING, Groups
 from marketlake.operators.joins import spread_join
 from marketlake.operators.running import sum_of, with_preceding
@@ -105,3 +106,13 @@ def test_no_task_scans_more_than_a_few_blocks_of_a_hot_group(spark, as_if_large,
     per_task = [row["count"] for row in placed.groupBy("task").count().collect()]
     assert sum(per_task) == 20_000
     assert max(per_task) <= 4_000
+
+
+def test_target_encoding_deals_a_common_value_over_many_tasks(spark, configure):
+    configure({GROUP_LIMIT_SETTING: 500, "spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = spark.range(60_000).selectExpr("id", "if(id % 3 > 0, 0, id) AS key", "1D AS label")
+    encoded = target_encode(rows, ["key"], "label", 0.5, 1)
+    placed = encoded.withColumn("task", F.spark_partition_id()).where("encoded > 0.9999")
+    per_task = [row["count"] for row in placed.groupBy("task").count().collect()]
+    assert sum(per_task) == 40_001
+    assert max(per_task) <= 15_000
