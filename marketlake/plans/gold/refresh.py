@@ -99,6 +99,12 @@ def live_lake_names(
         lake.replica(feed).replace(tables.table(feed.table))
         lake.replica(feed).name_as(*names[feed.table])
 
+    def merge(feed: Feed) -> None:
+        replica = lake.replica(feed)
+        merge_changes(replica, tables.table(feed.name))
+        # While changes are pending, every reader of a name has to shuffle the whole table.
+        replica.compact()
+
     def build_gold() -> None:
         gold.replace(replenishment(SILVER_PRODUCTS.read(lake), SILVER_SALES.read(lake), run_at))
 
@@ -111,7 +117,7 @@ def live_lake_names(
     build_gold()
     gold.name_as(*names["gold"])
     count("loaded")
-    _for_each_feed(spark, lambda feed: merge_changes(lake.replica(feed), tables.table(feed.name)))
+    _for_each_feed(spark, merge)
     count("merged")
     build_gold()
     count("rebuilt")

@@ -12,7 +12,11 @@ from marketlake.operators.checks import check_fresh_volume
 from marketlake.operators.frames import literal_rows
 from marketlake.plans.gold.daily_run import replenishment_daily_run
 from marketlake.plans.gold.over_time import replenishment_backfill
-from marketlake.plans.gold.refresh import lake_full_refresh, replenishment_incremental
+from marketlake.plans.gold.refresh import (
+    lake_full_refresh,
+    live_lake_names,
+    replenishment_incremental,
+)
 from marketlake.plans.gold.replenishment import GOLD_TABLE, STANDARD_POLICY, replenishment_gold
 from marketlake.plans.ingest.copies import raw_layer_copy
 from marketlake.sources import Lake
@@ -22,6 +26,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     change,
+    final_plan,
     line,
     make_source,
     recorded_writes,
@@ -226,3 +231,14 @@ def test_shuffled_batches_of_messy_changes_give_the_full_rebuild(spark, tmp_path
             statuses = replenishment_incremental(spark, source, lake_dir)
     everything = make_source(tmp_path, **tables, **feeds)
     assert_matches_sql(statuses, everything, expected_sql()["replenishment_incremental"])
+
+
+def test_readers_of_live_names_do_not_merge_the_changes_again(spark, tmp_path):
+    source = make_source(
+        tmp_path,
+        raw_items=[line(f"order {n}", "p") for n in range(20_000)],
+        item_changes=[change(1, "DELETE", *line("order 7", "p"))],
+    )
+    counts = live_lake_names(spark, source, prefix="merged_once_").collect()
+    assert ("merged", "silver_sales", 19_999) in counts
+    assert "Join" not in final_plan(spark.table("merged_once_silver.silver_sales"))
