@@ -12,7 +12,6 @@ of a passage, so they go on with stricter filters, which rule such copies out wi
 Overlapping links are merged into regions, and those are verified on the two texts.
 """
 
-import functools
 import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator
@@ -45,6 +44,7 @@ _PIECE_WORDS = 512
 # Each pass of the search goes this many times as far down a shingle's holders as the one before.
 _DEPTH_GROWTH = 8
 _FIRST_DEPTHS = (2, 2 * _DEPTH_GROWTH)
+_COMPARISONS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -79,6 +79,15 @@ def _sliding_sums(values: np.ndarray, width: int) -> np.ndarray:
     return totals[width:] - totals[:-width]
 
 
+def _sliding_hashes(values: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every ``width`` values in a row that, unlike their sum, depends on their order."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = scramble(values[:-step], covered) + values[step:], covered + step
+    return values
+
+
 def _place() -> Column:
     return F.struct("doc_id", "start", "end").alias("place")
 
@@ -201,9 +210,12 @@ def _pieces_within(windows: DataFrame, texts: DataFrame, rule: PassageRule) -> D
 def _open_stretches(is_known: np.ndarray, covered: np.ndarray, rule: PassageRule) -> np.ndarray:
     """The starts of the stretches, not yet all covered, whose known shingles allow a repeat."""
     width = rule.width
-    has_enough = _sliding_sums(is_known, width) >= rule.similarity * width
-    has_ends = is_known[: 1 - width] & is_known[width - 1 :]
-    return np.flatnonzero(has_enough & has_ends & (_sliding_sums(covered, width) < width))
+    (starts,) = (is_known[: 1 - width] & is_known[width - 1 :]).nonzero()
+    if len(starts):
+        starts = starts[_sliding_sums(is_known, width)[starts] >= rule.similarity * width]
+    if len(starts) and np.count_nonzero(covered):
+        starts = starts[_sliding_sums(covered, width)[starts] < width]
+    return starts
 
 
 def _probes(
@@ -376,8 +388,13 @@ def _next_holders(held: DataFrame, tried: int, depth: int) -> DataFrame:
     return ranked.where(F.col("rank").between(tried + 1, depth)).drop("rank")
 
 
-def _tried(pairs: DataFrame, depth: int, choose_probes: Callable, rule: PassageRule) -> DataFrame:
-    """Each piece's ``sources`` that cover more of it, and the ``probes`` of what is still open."""
+def _tried(
+    pairs: DataFrame, suspects: DataFrame, depth: int, choose_probes: Callable, rule: PassageRule
+) -> DataFrame:
+    """Each paired piece's ``sources`` that cover more of it, and the ``probes`` of what is open.
+
+    A piece's own row is sorted ahead of its pairs, so its shingles are not copied into each.
+    """
     schema = to_arrow_schema(DataType.fromDDL(_PROGRESS))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -385,8 +402,10 @@ def _tried(pairs: DataFrame, depth: int, choose_probes: Callable, rule: PassageR
             listed = zip(batch["piece"].to_pylist(), _lists(batch["source_shingles"]))
             yield from ((piece, source, batch, at) for at, (piece, source) in enumerate(listed))
 
-    def settle(piece: int, candidates: Iterator[tuple]) -> dict:
-        _, _, batch, at = first = next(candidates)
+    def settle(piece: int, candidates: Iterator[tuple]) -> dict | None:
+        _, _, batch, at = next(candidates)
+        if (first := next(candidates, None)) is None:
+            return None
         own, holders = (batch[name][at].values.to_numpy() for name in ("shingles", "holders"))
         covered = np.frombuffer(batch["covered"][at].as_py() or bytes(len(own)), bool)
         place, sources, is_open = batch["place"][at].as_py(), [], True
@@ -400,11 +419,13 @@ def _tried(pairs: DataFrame, depth: int, choose_probes: Callable, rule: PassageR
         return dict(zip(schema.names, (piece, place, covered.tobytes(), probes, sources)))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        settled = itertools.starmap(settle, itertools.groupby(rows(batches), lambda row: row[0]))
+        by_piece = itertools.groupby(rows(batches), lambda row: row[0])
+        settled = filter(None, itertools.starmap(settle, by_piece))
         while some := list(itertools.islice(settled, 1_000)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
-    in_order = pairs.repartition("piece").sortWithinPartitions("piece", "source_place")
+    together = suspects.unionByName(pairs, allowMissingColumns=True)
+    in_order = together.repartition("piece").sortWithinPartitions("piece", "source_place")
     return in_order.mapInArrow(verify, _PROGRESS)
 
 
@@ -432,8 +453,8 @@ def _search(
         met = spread_join(probes.hint("merge"), _next_holders(held, tried, depth), "probe")
         met = met.where("source_doc_id < doc_id").select("piece", "source_piece").distinct()
         own = (_unsettled(suspects, passes[-1]) if passes else suspects).drop("probes")
-        pairs = spread_join(met, sources, "source_piece").join(own.hint("merge"), "piece")
-        passes.append(finish_step(_tried(pairs, depth, choose_probes, rule)))
+        pairs = spread_join(met, sources, "source_piece")
+        passes.append(finish_step(_tried(pairs, own, depth, choose_probes, rule)))
         tried = depth
     return passes
 
@@ -512,32 +533,14 @@ def _fresh_before(values: np.ndarray, reach: int) -> np.ndarray:
     return np.cumulative_sum(is_fresh, include_initial=True)
 
 
-def _may_be_alike(
-    own: np.ndarray, source: np.ndarray, starts: np.ndarray, known: np.ndarray, rule: PassageRule
-) -> np.ndarray:
-    """False for the stretches that even all their ``known`` shingles could not make alike.
-
-    Only those whose ends occur once in the source are judged, as they have just three counterparts.
-    """
-    width, order = rule.width, source.argsort()
-    ends = own[[starts, starts + width - 1]]
-    first, after = (source[order].searchsorted(ends, side) for side in ("left", "right"))
-    low, high = order[first[0]], order[first[1]] + 1
-    lows = np.maximum(0, [low, low, high - width])
-    highs = np.clip([np.minimum(high, low + 2 * width), low + width, high], lows, len(source))
-    fresh_own, fresh_source = _fresh_before(own, width), _fresh_before(source, 2 * width)
-    sizes = fresh_own[starts + width] - fresh_own[starts] + fresh_source[highs] - fresh_source[lows]
-    shared = np.minimum(known.astype(np.int64), highs - lows)
-    is_possible = (shared >= rule.similarity * (sizes - shared)).any(axis=0)
-    return is_possible | (after - first > 1).any(axis=0)
-
-
 def _spanned(starts: np.ndarray, size: int, width: int) -> np.ndarray:
-    """Which of ``size`` places lie in a stretch from one of the distinct ``starts``."""
-    steps = np.zeros(size + 1, np.int64)
-    steps[starts] = 1
-    steps[starts + width] -= 1
-    return steps[:-1].cumsum() > 0
+    """Which of ``size`` places lie in a stretch from one of the rising ``starts``."""
+    spanned = np.zeros(size, bool)
+    if len(starts):
+        spanned[starts[0] : starts[-1] + width] = True
+        for gap in (starts[1:] - starts[:-1] > width).nonzero()[0].tolist():
+            spanned[starts[gap] + width : starts[gap + 1]] = False
+    return spanned
 
 
 def _alike_in_order(
@@ -552,12 +555,106 @@ def _alike_in_order(
     shared_before[places + 1] = 1
     shared_before = shared_before.cumsum()
     low, high = places[starts], places[starts + width - 1] + 1
+    shared, length = shared_before[high] - shared_before[low], high - low
+    end_to_end = (shared >= rule.similarity * (width + length - shared)) & (length <= 2 * width)
+    if end_to_end.all():
+        return end_to_end
     lows = np.maximum([low, low, high - width], 0)
     highs = np.minimum([np.minimum(high, low + 2 * width), low + width, high], size)
     shared = shared_before[np.minimum(highs, high)] - shared_before[np.maximum(lows, low)]
     return (shared >= rule.similarity * (width + highs - lows - shared)).any(axis=0)
 
 
+def _previous_equal(values: np.ndarray) -> np.ndarray:
+    """For each place, the last one before it that has the same value, or -1."""
+    order = values.argsort(kind="stable")
+    previous = np.full(len(values), -1)
+    previous[order[1:]] = np.where(np.diff(values[order]) == 0, order[:-1], -1)
+    return previous
+
+
+def _distinct_sums(values: np.ndarray, previous: np.ndarray, width: int) -> np.ndarray:
+    """Like ``_sliding_sums``, but without the places whose ``previous`` lies in the stretch too."""
+    values, steps = values.astype(np.uint64), np.zeros(len(values) + 1, np.uint64)
+    np.add.at(steps, np.maximum(previous, np.arange(len(values)) - width) + 1, values)
+    steps[1:] -= values
+    return steps[:-width].cumsum()
+
+
+def _alike_onward(
+    own: np.ndarray,
+    source: np.ndarray,
+    starts: np.ndarray,
+    sizes: np.ndarray,
+    reach: int,
+    rule: PassageRule,
+) -> np.ndarray:
+    """Which stretches, of ``sizes`` distinct shingles, have an alike counterpart from their first.
+
+    Shingles are given as small numbers. A counterpart is one width long. With a longer ``reach`` it
+    may also end wherever the stretch's last shingle is within reach or, failing that, at the reach.
+    """
+    width = rule.width
+    # Repeating the last shingle adds nothing to a counterpart that the source's end cuts short.
+    padded = np.append(source, np.full(reach - 1, source[-1]))
+    previous, runs = _previous_equal(padded), np.arange(len(source))
+    if np.bincount(source)[own[starts]].sum() > _COMPARISONS_AT_ONCE:
+        wordings = _sliding_hashes(scramble(padded.view(np.uint64)), reach)
+        _, runs = np.unique(wordings, return_index=True)
+    runs = runs[source[runs].argsort()]
+    low, high = (source[runs].searchsorted(own[starts], side) for side in ("left", "right"))
+    own_places = np.append(np.sort(own * len(own) + np.arange(len(own))), np.iinfo(np.int64).max)
+
+    is_alike = np.zeros(len(starts), bool)
+    while len(seeking := np.flatnonzero(~is_alike & (low < high))[:_COMPARISONS_AT_ONCE]):
+        counts = np.minimum(high[seeking] - low[seeking], _COMPARISONS_AT_ONCE // len(seeking))
+        stretch, run = np.repeat(seeking, counts), runs[ranges(low[seeking], counts), None]
+        low[seeking] += counts
+        start, at = starts[stretch, None], run + np.arange(reach)
+        others, is_new = padded[at], previous[at] < run
+        sought = (others * len(own) + start)[is_new]
+        is_shared = np.zeros_like(is_new)
+        is_shared[is_new] = own_places[own_places.searchsorted(sought)] < sought + width
+        union = sizes[stretch, None] + (is_new ^ is_shared).cumsum(axis=1)
+        is_end = (others == own[start + width - 1]) & (reach > width)
+        is_end[:, -1] |= ~is_end.any(axis=1)
+        is_end[:, width - 1] = True
+        is_end &= is_shared.cumsum(axis=1) >= rule.similarity * union
+        is_alike[stretch[is_end.any(axis=1)]] = True
+    return is_alike
+
+
+def _alike_in_any_order(
+    own: np.ndarray, source: np.ndarray, starts: np.ndarray, is_known: np.ndarray, rule: PassageRule
+) -> np.ndarray:
+    """The ``starts`` of the stretches alike to a counterpart at any occurrence of either end.
+
+    Repetitive text has many stretches and many occurrences, but few that differ. So stretches with
+    the same ends and set of shingles are judged once, against each wording of the source.
+    """
+    width, previous = rule.width, _previous_equal(own)
+    sizes, known, sets = (
+        _distinct_sums(values, previous, width).view(np.int64)
+        for values in (np.ones(len(own), bool), is_known, scramble(own, 1))
+    )
+    starts = starts[known[starts] >= rule.similarity * sizes[starts]]
+    if not len(starts):
+        return starts
+    kinds = sets[starts] + _ends_probe(own[starts], own[starts + width - 1].view(np.int64))
+    _, firsts, kinds = np.unique(kinds, return_index=True, return_inverse=True)
+    judged = starts[firsts]
+
+    _, numbers = np.unique(np.concatenate([own, source]), return_inverse=True)
+    own, source = numbers[: len(own)], numbers[len(own) :]
+    is_alike = _alike_onward(own, source, judged, sizes[judged], 2 * width, rule)
+    if len(rest := judged[~is_alike]):
+        mirrored = len(own) - width - rest
+        is_alike[~is_alike] = _alike_onward(
+            own[::-1], source[::-1], mirrored, sizes[rest], width, rule
+        )
+    return starts[is_alike[kinds]]
+
+
 def repeated_shingles(
     own: np.ndarray, source: np.ndarray, rule: PassageRule, settled: np.ndarray | None = None
 ) -> np.ndarray:
@@ -585,40 +682,13 @@ def repeated_shingles(
         is_alike = _alike_in_order(np.where(is_known, places, -1), starts, len(source), rule)
         return settled | _spanned(starts[is_alike], len(own), width)
 
-    known = _sliding_sums(is_known, width)
     is_equal = _places_in(_sliding_sums(own, width)[starts], _sliding_sums(source, width)) >= 0
-    covered = bytearray(settled | _spanned(starts[is_equal], len(own), width))
-
-    @functools.cache
-    def around(shingle: int, before: int, after: int) -> set[tuple]:
-        places = np.flatnonzero(source == shingle).tolist()
-        return {tuple(source[max(0, at - before) : at + after].tolist()) for at in places}
-
-    def counterparts(first: int, last: int) -> Iterator[tuple]:
-        """The source's stretches at every occurrence of either end, as one may be a fragment."""
-        yield from around(last, width - 1, 1)
-        for onward in around(first, 0, 2 * width):
-            yield onward[:width]
-            yield from (onward[: at + 1] for at, shingle in enumerate(onward) if shingle == last)
-            if last not in onward:
-                yield onward
-
-    starts = _open_stretches(is_known, np.frombuffer(covered, bool), rule)
+    covered = settled | _spanned(starts[is_equal], len(own), width)
+    starts = starts[_sliding_sums(covered, width)[starts] < width]
     if len(starts):
-        starts = starts[_may_be_alike(own, source, starts, known[starts], rule)]
-    own = own.tolist()
-    # The outermost of neighbouring stretches usually cover those between them.
-    is_inner = np.zeros(len(starts), bool)
-    is_inner[1:-1] = starts[2:] - starts[:-2] == 2
-    for start in starts[np.argsort(is_inner, kind="stable")].tolist():
-        if covered.find(0, start, start + width) < 0:
-            continue
-        stretch = set(own[start : start + width])
-        for other in counterparts(own[start], own[start + width - 1]):
-            if len(stretch.intersection(other)) >= rule.similarity * len(stretch.union(other)):
-                covered[start : start + width] = b"\1" * width
-                break
-    return np.frombuffer(covered, bool)
+        alike = _alike_in_any_order(own, source, starts, is_known, rule)
+        covered |= _spanned(alike, len(own), width)
+    return covered
 
 
 def _verified(texts: pa.Array, candidates: pa.Array, rule: PassageRule) -> list[list[tuple]]:

@@ -1,5 +1,6 @@
 """Compact windows and passage removal against looking at every subsequence."""
 
+import cProfile
 import re
 from unittest import mock
 
@@ -152,6 +153,58 @@ def test_fragments_earlier_in_the_same_source_hide_no_edited_copy():
     assert repeated_shingles(edited, source, PassageRule()).all()
 
 
+def test_a_longer_repetitive_text_takes_no_more_steps_to_verify():
+    refrain, own_line, other_line = np.random.default_rng(7).integers(1, 2**60, (3, 5), np.uint64)
+
+    def calls(verses: int) -> int:
+        own, source = (
+            np.tile(np.concatenate([*[refrain] * 8, line]), verses)
+            for line in (own_line, other_line)
+        )
+        # The source has all the shingles, but in no stretch together.
+        source = np.concatenate([source, np.tile(other_line, 20), own_line])
+        with cProfile.Profile() as profile:
+            repeated = repeated_shingles(own, source, PassageRule())
+        assert not repeated.any()
+        return sum(entry.callcount for entry in profile.getstats())
+
+    assert calls(100) <= 2 * calls(10)
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 1.0])
+@pytest.mark.parametrize("distinct_shingles", [3, 10, 40, 100_000])
+def test_verifying_agrees_with_comparing_every_counterpart(similarity, distinct_shingles):
+    rule, chance = PassageRule(12, 3, similarity), np.random.default_rng(11)
+    shingles, width = chance.integers(1, 2**60, distinct_shingles, np.uint64), rule.width
+
+    def is_repeated(stretch: list, source: list) -> bool:
+        first, last, others = stretch[0], stretch[-1], []
+        known = [shingle in source for shingle in stretch]
+        if not (known[0] and known[-1] and sum(known) >= similarity * width):
+            return False
+        for at, shingle in enumerate(source):
+            onward = source[at : at + 2 * width]
+            if shingle == first or sorted(onward[:width]) == sorted(stretch):
+                others.append(onward[:width])
+            if shingle == first:
+                others += [onward[:n] for n, end in enumerate(onward, 1) if end == last] or [onward]
+            if shingle == last:
+                others.append(source[: at + 1][-width:])
+        own = set(stretch)
+        return any(len(own & other) >= similarity * len(own | other) for other in map(set, others))
+
+    for _ in range(40):
+        source = np.resize(chance.choice(shingles, chance.integers(1, 150)), chance.integers(1, 90))
+        own = np.resize(source[chance.random(len(source)) < 0.9], chance.integers(width, 90))
+        own = np.where(chance.random(len(own)) < 0.1, chance.choice(shingles, len(own)), own)
+        settled = chance.random(len(own)) < chance.choice([0, 0.8])
+        expected = settled.copy()
+        for start in range(len(own) - width + 1):
+            stretch = slice(start, start + width)
+            expected[stretch] |= is_repeated(own[stretch].tolist(), source.tolist())
+        assert np.array_equal(repeated_shingles(own, source, rule, settled), expected)
+
+
 def test_every_repeated_run_of_fifty_words_in_the_stored_corpus_is_cut(spark, data_dir):
     folder = data_dir / "sf0.01"
     found = {row.doc_id: row for row in texts_without_repeated_passages(spark, folder).collect()}
