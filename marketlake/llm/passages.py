@@ -21,12 +21,32 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from marketlake.llm.batches import code_point_offsets, owners, ranges, text_slices, whole_text
+from marketlake.llm.batches import (
+    bounded_slices,
+    code_point_offsets,
+    owners,
+    ranges,
+    text_slices,
+    whole_text,
+)
+from marketlake.llm.buckets import (
+    BUCKET_RECORDS,
+    PACKS,
+    after_the_first,
+    among,
+    as_records,
+    bucket_count,
+    in_chunks,
+    more_often_than,
+    packed,
+    run_starts,
+    unpacked,
+)
 from marketlake.llm.compact_windows import compact_windows, join_windows
 from marketlake.llm.steps import finish_step
 from marketlake.llm.words import Words, scramble
@@ -45,6 +65,20 @@ _PIECE_WORDS = 512
 _DEPTH_GROWTH = 8
 _FIRST_DEPTHS = (2, 2 * _DEPTH_GROWTH)
 _COMPARISONS_AT_ONCE = 256
+# A chunk sends at most this many windows of a signature to its bucket; with more, it is crowded.
+_CROWD = 16
+_WINDOW = np.dtype(
+    [
+        ("signature", "<i8"),
+        ("wording", "<i8"),
+        ("doc_id", "<i8"),
+        ("start", "<i4"),
+        ("end", "<i4"),
+        ("is_crowded", "?"),
+    ]
+)
+_TALLY = np.dtype([("shingle", "<i8"), ("first", "<i8"), ("count", "<i8"), ("sender", "<i4")])
+_HOLDER = np.dtype([("probe", "<i8"), ("source_doc_id", "<i8"), ("source_piece", "<i8")])
 
 
 @dataclass(frozen=True)
@@ -113,7 +147,7 @@ def _word_ranges(words: Words, regions: pa.Array) -> tuple[np.ndarray, np.ndarra
     return tuple(np.minimum(numbers, words.bounds[rows + 1]))
 
 
-def _signed_windows(rows: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.RecordBatch]:
+def _signed_windows(rows: pa.RecordBatch, rule: PassageRule) -> Iterator[np.ndarray]:
     """Each window's signature, a hash of its whole wording, and its place in bytes."""
     words = Words.of(rows["text"])
     text = owners(words.bounds)
@@ -132,35 +166,75 @@ def _signed_windows(rows: pa.RecordBatch, rule: PassageRule) -> Iterator[pa.Reco
         origin = words.text_starts[row]
         last_word = windows.right + rule.shingle_words - 1
         wording = totals[windows.right - rule.width + 2] - totals[windows.left]
-        yield pa.record_batch(
-            {
-                "signature": windows.signature.view(np.int64),
-                "wording": wording.view(np.int64),
-                "doc_id": rows["doc_id"].take(row),
-                "start": (words.starts[windows.left] - origin).astype(np.int32),
-                "end": (words.ends[last_word] - origin).astype(np.int32),
-            }
-        )
+        hashes = windows.signature.view(np.int64), wording.view(np.int64)
+        start, end = words.starts[windows.left] - origin, words.ends[last_word] - origin
+        yield as_records(_WINDOW, *hashes, rows["doc_id"].to_numpy()[row], start, end, False)
+
+
+def _sorted_by(records: np.ndarray, *names: str) -> np.ndarray:
+    return records.take(np.lexsort([records[name] for name in reversed(names)]))
+
+
+def _bucket_links(packs: pa.Table) -> pa.Table:
+    """The ``_linked_windows`` of a bucket, which has all windows of its uncrowded signatures."""
+    place = ["doc_id", "start", "end"]
+    windows = unpacked(packs, _WINDOW)
+    windows = windows.compress(windows["is_crowded"] | more_often_than(windows["signature"], 1))
+    windows = _sorted_by(windows, "signature", *place)
+    signature, wording, doc_id = (windows[name] for name in ("signature", "wording", "doc_id"))
+
+    first, same = run_starts(signature), np.empty(len(windows), np.int64)
+    by_wording = np.lexsort([wording, first])
+    same[by_wording] = by_wording[run_starts(first, wording[by_wording])]
+    has_source, has_same = doc_id[first] < doc_id, doc_id[same] < doc_id
+    wordings, later, crowded = (
+        np.bincount(first[counted], minlength=len(first))[first]
+        for counted in (same == np.arange(len(same)), has_source, windows["is_crowded"])
+    )
+    may_hide = ~has_same & (wordings > 2) & (later > 0)
+
+    def struct(records: np.ndarray, names: list[str], is_null: np.ndarray) -> pa.Array:
+        fields = [records[name].copy() for name in names]
+        return pa.StructArray.from_arrays(fields, names, mask=pa.array(is_null))
 
+    links = {
+        "place": struct(windows, place, np.zeros(len(windows), bool)),
+        "source": struct(windows.take(np.where(has_same, same, first)), place, ~has_source),
+        "may_hide": may_hide,
+        "crowd": struct(windows, ["signature", "wording"], crowded == 0),
+    }
+    return pa.table(links).filter(has_source | may_hide | (crowded > 0))
 
-def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The windows whose signature occurs in several documents.
 
-    All windows together outweigh the corpus, so they are made twice rather than stored.
+def _linked_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each window's ``place``, its ``source`` if it has one, and whether that ``may_hide`` another.
+
+    A window with an earlier one of the same wording hides nothing that this one would not.
+    The windows of a crowded signature are spread over all buckets, so that no task gets them all.
+    They come back with their ``crowd``, and only ``_crowd_links`` can link them.
     """
+    # Words take about six bytes, and each hash has about two windows in a width of them.
+    windows_per_byte = rule.bands * rule.hashes_per_band / (3 * rule.width)
+    buckets = bucket_count(texts, F.octet_length("text") * windows_per_byte)
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             for part in text_slices(batch["text"], _SLICE_BYTES):
                 yield from _signed_windows(batch[part], rule)
 
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows in in_chunks(signed(batches)):
+            signature = windows["signature"].copy()
+            is_surplus = after_the_first(signature, _CROWD)
+            windows["is_crowded"] = among(signature, signature[is_surplus])
+            yield packed(windows, signature + is_surplus * is_surplus.cumsum(), buckets)
+
     identified = texts.where(F.col("doc_id").isNotNull()).withColumn("text", whole_text())
-    schema = "signature long, wording long, doc_id long, start int, end int"
-    windows = identified.mapInArrow(sign, schema)
-    is_shared = (F.min("doc_id") < F.max("doc_id")).alias("is_shared")
-    shared = windows.groupBy("signature").agg(is_shared).where("is_shared").select("signature")
-    shared = finish_step(shared)
-    return finish_step(windows.join(shared, "signature", "left_semi"), shared)
+    # In a fixed order, a task that is run again deals each window to the same bucket.
+    packs = identified.sortWithinPartitions("doc_id", "text").mapInArrow(deal, PACKS)
+    crowd = "struct<signature: long, wording: long>"
+    schema = f"place {_PLACE}, source {_PLACE}, may_hide boolean, crowd {crowd}"
+    return finish_step(packs.groupBy("bucket").applyInArrow(_bucket_links, schema))
 
 
 def _shingled_pieces(rows: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
@@ -295,33 +369,78 @@ def _lists(column: pa.Array) -> list[np.ndarray]:
     return [values[low:high] for low, high in itertools.pairwise(column.offsets.to_pylist())]
 
 
-def _suspects(pieces: DataFrame, rule: PassageRule) -> DataFrame:
+def _flat(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of the lists end to end, and the row of each."""
+    return pc.list_flatten(lists).to_numpy(), pc.list_parent_indices(lists).to_numpy()
+
+
+def _tally(
+    shingles: np.ndarray, doc_ids: np.ndarray, counts: np.ndarray | int, sender: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """The first document and total count of each distinct shingle, and which one each given is."""
+    distinct, which = np.unique(shingles, return_inverse=True)
+    first, count = np.full(len(distinct), np.iinfo(np.int64).max), np.zeros(len(distinct), np.int64)
+    np.minimum.at(first, which, doc_ids)
+    np.add.at(count, which, counts)
+    return as_records(_TALLY, distinct, first, count, sender), which
+
+
+def _shared_shingles(pieces: GroupedData, buckets: int) -> DataFrame:
+    """For each bucket of pieces, packs with the tally over all pieces of its shingles that recur.
+
+    A bucket asks about each of its shingles once, however common that is.
+    """
+
+    def ask(own: pa.Table) -> pa.Table:
+        shingles, row = _flat(own["shingles"])
+        tally, _ = _tally(shingles, own["doc_id"].to_numpy()[row], 1, own["bucket"][0].as_py())
+        return pa.table(packed(tally, tally["shingle"], buckets))
+
+    def answer(packs: pa.Table) -> pa.Table:
+        asked = unpacked(packs, _TALLY)
+        tally, which = _tally(*(asked[name].copy() for name in ("shingle", "first", "count")))
+        recurs = (tally["count"] > 1)[which]
+        return pa.table(packed(tally.take(which[recurs]), asked["sender"][recurs], buckets))
+
+    return pieces.applyInArrow(ask, PACKS).groupBy("bucket").applyInArrow(answer, PACKS)
+
+
+def _suspects(pieces: DataFrame, buckets: int, rule: PassageRule) -> DataFrame:
     """The pieces that may repeat an earlier one, with their ``probes`` and nothing ``covered``.
 
     ``holders`` says how often each shingle occurs in all, or is 0 if no earlier document has it.
     """
-
-    @F.arrow_udf("struct<holders: array<long>, probes: array<long>>")
-    def start(shingles: pa.Array, places: pa.Array, counts: pa.Array) -> pa.Array:
-        fields = {"holders": [], "probes": []}
-        for own, at, count in zip(*map(_lists, (shingles, places, counts))):
-            holders = np.zeros(len(own), np.int64)
-            holders[at] = count
-            fields["holders"].append(holders)
-            fields["probes"].append(_probes(own, holders, np.zeros(len(own), bool), 0, rule))
-        arrays = [pa.array(lists, pa.list_(pa.int64())) for lists in fields.values()]
-        return pa.StructArray.from_arrays(arrays, list(fields))
-
-    held = pieces.select("piece", "place.doc_id", F.posexplode("shingles").alias("at", "shingle"))
-    tally = held.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.count("*").alias("count"))
-    known = spread_join(held, tally.where("count > 1"), "shingle").where("first < doc_id")
-    known = known.groupBy("piece").agg(F.collect_list(F.struct("at", "count")).alias("known"))
-    known = known.where(F.size("known") >= rule.similarity * rule.width)
-    state = start.asNondeterministic()("shingles", "known.at", "known.count")
-    started = pieces.join(known, "piece").dropDuplicates(["piece"]).withColumn("state", state)
-    covered = F.lit(None).cast("binary").alias("covered")
-    suspects = started.select(*pieces.columns, "state.*", covered)
-    return finish_step(suspects.where(F.size("probes") > 0))
+    lists = ", ".join(f"{name} array<long>" for name in ("shingles", "holders", "probes"))
+    result_type = DataType.fromDDL(f"piece long, place {_PLACE}, {lists}")
+    schema = to_arrow_schema(result_type)
+
+    def start(own: pa.Table, packs: pa.Table) -> pa.Table:
+        tally = unpacked(packs, _TALLY)
+        if not len(tally):
+            return schema.empty_table()
+        own = own.take(np.unique(own["piece"].to_numpy(), return_index=True)[1])
+        shingles, row = _flat(own["shingles"])
+        at = pc.index_in(shingles, pa.array(tally["shingle"].copy())).fill_null(-1).to_numpy()
+        is_known = (at >= 0) & (tally["first"][at] < own["doc_id"].to_numpy()[row])
+        holders = tally["count"][at] * is_known
+        bounds = row.searchsorted(np.arange(len(own) + 1))
+        found = []
+        for number in np.flatnonzero(np.bincount(row[is_known]) >= rule.similarity * rule.width):
+            part = slice(bounds[number], bounds[number + 1])
+            covered = np.zeros(part.stop - part.start, bool)
+            if len(probes := _probes(shingles[part], holders[part], covered, 0, rule)):
+                found.append((number, holders[part], probes))
+        if not found:
+            return schema.empty_table()
+        numbers, *state = map(list, zip(*found))
+        kept = own.select(["piece", "place", "shingles"]).take(numbers)
+        return pa.table([*kept.columns, *state], schema=schema)
+
+    bucket = F.pmod("piece", F.lit(buckets)).alias("bucket")
+    grouped = pieces.select(bucket, "place.doc_id", "*").groupBy("bucket")
+    tallies = _shared_shingles(grouped, buckets).groupBy("bucket")
+    suspects = grouped.cogroup(tallies).applyInArrow(start, result_type)
+    return finish_step(suspects.withColumn("covered", F.lit(None).cast("binary")))
 
 
 def _strict_suspects(unsettled: DataFrame, rule: PassageRule) -> DataFrame:
@@ -348,6 +467,44 @@ def _strict_suspects(unsettled: DataFrame, rule: PassageRule) -> DataFrame:
     return finish_step(restarted.where(F.size("probes") > 0))
 
 
+def _first_holders(pieces: DataFrame, suspects: DataFrame, buckets: int, depth: int) -> DataFrame:
+    """The earliest ``depth`` of the ``_holders`` of each of the suspects' probes, by ``rank``."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            sizes = pc.list_value_length(batch["shingles"]).to_numpy()
+            for part in bounded_slices(sizes, BUCKET_RECORDS):
+                shingles, row = _flat(batch["shingles"][part])
+                holder = (batch[name][part].to_numpy()[row] for name in ("doc_id", "piece"))
+                yield as_records(_HOLDER, shingles, *holder)
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in in_chunks(listed(batches)):
+            # What is not among the earliest of its chunk is not among the earliest of all.
+            held = held.compress(~after_the_first(held["probe"], depth))
+            yield packed(held, held["probe"], buckets)
+
+    def want(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            probes = batch["probes"].flatten().unique().to_numpy()
+            yield packed(probes, probes, buckets)
+
+    def earliest(offered: pa.Table, wanted: pa.Table) -> pa.Table:
+        held = unpacked(offered, _HOLDER)
+        held = held.compress(among(held["probe"], unpacked(wanted, _HOLDER["probe"])))
+        held = _sorted_by(held, *_HOLDER.names)
+        rank = np.arange(len(held)) - run_starts(held["probe"]) + 1
+        ranked = pa.table({name: held[name].copy() for name in _HOLDER.names} | {"rank": rank})
+        return ranked.filter(rank <= depth)
+
+    sources = pieces.select("place.doc_id", "piece", F.array_distinct("shingles").alias("shingles"))
+    offers = sources.sortWithinPartitions("doc_id", "piece").mapInArrow(offer, PACKS)
+    wants = suspects.select("probes").mapInArrow(want, PACKS)
+    together = offers.groupBy("bucket").cogroup(wants.groupBy("bucket"))
+    schema = "probe long, source_doc_id long, source_piece long, rank long"
+    return finish_step(together.applyInArrow(earliest, schema))
+
+
 def _holders(sources: DataFrame, suspects: DataFrame, shingles: Column | str) -> DataFrame:
     """The ``source_piece`` and ``source_doc_id`` that hold each ``probe`` of the ``shingles``."""
     held = sources.select(
@@ -357,7 +514,7 @@ def _holders(sources: DataFrame, suspects: DataFrame, shingles: Column | str) ->
     )
     # Stored, since Spark would take exploded rows to be few enough to broadcast.
     wanted = finish_step(suspects.select(F.explode(shingles).alias("probe")).distinct())
-    return spread_join(held, wanted, "probe", "left_semi")
+    return spread_join(held, wanted.hint("shuffle_hash"), "probe", "left_semi")
 
 
 def _strict_holders(sources: DataFrame, suspects: DataFrame, rule: PassageRule) -> DataFrame:
@@ -384,8 +541,9 @@ def _strict_holders(sources: DataFrame, suspects: DataFrame, rule: PassageRule)
 def _next_holders(held: DataFrame, tried: int, depth: int) -> DataFrame:
     """Each probe's holders after the first ``tried`` up to ``depth``, the earliest first."""
     in_order = Window.partitionBy("probe").orderBy("source_doc_id", "source_piece")
-    ranked = held.withColumn("rank", F.row_number().over(in_order))
-    return ranked.where(F.col("rank").between(tried + 1, depth)).drop("rank")
+    if "rank" not in held.columns:
+        held = held.withColumn("rank", F.row_number().over(in_order))
+    return held.where(F.col("rank").between(tried + 1, depth)).drop("rank")
 
 
 def _tried(
@@ -464,9 +622,10 @@ def _hidden_links(pieces: DataFrame, rule: PassageRule) -> DataFrame:
 
     A stretch leaves the search once it is covered, so a hot passage meets only its first holders.
     """
-    suspects = _suspects(pieces, rule)
+    buckets = bucket_count(pieces, F.size("shingles"))
+    suspects = _suspects(pieces, buckets, rule)
     sources = pieces.toDF(*(f"source_{name}" for name in pieces.columns))
-    held = finish_step(_next_holders(_holders(sources, suspects, "probes"), 0, _FIRST_DEPTHS[-1]))
+    held = _first_holders(pieces, suspects, buckets, _FIRST_DEPTHS[-1])
     passes = _search(suspects, sources, held, _FIRST_DEPTHS, _probes, rule)
     spent = [pieces, suspects, held]
     if not passes[-1].where(F.size("probes") > 0).isEmpty():
@@ -479,30 +638,31 @@ def _hidden_links(pieces: DataFrame, rule: PassageRule) -> DataFrame:
     return finish_step(links, *spent, *passes)
 
 
-def _linked_windows(shared: DataFrame) -> DataFrame:
-    """Each window's ``place``, its ``source`` if it has one, and whether that ``may_hide`` another.
-
-    A window with an earlier one of the same wording hides nothing that this one would not.
-    """
+def _crowd_links(crowded: DataFrame) -> DataFrame:
+    """Like ``_linked_windows``, but by aggregates and joins that split a signature over tasks."""
     variant = ["signature", "wording"]
-    windows = shared.select(*variant, _place())
-    variants = finish_step(windows.groupBy(*variant).agg(F.min("place").alias("same")))
+    windows = crowded.select("crowd.*", "place")
+    extremes = F.min("place").alias("same"), F.max("place.doc_id").alias("last")
+    variants = finish_step(windows.groupBy(*variant).agg(*extremes))
+    is_contested = (F.count("*") > 2) & (F.min("same.doc_id") < F.max("last"))
     firsts = variants.groupBy("signature").agg(
-        F.min("same").alias("first"), (F.count("*") > 2).alias("is_contested")
+        F.min("same").alias("first"), is_contested.alias("is_contested")
     )
     linked = spread_join(windows, spread_join(variants, firsts, "signature"), variant)
     same, first = (_if_earlier(name) for name in ("same", "first"))
     may_hide = (same.isNull() & F.col("is_contested")).alias("may_hide")
     linked = linked.select("place", F.coalesce(same, first).alias("source"), may_hide)
-    return finish_step(linked.where("may_hide OR source IS NOT NULL"), shared, variants)
+    return finish_step(linked.where("may_hide OR source IS NOT NULL"), variants)
 
 
 def _candidate_regions(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """Link windows and pieces to a ``source`` in an earlier document, and merge the links."""
-    windows = _linked_windows(_shared_windows(texts, rule))
+    linked = _linked_windows(texts, rule)
+    crowds = _crowd_links(linked.where("crowd IS NOT NULL"))
+    windows = linked.where("crowd IS NULL").drop("crowd").unionByName(crowds)
     hidden = _hidden_links(_pieces_within(windows.where("may_hide"), texts, rule), rule)
     links = hidden.unionByName(windows.drop("may_hide")).where(F.col("source").isNotNull())
-    return finish_step(_merged(links, rule), windows, hidden)
+    return finish_step(_merged(links, rule), linked, crowds, hidden)
 
 
 def _merged(links: DataFrame, rule: PassageRule) -> DataFrame:

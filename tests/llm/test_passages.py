@@ -2,15 +2,18 @@
 
 import cProfile
 import re
+from collections import defaultdict
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marketlake.llm import passages as search
 from marketlake.llm.compact_windows import compact_windows, join_windows
 from marketlake.llm.passages import PassageRule, remove_repeated_passages, repeated_shingles
 from marketlake.llm.queries import read_table, texts_without_repeated_passages
+from marketlake.operators.frames import literal_rows
 from tests.llm.corpus import documents, odd_rows, prose, words
 from tests.support import recorded_writes, rows_of
 
@@ -146,6 +149,76 @@ def test_copies_just_below_the_threshold_are_not_paired_up_and_hide_nothing(spar
     assert sum(pair_counts) <= 40 * len(rows)
 
 
+def test_each_text_is_signed_once(spark, chance):
+    rows = [(n, prose(chance, 80)) for n in range(20)]
+    sign, signed = search._signed_windows, spark.sparkContext.accumulator(0)
+
+    def counting(texts, rule):
+        signed.add(len(texts))
+        return sign(texts, rule)
+
+    with mock.patch.object(search, "_signed_windows", counting):
+        cut = remove_repeated_passages(documents(spark, [*rows, (20, rows[0][1])]))
+    assert [row.doc_id for row in cut.collect() if row.passages] == [20]
+    assert signed.value == 21
+
+
+def test_windows_link_to_the_earliest_whether_or_not_their_signature_is_crowded(spark, chance):
+    rule, passages = PassageRule(), [words(chance, 60) for _ in range(12)]
+    # The first passage is common in the first partition only, and its earliest copy is in the last.
+    middles = [passages[0]] * 60 + passages * 5
+    texts = [" ".join([*words(chance, 9), *middle[chance.randrange(20) :]]) for middle in middles]
+    rows = [*zip(range(len(texts), 0, -1), texts)]
+    rows += [(200, f"{prose(chance, 9)} {' '.join(passages[0][::-1])}") for _ in range(40)]
+    by_signature, expected = defaultdict(list), []
+    for band in search._signed_windows(pa.record_batch([*zip(*rows)], ["doc_id", "text"]), rule):
+        for signature, wording, *place, _ in band.tolist():
+            by_signature[signature].append((tuple(place), wording))
+    for windows in map(sorted, by_signature.values()):
+        first, last = windows[0][0], windows[-1][0]
+        same = {wording: place for place, wording in reversed(windows)}
+        for place, wording in windows:
+            source = next((other for other in (same[wording], first) if other[0] < place[0]), None)
+            may_hide = len(same) > 2 and first[0] < last[0] and same[wording][0] == place[0]
+            if source or may_hide:
+                expected.append((place, source or (), may_hide))
+
+    linked = search._linked_windows(documents(spark, rows).select("doc_id", "text"), rule)
+    crowded = search._crowd_links(linked.where("crowd IS NOT NULL")).collect()
+    others = linked.where("crowd IS NULL").collect()
+    found = [(tuple(row.place), tuple(row.source or ()), row.may_hide) for row in crowded + others]
+    assert crowded and others and sorted(found) == sorted(expected)
+
+
+def test_holders_are_counted_and_ranked_over_all_buckets(spark, chance):
+    passage = [chance.getrandbits(64) - 2**63 for _ in range(90)]
+    rows = [
+        (chance.getrandbits(64) - 2**63, (chance.randrange(50), 0, 99), passage[start : start + 60])
+        for start in chance.choices(range(30), k=80)
+    ]
+    rows.append(rows[0])
+    holders = defaultdict(list)
+    for piece, (doc_id, _, _), shingles in rows:
+        for shingle in shingles:
+            holders[shingle].append((doc_id, piece))
+
+    schema = f"piece long, place {search._PLACE}, shingles array<long>"
+    pieces = literal_rows(spark, rows, schema).coalesce(3)
+    suspects = search._suspects(pieces, 5, PassageRule())
+    probes = set()
+    for row in suspects.collect():
+        held = [holders[shingle] for shingle in row.shingles]
+        assert row.holders == [len(some) * (min(some)[0] < row.place.doc_id) for some in held]
+        probes.update(row.probes)
+    expected = [
+        (probe, *holder, rank)
+        for probe in sorted(probes)
+        for rank, holder in enumerate(sorted(holders[probe])[:4], 1)
+    ]
+    found = search._first_holders(pieces, suspects, 5, 4).collect()
+    assert probes and sorted(map(tuple, found)) == expected
+
+
 def test_fragments_earlier_in_the_same_source_hide_no_edited_copy():
     passage, filler, changed = np.random.default_rng(5).integers(1, 2**60, (3, 46), np.uint64)
     edited = np.concatenate([passage[:20], changed[:5], passage[25:]])
