@@ -88,12 +88,15 @@ def live_lake_names(
     The names lie in the schemas ``raw``, ``silver`` and ``gold``, each with ``prefix`` in front.
     They are given once, when the first copies are ``loaded``. They then follow by themselves as the
     change feeds are ``merged`` and Gold is ``rebuilt``, and through every later job on the lake.
+    Every name is looked up after every stage, and counted again if what it stands for has changed.
     """
     tables, lake = open_source(spark, source), Lake(spark, target)
     names = {table: (prefix + RAW_SCHEMA, table) for table in FEEDS}
     names[SILVER_SALES.name] = (prefix + SILVER_SCHEMA, SILVER_SALES.name)
     names["gold"] = (prefix + GOLD_SCHEMA, GOLD_VIEW)
     gold, report = lake.stored(GOLD_TABLE), []
+    counted: dict[str, DataFrame] = {}
+    counts: dict[str, int] = {}
 
     def load(feed: Feed) -> None:
         lake.replica(feed).replace(tables.table(feed.table))
@@ -108,9 +111,16 @@ def live_lake_names(
     def build_gold() -> None:
         gold.replace(replenishment(SILVER_PRODUCTS.read(lake), SILVER_SALES.read(lake), run_at))
 
+    def row_count(relation: str) -> int:
+        rows = read_view(spark, *names[relation])
+        # Published folders never change, so the same query over the same folders has the same rows.
+        if relation not in counted or not rows.sameSemantics(counted[relation]):
+            counted[relation], counts[relation] = rows, rows.count()
+        return counts[relation]
+
     def count(stage: str) -> None:
-        counts = run_together(spark, *(read_view(spark, *name).count for name in names.values()))
-        report.extend((stage, *counted) for counted in zip(names, counts))
+        found = run_together(spark, *(functools.partial(row_count, name) for name in names))
+        report.extend((stage, name, rows) for name, rows in zip(names, found))
 
     _for_each_feed(spark, load)
     SILVER_SALES.publish(lake, prefix + SILVER_SCHEMA)

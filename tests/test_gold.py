@@ -1,6 +1,7 @@
 """The replenishment rules, and how the Gold tables are published and kept up to date."""
 
 import datetime as dt
+import itertools
 import logging
 import math
 from unittest import mock
@@ -10,6 +11,7 @@ import pytest
 from marketlake.expected import expected_sql
 from marketlake.operators.checks import check_fresh_volume
 from marketlake.operators.frames import literal_rows
+from marketlake.plans.gold import refresh
 from marketlake.plans.gold.daily_run import replenishment_daily_run
 from marketlake.plans.gold.over_time import replenishment_backfill
 from marketlake.plans.gold.refresh import (
@@ -242,3 +244,45 @@ def test_readers_of_live_names_do_not_merge_the_changes_again(spark, tmp_path):
     counts = live_lake_names(spark, source, prefix="merged_once_").collect()
     assert ("merged", "silver_sales", 19_999) in counts
     assert "Join" not in final_plan(spark.table("merged_once_silver.silver_sales"))
+
+
+def test_live_names_are_counted_once_per_stored_version(spark, changing):
+    frame = type(spark.range(0))
+    with mock.patch.object(frame, "count", autospec=True, side_effect=frame.count) as counting:
+        counts = live_lake_names(spark, changing, prefix="counted_once_")
+    assert_matches_sql(counts, changing, expected_sql()["live_lake_names"])
+    # Each of the four names shows two versions in the three stages.
+    assert counting.call_count == 8
+
+
+def test_live_names_are_counted_again_after_another_job_wrote(spark, changing, tmp_path, lake_dir):
+    build, builds = refresh.replenishment, itertools.count(1)
+
+    def build_beside_a_copy(*arguments):
+        if next(builds) == 2:
+            raw_layer_copy(spark, make_source(tmp_path), lake_dir, ["raw_items"])
+        return build(*arguments)
+
+    with mock.patch.object(refresh, "replenishment", build_beside_a_copy):
+        counts = live_lake_names(spark, changing, lake_dir, prefix="overtaken_")
+    emptied = [("rebuilt", "raw_items", 0), ("rebuilt", "silver_sales", 0)]
+    assert_rows(counts.where("row_count = 0"), emptied)
+
+
+def test_live_names_count_null_keys_and_repeats_alike_in_a_rerun(spark, tmp_path, lake_dir):
+    source = make_source(
+        tmp_path,
+        raw_products=[("p", None, "5"), ("p", None, "5"), (None, None, "5"), ("", None, "5"), ()],
+        raw_items=[line("o", "p"), line("o", "p"), line(None, "p"), line("", "", price=None), ()],
+        item_changes=[change(1, "UPDATE", *line("o", ""))],
+    )
+    expected = {
+        "raw_products": (5, 5, 5),
+        "raw_items": (5, 4, 4),
+        "silver_sales": (2, 1, 1),
+        "gold": (2, 2, 1),
+    }
+    stages = ("loaded", "merged", "rebuilt")
+    rows = [(stage, name, n) for name in expected for stage, n in zip(stages, expected[name])]
+    for _ in range(2):
+        assert_rows(live_lake_names(spark, source, lake_dir, prefix="odd_"), rows)
