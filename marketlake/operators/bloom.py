key_uniqueness_audit: shuffle only rows whose key may repeat

Symptom: The audit shuffled 250 MB for 0.07 GB of input, at ten times sf0.1.
Evidence: Grouping by all columns moved every whole row (190 MB), and grouping by the key then moved every key again (60 MB), although only rows that share a key need comparing.
Fix: A scan of the key columns finds the repeated key hashes. A Bloom filter of bounded size picks the rows that may have one, and only those are shuffled and compared by value, so the counts stay exact. All other rows are counted where they are read.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 642 -> 436 s, shuffle 2.58 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.98 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 302 -> 134 MB; at 6 GB of input CPU 1872 -> 1026 s, shuffle 15.43 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 4.32 -> 5.88 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 556 -> 456 s, shuffle 2.53 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.97 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -5,6 +5,7 @@ added; about one unknown key in five hundred has them all set by others.
 """
 
 import functools
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ from marketlake.operators.joins import spread_join
 
 _KEYS_PER_WORD = 3
 _BITS_PER_KEY = 7
+# 8 MB of bits. With ten million keys in them, nine unknown keys in ten are still told apart.
+_MAX_BROADCAST_WORDS = 1_000_000
 
 
 def _position(key: str, size: int) -> dict[str, Column]:
@@ -39,9 +42,9 @@ class BloomFilter:
     size: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str) -> "BloomFilter":
-        """A filter of a column's non-null values, sized for the table."""
-        size = rows.count() // _KEYS_PER_WORD + 64
+    def of(cls, rows: DataFrame, key: str, max_size: int = sys.maxsize) -> "BloomFilter":
+        """A filter of a column's non-null values, sized for the table up to ``max_size`` words."""
+        size = min(rows.count() // _KEYS_PER_WORD + 64, max_size)
         placed = rows.where(F.col(key).isNotNull()).withColumns(_position(key, size))
         words = placed.groupBy("word").agg(F.bit_or("mask").alias("bits"))
         return cls(words.sortWithinPartitions("word"), size)
@@ -52,3 +55,17 @@ class BloomFilter:
         probed = spread_join(placed, self.words, "word", "left")
         all_set = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
         return probed.where(~all_set).select(*rows.columns)
+
+
+def flag_candidates(rows: DataFrame, wanted: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: true if the row's key may be in ``wanted``, false if not, null without a key.
+
+    ``rows`` are not shuffled. The filter that is broadcast to them has a bounded size; more keys
+    than it was made for only let more rows pass for candidates.
+    """
+    bloom = BloomFilter.of(wanted, key, _MAX_BROADCAST_WORDS)
+    word, mask = _position(key, bloom.size).values()
+    words = F.broadcast(bloom.words.toDF("_word", "_bits"))
+    probed = rows.join(words, word == F.col("_word"), "left").withColumn("_mask", mask)
+    all_set = F.col("_bits").bitwiseAND(F.col("_mask")).eqNullSafe(F.col("_mask"))
+    return probed.select(*rows.columns, F.when(F.col(key).isNotNull(), all_set).alias(flag))

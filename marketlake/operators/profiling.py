@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import CharType, DataType, StringType, TimestampNTZType, VarcharType
 
+from marketlake.operators.bloom import flag_candidates
 from marketlake.operators.frames import (
     by_task_group,
     literal_rows,
@@ -15,6 +16,7 @@ from marketlake.operators.frames import (
     union_all,
 )
 from marketlake.operators.quantiles import most_frequent
+from marketlake.workspace import materialize
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB.
 SKETCH_PRECISION = 14
@@ -141,21 +143,32 @@ def estimate_cardinalities(tables: Tables) -> DataFrame:
 
 
 def key_uniqueness(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row that says how often the key is null, repeated, or repeated with other values."""
-    per_key = (
-        rows.groupBy(*rows.columns)
+    """One row that says how often the key is null, repeated, or repeated with other values.
+
+    A first scan, of the key alone, finds the key hashes that occur more than once. Only rows that
+    may have such a hash are shuffled whole. They are compared by value, so all counts are exact.
+    """
+    hashed = rows.withColumn("_hash", F.when(present(*keys), F.xxhash64(*keys)))
+    shared = materialize(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    flagged = flag_candidates(hashed, shared, "_hash", "_may_repeat")
+    may_repeat, is_key = F.col("_may_repeat"), present("_may_repeat")
+    # The other rows lose their values and so fall into two groups: unique keys and null keys.
+    compared = (F.when(may_repeat, F.col(name)).alias(name) for name in rows.columns)
+    groups = (
+        flagged.groupBy("_may_repeat", *compared)
         .count()
-        .groupBy(*keys)
+        .groupBy("_may_repeat", *keys)
         .agg(F.sum("count").alias("_rows"), F.count("*").alias("_variants"))
     )
-    is_key = present(*keys)
-    return per_key.agg(
+    key_count = F.when(may_repeat, 1).when(is_key, F.col("_rows"))
+    rows_per_key = F.when(may_repeat, F.col("_rows")).when(is_key, 1)
+    return groups.agg(
         total("_rows").alias("row_count"),
         total("_rows", ~is_key).alias("null_key_rows"),
-        F.count_if(is_key).alias("distinct_keys"),
-        F.count_if(is_key & (F.col("_rows") > 1)).alias("repeated_keys"),
-        F.count_if(is_key & (F.col("_variants") > 1)).alias("conflicting_keys"),
-        F.coalesce(F.max(F.when(is_key, F.col("_rows"))), F.lit(0)).alias("max_rows_per_key"),
+        total(key_count).alias("distinct_keys"),
+        F.count_if(rows_per_key > 1).alias("repeated_keys"),
+        F.count_if(F.col("_variants") > 1).alias("conflicting_keys"),
+        F.coalesce(F.max(rows_per_key), F.lit(0)).alias("max_rows_per_key"),
     )
 
 

@@ -1,5 +1,6 @@
 """Checks on keys. No source enforces any, and none can across domains."""
 
+import functools
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from marketlake.operators.joins import not_in_rows, orphan_rows, spread_join
 from marketlake.operators.profiling import key_counts, key_uniqueness
 from marketlake.plans.silver.views import SILVER_ORDERS, SILVER_REVIEWS, TYPED_ITEMS
 from marketlake.sources import Source, SourceLike, open_source
+from marketlake.workspace import run_together
 
 # The integrity check's name and its two results, as they are reported.
 INTEGRITY_RULE = "expect_foreign_key_to_exist_across_domains"
@@ -187,7 +189,9 @@ def key_uniqueness_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
     A key is in conflict if its rows differ. Every repeat multiplies the rows of a join on that key.
     """
     tables = open_source(spark, source)
-    return union_all(
-        key_uniqueness(tables.table(name), keys).select(F.lit(name).alias("table_name"), "*")
-        for name, keys in NATURAL_KEYS.items()
-    )
+
+    def audit(name: str, keys: Sequence[str]) -> DataFrame:
+        return key_uniqueness(tables.table(name), keys).select(F.lit(name).alias("table_name"), "*")
+
+    audits = (functools.partial(audit, name, keys) for name, keys in NATURAL_KEYS.items())
+    return union_all(run_together(spark, *audits))

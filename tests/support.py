@@ -143,10 +143,9 @@ def recorded_writes() -> Iterator[list[tuple[str, int]]]:
         yield writes
 
 
-def join_sizes(result: DataFrame) -> list[int]:
-    """Run a query and give the number of rows that each of its joins made."""
+def _node_metrics(result: DataFrame, kind: str, metric: str) -> list[int]:
     result.collect()
-    nodes, sizes = [result._jdf.queryExecution().executedPlan()], []
+    nodes, values = [result._jdf.queryExecution().executedPlan()], []
     while nodes:
         node = nodes.pop()
         name, children = node.nodeName(), node.children()
@@ -155,9 +154,19 @@ def join_sizes(result: DataFrame) -> list[int]:
             nodes.append(node.executedPlan())
         elif name.endswith("QueryStage"):
             nodes.append(node.plan())
-        elif "Join" in name:
-            sizes.append(node.metrics().apply("numOutputRows").value())
-    return sizes
+        elif kind in node.getClass().getSimpleName():
+            values.append(node.metrics().apply(metric).value())
+    return values
+
+
+def join_sizes(result: DataFrame) -> list[int]:
+    """Run a query and give the number of rows that each of its joins made."""
+    return _node_metrics(result, "Join", "numOutputRows")
+
+
+def shuffle_sizes(result: DataFrame) -> list[int]:
+    """Run a query and give the number of rows that each of its shuffles wrote."""
+    return _node_metrics(result, "ShuffleExchange", "shuffleRecordsWritten")
 
 
 class Stopped(Exception):
