@@ -1,6 +1,6 @@
 """Telling groups that fit in a task from those that must be split."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,6 +55,26 @@ class Groups:
         return ordinary.select(*rows.columns), oversized.select(*rows.columns)
 
 
+def reduce_crowded(
+    rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Make ``rows`` safe to shuffle by ``key``, by applying ``reduce`` only where it is needed.
+
+    That is to the rows of any partition that would get over twice its even share. Counting by
+    partition takes a scan, but unlike counting by key it shuffles next to nothing.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partition = F.pmod(F.hash(key), F.lit(partitions))
+    sizes = dict(rows.groupBy(partition).count().collect())
+    limit = max(group_limit(spark), 2 * sum(sizes.values()) / partitions)
+    crowded = [number for number, size in sizes.items() if size > limit]
+    if not crowded:
+        return rows
+    is_crowded = partition.isin(crowded)
+    return rows.where(~is_crowded).unionByName(reduce(rows.where(is_crowded)))
+
+
 def spread_left_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """A left join whose right side may have many rows for one key.
 

@@ -1,7 +1,7 @@
 """Stock on hand, set against sales and the suppliers' lead times.
 
-Stock entries and order lines are first reduced to one row per product and day. However many rows a
-best seller has, its history is then no longer than the calendar, and fits one task.
+A best seller's stock entries and order lines are first reduced to one row per day. However many it
+has, its history is then no longer than the calendar, and fits one task.
 """
 
 import datetime as dt
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.calendar import utc_day, utc_month
 from marketlake.operators.frames import let, present, total
+from marketlake.operators.groups import reduce_crowded
 from marketlake.operators.joins import spread_join
 from marketlake.plans import entities
 from marketlake.sources import Source, SourceLike, open_source
@@ -19,13 +20,33 @@ from marketlake.workspace import materialize
 # Keeps calls that name no date repeatable. The command line passes the current date.
 DEFAULT_RUN_DATE = dt.date(2026, 1, 1)
 
+_FIGURES = ("units_on_hand", "units_received")
 
-def _readings(source: Source) -> DataFrame:
-    """Per product and day, the last entry that has a figure for ``units_on_hand``."""
+
+def _readings(source: Source, by_product: bool = False) -> DataFrame:
+    """Per product and day, the last entry that has a figure for ``units_on_hand``.
+
+    ``by_product`` gives the same rows, from a shuffle and sort that also serve ``_history``.
+    """
     is_complete = present("product_id", "stock_day", "units_on_hand")
     entries = source.table("stock_levels").where(is_complete)
-    last = (F.max_by(name, "entry_id").alias(name) for name in ("units_on_hand", "units_received"))
-    return entries.groupBy("product_id", "stock_day").agg(*last)
+    return (_last_in_history(entries) if by_product else _last_of_day(entries)).drop("entry_id")
+
+
+def _last_of_day(entries: DataFrame) -> DataFrame:
+    last = (F.max_by(name, "entry_id").alias(name) for name in _FIGURES)
+    days = entries.groupBy("product_id", "stock_day")
+    return days.agg(F.max("entry_id").alias("entry_id"), *last)
+
+
+def _last_in_history(entries: DataFrame) -> DataFrame:
+    """``_last_of_day``, with all but the crowded products' entries shuffled only by product."""
+    arrival = Window.partitionBy("product_id").orderBy("stock_day", "entry_id")
+    is_last = ~F.lead("stock_day").over(arrival).eqNullSafe(F.col("stock_day"))
+    marked = reduce_crowded(entries, "product_id", _last_of_day).withColumn("is_last", is_last)
+    # As with max_by, an entry without an id gives no figures.
+    figures = (F.when(present("entry_id"), F.col(name)).alias(name) for name in _FIGURES)
+    return marked.where("is_last").select("product_id", "stock_day", "entry_id", *figures)
 
 
 def _lead_times(source: Source) -> DataFrame:
@@ -125,32 +146,37 @@ def inventory_turnover(spark: SparkSession, source: SourceLike) -> DataFrame:
     """
     tables = open_source(spark, source)
 
-    def by_category(rows: DataFrame, month: Column, *sums: Column) -> DataFrame:
-        monthly = rows.groupBy("product_id", month.alias("month_start")).agg(*sums)
-        named = monthly.join(entities.product_categories(tables), "product_id", "left")
-        grouped = named.fillna({"category": entities.UNKNOWN}).groupBy("category", "month_start")
-        return grouped.agg(*(F.sum(name).alias(name) for name in monthly.columns[2:]))
+    def with_category(rows: DataFrame) -> DataFrame:
+        named = rows.join(entities.product_categories(tables), "product_id", "left")
+        return named.fillna({"category": entities.UNKNOWN}).drop("product_id")
 
     units = F.greatest("units_on_hand", F.lit(0))
     step = (units - F.lag(units, 1, 0).over(_history())).cast("decimal(20,0)")
-    steps = materialize(
-        by_category(
-            _readings(tables).withColumn("step", step),
-            F.trunc("stock_day", "month"),
-            F.sum("step").alias("step"),
-            F.sum(F.col("step") * (F.day("stock_day") - 1)).alias("missed"),
-        )
+    readings = _readings(tables, by_product=True).withColumn("step", step)
+    steps = readings.select(
+        "product_id",
+        F.trunc("stock_day", "month").alias("month_start"),
+        "step",
+        (F.col("step") * (F.day("stock_day") - 1)).alias("missed"),
     )
-    sales = by_category(
-        entities.timed_sales(tables), utc_month("purchase_at"), F.count("*").alias("total_sales")
+    sales = (
+        entities.timed_sales(tables)
+        .groupBy("product_id", utc_month("purchase_at").alias("month_start"))
+        .agg(F.count("*").alias("total_sales"))
     )
+    # Summed in one query, the two can share their scan and shuffle of the products.
+    both = with_category(steps).unionByName(with_category(sales), allowMissingColumns=True)
+    sums = (F.sum(name).alias(name) for name in ("step", "missed", "total_sales"))
+    monthly = materialize(both.groupBy("category", "month_start").agg(*sums))
+    stocked = monthly.where(present("step"))
     span = F.sequence(F.min("month_start"), F.max("month_start"), F.expr("INTERVAL 1 MONTH"))
-    categories = steps.select("category").distinct().withColumn("months", steps.agg(span).scalar())
+    months = stocked.agg(span).scalar()
+    categories = stocked.select("category").distinct().withColumn("months", months)
     grid = categories.select("category", F.explode("months").alias("month_start"))
     closing = F.sum("step").over(Window.partitionBy("category").orderBy("month_start"))
     length = F.day(F.last_day("month_start"))
     mean_stock = (F.zeroifnull(closing) * length - F.zeroifnull("missed")).cast("double") / length
-    filled = grid.join(steps, grid.columns, "left").join(sales, grid.columns, "left")
+    filled = grid.join(monthly, grid.columns, "left")
     return filled.select(
         *grid.columns,
         mean_stock.alias("mean_stock"),

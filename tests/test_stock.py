@@ -1,9 +1,25 @@
-"""The reorder replay against a simulation that steps through every day."""
+"""Inventory turnover, and the reorder replay against a simulation that steps through every day."""
 
+import datetime as dt
+import re
 from collections import Counter, defaultdict
+from unittest import mock
 
-from marketlake.plans.analytics.stock import reorder_policy_replay
-from tests.support import assert_rows, exact
+import pytest
+
+from marketlake.expected import expected_sql
+from marketlake.operators.groups import DEFAULT_GROUP_LIMIT, GROUP_LIMIT_SETTING
+from marketlake.plans.analytics.stock import inventory_turnover, reorder_policy_replay
+from marketlake.workspace import materialize
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    exact,
+    final_plan,
+    line,
+    make_source,
+    shuffle_sizes,
+)
 
 
 def test_the_replay_matches_a_day_by_day_simulation(spark, any_source):
@@ -28,3 +44,64 @@ def test_the_replay_matches_a_day_by_day_simulation(spark, any_source):
                 short_days += taken < wanted[day]
         expected.append((product, lead_time, wanted.total(), target, lost, short_days))
     assert_rows(reorder_policy_replay(spark, any_source), expected)
+
+
+def _monthly_sums(spark, source):
+    """Check the turnover of a source, and give the query of the step that it stores."""
+    with mock.patch("marketlake.plans.analytics.stock.materialize", wraps=materialize) as stored:
+        turnover = inventory_turnover(spark, source)
+    assert_matches_sql(turnover, source, expected_sql()["inventory_turnover"])
+    return stored.call_args.args[0]
+
+
+def test_turnover_shuffles_stock_entries_and_products_once(spark, data_dir, as_if_large):
+    plan = final_plan(_monthly_sums(spark, data_dir / "sf0.01"))
+    assert not re.search(r"hashpartitioning\(product_id#\d+, stock_day", plan)
+    assert plan.count("FileScan") == 4
+    assert "Broadcast" not in plan
+
+
+def test_turnover_reduces_a_hot_product_before_it_is_shuffled(spark, tmp_path, configure):
+    configure({GROUP_LIMIT_SETTING: 500})
+    hot = [(n, "hot", dt.date(2024, 1, 1 + n % 20), n) for n in range(10_000)]
+    others = [(10_000 + n, f"p{n}", dt.date(2024, 2, 1), n) for n in range(300)]
+    sums = _monthly_sums(spark, make_source(tmp_path, stock_levels=hot + others))
+    assert max(shuffle_sizes(sums)) == 20 + 300
+
+
+@pytest.mark.parametrize("limit", [DEFAULT_GROUP_LIMIT, 3], ids=["ordinary", "crowded"])
+def test_turnover_of_null_repeated_and_unknown_rows(spark, tmp_path, configure, limit):
+    configure({GROUP_LIMIT_SETTING: limit})
+    april, mid_april, june = dt.date(2024, 4, 1), dt.date(2024, 4, 16), dt.date(2024, 6, 1)
+    source = make_source(
+        tmp_path,
+        stock_levels=[
+            *[(2, "p", april, 10)] * 2,
+            (1, "p", april, 99),
+            (3, "p", april, None),
+            (None, "p", april, 99),
+            (4, "p", mid_april, -5),
+            (None, "p", june, 99),
+            (5, "p", None, 99),
+            (6, None, april, 99),
+            (7, "", june, 4),
+            (),
+        ],
+        raw_products=[("p", "toys"), ("p", "tools"), ("p", None), ("q", "unstocked"), (None, "x")],
+        raw_orders=[
+            ("o", None, None, "2024-04-30 23:59:59"),
+            ("o", None, None, "2024-05-02 00:00:00"),
+            ("early", None, None, "2024-01-01 00:00:00"),
+        ],
+        raw_items=[*[line("o", "p")] * 2, line("o", "q"), line("o", "new"), line("early", "p"), ()],
+    )
+    may = dt.date(2024, 5, 1)
+    expected = [
+        ("tools", april, 5.0, 2, 0.4),
+        ("tools", may, 0.0, 0, None),
+        ("tools", june, 0.0, 0, None),
+        ("unknown", april, 0.0, 1, None),
+        ("unknown", may, 0.0, 0, None),
+        ("unknown", june, 4.0, 0, 0.0),
+    ]
+    assert_rows(inventory_turnover(spark, source), expected)
